@@ -1,0 +1,173 @@
+"""Fine-tuning a linear output layer on top of a frozen recogniser, under the CTC loss.
+
+The layer starts as the identity, so training starts from the recogniser as it is. Between two evaluations,
+every shard of examples trains a copy in mini-batches and the copies are averaged (Zinkevich et al., 2010). That
+takes one Spark job per evaluation instead of one per mini-batch, and only layers leave the tasks.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from speechtables.functions.numbers import is_sound_vector
+from speechtables.functions.vocabulary import Vocabulary
+from speechtables.kernels import ctc
+from speechtables.operators import decoding, evaluation
+from speechtables.operators.intervals import REGION
+from speechtables.operators.partitioning import task_count
+from speechtables.operators.training_sets import Schedule, encoded
+from speechtables.sources import filesystem
+from speechtables.workspace import materialize
+
+EXAMPLES_PER_SHARD = 128
+
+# The decay rates of Adam's two moments, and the share of training during which the learning rate rises.
+_MOMENT_DECAY = (0.9, 0.999)
+_WARM_UP = 0.1
+
+
+@dataclass(frozen=True)
+class Checkpoint:
+    """The layer after some epochs, a row per input token and one for the bias, with its evaluation."""
+
+    epoch: int
+    train_loss: float | None
+    wer: float
+    cer: float
+    layer: list[list[float]]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Checkpoint:
+        return cls(**json.loads(filesystem.read_text(spark, path)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        filesystem.write_text(spark, path, json.dumps(asdict(self)))
+
+    def apply(self, frames: DataFrame) -> DataFrame:
+        """Pass each frame's ``logits`` through the layer; unusable ones become empty."""
+        layer = np.array(self.layer)
+        usable = F.when(is_sound_vector(F.col("logits"), layer.shape[1]), F.col("logits")).otherwise(F.array())
+        return frames.withColumn("logits", _through(layer, usable, best_only=False))
+
+
+def frame_examples(transcripts: DataFrame, logits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each timed transcript that has frames, lower-cased and encoded, with the ``logits`` of those frames."""
+    sentences = transcripts.select(*REGION, F.lower("annotation").alias("sentence")).distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("cell", "logits")))
+    examples = (
+        decoding.logit_pieces(sentences, logits, vocabulary)
+        .groupBy(*sentences.columns)
+        .agg(F.flatten(in_order["logits"]).alias("logits"))
+    )
+    return encoded(examples.filter(F.size("logits") > 0), vocabulary)
+
+
+def fine_tune(
+    examples: DataFrame, vocabulary: Vocabulary, schedule: Schedule, folder: str, eval_pct: int, seed: int
+) -> DataFrame:
+    """Train until the word error rate on the held-out regions stalls, and return one row per evaluation.
+
+    Epoch 0 is the recogniser without the layer. Checkpoints that are already in ``folder`` are not made again.
+    """
+    spark = examples.sparkSession
+    examples = materialize(examples)
+    is_held_out = F.pmod(F.xxhash64(F.lit(seed), *REGION), F.lit(100)) < eval_pct
+    training, held_out = examples.filter(~is_held_out), examples.filter(is_held_out)
+    n_shards = math.ceil(training.count() / EXAMPLES_PER_SHARD)
+
+    history: list[Checkpoint] = []
+    for epoch in range(0, schedule.n_epochs + 1, schedule.epochs_between_evals):
+        path = f"{folder}/checkpoint-{epoch}.json"
+        if not filesystem.exists(spark, path):
+            loss, layer = None, np.eye(len(vocabulary) + 1, len(vocabulary))
+            if history:
+                shard = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), *REGION, "sentence"), F.lit(n_shards))
+                loss, layer = _train(training.withColumn("shard", shard), history[-1], vocabulary, schedule)
+            Checkpoint(epoch, loss, *_error_rates(held_out, layer, vocabulary), layer.tolist()).save(spark, path)
+        history.append(Checkpoint.load(spark, path))
+        best = min(history, key=lambda checkpoint: checkpoint.wer)
+        can_learn = n_shards > 0 and best.wer is not None
+        if not can_learn or epoch - best.epoch >= schedule.patience * schedule.epochs_between_evals:
+            break
+
+    if not filesystem.exists(spark, f"{folder}/best.json"):
+        best.save(spark, f"{folder}/best.json")
+    rows = [(item.epoch, item.train_loss, item.wer, item.cer, item is best) for item in history]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, wer double, cer double, is_best boolean")
+
+
+def _train(sharded: DataFrame, start: Checkpoint, vocabulary: Vocabulary, schedule: Schedule) -> tuple[float, np.ndarray]:
+    """The shards' last training loss and their layers, averaged by their numbers of examples."""
+    averages = (
+        sharded.repartition(task_count(sharded.sparkSession), "shard")
+        .groupBy("shard")
+        .applyInArrow(
+            lambda shard: _train_shard(shard, start, vocabulary.blank_id, schedule),
+            "place bigint, value double, n_examples bigint",
+        )
+        .groupBy("place")
+        .agg(F.sum(F.col("value") * F.col("n_examples")) / F.sum("n_examples"))
+    )
+    loss, *layer = (value for _, value in sorted(averages.collect()))
+    return loss, np.reshape(layer, np.shape(start.layer))
+
+
+def _train_shard(shard: pa.Table, start: Checkpoint, blank_id: int, schedule: Schedule) -> pa.Table:
+    """Run Adam over mini-batches of similar length until the next evaluation."""
+    layer = np.array(start.layer)
+    shard = shard.sort_by([(name, "ascending") for name in (*REGION, "sentence")])
+    inputs = [_with_bias(frames.values.to_numpy(), layer) for frames in shard["logits"]]
+    labels = [own.values.to_numpy() for own in shard["labels"]]
+    by_length = np.argsort([len(frames) for frames in inputs], stable=True)
+    batches = np.array_split(by_length, math.ceil(len(inputs) / schedule.batch_size))
+
+    random = np.random.default_rng(start.epoch)
+    turns = np.concatenate([random.permutation(len(batches)) for _ in range(schedule.epochs_between_evals)])
+    decay = np.reshape(_MOMENT_DECAY, (2, 1, 1))
+    moments, losses = np.zeros((2, *layer.shape)), np.zeros(len(inputs))
+    for step, batch in enumerate((batches[turn] for turn in turns), start=1):
+        gradient = np.zeros_like(layer)
+        outcomes = ctc.loss_gradients([inputs[n] @ layer for n in batch], [labels[n] for n in batch], blank_id)
+        for n, (loss, by_logit) in zip(batch, outcomes):
+            losses[n] = loss / max(1, len(labels[n]))
+            gradient += inputs[n].T @ by_logit / (max(1, len(labels[n])) * len(batch))
+        moments = decay * moments + (1 - decay) * [gradient, gradient**2]
+        mean, square = moments / (1 - decay**step)
+        progress = (start.epoch + (step - 0.5) / len(batches)) / schedule.n_epochs
+        rate = schedule.learning_rate * min(progress / _WARM_UP, (1 - progress) / (1 - _WARM_UP))
+        layer -= rate * mean / (np.sqrt(square) + 1e-8)
+
+    values = np.append(losses.mean(), layer)
+    return pa.table({"place": np.arange(len(values)), "value": values, "n_examples": np.full(len(values), len(inputs))})
+
+
+def _error_rates(examples: DataFrame, layer: np.ndarray, vocabulary: Vocabulary) -> tuple[float, float]:
+    heard = examples.withColumn("tokens", _through(layer, F.col("logits"), best_only=True))
+    pairs = evaluation.with_words(heard.withColumn("transcription", decoding.spell_path(F.col("tokens"), vocabulary)))
+    return evaluation.with_edits(pairs).agg(evaluation.word_error_rate(), evaluation.char_error_rate()).first()
+
+
+def _through(layer: np.ndarray, logits: Column, *, best_only: bool) -> Column:
+    """The layer's output for a flat array of frames: all logits, or each frame's best token."""
+
+    def transform(frames: pa.Array) -> pa.Array:
+        output = _with_bias(frames.flatten().to_numpy(), layer) @ layer
+        offsets = np.cumsum([0, *frames.value_lengths().to_numpy()], dtype=np.int32)
+        if best_only:
+            return pa.ListArray.from_arrays(offsets // layer.shape[1], output.argmax(axis=1).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, output.ravel().astype(np.float32))
+
+    return F.arrow_udf(transform, "array<int>" if best_only else "array<float>")(logits)
+
+
+def _with_bias(logits: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """Flat logits as one row per frame, centred, which no softmax notices, and followed by a constant 1."""
+    frames = logits.reshape(-1, layer.shape[1]).astype(np.float64)
+    return np.column_stack([frames - frames.mean(axis=1, keepdims=True), np.ones(len(frames))])
