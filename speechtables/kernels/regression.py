@@ -14,7 +14,7 @@ import numpy as np
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # A fit ends at this gradient length. The penalty has curvature 1, so it also bounds the coefficients' error.
-TOLERANCE = 0.01
+TOLERANCE = 0.001
 MAX_ITERATIONS = 1000
 
 _MEMORY = 5
@@ -29,17 +29,17 @@ def contrasts(n_classes: int) -> np.ndarray:
 def log_loss(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each model's weighted loss and its gradient in ``scores``, whose axes are model, row and example."""
     basis = contrasts(scores.shape[1] + 1)
+    truth = np.arange(len(basis))[:, None] == labels
     logits = basis @ scores
-    top = logits.max(axis=1, keepdims=True)
-    chances = np.exp(np.subtract(logits, top, out=logits), out=logits)
-    total = chances.sum(axis=1, keepdims=True)
-    truth = np.ascontiguousarray(basis[labels].T)
-    losses = (np.log(total) + top)[:, 0] - np.einsum("mre,re->me", scores, truth)
+    logits -= logits.max(axis=1, keepdims=True)
+    true_logits = np.einsum("mce,ce->me", logits, truth.astype(np.float32))
+    chances = np.exp(logits, out=logits)
+    total = chances.sum(axis=1)
     gradient = basis.T @ chances
-    gradient /= total
-    gradient -= truth
+    gradient /= total[:, None]
+    gradient -= basis.T @ truth
     gradient *= weights[:, None]
-    return (losses * weights).sum(axis=1, dtype=np.float64), gradient
+    return ((np.log(total) - true_logits) * weights).sum(axis=1, dtype=np.float64), gradient
 
 
 def loss_curvature(model: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -59,7 +59,7 @@ def penalised(models: np.ndarray, loss: np.ndarray, gradient: np.ndarray) -> tup
     return loss + np.einsum("mrf,mrf->m", slopes, slopes) / 2, gradient
 
 
-def minimise(objective: Objective, shape: tuple[int, ...]) -> np.ndarray:
+def minimise(objective: Objective, shape: tuple[int, ...], tolerance: float = TOLERANCE) -> np.ndarray:
     """L-BFGS from the origin for ``shape[0]`` convex problems in step. Solved ones drop out."""
 
     def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ def minimise(objective: Objective, shape: tuple[int, ...]) -> np.ndarray:
     stride = np.ones_like(scale)
     history: list[tuple[np.ndarray, ...]] = []
     for _ in range(MAX_ITERATIONS):
-        going = dot(gradient, gradient).ravel() > TOLERANCE**2
+        going = dot(gradient, gradient).ravel() > tolerance**2
         if not going.any():
             break
         if not going.all():
@@ -88,17 +88,18 @@ def minimise(objective: Objective, shape: tuple[int, ...]) -> np.ndarray:
             step += (shares.pop() - inverse * dot(turned, step)) * moved
         step *= stride
 
+        # A step that raises the loss is not taken, and the next one is cut by half. One that ends on a downward
+        # slope has lowered a convex loss, even if by too little to show in single precision.
         new_loss, new_gradient = objective(active, solutions[active] + step)
+        taken = (new_loss <= loss * (1 + _LOSS_NOISE)) | (dot(step, new_gradient).ravel() <= 0)
+        stride = np.where(taken[:, None, None], np.minimum(1, 2 * stride), stride / 2)
+
         turn = new_gradient - gradient
         curvature = dot(step, turn)
-        is_curved = curvature > 1e-12
-        inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=is_curved)
+        is_telling = taken[:, None, None] & (curvature > 1e-20)
+        inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=is_telling)
         history = [*history[1 - _MEMORY :], (step, turn, inverse)]
-        np.divide(curvature, dot(turn, turn), out=scale, where=is_curved)
-
-        # A step that raises the loss is not taken, and the next one is cut by half.
-        taken = new_loss <= loss * (1 + _LOSS_NOISE) + _LOSS_NOISE
+        np.divide(curvature, dot(turn, turn), out=scale, where=is_telling)
         solutions[active[taken]] += step[taken]
         loss[taken], gradient[taken] = new_loss[taken], new_gradient[taken]
-        stride = np.where(taken[:, None, None], 1, stride / 2)
     return solutions

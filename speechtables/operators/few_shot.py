@@ -44,6 +44,9 @@ CLIPS_PER_SHARD = 1024
 # Models with more coefficients than this do without a matrix of second derivatives, and take more passes.
 MAX_CURVATURE_SIZE = 2048
 
+# In whitened coordinates, a gradient's length is the distance from the optimum in standard errors.
+FULL_FIT_TOLERANCE = 0.01
+
 _RESULT = pa.schema({"i": pa.int32(), "k": pa.int32(), "n_train": pa.int64(), "n_test": pa.int64(), "f1": pa.float64()})
 
 
@@ -214,7 +217,8 @@ class Experiment:
             loss, gradient = self._loss(pilot + whitened(offsets), known, weigh)
             return loss, whitened(gradient, transposed=True)
 
-        return pilot + whitened(regression.minimise(objective, (len(n_training), *pilot.shape)))
+        shape = (len(n_training), *pilot.shape)
+        return pilot + whitened(regression.minimise(objective, shape, FULL_FIT_TOLERANCE))
 
     def _pilot(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """The optimum of the average replicate, and the matrix that turns its curvature into the identity.
@@ -229,7 +233,8 @@ class Experiment:
             def objective(_: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 return self._loss(models, known, lambda shard: weights[None, shard.languages])
 
-            pilot, whitening = regression.minimise(objective, (1, len(known) - 1, self.design.width + 1))[0], None
+            shape = (1, len(known) - 1, self.design.width + 1)
+            pilot, whitening = regression.minimise(objective, shape, FULL_FIT_TOLERANCE * sizes.sum() ** 0.5)[0], None
             if 0 < pilot.size <= MAX_CURVATURE_SIZE:
                 curvature = self.clips.total(
                     lambda shard: regression.loss_curvature(pilot, shard.features, weights[shard.languages])

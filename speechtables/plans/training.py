@@ -25,7 +25,6 @@ TRAIN_SET = "sets/train.tsv"
 TEST_SET = "sets/test.tsv"
 
 _EXAMPLE_SCHEMA = "tsv_path string, line_id bigint, wav_path string, labels array<int>, input_length bigint"
-_SETTINGS_SCHEMA = "run_id bigint, settings string"
 
 
 def ingest_transcript_files(
@@ -70,7 +69,7 @@ def prepare_training_files(
 def asr_prepare_sweep(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Prepare every fine-tuning run with the stock vocabulary, and return its sizes and step schedule.
 
-    ``output_dir`` holds two keyed tables: the ``examples`` of each data set and the ``settings`` of each run.
+    ``output_dir`` receives the ``examples``, a table keyed by data set, and ``settings/run-ID.json``.
     Started again there, the job encodes only the data sets that are not stored yet.
     """
     output_dir = output_dir or new_folder(spark, "sweep")
@@ -84,8 +83,9 @@ def asr_prepare_sweep(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
     plans = materialize(training_sets.run_plans(runs, examples.read(), STOCK_VOCABULARY, schedule))
     fixed = {name: F.lit(value) for name, value in asdict(schedule).items()}
-    settings = runs.join(plans, "run_id").withColumns(fixed).select("run_id", F.to_json(F.struct("*")).alias("settings"))
-    KeyedTable(spark, f"{output_dir}/settings", _SETTINGS_SCHEMA, ["run_id"]).replace(settings)
+    settings = runs.join(plans, "run_id").withColumns(fixed)
+    files = settings.select(F.format_string("run-%s.json", "run_id"), F.to_json(F.struct(*settings.columns)))
+    write_files(files.toDF("name", "content"), f"{output_dir}/settings")
     return plans
 
 

@@ -17,7 +17,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechtables.functions.paths import unescape_path
@@ -47,7 +47,7 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
     files = parts.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("part_no", "part"))).alias("parts"))
     storage.create_dir(staging)
     try:
-        files.select("name", "parts.part").foreachPartition(partial(_publish, uri, staging))
+        files.select("name", "parts.part").foreachPartition(partial(publish, uri, staging))
     finally:
         storage.delete_dir(staging)
 
@@ -131,7 +131,8 @@ def _write_parts(uri: str, staging: str, batches: Iterable[pa.RecordBatch]) -> I
         yield pa.RecordBatch.from_pylist(parts)
 
 
-def _publish(uri: str, staging: str, files: Iterable[Row]) -> None:
+def publish(uri: str, staging: str, files: Iterable[tuple[str, Sequence[str]]]) -> None:
+    """Give each file, a name with its parts in order, its place under ``uri``. Safe to repeat."""
     storage, root = open_storage(uri)
     for name, parts in files:
         target = _inside(root, name)

@@ -16,7 +16,14 @@ FEW_SHOT_CSV_SCHEMA = "i int, k int, f1 double"
 ERROR_RATE_CSV_SCHEMA = "model string, model_lm boolean, testset string, wer double, cer double"
 
 # A result file with another header or with a damaged line stops the job.
-_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "recursiveFileLookup": True}
+_STRICT_CSV = {
+    "pathGlobFilter": "*.csv",
+    "recursiveFileLookup": True,
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "escape": '"',
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

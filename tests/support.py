@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from speechtables.sources import filesystem, keyed_table
 from speechtables.sources.tables import SCHEMAS
 
 Table = DataFrame | pa.Table | Iterable[tuple]
@@ -72,6 +75,37 @@ def assert_same_rows(actual: Table, expected: Table, tolerance: float = 1e-9) ->
     assert len(found) == len(wanted), f"surplus {found[len(wanted) :][:3]}, missing {wanted[len(found) :][:3]}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Makes the rows of one key reach Python in several batches."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+
+
+def stop_before_finishing(after: int = 0) -> AbstractContextManager:
+    """Lets ``after`` changes of keyed tables finish, and stops the job when the next is written but not finished."""
+    write_text, finished = filesystem.write_text, []
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path.endswith(keyed_table.FINISHED):
+            if len(finished) == after:
+                raise InterruptedError
+            finished.append(path)
+        write_text(spark, path, text)
+
+    return mock.patch.object(filesystem, "write_text", write_or_stop)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -1,0 +1,79 @@
+"""One recording that holds most rows is spread over the tasks."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from speechtables.operators import partitioning
+from speechtables.operators.intervals import join_overlaps, merge_intervals, with_time_bucket
+from speechtables.operators.ordering import with_position, with_preceding
+from speechtables.operators.partitioning import lookup, prefilter
+from speechtables.operators.speech import SpeechRule, speech_regions
+from tests.support import session_settings
+
+N_ROWS = 60_000
+
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+@pytest.fixture
+def rows(spark: SparkSession):
+    """Nine tenths of the rows belong to recording 0."""
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        yield spark.range(N_ROWS, numPartitions=8).selectExpr(
+            "if(id % 10 = 0, id, 0) AS rec_id",
+            "id * 2000 AS start_ms",
+            "id * 2000 + 1500 AS end_ms",
+            "id * 100 AS frame_idx",
+            "double(id % 2) AS score",
+        )
+
+
+def largest_task_share(result: DataFrame) -> float:
+    sizes = result.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    return max(sizes) / sum(sizes)
+
+
+def test_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not(rows):
+    sizes = rows.groupBy("rec_id").count()
+    assert largest_task_share(rows.join(sizes, "rec_id")) > 0.9
+    assert largest_task_share(lookup(rows, sizes, ["rec_id"])) < 0.25
+
+
+def test_numbering(rows):
+    numbered = with_preceding(with_time_bucket(rows), ["rec_id"], ["start_ms"], count="place")
+    assert largest_task_share(numbered) < 0.25
+    assert numbered.filter("rec_id = 0 AND place != start_ms div 2000 - start_ms div 20000").isEmpty()
+
+
+def test_numbering_by_ranges_splits_equal_values(rows):
+    numbered = with_position(rows, ["rec_id"], [F.desc("score"), "start_ms"], "place")
+    assert largest_task_share(numbered) < 0.5
+    assert numbered.filter("score = 1 AND place != start_ms div 4000").isEmpty()
+
+
+def test_merging_intervals(rows):
+    assert largest_task_share(merge_intervals(rows, 600, {})) < 0.25
+
+
+def test_speech_regions(rows):
+    assert largest_task_share(speech_regions(rows, SpeechRule())) < 0.25
+
+
+def test_overlap_join(rows):
+    others = rows.selectExpr("rec_id", "start_ms + 1000 AS opens", "end_ms + 1000 AS closes")
+    assert largest_task_share(join_overlaps(rows, others, ("start_ms", "end_ms"), ("opens", "closes"))) < 0.25
+
+
+def test_prefilter_broadcasts_only_up_to_its_limit(rows, monkeypatch):
+    wanted = rows.sparkSession.range(10, 31).toDF("rec_id")
+    assert prefilter(rows, wanted, "rec_id").count() == 3
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 20)
+    assert prefilter(rows, wanted, "rec_id") is rows
