@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from speechtables.operators.inference import ModelLoader, onnx_model
 from speechtables.plans import (
     annotation,
+    archive,
     audio,
     decoding,
     evaluation,
@@ -28,6 +29,7 @@ from speechtables.session import build_session
 from speechtables.streaming import replays
 
 JOB_MODULES = (
+    archive,
     audio,
     annotation,
     speech,
@@ -67,7 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(name, **_conversion(hints[name]))
             else:
-                command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_conversion(hints[name]))
+                command.add_argument(
+                    f"--{name.replace('_', '-')}", default=parameter.default, **_conversion(hints[name])
+                )
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing some rows")
     return parser
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,11 @@ class Shard:
     languages: np.ndarray
     features: np.ndarray
 
+    def split(self, size: int) -> Iterator[Shard]:
+        for start in range(0, len(self.numbers), size):
+            part = slice(start, start + size)
+            yield Shard(self.numbers[part], self.languages[part], self.features[part])
+
 
 class Splits:
     """Which clips some replicates hold out, and which of the others they draw.

@@ -55,7 +55,8 @@ class BeamDecoder:
         score = F.when(F.col("word").isNull(), am_score).otherwise(
             self.fusion.total(am_score, F.col("log10_prob"), F.lit(1))
         )
-        scored = self.model.score_pairs(arcs).select(*REGION, "arc_no", "origin", "target", "word", score.alias("score"))
+        scored = self.model.score_pairs(arcs).withColumn("score", score)
+        scored = scored.select(*REGION, "arc_no", "origin", "target", "word", "score")
         return in_sequence(scored, REGION, "arc_no").mapInArrow(_best_paths, from_arrow_schema(_TEXTS))
 
 
@@ -75,10 +76,9 @@ def _lattices(vocabulary: Vocabulary, beam: Beam, batches: Iterable[pa.RecordBat
 
 
 def _best_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    arcs = (
-        pair for batch in batches for pair in zip(_rows(batch, REGION), _rows(batch, ("origin", "target", "word", "score")))
-    )
-    texts = ((*region, lattice.best_path(arc for _, arc in own)) for region, own in groupby(arcs, key=lambda pair: pair[0]))
+    columns = (*REGION, "origin", "target", "word", "score")
+    by_region = groupby((row for batch in batches for row in _rows(batch, columns)), key=lambda row: row[:3])
+    texts = ((*region, lattice.best_path(row[3:] for row in arcs)) for region, arcs in by_region)
     return _batches(texts, _TEXTS)
 
 

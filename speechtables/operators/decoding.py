@@ -19,6 +19,7 @@ from speechtables.kernels import ctc
 from speechtables.operators.intervals import BUCKET_MS, CELL_MS, REGION, extents, with_cells
 from speechtables.operators.ordering import merge_segments, with_preceding
 from speechtables.operators.partitioning import in_sequence
+from speechtables.workspace import materialize
 
 _TRANSCRIPT = (*REGION, "annotation")
 _LIKELIHOOD_SCHEMA = (
@@ -103,13 +104,13 @@ def timed_words(logits: DataFrame, vocabulary: Vocabulary, max_gap_frames: int)
     """
     frame_idx, token = F.col("frame_idx"), F.col("token")
     is_spoken, is_letter = token != vocabulary.blank_id, ~token.isin(vocabulary.blank_id, vocabulary.space_id)
-    normaliser = " + ".join(f"exp(logits[{other}] - double(logits[token]))" for other in range(len(vocabulary)))
-    frames = (
-        sound_frames(logits, vocabulary)
-        .select("rec_id", "frame_idx", "token", F.when(is_letter, 1 / F.expr(normaliser)).alias("probability"))
-        .distinct()
-        .withColumn("bucket", floor_to(frame_time(), BUCKET_MS))
+    normaliser = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
+    picks = sound_frames(logits, vocabulary).withColumn("top", F.array_max("logits").cast("double"))
+    # The ordered pass reads its rows twice; they are a small fraction of the logits that they come from.
+    picks = materialize(
+        picks.select("rec_id", frame_idx, token, F.when(is_letter, 1 / normaliser).alias("probability"))
     )
+    frames = picks.distinct().withColumn("bucket", floor_to(frame_time(), BUCKET_MS))
     # One number holds a frame's place and token, so the greatest earlier one describes the latest earlier frame.
     size = len(vocabulary)
     packed = frame_idx * size + token

@@ -17,6 +17,7 @@ from speechtables.functions.numbers import or_zero
 from speechtables.functions.text import char_edit_distance, scoring_words, word_codes, word_edit_distance
 from speechtables.kernels import alignment
 from speechtables.operators.partitioning import lookup, newest, task_count
+from speechtables.workspace import materialize
 
 UTTERANCE = ("run_id", "wav_path")
 
@@ -114,7 +115,9 @@ def edit_breakdown(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     deletions = F.shiftright(gaps + surplus, 1)
     totals = (
         _coded(pairs)
-        .select("run_id", "ref_words", F.size("hyp").alias("hyp_words"), align("ref_codes", "hyp_codes").alias("aligned"))
+        .select(
+            "run_id", "ref_words", F.size("hyp").alias("hyp_words"), align("ref_codes", "hyp_codes").alias("aligned")
+        )
         .groupBy("run_id")
         .agg(
             (F.sum("ref_words") - substitutions - deletions).alias("hits"),
@@ -163,7 +166,7 @@ def language_model_effect(runs: DataFrame, transcripts: DataFrame, hypotheses: D
         return runs.filter(F.col("model_lm") == with_lm).select("train_tsv", "test_tsv", F.col("run_id").alias(name))
 
     rivals = ["plain_run_id", "lm_run_id"]
-    matches = side(False, "plain_run_id").join(side(True, "lm_run_id"), ["train_tsv", "test_tsv"])
+    matches = materialize(side(False, "plain_run_id").join(side(True, "lm_run_id"), ["train_tsv", "test_tsv"]))
     heard = newest_hypotheses(hypotheses).select(*UTTERANCE, "transcription")
     lines = evaluation_lines(matches, transcripts)
     for name in ("plain", "lm"):
@@ -212,7 +215,9 @@ def bootstrap_intervals(pairs: DataFrame, n_resamples: int, seed: int, confidenc
 
     def interval(kinds: pa.Table) -> pa.Table:
         kinds = kinds.sort_by([("ref_words", "ascending"), ("word_edits", "ascending")])
-        words, edits, counts = (kinds[name].to_numpy().astype(np.int64) for name in ("ref_words", "word_edits", "count"))
+        words, edits, counts = (
+            kinds[name].to_numpy().astype(np.int64) for name in ("ref_words", "word_edits", "count")
+        )
         row = {"run_id": kinds["run_id"][0].as_py(), "n_pairs": int(counts.sum())}
         if counts @ words:
             random = np.random.default_rng([seed, row["run_id"] % 2**64])

@@ -112,8 +112,7 @@ class Design:
 
 
 def _summed(term: Callable[[Shard], np.ndarray], shard: Shard) -> np.ndarray:
-    parts = (slice(start, start + CLIPS_PER_SHARD) for start in range(0, len(shard.numbers), CLIPS_PER_SHARD))
-    return np.ravel(sum(term(Shard(shard.numbers[part], shard.languages[part], shard.features[part])) for part in parts))
+    return np.ravel(sum(map(term, shard.split(CLIPS_PER_SHARD))))
 
 
 @dataclass(frozen=True)
@@ -198,7 +197,10 @@ class Experiment:
         """The wave's models for each size. A smaller sample is the beginning of the largest."""
         drawn = self.clips.features(np.stack([splits.drawn(language, max(1, *ks)) for language in known], axis=1))
         for k in ks:
-            yield self._fit_all(splits, n_training, known) if k == ALL_CLIPS else replicates.fit_samples(drawn[:, :, :k])
+            if k == ALL_CLIPS:
+                yield self._fit_all(splits, n_training, known)
+            else:
+                yield replicates.fit_samples(drawn[:, :, :k])
 
     def _fit_all(self, splits: Splits, n_training: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Fit on all training clips. From the pilot, and in its whitened coordinates, that takes a few passes."""
@@ -208,7 +210,8 @@ class Experiment:
         def whitened(vectors: np.ndarray, transposed: bool = False) -> np.ndarray:
             if whitening is None:
                 return vectors
-            return (vectors.reshape(len(vectors), -1) @ (whitening.T if transposed else whitening)).reshape(vectors.shape)
+            matrix = whitening.T if transposed else whitening
+            return (vectors.reshape(len(vectors), -1) @ matrix).reshape(vectors.shape)
 
         def objective(active: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             def weigh(shard: Shard) -> np.ndarray:

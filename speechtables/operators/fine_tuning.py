@@ -103,7 +103,9 @@ def fine_tune(
     return spark.createDataFrame(rows, "epoch int, train_loss double, wer double, cer double, is_best boolean")
 
 
-def _train(sharded: DataFrame, start: Checkpoint, vocabulary: Vocabulary, schedule: Schedule) -> tuple[float, np.ndarray]:
+def _train(
+    sharded: DataFrame, start: Checkpoint, vocabulary: Vocabulary, schedule: Schedule
+) -> tuple[float, np.ndarray]:
     """The shards' last training loss and their layers, averaged by their numbers of examples."""
     averages = (
         sharded.repartition(task_count(sharded.sparkSession), "shard")

@@ -5,7 +5,6 @@ A model grows with its corpus, so it is joined like any other table and never as
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,19 +50,16 @@ def pair_counts(sentences: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def ngram_frequencies(sentences: DataFrame) -> DataFrame:
-    """Every unigram and bigram with its frequency and its number of files. Unigrams are summed from bigrams."""
-
-    def gram(n: int, ngram: Column) -> Column:
-        return F.struct(F.lit(n).alias("n"), ngram.alias("ngram"))
-
+    """Every unigram and bigram, the marks included, with its frequency and its number of files."""
     start_mark = F.when(F.col("previous") == SENTENCE_START, F.col("previous"))
-    grams = F.array(gram(2, F.concat_ws(" ", "previous", "word")), gram(1, F.col("word")), gram(1, start_mark))
+    grams = F.array(F.concat_ws(" ", "previous", "word"), "word", start_mark)
     return (
-        pair_counts(sentences, ["file_path"])
-        .select("file_path", "frequency", F.inline(grams))
+        word_pairs(sentences, ["file_path"])
+        .select("file_path", F.explode(grams).alias("ngram"))
         .filter(F.col("ngram").isNotNull())
-        .groupBy("n", "ngram")
-        .agg(F.sum("frequency").alias("frequency"), F.count_distinct("file_path").alias("n_files"))
+        .groupBy("ngram")
+        .agg(F.count("*").alias("frequency"), F.count_distinct("file_path").alias("n_files"))
+        .select(F.when(F.col("ngram").contains(" "), 2).otherwise(1).alias("n"), "*")
     )
 
 

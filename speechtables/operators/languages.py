@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from speechtables.functions.numbers import EMBEDDING_WIDTH, argmax, is_sound_vector, or_zero
 from speechtables.functions.timing import LANGUAGE_PAD_MS, floor_to, padded_start
 from speechtables.operators.intervals import BUCKET_MS, REGION, join_overlaps
+from speechtables.operators.partitioning import task_count
 from speechtables.sources import filesystem
 
 MAX_ITERATIONS = 1000
@@ -24,7 +25,7 @@ MAX_ITERATIONS = 1000
 MAX_LANGUAGES = 10_000
 
 # Every iteration of a fit is a Spark job; with fewer clips per task, starting tasks costs more than they save.
-CLIPS_PER_TASK = 16_000
+CLIPS_PER_TASK = 20_000
 
 
 def pool_windows(
@@ -37,16 +38,16 @@ def pool_windows(
     """
 
     def vector_sum(vectors: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0.0), width)
-        return F.aggregate(vectors, zeros, lambda total, vector: F.zip_with(total, vector, lambda a, b: a + b))
+        first, others = F.get(vectors, 0).cast("array<double>"), F.slice(vectors, 2, F.size(vectors))
+        return F.aggregate(others, first, lambda total, vector: F.zip_with(total, vector, lambda a, b: a + b))
 
-    usable = F.when(is_sound_vector(F.col("embedding"), width), F.struct("start_ms", "embedding"))
-    windows = windows.select("rec_id", "start_ms", "end_ms", usable).toDF("rec_id", "opens", "closes", "window")
+    usable = F.when(is_sound_vector(F.col("embedding"), width), F.col("embedding"))
+    windows = windows.select("rec_id", "start_ms", "end_ms", usable).toDF("rec_id", "opens", "closes", "embedding")
     padded = regions.select(*REGION, padded_start(pad_ms).alias("heard_from"))
     partial_sums = (
-        join_overlaps(padded, windows.hint("merge"), ("heard_from", "end_ms"), ("opens", "closes"))
+        join_overlaps(padded, windows, ("heard_from", "end_ms"), ("opens", "closes"))
         .groupBy(*REGION, floor_to(F.col("opens"), BUCKET_MS).alias("bucket"))
-        .agg(F.sort_array(F.collect_set("window"))["embedding"].alias("vectors"))
+        .agg(F.sort_array(F.collect_list("embedding")).alias("vectors"))
         .select(*REGION, F.size("vectors").alias("n_windows"), vector_sum(F.col("vectors")).alias("total"))
     )
     mean = F.transform("total", lambda value: value / F.col("n_windows"))
@@ -83,11 +84,18 @@ class LanguageClassifier:
 
         With ``balanced``, losses are weighted so that every language counts the same.
         """
-        sizes = language_sizes(labelled)
+        clips = labelled.select("lang", "embedding").repartition(task_count(labelled.sparkSession)).persist()
+        try:
+            return cls._fit(clips, language_sizes(clips), balanced, max_iter)
+        finally:
+            clips.unpersist()
+
+    @classmethod
+    def _fit(cls, clips: DataFrame, sizes: dict[str, int], balanced: bool, max_iter: int) -> LanguageClassifier:
         n_clips = sum(sizes.values())
         weights = [n_clips / (len(sizes) * size) if balanced else 1.0 for size in sizes.values()]
         label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-        examples = labelled.select(
+        examples = clips.select(
             label.cast("double").alias("label"),
             F.lit(weights)[label].alias("weight"),
             array_to_vector("embedding").alias("features"),
@@ -96,7 +104,7 @@ class LanguageClassifier:
         regression = LogisticRegression(
             family="multinomial", regParam=1 / n_clips, standardization=False, weightCol="weight", maxIter=max_iter
         )
-        model = regression.fit(examples.repartition(math.ceil(n_clips / CLIPS_PER_TASK)))
+        model = regression.fit(examples.coalesce(math.ceil(n_clips / CLIPS_PER_TASK)))
         iterations = model.summary.totalIterations
         return cls(model, list(sizes), iterations, iterations < max_iter)
 

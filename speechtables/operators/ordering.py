@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechtables.functions.numbers import or_zero
+from speechtables.operators.partitioning import with_keys
 from speechtables.workspace import materialize
 
 
@@ -34,8 +35,7 @@ def with_preceding(
     if count:
         aggregates[count] = (F.sum, F.lit(1))
     group = [*keys, "bucket"]
-    # Stating this for both uses of the rows keeps their plans equal, so Spark computes them once.
-    rows = rows.filter(" AND ".join(f"{name} IS NOT NULL" for name in group))
+    rows = with_keys(rows, group)
 
     earlier_buckets = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(*group).agg(

@@ -25,16 +25,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.select(*types, *added)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose integer ``key`` is not ``wanted``, if that takes no shuffle; else keep them all.
+def prefilter(rows: DataFrame, wanted: DataFrame, n_wanted: int, key: str) -> DataFrame:
+    """Drop rows whose integer ``key`` is not among the ``n_wanted`` rows of ``wanted``, if that takes no shuffle.
 
     This only saves work. Callers restrict their results, which are far smaller than ``rows``, in any case.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    if n_wanted > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` are not null.
+
+    A join adds this filter to its own branch of a plan. Stating it before the plan branches keeps the branches
+    equal, and Spark then computes what they share only once.
+    """
+    return rows.filter(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``. Every task keeps only its own last row before the shuffle."""
     latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

@@ -15,6 +15,7 @@ from speechtables.operators.evaluation import UTTERANCE, evaluation_lines, newes
 from speechtables.operators.language_model import BigramModel
 from speechtables.operators.partitioning import lookup
 from speechtables.operators.statistics import TOLERANCE
+from speechtables.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Fusion:
 def scored_alternatives(hypotheses: DataFrame, model: BigramModel) -> DataFrame:
     """Per utterance, the usable ``alternatives`` of its newest hypothesis in order, with their model scores."""
     keys = [*UTTERANCE, "candidate_no"]
-    candidates = (
+    candidates = materialize(
         newest_hypotheses(hypotheses)
         .select(*UTTERANCE, F.posexplode("nbest").alias("place", "entry"))
         .select(*UTTERANCE, (F.col("place") + 1).alias("candidate_no"), "entry.*")

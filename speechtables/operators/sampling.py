@@ -23,8 +23,12 @@ def percent_of(n_rows: int, pct: int) -> int:
     return -(-n_rows * pct // 100)
 
 
+def shuffle_order(row_id: str, seed: int) -> list[Column]:
+    return [_draw(F.lit(seed), row_id), F.col(row_id)]
+
+
 def shuffled(rows: DataFrame, row_id: str, seeds: Sequence[int], n_rows: int) -> DataFrame:
-    """The ``n_rows`` rows once per ``seed``, numbered from 0 in that seed's order (``shuffle_no``)."""
+    """The ``n_rows`` rows once per ``seed``, numbered from 0 in its :func:`shuffle_order` (``shuffle_no``)."""
     bucket_bits = max(MIN_BUCKET_BITS, (n_rows // ROWS_PER_BUCKET).bit_length())
     draws = rows.withColumn("seed", F.explode(F.lit(list(seeds)))).withColumn("_draw", _draw(F.col("seed"), row_id))
     bucketed = draws.withColumn("bucket", F.shiftright("_draw", 64 - bucket_bits))
@@ -64,7 +68,7 @@ def samples_per_class(rows: DataFrame, row_id: str, label: str, seed: int, sizes
 
     Each task keeps only its best ``max(sizes)`` rows of a class before the shuffle.
     """
-    in_class = Window.partitionBy(label).orderBy(_draw(F.lit(seed), row_id), row_id)
+    in_class = Window.partitionBy(label).orderBy(*shuffle_order(row_id, seed))
     drawn = (
         rows.withColumn("turn", F.row_number().over(in_class))
         .filter(F.col("turn") <= max(sizes))

@@ -11,8 +11,8 @@ from speechtables.functions import bits
 from speechtables.functions.numbers import or_zero
 from speechtables.functions.timing import SCORE_FRAME_MS
 from speechtables.operators.intervals import extents, with_cells
-from speechtables.operators.partitioning import lookup
-from speechtables.operators.speech import frame_block, frames_where, is_usable_score, with_block_bucket
+from speechtables.operators.partitioning import lookup, with_keys
+from speechtables.operators.speech import all_frames, by_block, frames_where, is_usable_score, with_block_bucket
 from speechtables.operators.tiers import with_collection
 
 # Scores are summed up over aligned spans of 2 ** level frames. Each level's spans make up those of the next.
@@ -26,7 +26,7 @@ QUANTILE_ACCURACY = 2000
 
 def audit_series(scores: DataFrame) -> DataFrame:
     """Per recording, its rows, unusable rows, frames, frames with conflicting scores, and holes."""
-    blocks = scores.groupBy("rec_id", frame_block()).agg(
+    blocks = by_block(scores).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~is_usable_score()).alias("n_unusable"),
         frames_where(is_usable_score()).alias("scored"),
@@ -77,41 +77,36 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def threshold_sweep(scores: DataFrame, true_speech: DataFrame, thresholds_pct: Sequence[int]) -> DataFrame:
     """Frame counts and F1 per threshold, over the recordings that have ``true_speech`` intervals."""
-    detections = {pct: f"above_{pct}" for pct in thresholds_pct}
-    blocks = (
-        scores.filter(is_usable_score())
-        .groupBy("rec_id", frame_block())
-        .agg(
-            frames_where(F.lit(True)).alias("scored"),
-            *(frames_where(F.col("score") > pct / 100).alias(name) for pct, name in detections.items()),
-        )
-    )
+    detections = F.array(*(frames_where(F.col("score") > pct / 100) for pct in thresholds_pct))
+    blocks = by_block(scores.filter(is_usable_score())).agg(all_frames().alias("scored"), detections.alias("masks"))
     first, end = (F.ceil(F.col(name) / SCORE_FRAME_MS) for name in ("start_ms", "end_ms"))
     marked = (
         with_cells(true_speech, extents(scores, F.col("frame_idx")), first, end, bits.MASK_WIDTH)
         .groupBy("rec_id", F.col("cell").alias("block"))
         .agg(F.bit_or(bits.bit_range(first - F.col("cell"), end - F.col("cell"))).alias("marked"))
     )
-    judged = lookup(blocks, true_speech.select("rec_id").distinct(), ["rec_id"], "left_semi")
-
-    def tally(mask: str) -> Column:
-        true = F.col(mask).bitwiseAND(F.col("marked"))
-        return F.struct(or_zero(F.sum(F.bit_count(mask))).alias("n"), or_zero(F.sum(F.bit_count(true))).alias("true"))
-
-    by_threshold = (
-        F.struct(F.lit(pct).alias("threshold_pct"), tally(name).alias("detected")) for pct, name in detections.items()
-    )
-    totals = judged.join(marked, ["rec_id", "block"], "left").agg(
-        tally("scored").alias("frames"), F.array(*by_threshold).alias("thresholds")
+    thresholds = F.lit(list(thresholds_pct)).alias("threshold_pct")
+    decisions = (
+        lookup(blocks, true_speech.select("rec_id").distinct(), ["rec_id"], "left_semi")
+        .join(marked, ["rec_id", "block"], "left")
+        .select("scored", "marked", F.inline(F.arrays_zip(thresholds, F.col("masks").alias("detected"))))
     )
-    hits, detected, true = F.col("detected.true"), F.col("detected.n"), F.col("frames.true")
-    return totals.select("frames", F.inline("thresholds")).select(
-        "threshold_pct",
-        hits.alias("tp"),
-        (detected - hits).alias("fp"),
-        (true - hits).alias("fn"),
-        (F.col("frames.n") - detected - true + hits).alias("tn"),
-        or_zero(F.try_divide(2 * hits, detected + true)).alias("f1"),
+    # Every threshold gets its row even if no frame can be checked.
+    unchecked = scores.sparkSession.tvf.explode(thresholds).toDF("threshold_pct")
+
+    true, detected = or_zero("marked"), F.col("detected")
+    undetected = bits.without(F.col("scored"), detected)
+    outcomes = {
+        "tp": detected.bitwiseAND(true),
+        "fp": bits.without(detected, true),
+        "fn": undetected.bitwiseAND(true),
+        "tn": bits.without(undetected, true),
+    }
+    return (
+        decisions.unionByName(unchecked, allowMissingColumns=True)
+        .groupBy("threshold_pct")
+        .agg(*(or_zero(F.sum(F.bit_count(frames))).alias(name) for name, frames in outcomes.items()))
+        .withColumn("f1", or_zero(F.expr("try_divide(2 * tp, 2 * tp + fp + fn)")))
     )
 
 
@@ -127,7 +122,8 @@ def interval_score_stats(intervals: DataFrame, scores: DataFrame, threshold: flo
     wanted = [F.col(f"request.{key}") == F.col(f"span.{key}") for key in ("rec_id", "level", "parent")]
     wanted += [F.col("span_no") >= F.col("first_span"), F.col("span_no") < F.col("end_span")]
     return (
-        requests.join(spans.hint("merge"), wanted, "left")
+        requests.hint("shuffle_hash")
+        .join(spans, wanted, "left")
         .groupBy(*(f"request.{name}" for name in intervals.columns))
         .agg(
             or_zero(F.sum("n_frames")).alias("n_frames"),
@@ -141,7 +137,7 @@ def interval_score_stats(intervals: DataFrame, scores: DataFrame, threshold: flo
 def _score_spans(scores: DataFrame, threshold: float) -> DataFrame:
     """Score summaries per ``level`` and ``span_no``, each with the ``parent`` span that holds it."""
     frames = (
-        scores.filter(is_usable_score())
+        with_keys(scores.filter(is_usable_score()), ["rec_id", "frame_idx"])
         .groupBy("rec_id", F.col("frame_idx").alias("span_no"))
         .agg(F.max("score").alias("peak"))
         .withColumns(

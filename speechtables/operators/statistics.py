@@ -66,6 +66,8 @@ def bca_intervals(rows: DataFrame, keys: Sequence[str], value: str, confidence:
 
     below = F.col("mean") - x
     share_below = total((below > TOLERANCE).cast("int")) / F.col("n")
+    # The normal functions are slow, so only the last row of each key evaluates them.
+    is_last = F.col("n_up_to_here") == F.col("n")
     histogram = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("frequency"))
@@ -78,17 +80,16 @@ def bca_intervals(rows: DataFrame, keys: Sequence[str], value: str, confidence:
         )
         .withColumns(
             {
-                "share_below": F.nullif(share_below, F.lit(0.0)),
+                "bias": F.when(is_last & (share_below > 0), normal_quantile(share_below)),
                 "acceleration": F.try_divide(total(below**3), 6 * total(below**2) ** 1.5),
             }
         )
-        .withColumn("bias", normal_quantile(F.col("share_below")))
     )
 
     def position(tail: float) -> Column:
         shifted = F.col("bias") + NormalDist().inv_cdf(tail)
         adjusted = F.col("bias") + F.try_divide(shifted, 1 - F.col("acceleration") * shifted)
-        return (F.col("n") - 1) * normal_cdf(adjusted)
+        return F.when(is_last, (F.col("n") - 1) * normal_cdf(adjusted))
 
     def value_at(place: str) -> Column:
         lower, upper = (F.min(F.when(F.col("n_up_to_here") > whole(place), x)) for whole in (F.floor, F.ceil))
@@ -97,6 +98,7 @@ def bca_intervals(rows: DataFrame, keys: Sequence[str], value: str, confidence:
     outside = (1 - confidence) / 2
     return (
         histogram.withColumns({"low": position(outside), "high": position(1 - outside)})
+        .withColumns({place: F.max(place).over(group) for place in ("low", "high")})
         .groupBy(*keys)
         .agg(
             F.max("n").alias("n"),

@@ -13,6 +13,7 @@ from speechtables.operators.partitioning import lookup
 from speechtables.operators.statistics import with_share
 from speechtables.operators.tiers import (
     LANGUAGE_TIER,
+    MACHINE_TIERS,
     SPEECH_TIER,
     TEXT_TIER,
     UNNAMED,
@@ -23,8 +24,6 @@ from speechtables.operators.tiers import (
     with_collection,
 )
 
-MACHINE_TIERS = (SPEECH_TIER, LANGUAGE_TIER, TEXT_TIER)
-
 # Each derived tier with the tier that it is made from, and the audio that its model hears before a region.
 SOURCE_TIERS = {LANGUAGE_TIER: SPEECH_TIER, TEXT_TIER: LANGUAGE_TIER}
 PADS_MS = {LANGUAGE_TIER: LANGUAGE_PAD_MS, TEXT_TIER: 0}

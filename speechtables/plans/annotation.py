@@ -14,17 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speechtables.functions.timing import Rounding
 from speechtables.operators import tier_reports
-from speechtables.operators.beam_search import BeamDecoder
-from speechtables.operators.decoding import greedy_transcripts
 from speechtables.operators.fine_tuning import Checkpoint
+from speechtables.operators.inference import ModelLoader
 from speechtables.operators.speech import SpeechRule
-from speechtables.operators.stages import Stage, annotation_store, language_stage, run_stage, speech_stage, text_stage
+from speechtables.operators.stages import (
+    Stage,
+    annotation_store,
+    audio_language_stage,
+    language_stage,
+    run_stage,
+    speech_stage,
+    text_stage,
+)
 from speechtables.operators.tiers import ENGLISH, HAND_LANGUAGE_TIER, LANGUAGE_TIER, SPEECH_TIER, TEXT_TIER, on_tier
-from speechtables.plans.language_models import stored_model
+from speechtables.plans.decoding import decoder_for
 from speechtables.plans.languages import saved_classifier
 from speechtables.plans.sidecars import write_sidecars
 from speechtables.sources.keyed_table import KeyedTable
 from speechtables.sources.tables import read_table
+from speechtables.sources.text_files import read_vocabulary
 from speechtables.workspace import new_folder
 
 
@@ -60,15 +68,20 @@ def sli_annotate_new(
     tier: str = LANGUAGE_TIER,
     overwrite: bool = False,
     remove_source: bool = False,
+    encoder: ModelLoader | None = None,
 ) -> DataFrame:
     """Add a language tier to every recording that has speech regions but no languages; return the new labels.
 
-    Without ``classifier_dir`` a classifier is first trained on the archive's clips. Regions without a usable
-    embedding get no label and are listed in the stage's ``unannotated`` table.
+    Without ``classifier_dir`` a classifier is first trained on the archive's clips. A region's embedding is pooled
+    from the stored windows or, given an ``encoder``, made from its audio. Regions without one get no label and are
+    listed in the stage's ``unannotated`` table.
     """
     classifier = saved_classifier(spark, data_dir, classifier_dir)
-    stage = language_stage(read_table(spark, data_dir, "sli_windows"), classifier, source_tier, tier)
     store, recordings = _open_store(spark, data_dir, store_dir), read_table(spark, data_dir, "recordings")
+    if encoder is None:
+        stage = language_stage(read_table(spark, data_dir, "sli_windows"), classifier, source_tier, tier)
+    else:
+        stage = audio_language_stage(recordings, encoder, classifier, source_tier, tier)
     return run_stage(store, recordings, stage, overwrite=overwrite, remove_source=remove_source).added
 
 
@@ -97,6 +110,7 @@ def asr_annotate_new(
     region_pattern: str = ENGLISH,
     tier: str = TEXT_TIER,
     overwrite: bool = False,
+    vocabulary_file: str | None = None,
     model_file: str | None = None,
     tuned_layer: str | None = None,
 ) -> DataFrame:
@@ -109,8 +123,8 @@ def asr_annotate_new(
     logits = read_table(spark, data_dir, "asr_logits")
     if tuned_layer:
         logits = Checkpoint.load(spark, tuned_layer).apply(logits)
-    decoder = BeamDecoder(stored_model(spark, data_dir, model_file)) if model_file else greedy_transcripts
-    stage = text_stage(logits, region_tier, tier, pattern=region_pattern, decoder=decoder)
+    vocabulary, decoder = read_vocabulary(spark, vocabulary_file), decoder_for(spark, data_dir, model_file)
+    stage = text_stage(logits, region_tier, tier, pattern=region_pattern, vocabulary=vocabulary, decoder=decoder)
     store = _open_store(spark, data_dir, store_dir)
     return run_stage(store, read_table(spark, data_dir, "recordings"), stage, overwrite=overwrite).added
 

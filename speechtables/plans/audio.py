@@ -25,8 +25,8 @@ from speechtables.operators.tiers import (
 from speechtables.sources import eaf
 from speechtables.sources.named_files import file_exists
 from speechtables.sources.tables import accepted, read_table, write_screened, write_table
-from speechtables.sources.wav import read_wav_folder
-from speechtables.workspace import materialize, new_folder
+from speechtables.sources.wav import read_wav_folder, unpacked
+from speechtables.workspace import materialize_counting, new_folder
 
 # The recogniser hears across pauses shorter than this, so that it gets whole utterances.
 RECOGNISED_PAUSE_MS = 250
@@ -51,14 +51,16 @@ def wav_format_audit(spark: SparkSession, data_dir: str, *, output_dir: str | No
     )
     catalogue = write_table(formats, f"{output_dir}/catalogue")
     by_rate = catalogue.filter(F.col("status") == "ok").groupBy("sample_rate")
-    write_table(by_rate.agg(F.count("*").alias("n_files"), F.sum(clip_seconds()).alias("seconds")), f"{output_dir}/rates")
+    write_table(
+        by_rate.agg(F.count("*").alias("n_files"), F.sum(clip_seconds()).alias("seconds")), f"{output_dir}/rates"
+    )
     return catalogue
 
 
 def wav_decode_frames(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Decode the corpus into 20 ms frames, so that no row holds a whole recording, and return their energy.
 
-    The table ``output_dir/frames`` also has each frame's samples.
+    The table ``output_dir/frames`` also has each frame's samples, packed as little-endian 32-bit floats.
     """
     output_dir = output_dir or new_folder(spark, "frames")
     frames = audio.audio_frames(read_table(spark, data_dir, "recordings", spread=True), with_samples=True)
@@ -67,10 +69,13 @@ def wav_decode_frames(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def audio_resample_16k(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Bring every recording to the 16 kHz that the models expect, one row per second, in ``output_dir/audio``."""
+    """Bring every recording to the 16 kHz that the models expect, one row per second.
+
+    The table ``output_dir/audio`` has the samples packed as little-endian 32-bit floats.
+    """
     output_dir = output_dir or new_folder(spark, "resampled")
     seconds = audio.model_rate_seconds(read_table(spark, data_dir, "recordings", spread=True))
-    return accepted(write_screened(seconds, f"{output_dir}/audio"))
+    return accepted(write_screened(seconds, f"{output_dir}/audio")).withColumn("samples", unpacked(F.col("samples")))
 
 
 def region_audio_clips(
@@ -116,7 +121,28 @@ def audio_batch_embed(
     recordings = read_table(spark, data_dir, "recordings", spread=True)
     embeddings = inference.file_embeddings(recordings, encoder, resample=resample)
     stored = accepted(write_screened(embeddings, f"{output_dir}/embeddings"))
-    return stored.select("rec_id", F.floor(F.col("n_samples") / stand_ins.SPECTRUM_BLOCK).alias("n_blocks"), "embedding")
+    return stored.select(
+        "rec_id", F.floor(F.col("n_samples") / stand_ins.SPECTRUM_BLOCK).alias("n_blocks"), "embedding"
+    )
+
+
+def region_audio_embed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    encoder: ModelLoader = stand_ins.mean_spectrum,
+    tier: str = SPEECH_TIER,
+    pad_ms: int = LANGUAGE_PAD_MS,
+) -> DataFrame:
+    """Run an encoder over each speech region's own 16 kHz audio, padded on the left, into ``output_dir/regions``.
+
+    This costs a pass over the audio, but unlike pooled windows it hears nothing after the region's end.
+    """
+    output_dir = output_dir or new_folder(spark, "embeddings")
+    regions = tier_regions(read_table(spark, data_dir, "annotations"), tier)
+    embeddings = inference.excerpt_embeddings(read_table(spark, data_dir, "recordings"), regions, encoder, pad_ms)
+    return accepted(write_screened(embeddings, f"{output_dir}/regions"))
 
 
 def neural_annotate_audio(
@@ -140,7 +166,9 @@ def neural_annotate_audio(
     def store(rows: DataFrame, name: str) -> DataFrame:
         return write_table(rows.filter(F.col("problem").isNull()).drop("problem"), f"{output_dir}/{name}.parquet")
 
-    screened = write_screened(inference.speech_scores(recordings, speech_model, SCORE_FRAME_SAMPLES), f"{output_dir}/scores")
+    screened = write_screened(
+        inference.speech_scores(recordings, speech_model, SCORE_FRAME_SAMPLES), f"{output_dir}/scores"
+    )
     frames = screened.dropna(subset="frame_idx").drop("screening").withColumn("scored_at", F.current_timestamp())
     scores = store(frames, "vad_scores")
     windows = store(inference.window_embeddings(recordings, encoder), "sli_windows")
@@ -199,8 +227,9 @@ def _write_speech_sidecars(
     tier: str,
 ) -> DataFrame:
     files = sidecar_names(recordings, relative_path)
-    pending = materialize(files.filter(~file_exists(recordings.sparkSession, sidecar_dir, F.col("name"))))
-    recordings = prefilter(recordings, pending, "rec_id")
+    is_written = file_exists(recordings.sparkSession, sidecar_dir, F.col("name"))
+    pending, n_pending = materialize_counting(files.filter(~is_written))
+    recordings = prefilter(recordings, pending, n_pending, "rec_id")
     if speech_model is None:
         scores = inference.loudness_scores(recordings)
     else:
@@ -209,5 +238,6 @@ def _write_speech_sidecars(
 
     found = speech_regions(scores, SpeechRule(frame_samples=_FRAME_SAMPLES)).withColumn("annotation", F.lit(""))
     regions = write_table(as_tier(lookup(found, pending, ["rec_id"], "left_semi"), tier), f"{output_dir}/regions")
-    eaf.write_documents(regions.union(empty_tiers(scores.select("rec_id").distinct(), tier)), pending, sidecar_dir)
+    readable = pending.join(scores.select("rec_id").distinct(), "rec_id")
+    eaf.write_documents(regions.union(empty_tiers(pending, tier)), eaf.with_new_outline(readable), sidecar_dir)
     return regions

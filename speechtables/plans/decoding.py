@@ -11,6 +11,7 @@ from speechtables.operators.beam_search import BeamDecoder
 from speechtables.operators.intervals import REGION
 from speechtables.operators.partitioning import lookup
 from speechtables.operators.rescoring import Fusion
+from speechtables.operators.stages import Decoder
 from speechtables.operators.tiers import (
     ENGLISH,
     HAND_LANGUAGE_TIER,
@@ -77,3 +78,8 @@ def asr_fine_tune(
     schedule = Schedule(n_epochs=n_epochs, learning_rate=learning_rate)
     output_dir = output_dir or new_folder(spark, "fine-tuning")
     return fine_tuning.fine_tune(examples, STOCK_VOCABULARY, schedule, output_dir, eval_pct, seed)
+
+
+def decoder_for(spark: SparkSession, data_dir: str, model_file: str | None) -> Decoder:
+    """A beam search with one of the archive's language models or, without one, each frame's best token."""
+    return BeamDecoder(stored_model(spark, data_dir, model_file)) if model_file else decoding.greedy_transcripts

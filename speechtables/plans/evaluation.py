@@ -24,7 +24,9 @@ def asr_evaluate_runs(spark: SparkSession, data_dir: str, *, output_dir: str | N
     lines without hypothesis and the hypotheses without test line.
     """
     output_dir = output_dir or new_folder(spark, "evaluation")
-    runs, transcripts, hypotheses = (read_table(spark, data_dir, name) for name in ("eval_runs", "transcripts", "hypotheses"))
+    runs, transcripts, hypotheses = (
+        read_table(spark, data_dir, name) for name in ("eval_runs", "transcripts", "hypotheses")
+    )
     write_table(evaluation.unmatched_utterances(runs, transcripts, hypotheses), f"{output_dir}/unmatched")
     named = rated_runs(spark, data_dir, runs).withColumns(
         {"model": base_name(F.col("model_path")), "testset": base_name(F.col("test_tsv"))}
@@ -39,7 +41,9 @@ def asr_evaluate_runs(spark: SparkSession, data_dir: str, *, output_dir: str | N
 def utterance_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the word and character errors of every test line in every run, for inspecting the worst ones."""
     pairs = evaluation.with_edits(_pairs(spark, data_dir, _runs(spark, data_dir)))
-    return pairs.select("run_id", "line_id", "ref_text", "hyp_text", "ref_words", "word_edits", "ref_chars", "char_edits")
+    return pairs.select(
+        "run_id", "line_id", "ref_text", "hyp_text", "ref_words", "word_edits", "ref_chars", "char_edits"
+    )
 
 
 def word_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ alone AS (
 contexts AS (SELECT previous, sum(c) AS total, sum(d) / sum(c) AS g FROM discounted WHERE n = 2 GROUP BY previous),
 model AS (
     SELECT 1 AS n, word AS ngram, log10_prob, coalesce(log10(g), 0) AS backoff
-    FROM (SELECT word, log10(p) AS log10_prob FROM alone UNION ALL SELECT '<s>', -99) LEFT JOIN contexts ON previous = word
+    FROM (SELECT word, log10(p) AS log10_prob FROM alone UNION ALL SELECT '<s>', -99)
+    LEFT JOIN contexts ON previous = word
     UNION ALL
     SELECT 2, previous || ' ' || word, log10((c - d) / total + g * p), NULL
     FROM discounted JOIN contexts USING (previous) JOIN alone USING (word)
@@ -74,7 +75,8 @@ tokens AS (
 ),
 scores AS (
     SELECT {keys}, (count(*) - 1)::INT AS n_words, (count(*) FILTER (is_oov))::INT AS n_oov,
-           sum(coalesce(pair.log10_prob, coalesce(context.backoff, 0) + coalesce(single.log10_prob, -100))) AS log10_prob
+           sum(coalesce(pair.log10_prob, coalesce(context.backoff, 0) + coalesce(single.log10_prob, -100)))
+               AS log10_prob
     FROM tokens LEFT JOIN model pair ON pair.ngram = previous || ' ' || token
                 LEFT JOIN model context ON context.ngram = previous
                 LEFT JOIN model single ON single.ngram = token
@@ -141,7 +143,8 @@ repaired AS (
            if(line_no < copied_line AND regexp_full_match(line_text, 'ngram 1=[0-9]+'),
               'ngram 1=' || (split_part(line_text, '=', 2)::BIGINT + 1), line_text) AS line_text
     FROM lines
-    UNION ALL SELECT file_path, 2 * line_no + 1, replace(line_text, '<s>', '</s>') FROM lines WHERE line_no = copied_line
+    UNION ALL
+    SELECT file_path, 2 * line_no + 1, replace(line_text, '<s>', '</s>') FROM lines WHERE line_no = copied_line
 )
 SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY place) AS line_no, line_text FROM repaired
 """

@@ -14,7 +14,7 @@ from speechtables.operators.languages import MAX_ITERATIONS, LanguageClassifier,
 from speechtables.operators.partitioning import lookup
 from speechtables.operators.statistics import classification_report
 from speechtables.operators.tiers import SPEECH_TIER, tier_regions
-from speechtables.sources.tables import accepted, read_table, write_screened, write_table
+from speechtables.sources.tables import read_table, write_screened, write_table
 from speechtables.sources.text_files import write_result_csv
 from speechtables.workspace import materialize, new_folder
 
@@ -49,12 +49,14 @@ def clip_kshot_samples(
     return samples.withColumnRenamed("ids", "clip_ids")
 
 
-def clip_seeded_shuffle(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def clip_seeded_shuffle(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Put the usable clips into one repeatable random order, and write them so to ``output_dir/clips``."""
     output_dir = output_dir or new_folder(spark, "shuffle")
     clips = _labelled(spark, data_dir).select("clip_id", "lang", "embedding")
-    shuffled = sampling.shuffled(clips, "clip_id", [seed], clips.count()).orderBy("shuffle_no")
-    return write_table(shuffled, f"{output_dir}/clips").select("clip_id", "lang", "shuffle_no")
+    stored = write_table(clips.orderBy(*sampling.shuffle_order("clip_id", seed)), f"{output_dir}/clips")
+    return sampling.shuffled(stored.drop("embedding"), "clip_id", [seed], stored.count()).drop("seed")
 
 
 def region_embeddings(

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stages and micro-batches repeat the same plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Accepted and quarantined rows are written side by side, without sorting audio in between.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # No stream forgets a key, so their state belongs on disk.

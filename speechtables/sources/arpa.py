@@ -50,7 +50,10 @@ def distinct_entries(parsed: DataFrame) -> DataFrame:
     return (
         parsed.filter(F.col("problem").isNull())
         .groupBy("file_path", "ngram", "n")
-        .agg(*(F.min_by(name, "line_no").alias(name) for name in ("log10_prob", "backoff")), F.count("*").alias("n_lines"))
+        .agg(
+            *(F.min_by(name, "line_no").alias(name) for name in ("log10_prob", "backoff")),
+            F.count("*").alias("n_lines"),
+        )
     )
 
 
@@ -65,7 +68,9 @@ def check_orders(lines: DataFrame) -> DataFrame:
     is_orphan = (F.col("n") > 1) & F.col("context_lines").isNull()
     found = (
         contexts.join(
-            entries.select("file_path", "ngram", F.col("n_lines").alias("context_lines")), ["file_path", "ngram"], "left"
+            entries.select("file_path", "ngram", F.col("n_lines").alias("context_lines")),
+            ["file_path", "ngram"],
+            "left",
         )
         .groupBy("file_path", "n")
         .agg(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,15 @@ from speechtables.operators.partitioning import lookup
 from speechtables.sources import filesystem
 
 FINISHED = "_FINISHED"
-SNAPSHOT = "snapshot"
+
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|insert|upsert)(?:-(.+))?")
+
+
+class _Change(NamedTuple):
+    folder: str
+    number: int
+    kind: str
+    label: str
 
 
 @dataclass(frozen=True)
@@ -40,12 +50,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. The returned DataFrame is not affected by later changes."""
         changes = self._live_changes()
-        rows = self._scan(changes).filter(~F.col("_removed"))
-        if len(changes) > 1:
-            latest = self._scan(changes[1:]).groupBy(*self.keys).agg(F.max("_change").alias("_latest"))
-            rows = lookup(rows, latest, self.keys, "left").filter(
-                F.col("_latest").isNull() | (F.col("_change") == F.col("_latest"))
-            )
+        rows = self._scan([change.folder for change in changes]).filter(~F.col("_removed"))
+        if upserts := [change.folder for change in changes if change.kind == "upsert"]:
+            latest = self._scan(upserts).groupBy(*self.keys).agg(F.max("_change").alias("_latest"))
+            rows = lookup(rows, latest, self.keys, "left").filter("_latest IS NULL OR _change >= _latest")
         return rows.drop("_change", "_removed", "_latest")
 
     def read_change(self, folder: str) -> DataFrame:
@@ -57,62 +65,69 @@ class KeyedTable:
         rows: DataFrame,
         *,
         removed: DataFrame | None = None,
+        only_new_keys: bool = False,
         label: str | None = None,
         reports: Mapping[str, DataFrame] | None = None,
     ) -> str:
         """Make ``rows`` the only rows of their keys, and delete the other keys listed in ``removed``.
 
+        With ``only_new_keys`` the caller vouches that nothing is displaced, which spares readers a join.
         ``reports`` are stored by name in the change's folder, which is returned; they exist whenever the
         change does. A change with a ``label`` is made only once, however often a restarted job asks for it.
         """
         if label and (folder := self.find(label)):
             return folder
+        n_live = len(self._live_changes())
+        if n_live >= self.max_changes:
+            self._write(self.read(), "snapshot")
+        kind = "snapshot" if n_live == 0 else "insert" if only_new_keys else "upsert"
+        return self._write(rows, f"{kind}-{quote(label, safe='')}" if label else kind, removed, reports)
+
+    def find(self, label: str) -> str | None:
+        """The folder of the finished change with this label, if there is one."""
+        labelled = (change for change in self._newest_first() if change.label == label)
+        return next((change.folder for change in labelled if self._is_finished(change)), None)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        name: str,
+        removed: DataFrame | None = None,
+        reports: Mapping[str, DataFrame] | None = None,
+    ) -> str:
         rows = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             deletions = removed.select(*self.keys, F.lit(True).alias("_removed"))
             rows = rows.unionByName(deletions, allowMissingColumns=True)
-        if len(self._live_changes()) >= self.max_changes:
-            self._write(self.read().withColumn("_removed", F.lit(False)), SNAPSHOT, {})
-        return self._write(rows, _suffix(label) if label else "change", reports or {})
-
-    def find(self, label: str) -> str | None:
-        """The folder of the latest finished change with this label, if there is one."""
-        names = reversed(filesystem.child_names(self.spark, self.path))
-        folders = (f"{self.path}/{name}" for name in names if name.partition("-")[2] == _suffix(label))
-        return next(filter(self._is_finished, folders), None)
-
-    def _write(self, rows: DataFrame, suffix: str, reports: Mapping[str, DataFrame]) -> str:
-        numbers = (name.partition("-")[0] for name in filesystem.child_names(self.spark, self.path))
-        number = 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
-        folder = f"{self.path}/{number:010d}-{suffix}"
+        number = 1 + max((change.number for change in self._newest_first()), default=0)
+        folder = f"{self.path}/{number:010d}-{name}"
         rows.withColumn("_change", F.lit(number)).to(self._stored_schema()).write.parquet(f"{folder}/rows")
-        for name, report in reports.items():
-            report.write.parquet(f"{folder}/{name}")
+        for report_name, report in (reports or {}).items():
+            report.write.parquet(f"{folder}/{report_name}")
         filesystem.write_text(self.spark, f"{folder}/{FINISHED}", "")
         return folder
 
-    def _is_finished(self, folder: str) -> bool:
-        return filesystem.exists(self.spark, f"{folder}/{FINISHED}")
+    def _newest_first(self) -> list[_Change]:
+        """All changes, finished or not."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, reversed(filesystem.child_names(self.spark, self.path))))
+        return [_Change(f"{self.path}/{name[0]}", int(name[1]), name[2], unquote(name[3] or "")) for name in names]
+
+    def _is_finished(self, change: _Change) -> bool:
+        return filesystem.exists(self.spark, f"{change.folder}/{FINISHED}")
 
-    def _live_changes(self) -> list[str]:
-        """The finished changes from the latest snapshot on, oldest first."""
+    def _live_changes(self) -> list[_Change]:
+        """The finished changes back to the latest snapshot."""
         changes = []
-        for name in reversed(filesystem.child_names(self.spark, self.path)):
-            if self._is_finished(f"{self.path}/{name}"):
-                changes.append(f"{self.path}/{name}")
-                if name.partition("-")[2] == SNAPSHOT:
-                    break
-        return changes[::-1]
+        for change in filter(self._is_finished, self._newest_first()):
+            changes.append(change)
+            if change.kind == "snapshot":
+                break
+        return changes
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, _change bigint, _removed boolean")
 
-    def _scan(self, changes: Sequence[str]) -> DataFrame:
-        schema = self._stored_schema()
-        if not changes:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{folder}/rows" for folder in changes))
-
-
-def _suffix(label: str) -> str:
-    return f"by-{quote(label, safe='')}"
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(self._stored_schema()).limit(0)
+        return self.spark.read.schema(self._stored_schema()).parquet(*(f"{folder}/rows" for folder in folders))

@@ -10,11 +10,12 @@ import re
 import shutil
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +45,20 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
         .select("name", F.col("content").cast("binary"))
         .mapInArrow(partial(_write_parts, uri, staging), "name string, part_no bigint, part string")
     )
-    files = parts.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("part_no", "part"))).alias("parts"))
+    files = (
+        parts.repartition(task_count(spark), "name")
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list(F.struct("part_no", "part")))["part"].alias("parts"))
+    )
+
+    def publish_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            publish(uri, staging, zip(*batch.to_pydict().values()))
+            yield batch
+
     storage.create_dir(staging)
     try:
-        files.select("name", "parts.part").foreachPartition(partial(publish, uri, staging))
+        files.mapInArrow(publish_all, files.schema).write.save(format="noop", mode="append")
     finally:
         storage.delete_dir(staging)
 
@@ -120,17 +131,22 @@ def _write_parts(uri: str, staging: str, batches: Iterable[pa.RecordBatch]) -> I
     part_no = TaskContext.get().partitionId()
     attempt = f"{staging}/{uuid4().hex}"
     storage.create_dir(attempt)
-    chunks = (chunk for batch in batches for chunk in zip(*batch.to_pydict().values()))
     parts = []
-    for name, stretch in groupby(chunks, key=itemgetter(0)):
+    for name, stretches in groupby(chain.from_iterable(map(_joined_by_name, batches)), key=itemgetter(0)):
         part = f"{attempt}/{len(parts)}"
-        with storage.open_output_stream(part, buffer_size=64 * 1024) as stream:
-            stream.writelines(content for _, content in stretch)
+        with storage.open_output_stream(part) as stream:
+            stream.writelines(content.as_buffer() for _, content in stretches)
         parts.append({"name": name, "part_no": part_no, "part": part})
     if parts:
         yield pa.RecordBatch.from_pylist(parts)
 
 
+def _joined_by_name(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScalar]]:
+    names = pc.run_end_encode(batch["name"])
+    contents = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["content"])
+    return zip(names.values.to_pylist(), pc.binary_join(contents, pa.scalar(b"", batch["content"].type)))
+
+
 def publish(uri: str, staging: str, files: Iterable[tuple[str, Sequence[str]]]) -> None:
     """Give each file, a name with its parts in order, its place under ``uri``. Safe to repeat."""
     storage, root = open_storage(uri)

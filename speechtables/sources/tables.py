@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from speechtables.sources import filesystem
 
@@ -54,6 +55,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_archive_table(rows: DataFrame, data_dir: str, name: str, *, append: bool = False) -> DataFrame:
+    """Write or extend one of the archive's tables, with its declared schema, and return all of it."""
+    declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
+    declared.write.parquet(f"{data_dir}/{name}.parquet", mode="append" if append else "errorifexists")
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def screening() -> Column:
     """'quarantined' for rows whose ``problem`` column names a fault, else 'accepted'."""
     return F.when(F.col("problem").isNull(), "accepted").otherwise("quarantined")

@@ -1,11 +1,13 @@
-"""Line-based files: transcript TSVs, text corpora and result CSVs."""
+"""Text files: transcript TSVs, corpora, vocabularies and result CSVs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechtables.functions.vocabulary import STOCK_VOCABULARY, Vocabulary
 from speechtables.operators.ordering import with_preceding
+from speechtables.sources import filesystem
 from speechtables.sources.named_files import scanned_name, write_files
 from speechtables.workspace import materialize
 
@@ -83,6 +85,11 @@ def read_transcript_files(spark: SparkSession, path: str) -> DataFrame:
     return data.select(F.col("file_path").alias("tsv_path"), fields.alias("fields")).select("tsv_path", "fields.*")
 
 
+def read_vocabulary(spark: SparkSession, path: str | None) -> Vocabulary:
+    """The vocabulary in a JSON file from token to id; without a path, the stock vocabulary."""
+    return Vocabulary.from_json(filesystem.read_text(spark, path)) if path else STOCK_VOCABULARY
+
+
 def read_few_shot_results(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files of few-shot experiments. Each file or folder directly under ``path`` is one ``study``."""
     rows = spark.read.csv(path, FEW_SHOT_CSV_SCHEMA, **_STRICT_CSV)

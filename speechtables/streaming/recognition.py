@@ -112,7 +112,9 @@ class RunErrorRates(UpsertingJob):
         changed = batch.keep(updates)
         sums = [F.sum(name).alias(name) for name in _ERROR_COUNTS]
         pairs = evaluation.with_edits(evaluation.with_words(lookup(self.lines, changed, UTTERANCE)))
-        self._utterances.replace(pairs.withColumn("n_pairs", F.lit(1)).groupBy(*UTTERANCE).agg(*sums), label=batch.label)
+        self._utterances.replace(
+            pairs.withColumn("n_pairs", F.lit(1)).groupBy(*UTTERANCE).agg(*sums), label=batch.label
+        )
         rates = self._utterances.read().groupBy("run_id").agg(*sums, evaluation.word_error_rate().alias("wer"))
         self._rates.replace(rates, label=batch.label)
 

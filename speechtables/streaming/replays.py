@@ -74,7 +74,9 @@ def stream_run_error_rates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Follow each run's word error rate while its transcriptions arrive; retries replace earlier attempts."""
-    lines = evaluation_lines(read_table(spark, data_dir, "eval_runs"), read_table(spark, data_dir, "transcripts", spread=True))
+    lines = evaluation_lines(
+        read_table(spark, data_dir, "eval_runs"), read_table(spark, data_dir, "transcripts", spread=True)
+    )
     return RunErrorRates(spark, output_dir or new_folder(spark, "stream"), lines).replay(data_dir, n_deliveries)
 
 

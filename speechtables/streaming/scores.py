@@ -50,7 +50,8 @@ class SpeechRegions(UpsertingJob):
             .toDF("rec_id", "first_frame", "last_frame", "peak_score")
         )
         reach = arrived.groupBy("rec_id").agg(
-            (F.min("first_frame") - self.max_step).alias("lowest"), (F.max("last_frame") + self.max_step).alias("highest")
+            (F.min("first_frame") - self.max_step).alias("lowest"),
+            (F.max("last_frame") + self.max_step).alias("highest"),
         )
         within_reach = (F.col("last_frame") >= F.col("lowest")) & (F.col("first_frame") <= F.col("highest"))
         touched = lookup(self._regions.read(), reach, ["rec_id"]).filter(within_reach).select(*arrived.columns)

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from speechtables.sources import filesystem
 from speechtables.sources.tables import write_table
@@ -40,6 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "step"))
 
 
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows, or of those meeting ``condition``, taken on the way."""
+    observation = Observation()
+    counted = F.count_if(F.lit(True) if condition is None else condition)
+    return materialize(rows.observe(observation, counted.alias("n"))), observation.get["n"]
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder for intermediate tables that is removed again when the block ends."""

@@ -14,7 +14,7 @@ from speechtables.operators.intervals import BUCKET_MS
 from speechtables.operators.speech import BUCKET_FRAMES
 from tests.builders import LANGUAGES, at, bursts, chunk, eaf_text, embedding_of, logits_for, spoken, wav_file
 
-WORDS = ["ba", "Ba", "ko", "ko,", "mi", "it's", "zu", "é", "é", "😀", "a|b", "x y", "<unk>", "</s>", "“do”"]
+WORDS = ["ba", "Ba", "ko", "ko,", "mi", "it's", "zu", "é", "e\u0301", "😀", "a|b", "x\xa0y", "<unk>", "</s>", "“do”"]
 ODD_SENTENCES = [None, "", " ", "NA", "?!", '"ba', "ba  ko ", "ba\tko\nmi\r", "\x0bmi\x0czu", "�"]
 
 BORDERS_MS = [0, BUCKET_MS, 2 * BUCKET_MS, 5 * BUCKET_MS, round(16.875 * BUCKET_FRAMES)]
@@ -85,7 +85,9 @@ def _scores(random: Random) -> list[tuple]:
                     rows.append((rec_id, frame_idx, random.choice([*values, None, math.nan, -0.1, 1.5, math.inf])))
             frame_idx += random.choice([0, 0, 0, 1, 5, 6, 130])
     # One region that outlasts whole buckets without a deciding frame, and silence that does the same.
-    rows += [(4, step * BUCKET_FRAMES // 2, score) for step, score in enumerate([0.9, *[0.5] * 6, 0.1, *[0.5] * 5, 0.8])]
+    rows += [
+        (4, step * BUCKET_FRAMES // 2, score) for step, score in enumerate([0.9, *[0.5] * 6, 0.1, *[0.5] * 5, 0.8])
+    ]
     rows += [(5, 0, 0.1), (5, 3, 0.5), (6, 0, None), (6, 1, math.nan)]
     return _with_repeats(random, [(*row, at(random.choice([0, 59.99, 60, 1500]))) for row in rows])
 
@@ -139,7 +141,7 @@ def _annotations(random: Random) -> list[tuple]:
     for tier in ("_vad", "_sli", "hand_lang", "hand_text"):
         rows += [(1, tier, start, end, "eng") for start, end in [(None, 5), (5, None), (-1, 50), (9, 9), (9, 3)]]
         rows.append((1, tier, BUCKET_MS + 2000, 5 * BUCKET_MS + 1000, "eng"))
-    rows += [(1, "notes", 0, 10**15, 'a <b> & "c"\r\n\t]]> \x00\x1f￿ '), (4, "hand_lang", 0, 10**15, "eng")]
+    rows += [(1, "notes", 0, 10**15, 'a <b> & "c"\r\n\t]]> \x00\x1f\uffff '), (4, "hand_lang", 0, 10**15, "eng")]
     rows += [(1, "notes", 17 * start, 17 * start * 37, None) for start in range(1, 70_000, 2311)]
     rows += [(9, tier, None, None, None) for tier in [*texts, 'odd "tier"\t<&>']]
     return _with_repeats(random, rows)
@@ -216,7 +218,10 @@ RUNS = [
     (12, "models/lost", True, "sets/none.tsv", "sets/none.tsv", None),
     (13, "models/blank", False, "sets/blank.tsv", "sets/blank.tsv", None),
     (14, "models/blank", False, "sets/blank.tsv", "sets/blank.tsv", 10),
-    *((run_id, f"trial-{run_id % 2}", False, "sets/train.tsv", "sets/test.tsv", run_id // 4) for run_id in range(20, 34)),
+    *(
+        (run_id, f"trial-{run_id % 2}", False, "sets/train.tsv", "sets/test.tsv", run_id // 4)
+        for run_id in range(20, 34)
+    ),
 ]
 
 
@@ -224,7 +229,9 @@ def _hypotheses(random: Random, transcripts: list[tuple]) -> list[tuple]:
     def misheard(sentence: str | None) -> str | None:
         if random.random() < 0.1:
             return random.choice(ODD_SENTENCES)
-        heard = [random.choice([word] * 6 + [word.upper(), "", "mi", f"{word} ko"]) for word in (sentence or "").split(" ")]
+        heard = [
+            random.choice([word] * 6 + [word.upper(), "", "mi", f"{word} ko"]) for word in (sentence or "").split(" ")
+        ]
         return " ".join(heard)
 
     attempts = [(77, "1.wav", "ba", None, at(0)), (1, "stray.wav", "ba", [], at(0))]
@@ -238,7 +245,9 @@ def _hypotheses(random: Random, transcripts: list[tuple]) -> list[tuple]:
 
 
 def _lm_lines(random: Random) -> list[tuple]:
-    unparsable = ["-0.5", "n/a\tba", "-1\tba  ko", "-1\t ba", "-1\tzu\t", "1e999\tzu", "-1d\tzu", "-1\tzu\t0\t0", "-1\t"]
+    unparsable = [
+        "-0.5", "n/a\tba", "-1\tba  ko", "-1\t ba", "-1\tzu\t", "1e999\tzu", "-1d\tzu", "-1\tzu\t0\t0", "-1\t"
+    ]
     files = {
         "lm/a.txt": [_sentence(random) for _ in range(60)],
         "lm/b.txt": ["ba ko"] * 5 + ["<s> </s>", "<s>ba"],
@@ -249,7 +258,9 @@ def _lm_lines(random: Random) -> list[tuple]:
             *["\\2-grams:", "-0.1\t<s> ba", "-0.2\tba <unk>", "-0.3\tko </s>", "-0.4\tmi ko", "-1\tba ko mi"],
             *unparsable,
         ],
-        "lm/no end.arpa": ["ngram 1=1", "ngram 1=1 ", "ngram 11=1", None, "-1\t<s> ba", "-99\t<s>", "ngram 1=1", "0\t<s>"],
+        "lm/no end.arpa": [
+            "ngram 1=1", "ngram 1=1 ", "ngram 11=1", None, "-1\t<s> ba", "-99\t<s>", "ngram 1=1", "0\t<s>"
+        ],
         "lm/no-start.arpa": ["\\data\\", "ngram 1=1", "-1\tba", "\\end\\"],
     }
     return [
@@ -259,7 +270,12 @@ def _lm_lines(random: Random) -> list[tuple]:
 
 def _few_shot_scores(random: Random) -> list[tuple]:
     rows = [
-        ("skewed", i, k, round(random.betavariate(8, 2), 3) if random.random() < 0.9 else random.choice([None, math.nan]))
+        (
+            "skewed",
+            i,
+            k,
+            round(random.betavariate(8, 2), 3) if random.random() < 0.9 else random.choice([None, math.nan]),
+        )
         for i in range(120)
         for k in (1, 5, 7, 50, -1)
         if random.random() < 0.95

@@ -129,7 +129,9 @@ def read_eaf(text: str | bytes | None) -> tuple[str, dict[str, list[tuple]] | No
             (
                 times.get(item.getAttribute("TIME_SLOT_REF1")),
                 times.get(item.getAttribute("TIME_SLOT_REF2")),
-                "".join(part.data for value in item.getElementsByTagName("ANNOTATION_VALUE") for part in value.childNodes),
+                "".join(
+                    part.data for value in item.getElementsByTagName("ANNOTATION_VALUE") for part in value.childNodes
+                ),
             )
             for item in tier.getElementsByTagName("ALIGNABLE_ANNOTATION")
         ]

@@ -12,19 +12,21 @@ from speechtables.session import build_session
 from tests import awkward_archive
 from tests.support import write_archive
 
-# The tables are tiny, so time goes into starting up, planning and compiling.
-QUICK_START = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "4000",
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
+JVM_OPTIONS = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", **QUICK_START})
+    os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
+    session = build_session(LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

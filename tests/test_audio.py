@@ -73,7 +73,10 @@ def test_format_audit(spark, data_dir, tmp_path):
     assert all(row[2:] == (None,) * 5 for row in found if row[1] != "ok")
     assert_same_rows(
         [row for row in found if row[1] == "ok"],
-        [(n, "ok", f.rate, f.n_channels, 8 * f.width, len(f.data) // f.block, f.rate != 16000) for n, f in files.items()],
+        [
+            (n, "ok", f.rate, f.n_channels, 8 * f.width, len(f.data) // f.block, f.rate != 16000)
+            for n, f in files.items()
+        ],
     )
     seconds = defaultdict(list)
     for file in files.values():
@@ -82,7 +85,9 @@ def test_format_audit(spark, data_dir, tmp_path):
 
 
 def test_frames_hold_every_sample_once(spark, data_dir, tmp_path):
-    frames = [(n, *item) for n, file in brute_force.readable_audio(data_dir).items() for item in frames_of(file).items()]
+    frames = [
+        (n, *item) for n, file in brute_force.readable_audio(data_dir).items() for item in frames_of(file).items()
+    ]
     expected = [
         (rec_id, number, 20 * number, len(part), float(np.abs(part).max()), 10 * math.log10(rms(part) ** 2 + 1e-10))
         for rec_id, number, part in frames
@@ -99,7 +104,11 @@ def test_resampling_is_close_to_the_ideal(spark, data_dir):
     lengths = {n: math.ceil(len(file.data) // file.block * 16000 / file.rate) for n, file in files.items()}
     assert_same_rows(
         [row[:4] for row in found],
-        [(n, at // 16000, files[n].rate, min(16000, size - at)) for n, size in lengths.items() for at in range(0, size, 16000)],
+        [
+            (n, at // 16000, files[n].rate, min(16000, size - at))
+            for n, size in lengths.items()
+            for at in range(0, size, 16000)
+        ],
     )
     for rec_id, second, rate, n_samples, samples in found:
         if rate == 16000:
@@ -140,7 +149,9 @@ def test_model_inputs_are_standardised_excerpts(spark, data_dir):
     whole = defaultdict(list)
     for rec_id, *_, samples in sorted(as_rows(audio.audio_resample_16k(spark, data_dir))):
         whole[rec_id] += samples
-    excerpts = {key: np.array(whole[key[0]][16 * key[1] : 16 * key[2]]) for key in intervals_of(data_dir, "_sli", "eng")}
+    excerpts = {
+        key: np.array(whole[key[0]][16 * key[1] : 16 * key[2]]) for key in intervals_of(data_dir, "_sli", "eng")
+    }
 
     found = as_rows(audio.region_model_inputs(spark, data_dir))
 
@@ -169,7 +180,9 @@ def test_any_onnx_network_can_be_the_encoder(spark, tmp_path):
     # A network of one node that negates its input, written out as protocol-buffer fields.
     float_tensor = field(2, field(1, b"\x08\x01"))
     node = field(1, field(1, b"x"), field(2, b"y"), field(4, b"Neg"))
-    graph = field(7, node, field(2, b"g"), field(11, field(1, b"x"), float_tensor), field(12, field(1, b"y"), float_tensor))
+    graph = field(
+        7, node, field(2, b"g"), field(11, field(1, b"x"), float_tensor), field(12, field(1, b"y"), float_tensor)
+    )
     (tmp_path / "negate.onnx").write_bytes(b"\x08\x08" + graph + field(8, b"\x10\x0d"))
     data_dir = write_archive(tmp_path, recordings=[(1, "a.wav", None, at(0), wav_file(np.array([0.5, -0.25])))])
 
@@ -209,16 +222,24 @@ def test_wav_folder_with_a_speech_model_keeps_existing_sidecars(spark, tmp_path)
     assert brute_force.read_eaf(written)[1] == {"_vad": [(500, 1000, "")]} and f"{folder}/day 1/a.wav" in written
     assert stored_rows(tmp_path / "out/scores/screening=quarantined", "problem") == [("not_wav",)]
     assert audio.annotate_wav_folder(spark, str(folder)).isEmpty()
-    assert {path.name: path.read_text() for path in folder.rglob("*.eaf")} == {"a.eaf": written, "done.eaf": "edited by hand"}
+    assert {path.name: path.read_text() for path in folder.rglob("*.eaf")} == {
+        "a.eaf": written, "done.eaf": "edited by hand"
+    }
 
 
 def test_model_outputs_become_archive_tables(spark, tmp_path):
     content = wav_file(bursts(2.5, 44100, [(0.54, 1.08)]), 44100)
-    recordings = [(1, "a.wav", None, at(0), content), (2, "b.wav", None, at(0), b""), (3, "c.wav", None, at(0), wav_file(np.zeros(0)))]
+    recordings = [
+        (1, "a.wav", None, at(0), content),
+        (2, "b.wav", None, at(0), b""),
+        (3, "c.wav", None, at(0), wav_file(np.zeros(0))),
+    ]
     data_dir = write_archive(tmp_path / "archive", recordings=recordings)
     output_dir = str(tmp_path / "out")
 
-    assert_same_rows(audio.neural_annotate_audio(spark, data_dir, output_dir=output_dir), [(1, 148, 3, 27), (3, 0, 0, 0)])
+    assert_same_rows(
+        audio.neural_annotate_audio(spark, data_dir, output_dir=output_dir), [(1, 148, 3, 27), (3, 0, 0, 0)]
+    )
 
     speech = read_table(spark, output_dir, "vad_scores").filter("score > 0.5")
     assert sorted(row.frame_idx for row in speech.collect()) == list(range(32, 64))

@@ -11,7 +11,9 @@ from tests.support import stored_rows, write_archive
 
 def test_a_job_runs_with_options_and_saves_its_result(spark, tmp_path):
     data_dir = write_archive(tmp_path, vad_scores=[(1, 0, 0.6, at(0)), (1, 1, 0.1, at(0))])
-    cli.main(["vad_hysteresis_regions", data_dir, "--onset", "0.55", "--min-speech-ms", "0", "--save", f"{tmp_path}/out"])
+    cli.main(
+        ["vad_hysteresis_regions", data_dir, "--onset", "0.55", "--min-speech-ms", "0", "--save", f"{tmp_path}/out"]
+    )
     assert stored_rows(tmp_path / "out") == [(1, 0, 16, 1)]
 
 
@@ -28,7 +30,9 @@ def test_options_take_the_types_of_the_parameters(arguments, expected):
 
 
 def test_models_are_given_as_files_and_loaded_later():
-    assert callable(cli.build_parser().parse_args(["annotate_wav_folder", "tapes", "--speech-model", "x.onnx"]).speech_model)
+    assert callable(
+        cli.build_parser().parse_args(["annotate_wav_folder", "tapes", "--speech-model", "x.onnx"]).speech_model
+    )
 
 
 def test_help_names_every_job():

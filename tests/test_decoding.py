@@ -34,7 +34,9 @@ def plain_loss(frames: list[list[float]], labels: list[int]) -> float | None:
         log_probs = np.array(frame) - np.logaddexp.reduce(frame)
         reached = defaultdict(lambda: -math.inf)
         for (done, last), log_prob in states.items():
-            moves = {(done, 0), (done, last)} | {(done + 1, label) for label in labels[done : done + 1] if label != last}
+            moves = {(done, 0), (done, last)} | {
+                (done + 1, label) for label in labels[done : done + 1] if label != last
+            }
             for move in moves:
                 reached[move] = np.logaddexp(reached[move], log_prob + log_probs[move[1]])
         states = reached
@@ -49,7 +51,9 @@ def test_losses_equal_sums_over_all_paths_and_gradients_equal_differences():
 
     for own, frames, (loss, gradient) in zip(labels, logits, ctc.loss_gradients(logits, labels, 0)):
         nudge = 1e-6 * random.normal(size=frames.shape)
-        before, after = (path_sums(ctc.log_softmax(values), [0, 1, 2])[tuple(own)] for values in (frames, frames + nudge))
+        before, after = (
+            path_sums(ctc.log_softmax(values), [0, 1, 2])[tuple(own)] for values in (frames, frames + nudge)
+        )
         assert loss == pytest.approx(-math.log(before) if before else 0)
         assert (gradient * nudge).sum() == pytest.approx(math.log(before / after) if before else 0, abs=1e-10)
 
@@ -100,7 +104,9 @@ def test_wide_beam_finds_the_best_of_all_readings(spark, tmp_path):
         expected.append((rec_id, 3940, 4100, " ".join(max(both, key=lambda reading: fused_score(*reading))[0])))
         logits += [(rec_id, 197 + step, values) for step, values in enumerate(frames.tolist())]
     regions = [(rec_id, "_sli", 3940, 4100, "eng") for rec_id in range(42)]
-    data_dir = write_archive(tmp_path, asr_logits=logits + spoken(40, 200, "__"), annotations=regions, lm_lines=model_lines())
+    data_dir = write_archive(
+        tmp_path, asr_logits=logits + spoken(40, 200, "__"), annotations=regions, lm_lines=model_lines()
+    )
 
     with small_arrow_batches(spark):
         assert_same_rows(decoding.ctc_beam_search_lm(spark, data_dir, beam_width=64), [*expected, (40, 3940, 4100, "")])
@@ -121,7 +127,9 @@ def test_language_model_overrules_a_narrow_acoustic_lead_in_the_text_stage(spark
 def test_fine_tuning_unlearns_a_confusion_stops_early_and_resumes(spark, tmp_path):
     random = np.random.default_rng(2)
     # This made-up recogniser hears every 'p' as a narrow 'b'.
-    heard = {letter: logits_for(letter, 6) for letter in "_ abo"} | {"p": np.add(logits_for("b", 6), logits_for("p", 5))}
+    heard = {letter: logits_for(letter, 6) for letter in "_ abo"} | {
+        "p": np.add(logits_for("b", 6), logits_for("p", 5))
+    }
     logits, annotations = [], []
     for number in range(200):
         text = " ".join(random.choice(["pa", "ba", "op", "bob"], 2))
@@ -146,6 +154,10 @@ def test_fine_tuning_unlearns_a_confusion_stops_early_and_resumes(spark, tmp_pat
     assert_same_rows(decoding.asr_fine_tune(spark, data_dir, **settings), history)
     assert {path: path.stat().st_mtime_ns for path in (tmp_path / "out").iterdir()} == written
 
-    tuned = annotation.asr_annotate_new(spark, data_dir, region_tier="hand_lang", tuned_layer=f"{tmp_path}/out/best.json")
-    typed = [(1, "_asr", start, end, text[:-1].lower()) for _, tier, start, end, text in annotations if tier == "hand_text"]
+    tuned = annotation.asr_annotate_new(
+        spark, data_dir, region_tier="hand_lang", tuned_layer=f"{tmp_path}/out/best.json"
+    )
+    typed = [
+        (1, "_asr", start, end, text[:-1].lower()) for _, tier, start, end, text in annotations if tier == "hand_text"
+    ]
     assert_same_rows(tuned, typed)

@@ -68,9 +68,13 @@ def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[
         ({"a": 1100, "b": 11, "c": 300}, 10, 0),
     ],
 )
-def test_waves_agree_with_exact_fits_whether_or_not_clips_are_broadcast(spark, sizes, n_replicates, max_broadcast_bytes):
+def test_waves_agree_with_exact_fits_whether_or_not_clips_are_broadcast(
+    spark, sizes, n_replicates, max_broadcast_bytes
+):
     clips = small_clips(sizes)
-    table = frame(spark, [(n, *clip) for n, clip in enumerate(clips)][::-1], "clip_id long, lang string, embedding array<float>")
+    table = frame(
+        spark, [(n, *clip) for n, clip in enumerate(clips)][::-1], "clip_id long, lang string, embedding array<float>"
+    )
 
     found = sorted(as_rows(few_shot.replicate_scores(table, n_replicates, SIZES, 20, WIDTH, max_broadcast_bytes)))
 
@@ -114,7 +118,9 @@ def test_permutations_of_more_than_four_billion_positions():
 
 
 def test_scores_rise_with_more_clips_and_are_written_out(spark, sample_dir, tmp_path):
-    found = as_rows(sli_kshot_experiment(spark, sample_dir, output_dir=str(tmp_path), n_replicates=40, ks=(1, 5, 25, 999, -1)))
+    found = as_rows(
+        sli_kshot_experiment(spark, sample_dir, output_dir=str(tmp_path), n_replicates=40, ks=(1, 5, 25, 999, -1))
+    )
 
     means = [np.mean([row[4] for row in found if row[1] == k]) for k in (1, 5, 25, -1)]
     assert means == sorted(means) and means[-1] > 0.88
@@ -122,4 +128,6 @@ def test_scores_rise_with_more_clips_and_are_written_out(spark, sample_dir, tmp_
     assert len(stored_rows(tmp_path / "embeddings", "lang")) == len(usable_clips(sample_dir))
     header, *lines = csv.reader((tmp_path / "f1.csv").read_text().splitlines())
     assert header == ["i", "k", "f1"]
-    assert [(int(i), int(k), float(f1) if f1 else None) for i, k, f1 in lines] == sorted(row[:2] + row[4:] for row in found)
+    assert [
+        (int(i), int(k), float(f1) if f1 else None) for i, k, f1 in lines
+    ] == sorted(row[:2] + row[4:] for row in found)

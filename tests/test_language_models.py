@@ -34,7 +34,12 @@ def test_model_from_a_text_file_is_a_sound_arpa_file(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize(
     ("n_with_count", "amounts"),
-    [((6, 2, 1, 1), (0.6, 1.1, 0.6)), ((6, 2, 1, 0), (0.6, 1.1, 3)), ((6, 0, 1, 1), (0.5,) * 3), ((6, 1, 9, 1), (0.5,) * 3)],
+    [
+        ((6, 2, 1, 1), (0.6, 1.1, 0.6)),
+        ((6, 2, 1, 0), (0.6, 1.1, 3)),
+        ((6, 0, 1, 1), (0.5,) * 3),
+        ((6, 1, 9, 1), (0.5,) * 3),
+    ],
 )
 def test_discounts_fall_back_when_undefined_or_out_of_range(n_with_count, amounts):
     assert Discounts.estimate(n_with_count).amounts == pytest.approx(amounts)
@@ -63,7 +68,9 @@ def test_a_file_that_is_read_in_many_splits_is_repaired_in_order_and_only_once(s
 
 
 def test_unparsable_lines_are_quarantined_with_their_place(spark, tmp_path):
-    lines = [("m.arpa", number, text) for number, text in enumerate(["\\data\\", "ngram 1=1", None, "-1\tba", "ba\t-1"], 1)]
+    lines = [
+        ("m.arpa", number, text) for number, text in enumerate(["\\data\\", "ngram 1=1", None, "-1\tba", "ba\t-1"], 1)
+    ]
     language_models.arpa_import(spark, write_archive(tmp_path, lm_lines=lines), output_dir=f"{tmp_path}/out")
     assert stored_rows(tmp_path / "out/quarantine") == [("m.arpa", 5, "ba\t-1", "unparsable")]
 

@@ -69,7 +69,9 @@ def test_holdout_predictions_use_only_the_training_clips(spark, data_dir, tmp_pa
     assert report[0][3] == round(sum(support * f1 for _, support, f1, _ in report) / len(tested), 3)
 
 
-@pytest.mark.parametrize("job", [languages.clip_holdout_split, languages.clip_kshot_samples, languages.clip_seeded_shuffle])
+@pytest.mark.parametrize(
+    "job", [languages.clip_holdout_split, languages.clip_kshot_samples, languages.clip_seeded_shuffle]
+)
 def test_draws_depend_on_the_seed_and_not_on_storage(spark, awkward_dir, tmp_path, job):
     reordered = write_archive(tmp_path, clips=archive_rows(awkward_dir, "clips")[::-1])
     drawn = as_rows(job(spark, awkward_dir))
@@ -82,7 +84,9 @@ def test_few_shot_samples_have_exact_sizes(spark, data_dir):
     sizes = Counter(lang for lang, _ in clips.values())
     found = as_rows(languages.clip_kshot_samples(spark, data_dir))
 
-    assert_same_rows([row[:3] for row in found], [(lang, k, size) for lang, size in sizes.items() for k in (1, 5, 10, 25, 50)])
+    assert_same_rows(
+        [row[:3] for row in found], [(lang, k, size) for lang, size in sizes.items() for k in (1, 5, 10, 25, 50)]
+    )
     for lang, k, size, ids in found:
         assert ids is None if size < k else ids == sorted(set(ids)) and [clips[n][0] for n in ids] == [lang] * k
 
@@ -93,4 +97,5 @@ def test_shuffle_is_a_permutation_unrelated_to_ids_and_is_stored_in_order(spark,
 
     assert [row[0] for row in found] == sorted(usable_clips(sample_dir))
     assert abs(np.corrcoef(numbers, np.arange(len(found)))[0, 1]) < 4 / math.sqrt(len(found))
-    assert stored_rows(tmp_path / "clips", "shuffle_no") == [(number,) for number in range(len(found))]
+    stored = stored_rows(tmp_path / "clips", "clip_id", "lang")
+    assert_same_rows(found, [(*clip, number) for number, clip in enumerate(stored)])

@@ -23,7 +23,9 @@ def interval(values: list[float]) -> tuple:
     bias = normal.inv_cdf((below > 1e-9).mean())
     acceleration = (below**3).sum() / (6 * (below**2).sum() ** 1.5)
     shifted = [bias + normal.inv_cdf(tail) for tail in (0.025, 0.975)]
-    return len(values), mean, *np.quantile(values, [normal.cdf(bias + z / (1 - acceleration * z)) for z in shifted]).tolist()
+    return len(values), mean, *np.quantile(
+        values, [normal.cdf(bias + z / (1 - acceleration * z)) for z in shifted]
+    ).tolist()
 
 
 def finite_scores(data_dir: str) -> dict[tuple, float]:

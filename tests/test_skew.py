@@ -74,6 +74,6 @@ def test_overlap_join(rows):
 
 def test_prefilter_broadcasts_only_up_to_its_limit(rows, monkeypatch):
     wanted = rows.sparkSession.range(10, 31).toDF("rec_id")
-    assert prefilter(rows, wanted, "rec_id").count() == 3
+    assert prefilter(rows, wanted, 21, "rec_id").count() == 3
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 20)
-    assert prefilter(rows, wanted, "rec_id") is rows
+    assert prefilter(rows, wanted, 21, "rec_id") is rows

@@ -54,7 +54,9 @@ def test_existing_tables_are_never_overwritten(spark, tmp_path):
 
 def test_a_large_file_is_assembled_from_the_parts_of_many_tasks(spark, tmp_path):
     name = F.when(F.col("id") % 100 == 0, "small/a.txt.gz").otherwise("large.txt")
-    chunks = spark.range(5000).repartition(5).select("id", name.alias("name"), F.format_string("%s\n", "id").alias("content"))
+    chunks = spark.range(5000).repartition(5).select(
+        "id", name.alias("name"), F.format_string("%s\n", "id").alias("content")
+    )
 
     named_files.write_files(chunks, str(tmp_path), ["id"])
 
@@ -77,7 +79,9 @@ def test_publishing_files_can_be_repeated_after_a_lost_task(tmp_path):
 def test_paths_are_split_like_the_standard_library_and_escaped_reversibly(spark):
     path = F.col("path")
     paths = frame(spark, [(text,) for text in ODD_PATHS], "path string")
-    for text, stem, escaped, restored in paths.select(path, without_extension(path), escape_path(path), unescape_path(escape_path(path))).collect():
+    for text, stem, escaped, restored in paths.select(
+        path, without_extension(path), escape_path(path), unescape_path(escape_path(path))
+    ).collect():
         assert (stem, restored) == (os.path.splitext(text)[0], text)
         assert all(part and part[0] not in "._" and ":" not in part for part in escaped.split("/"))
 
@@ -87,6 +91,8 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert workspace.new_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith("hdfs:///work/x-")
+    assert workspace.new_folder(
+        cluster_session({"spark.checkpoint.dir": "hdfs:///work/"}), "x"
+    ).startswith("hdfs:///work/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(cluster_session({}), "x")

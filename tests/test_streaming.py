@@ -19,7 +19,15 @@ from speechtables.streaming.scores import HysteresisRegions, ScoringProgress, Sp
 from speechtables.streaming.sidecars import SidecarAnnotations
 from tests import brute_force
 from tests.builders import at
-from tests.support import archive_rows, arrow_table, as_rows, assert_same_rows, run_sql, stop_before_finishing, stored_rows
+from tests.support import (
+    archive_rows,
+    arrow_table,
+    as_rows,
+    assert_same_rows,
+    run_sql,
+    stop_before_finishing,
+    stored_rows,
+)
 
 
 def deliver(job: StreamingJob, rows: list[tuple]) -> str:
@@ -55,7 +63,9 @@ def test_score_jobs_resume(spark, awkward_dir, tmp_path, job_type, statement, n_
 
 
 def test_region_transcripts_resume(spark, awkward_dir, tmp_path):
-    job = RegionTranscripts(spark, str(tmp_path), labelled_regions(read_table(spark, awkward_dir, "annotations"), "_sli", "eng"))
+    job = RegionTranscripts(
+        spark, str(tmp_path), labelled_regions(read_table(spark, awkward_dir, "annotations"), "_sli", "eng")
+    )
     assert_same_rows(run_with_a_stop(job, awkward_dir, 3), run_sql(replays_sql.STREAM_REGION_TRANSCRIPTS, awkward_dir))
 
 
@@ -73,7 +83,9 @@ def test_late_frames_split_join_and_extend_regions(spark, tmp_path):
         ({400: 0.4, 1607: 0.3}, [(0, 27135, 6)]),
     ]
     for scores, regions in steps:
-        job.start(deliver(job, [(1, frame_idx, score, at(0)) for frame_idx, score in scores.items()])).awaitTermination()
+        job.start(
+            deliver(job, [(1, frame_idx, score, at(0)) for frame_idx, score in scores.items()])
+        ).awaitTermination()
         assert_same_rows(job.read().drop("rec_id"), regions)
 
 
@@ -93,7 +105,9 @@ def test_sidecar_table_shows_the_newest_sound_saves(spark, sample_dir):
 def test_sidecar_job_resumes_and_quarantines_each_broken_save_once(spark, awkward_dir, tmp_path):
     job = SidecarAnnotations(spark, str(tmp_path))
     assert_same_rows(run_with_a_stop(job, awkward_dir, 3), newest_annotations(awkward_dir))
-    statuses = {(n, brute_force.read_eaf(text)[0]) for n, text in archive_rows(awkward_dir, "eaf_files", "save_id", "xml_text")}
+    statuses = {
+        (n, brute_force.read_eaf(text)[0]) for n, text in archive_rows(awkward_dir, "eaf_files", "save_id", "xml_text")
+    }
     assert_same_rows(job.quarantine.read().select("save_id", "problem"), [row for row in statuses if row[1] != "ok"])
 
 

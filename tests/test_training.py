@@ -42,9 +42,12 @@ def test_two_files_become_examples_with_their_own_vocabulary(spark, tmp_path):
     )
 
     assert_same_rows(
-        examples.drop("line_id"), [("train", "hello", [5, 3, 6, 6, 7], 6), ("eval", "good|bye", [4, 7, 7, 2, 0, 1, 8, 3], 161)]
+        examples.drop("line_id"),
+        [("train", "hello", [5, 3, 6, 6, 7], 6), ("eval", "good|bye", [4, 7, 7, 2, 0, 1, 8, 3], 161)],
+    )
+    assert Vocabulary.from_json((out / "vocab.json").read_text()).tokens == (
+        *"|bdeghloy", "<s>", "</s>", "<unk>", "<pad>"
     )
-    assert Vocabulary.from_json((out / "vocab.json").read_text()).tokens == (*"|bdeghloy", "<s>", "</s>", "<unk>", "<pad>")
     assert_same_rows(stored_rows(out / "lines/screening=quarantined", "problem"), [("no_sentence",), ("unknown_clip",)])
     assert stored_rows(out / "literal_delimiters", "sentence") == [("good|bye",)]
     assert stored_rows(out / "examples/split=train", "sentence") == [("hello",)]
@@ -82,13 +85,17 @@ def test_vocabulary_files_with_gaps_are_refused():
 
 def test_each_run_gets_its_vocabulary_file(spark, awkward_dir, tmp_path):
     vocabularies = training.char_vocabulary(spark, awkward_dir, output_dir=str(tmp_path))
-    files = {int(path.parent.name.removeprefix("run-")): json.loads(path.read_text()) for path in tmp_path.rglob("*.json")}
+    files = {
+        int(path.parent.name.removeprefix("run-")): json.loads(path.read_text()) for path in tmp_path.rglob("*.json")
+    }
     assert_same_rows(vocabularies, [(run_id, *item) for run_id, ids in files.items() for item in ids.items()])
 
 
 def test_restarted_sweep_encodes_only_new_data_sets(spark, tmp_path):
     runs = [(1, "first", True, "one.tsv", "test.tsv", None), (2, "second", False, "two.tsv", "test.tsv", None)]
-    before = write_archive(tmp_path / "before", clips=CLIPS, eval_runs=runs[:1], transcripts=[(1, "one.tsv", "a.wav", "Ab")])
+    before = write_archive(
+        tmp_path / "before", clips=CLIPS, eval_runs=runs[:1], transcripts=[(1, "one.tsv", "a.wav", "Ab")]
+    )
     lines = [(1, "one.tsv", "a.wav", "changed since"), (2, "two.tsv", "a.wav", "abc")]
     after = write_archive(tmp_path / "after", clips=CLIPS, eval_runs=runs, transcripts=lines)
 
@@ -124,4 +131,6 @@ def test_folds_have_exact_sizes_differ_and_keep_a_clips_lines_together(spark, da
     for fold, splits in enumerate(folds, start=1):
         assert Counter(splits.values()) == {"test": n_test, "train": n_train, "spare": len(paths) - n_test - n_train}
         for split in ("train", "test"):
-            assert tsv_lines(tmp_path / f"fold-{fold}-{split}.tsv") == [line for line in lines if splits[line[0]] == split]
+            assert tsv_lines(tmp_path / f"fold-{fold}-{split}.tsv") == [
+                line for line in lines if splits[line[0]] == split
+            ]
