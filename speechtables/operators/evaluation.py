@@ -6,7 +6,7 @@ transcription of the line's clip. A missing transcription is empty. Rates divide
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,6 @@ def word_error_rate(edits: str = "word_edits") -> Column:
     return F.try_divide(F.sum(edits), F.sum("ref_words"))
 
 
-def char_error_rate() -> Column:
-    return F.try_divide(F.sum("char_edits"), F.sum("ref_chars"))
-
-
 def finished(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("checkpoint_step").isNull())
 
@@ -75,19 +71,23 @@ def with_edits(pairs: DataFrame) -> DataFrame:
     )
 
 
-def run_error_rates(runs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add to every run its number of pairs, those without transcription, ``wer`` and ``cer``."""
-    rates = (
+def error_rates(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the number of pairs, those without transcription, ``wer`` and ``cer``."""
+    return (
         with_edits(pairs)
-        .groupBy("run_id")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("n_pairs"),
             F.count_if(F.col("transcription").isNull()).alias("n_missing"),
             word_error_rate().alias("wer"),
-            char_error_rate().alias("cer"),
+            F.try_divide(F.sum("char_edits"), F.sum("ref_chars")).alias("cer"),
         )
     )
-    return runs.join(rates, "run_id", "left").fillna(0, ["n_pairs", "n_missing"])
+
+
+def run_error_rates(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every run, even one without pairs, with its :func:`error_rates`."""
+    return runs.join(error_rates(pairs, ["run_id"]), "run_id", "left").fillna(0, ["n_pairs", "n_missing"])
 
 
 def unmatched_utterances(runs: DataFrame, transcripts: DataFrame, hypotheses: DataFrame) -> DataFrame:

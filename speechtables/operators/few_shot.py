@@ -237,7 +237,8 @@ class Experiment:
                 return self._loss(models, known, lambda shard: weights[None, shard.languages])
 
             shape = (1, len(known) - 1, self.design.width + 1)
-            pilot, whitening = regression.minimise(objective, shape, FULL_FIT_TOLERANCE * sizes.sum() ** 0.5)[0], None
+            tolerance = FULL_FIT_TOLERANCE * math.sqrt(sizes.sum())
+            pilot, whitening = regression.minimise(objective, shape, tolerance)[0], None
             if 0 < pilot.size <= MAX_CURVATURE_SIZE:
                 curvature = self.clips.total(
                     lambda shard: regression.loss_curvature(pilot, shard.features, weights[shard.languages])

@@ -153,7 +153,7 @@ def _train_shard(shard: pa.Table, start: Checkpoint, blank_id: int, schedule: Sc
 def _error_rates(examples: DataFrame, layer: np.ndarray, vocabulary: Vocabulary) -> tuple[float, float]:
     heard = examples.withColumn("tokens", _through(layer, F.col("logits"), best_only=True))
     pairs = evaluation.with_words(heard.withColumn("transcription", decoding.spell_path(F.col("tokens"), vocabulary)))
-    return evaluation.with_edits(pairs).agg(evaluation.word_error_rate(), evaluation.char_error_rate()).first()
+    return evaluation.error_rates(pairs, []).select("wer", "cer").first()
 
 
 def _through(layer: np.ndarray, logits: Column, *, best_only: bool) -> Column:

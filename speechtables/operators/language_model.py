@@ -224,10 +224,11 @@ def estimate_bigram_model(sentences: DataFrame) -> Estimate:
 
     # What the discounts free is shared evenly by all unigrams but the start mark.
     even_share = for_unigrams.total(*corpus.unigrams_by_count[:2], corpus.n_continuing) / (corpus.n_unigrams - 1)
+    kept = continuations - for_unigrams.of(continuations) + even_share
     freed = for_bigrams.total(F.col("n_successors_1"), F.col("n_successors_2"), F.col("n_successors"))
     words = words.withColumns(
         {
-            "alone": F.try_divide(continuations - for_unigrams.of(continuations) + even_share, F.lit(corpus.n_bigrams)),
+            "alone": kept / corpus.n_bigrams if corpus.n_bigrams else F.lit(1 / (corpus.n_unigrams - 1)),
             "left_over": F.coalesce(F.try_divide(freed, "n_followed"), F.lit(1.0)),
         }
     )

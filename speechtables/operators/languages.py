@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -113,20 +114,26 @@ class LanguageClassifier:
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"No language classifier is saved at {path}. Train one first.")
         facts = json.loads(filesystem.read_text(spark, f"{path}/classifier.json"))
-        return cls(LogisticRegressionModel.load(f"{path}/model"), **facts)
+        return cls(LogisticRegressionModel.load(f"{path}/{facts.pop('model_folder')}"), **facts)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         return filesystem.exists(spark, f"{path}/classifier.json")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.save(f"{path}/model")
-        self.write_facts(spark, f"{path}/classifier.json")
+    def save(self, spark: SparkSession, path: str) -> LanguageClassifier:
+        """Save the classifier and return it as loaded again.
 
-    def write_facts(self, spark: SparkSession, path: str) -> None:
-        """Write the language names, the iterations used and whether the fit converged, as JSON."""
-        facts = {"languages": self.languages, "iterations": self.iterations, "converged": self.converged}
-        filesystem.write_text(spark, path, json.dumps(facts))
+        Predict with that one: a fresh fit drags its training summary, and with it the session, into every task.
+        """
+        # The file that names the model is written last, so a save that was stopped can be tried again.
+        model_folder = f"model-{uuid4().hex}"
+        self.model.save(f"{path}/{model_folder}")
+        filesystem.write_text(spark, f"{path}/classifier.json", json.dumps(self.facts | {"model_folder": model_folder}))
+        return self.load(spark, path)
+
+    @property
+    def facts(self) -> dict:
+        return {"languages": self.languages, "iterations": self.iterations, "converged": self.converged}
 
     @property
     def width(self) -> int:

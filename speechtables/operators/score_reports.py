@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from speechtables.operators.intervals import extents, with_cells
 from speechtables.operators.partitioning import lookup, with_keys
 from speechtables.operators.speech import all_frames, by_block, frames_where, is_usable_score, with_block_bucket
 from speechtables.operators.tiers import with_collection
+from speechtables.workspace import materialize
 
-# Scores are summed up over aligned spans of 2 ** level frames. Each level's spans make up those of the next.
-SPAN_LEVELS = (0, 6, 12, 20, 28, 36)
-_ALL_FRAMES_LEVEL = 62
-_LEVELS_WITH_PARENTS = tuple(zip(SPAN_LEVELS, (*SPAN_LEVELS[1:], _ALL_FRAMES_LEVEL)))
+# Scores are summed up over aligned spans of 2 ** level frames. Each level's spans make up those of the next, and
+# the last level has one span for all frames.
+SPAN_LEVELS = (0, 4, 10, 18, 26, 34, 62)
+GROUP_FRAMES = 2 ** SPAN_LEVELS[1]
 
-# The rank error of a sketched quantile is at most the reciprocal of this.
-QUANTILE_ACCURACY = 2000
+# A quantile sketch of this size errs by about 0.1 percentage points of rank.
+SKETCH_SIZE = 3000
 
 
 def audit_series(scores: DataFrame) -> DataFrame:
@@ -41,13 +43,12 @@ def audit_series(scores: DataFrame) -> DataFrame:
         }
     )
     series = _join_stretches(_join_stretches(stretches, ["rec_id", "bucket"]), ["rec_id"])
+    differing = F.filter(F.zip_with("lowest", "highest", lambda low, high: low < high), lambda differs: differs)
     conflicts = (
-        scores.filter(is_usable_score())
-        .groupBy("rec_id", "frame_idx")
-        .agg((F.min("score") < F.max("score")).alias("conflicts"))
-        .filter("conflicts")
+        _frame_groups(scores, lowest="min", highest="max")
+        .filter(F.col("lowest") != F.col("highest"))
         .groupBy("rec_id")
-        .agg(F.count("*").alias("n_conflicting"))
+        .agg(F.sum(F.size(differing)).alias("n_conflicting"))
     )
     return series.join(conflicts, "rec_id", "left").select(
         "rec_id",
@@ -60,6 +61,24 @@ def audit_series(scores: DataFrame) -> DataFrame:
     )
 
 
+def _frame_groups(scores: DataFrame, **aggregates: str) -> DataFrame:
+    """Per recording and ``group_no`` of neighbouring frames, arrays with an aggregate of each frame's usable scores.
+
+    This is a grouping by frame that shuffles one row per group instead of one per frame.
+    """
+
+    def per_frame(function: str) -> Column:
+        values = (f"{function}(IF(place = {place}, score, NULL))" for place in range(GROUP_FRAMES))
+        return F.expr(f"array({', '.join(values)})")
+
+    return (
+        with_keys(scores.filter(is_usable_score()), ["rec_id", "frame_idx"])
+        .withColumn("place", F.pmod("frame_idx", F.lit(GROUP_FRAMES)))
+        .groupBy("rec_id", F.shiftright("frame_idx", SPAN_LEVELS[1]).alias("group_no"))
+        .agg(*(per_frame(function).alias(name) for name, function in aggregates.items()))
+    )
+
+
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise successive stretches of frames as one, minding the gaps between them."""
     previous_end = F.lag("last_frame").over(Window.partitionBy(*keys).orderBy("first_frame"))
@@ -116,88 +135,94 @@ def interval_score_stats(intervals: DataFrame, scores: DataFrame, threshold: flo
     An interval reads single frames only at its two edges and ever wider summed spans towards its middle, so
     one that covers a whole recording costs little more than a short one.
     """
-    intervals = lookup(intervals, scores.select("rec_id").distinct(), ["rec_id"], "left_semi")
-    requests = _span_requests(intervals).alias("request")
-    spans = _score_spans(scores, threshold).alias("span")
-    wanted = [F.col(f"request.{key}") == F.col(f"span.{key}") for key in ("rec_id", "level", "parent")]
-    wanted += [F.col("span_no") >= F.col("first_span"), F.col("span_no") < F.col("end_span")]
+    intervals = materialize(lookup(intervals, scores.select("rec_id").distinct(), ["rec_id"], "left_semi"))
+    requests = _span_requests(intervals).hint("shuffle_hash")
+    frames = (
+        _frame_groups(scores, highest="max")
+        .select("rec_id", F.col("group_no").alias("parent"), F.posexplode("highest").alias("place", "peak"))
+        .withColumns(
+            {
+                "span_no": F.col("parent") * GROUP_FRAMES + F.col("place"),
+                "n_frames": F.col("peak").isNotNull().cast("int"),
+                "n_speech": (F.col("peak") > threshold).cast("int"),
+                "total": F.col("peak"),
+            }
+        )
+        .drop("place")
+    )
+    edges = requests.filter(F.col("level") == 0).join(frames, ["rec_id", "parent"])
+    middles = requests.filter(F.col("level") > 0).join(_wider_spans(frames), ["rec_id", "level", "parent"])
     return (
-        requests.hint("shuffle_hash")
-        .join(spans, wanted, "left")
-        .groupBy(*(f"request.{name}" for name in intervals.columns))
+        edges.unionByName(middles)
+        .filter((F.col("first_span") <= F.col("span_no")) & (F.col("span_no") < F.col("end_span")))
+        .unionByName(intervals, allowMissingColumns=True)
+        .groupBy(*intervals.columns)
         .agg(
             or_zero(F.sum("n_frames")).alias("n_frames"),
             or_zero(F.sum("n_speech")).alias("n_speech"),
-            (F.sum("total") / F.sum("n_frames")).alias("mean_score"),
+            F.try_divide(F.sum("total"), F.sum("n_frames")).alias("mean_score"),
             F.max("peak").alias("max_score"),
         )
     )
 
 
-def _score_spans(scores: DataFrame, threshold: float) -> DataFrame:
-    """Score summaries per ``level`` and ``span_no``, each with the ``parent`` span that holds it."""
-    frames = (
-        with_keys(scores.filter(is_usable_score()), ["rec_id", "frame_idx"])
-        .groupBy("rec_id", F.col("frame_idx").alias("span_no"))
-        .agg(F.max("score").alias("peak"))
-        .withColumns(
-            {
-                "level": F.lit(0),
-                "n_frames": F.lit(1),
-                "n_speech": (F.col("peak") > threshold).cast("int"),
-                "total": F.col("peak"),
-            }
-        )
+def _levels(levels: Sequence[int]) -> Column:
+    """Generates a row per ``level``, with the ``step`` up to the next one."""
+    rows = (
+        F.struct(F.lit(level).alias("level"), F.lit(wider - level).alias("step")) for level, wider in pairwise(levels)
     )
+    return F.inline(F.array(*rows))
 
-    def enclosing(level: Column) -> Column:
-        return F.call_function("shiftright", F.col("span_no"), level - F.col("level"))
-
-    def summed(spans: DataFrame, levels: Sequence[int]) -> DataFrame:
-        return (
-            spans.withColumn("wider", F.explode(F.lit(list(levels))))
-            .groupBy("rec_id", F.col("wider").alias("level"), enclosing(F.col("wider")).alias("span_no"))
-            .agg(F.max("peak").alias("peak"), *(F.sum(name).alias(name) for name in ("n_frames", "n_speech", "total")))
-        )
 
-    narrow = summed(frames, SPAN_LEVELS[1:2])
-    parent_level = F.create_map(*(F.lit(level) for pair in _LEVELS_WITH_PARENTS for level in pair))[F.col("level")]
-    spans = frames.unionByName(narrow).unionByName(summed(narrow, SPAN_LEVELS[2:]))
-    return spans.withColumn("parent", or_zero(enclosing(parent_level)))
+def _halved(value: Column, times: Column) -> Column:
+    return F.call_function("shiftright", value, times)
 
 
-def _span_requests(intervals: DataFrame) -> DataFrame:
-    """Cover each interval's frames exactly with ranges of spans: at most two per level, each in one parent."""
-    levels = F.array(
-        *(F.struct(F.lit(level).alias("level"), F.lit(parent).alias("wider")) for level, parent in _LEVELS_WITH_PARENTS)
+def _wider_spans(frames: DataFrame) -> DataFrame:
+    """Score summaries per ``level`` above single frames and ``span_no``, with the ``parent`` span that holds each."""
+    sums = [F.max("peak").alias("peak"), *(F.sum(name).alias(name) for name in ("n_frames", "n_speech", "total"))]
+    span_no = _halved(F.col("parent"), F.col("level") - SPAN_LEVELS[1])
+    return (
+        frames.groupBy("rec_id", "parent")
+        .agg(*sums)
+        .select("*", _levels(SPAN_LEVELS[1:]))
+        .groupBy("rec_id", "level", "step", span_no.alias("span_no"))
+        .agg(*sums)
+        .withColumn("parent", _halved(F.col("span_no"), F.col("step")))
+        .drop("step")
     )
 
-    def shifted(value: Column, by: Column) -> Column:
-        return F.call_function("shiftright", value, by)
 
-    level, step = F.col("level"), F.col("wider") - F.col("level")
-    first, end = F.col("first_span"), F.col("end_span")
-    fills_parent = (shifted(first - 1, step) < F.col("parent")) & (F.col("parent") < shifted(end, step))
+def _span_requests(intervals: DataFrame) -> DataFrame:
+    """Cover each interval's frames exactly with ranges of spans: at most two per level, each in one ``parent``."""
+    level, step, first, end = map(F.col, ("level", "step", "first_span", "end_span"))
+    # A parent that lies wholly inside the interval is read at its own level.
+    fills_parent = (_halved(first - 1, step) < F.col("parent")) & (F.col("parent") < _halved(end, step))
     return (
-        intervals.select("*", F.inline(levels))
-        .withColumn("first_span", -shifted(-F.floor(F.col("start_ms") / SCORE_FRAME_MS), level))
-        .withColumn("end_span", shifted(F.ceil(F.col("end_ms") / SCORE_FRAME_MS), level))
+        intervals.select("*", _levels(SPAN_LEVELS))
+        .withColumn("first_span", -_halved(-F.floor(F.col("start_ms") / SCORE_FRAME_MS), level))
+        .withColumn("end_span", _halved(F.ceil(F.col("end_ms") / SCORE_FRAME_MS), level))
         .filter(first < end)
-        .withColumn("parent", F.explode(F.array_distinct(F.array(shifted(first, step), shifted(end - 1, step)))))
+        .withColumn("parent", F.explode(F.array_distinct(F.array(_halved(first, step), _halved(end - 1, step)))))
         .filter(~fills_parent)
     )
 
 
 def score_quantiles(scores: DataFrame, recordings: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Sketched quantiles of the usable scores of each collection, one row per percent."""
-    sketches = (
-        with_collection(scores.filter(is_usable_score()).select("rec_id", "score"), recordings)
+    """Sketched quantiles of the usable scores of each collection, one row per percent.
+
+    Scores are sketched per recording first, so only sketches are joined with the recordings.
+    """
+    per_recording = (
+        scores.filter(is_usable_score())
+        .groupBy("rec_id")
+        .agg(F.count("*").alias("n_scores"), F.kll_sketch_agg_double("score", SKETCH_SIZE).alias("sketch"))
+    )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    return (
+        with_collection(per_recording, recordings)
         .groupBy("collection_name")
-        .agg(
-            F.count("*").alias("n_scores"),
-            F.percentile_approx("score", [pct / 100 for pct in percents], QUANTILE_ACCURACY).alias("score"),
-        )
-        .withColumn("pct", F.lit(list(percents)))
+        .agg(F.sum("n_scores").alias("n_scores"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), quantiles.alias("score"))))
+        .select("collection_name", "pct", "n_scores", "score")
     )
-    quantiles = sketches.select("collection_name", "n_scores", F.inline(F.arrays_zip("pct", "score")))
-    return quantiles.select("collection_name", "pct", "n_scores", "score")

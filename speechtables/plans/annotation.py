@@ -43,10 +43,19 @@ def vad_annotate_new(
     store_dir: str | None = None,
     tier: str = SPEECH_TIER,
     overwrite: bool = False,
+    onset: float = SpeechRule.onset,
+    offset: float = SpeechRule.offset,
+    min_pause_ms: int = 0,
+    min_speech_ms: int = 0,
+    pad_ms: int = 0,
     rounding: Rounding = "truncate",
 ) -> DataFrame:
-    """Add a speech tier to every scored recording that lacks one, and return the new regions."""
-    stage = speech_stage(read_table(spark, data_dir, "vad_scores"), SpeechRule(rounding=rounding), tier)
+    """Add a speech tier to every scored recording that lacks one, and return the new regions.
+
+    The thresholds and durations are those of :class:`SpeechRule`. A recording without speech gets an empty tier.
+    """
+    rule = SpeechRule(onset, offset, min_pause_ms, min_speech_ms, rounding, pad_ms=pad_ms)
+    stage = speech_stage(read_table(spark, data_dir, "vad_scores"), rule, tier)
     store = _open_store(spark, data_dir, store_dir)
     return run_stage(store, read_table(spark, data_dir, "recordings"), stage, overwrite=overwrite).added
 

@@ -26,7 +26,7 @@ from speechtables.sources import eaf
 from speechtables.sources.named_files import file_exists
 from speechtables.sources.tables import accepted, read_table, write_screened, write_table
 from speechtables.sources.wav import read_wav_folder, unpacked
-from speechtables.workspace import materialize_counting, new_folder
+from speechtables.workspace import materialize, new_folder
 
 # The recogniser hears across pauses shorter than this, so that it gets whole utterances.
 RECOGNISED_PAUSE_MS = 250
@@ -190,7 +190,7 @@ def vad_annotate_audio(
     speech_model: ModelLoader | None = None,
     tier: str = SPEECH_TIER,
 ) -> DataFrame:
-    """Like :func:`annotate_wav_folder`, for the audio in the archive's ``recordings``."""
+    """Find speech in the archive's audio and write it to new sidecars, as :func:`annotate_wav_folder` does."""
     output_dir = output_dir or new_folder(spark, "speech")
     recordings = read_table(spark, data_dir, "recordings", spread=True)
     relative_path = escape_path(F.col("wav_path"))
@@ -228,8 +228,8 @@ def _write_speech_sidecars(
 ) -> DataFrame:
     files = sidecar_names(recordings, relative_path)
     is_written = file_exists(recordings.sparkSession, sidecar_dir, F.col("name"))
-    pending, n_pending = materialize_counting(files.filter(~is_written))
-    recordings = prefilter(recordings, pending, n_pending, "rec_id")
+    pending = materialize(files.filter(~is_written))
+    recordings = prefilter(recordings, pending, "rec_id")
     if speech_model is None:
         scores = inference.loudness_scores(recordings)
     else:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from speechtables.functions.text import clean_transcript
 from speechtables.functions.vocabulary import STOCK_VOCABULARY
 from speechtables.kernels.lattice import Beam
-from speechtables.operators import decoding, fine_tuning
+from speechtables.operators import decoding, evaluation, fine_tuning
 from speechtables.operators.beam_search import BeamDecoder
 from speechtables.operators.intervals import REGION
-from speechtables.operators.partitioning import lookup
+from speechtables.operators.partitioning import lookup, prefilter
 from speechtables.operators.rescoring import Fusion
 from speechtables.operators.stages import Decoder
 from speechtables.operators.tiers import (
@@ -23,7 +25,7 @@ from speechtables.operators.tiers import (
 from speechtables.operators.training_sets import Schedule
 from speechtables.plans.language_models import DECODER_MODEL, stored_model
 from speechtables.sources.tables import read_table
-from speechtables.workspace import new_folder
+from speechtables.workspace import materialize, new_folder
 
 
 def ctc_word_timings(spark: SparkSession, data_dir: str, *, max_gap_frames: int = 10) -> DataFrame:
@@ -55,6 +57,24 @@ def ctc_beam_search_lm(
     return decoder(regions, read_table(spark, data_dir, "asr_logits"), STOCK_VOCABULARY)
 
 
+def ctc_decoder_comparison(spark: SparkSession, data_dir: str, *, model_file: str = DECODER_MODEL) -> DataFrame:
+    """Show whether the language model helps: error rates of both decoders on the hand-made English transcripts.
+
+    Only transcripts with frames count, and they are cleaned of the punctuation that the recogniser cannot write.
+    """
+    transcripts = materialize(_english_transcripts(spark, data_dir))
+    regions = transcripts.select(*REGION).distinct()
+    logits = prefilter(read_table(spark, data_dir, "asr_logits"), transcripts.select("rec_id").distinct(), "rec_id")
+    greedy, searched = (
+        decoder_for(spark, data_dir, model)(regions, logits, STOCK_VOCABULARY).withColumn("decoder", F.lit(name))
+        for name, model in (("greedy", None), ("beam_lm", model_file))
+    )
+    pairs = transcripts.withColumn("sentence", clean_transcript(F.col("annotation"))).join(
+        greedy.unionByName(searched, allowMissingColumns=True), list(REGION)
+    )
+    return evaluation.error_rates(evaluation.with_words(pairs), ["decoder"]).drop("n_missing")
+
+
 def asr_fine_tune(
     spark: SparkSession,
     data_dir: str,
@@ -71,10 +91,8 @@ def asr_fine_tune(
     evaluated every few epochs and stops early. ``output_dir`` receives a checkpoint per evaluation, from which a
     restarted job carries on, and the best one as ``best.json``.
     """
-    annotations = read_table(spark, data_dir, "annotations")
-    english = labelled_regions(annotations, HAND_LANGUAGE_TIER, ENGLISH)
-    transcripts = lookup(tier_texts(annotations, HAND_TEXT_TIER), english, REGION, "left_semi")
-    examples = fine_tuning.frame_examples(transcripts, read_table(spark, data_dir, "asr_logits"), STOCK_VOCABULARY)
+    transcripts, logits = _english_transcripts(spark, data_dir), read_table(spark, data_dir, "asr_logits")
+    examples = fine_tuning.frame_examples(transcripts, logits, STOCK_VOCABULARY)
     schedule = Schedule(n_epochs=n_epochs, learning_rate=learning_rate)
     output_dir = output_dir or new_folder(spark, "fine-tuning")
     return fine_tuning.fine_tune(examples, STOCK_VOCABULARY, schedule, output_dir, eval_pct, seed)
@@ -83,3 +101,9 @@ def asr_fine_tune(
 def decoder_for(spark: SparkSession, data_dir: str, model_file: str | None) -> Decoder:
     """A beam search with one of the archive's language models or, without one, each frame's best token."""
     return BeamDecoder(stored_model(spark, data_dir, model_file)) if model_file else decoding.greedy_transcripts
+
+
+def _english_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    annotations = read_table(spark, data_dir, "annotations")
+    english = labelled_regions(annotations, HAND_LANGUAGE_TIER, ENGLISH)
+    return lookup(tier_texts(annotations, HAND_TEXT_TIER), english, REGION, "left_semi")

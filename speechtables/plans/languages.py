@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from speechtables.operators.languages import MAX_ITERATIONS, LanguageClassifier,
 from speechtables.operators.partitioning import lookup
 from speechtables.operators.statistics import classification_report
 from speechtables.operators.tiers import SPEECH_TIER, tier_regions
+from speechtables.sources import filesystem
 from speechtables.sources.tables import read_table, write_screened, write_table
 from speechtables.sources.text_files import write_result_csv
 from speechtables.workspace import materialize, new_folder
@@ -81,9 +83,8 @@ def sli_train_classifier(
     screened = screen_clips(read_table(spark, data_dir, "clips")).select("clip_id", "wav_path", "problem")
     write_table(screened.dropna(subset="problem"), f"{classifier_dir}/quarantine")
     clips = _labelled(spark, data_dir)
-    LanguageClassifier.fit(clips, max_iter=max_iter).save(spark, classifier_dir)
-    predictions = LanguageClassifier.load(spark, classifier_dir).predict(clips)
-    return predictions.select("clip_id", "lang", "predicted_lang", "probability")
+    reloaded = LanguageClassifier.fit(clips, max_iter=max_iter).save(spark, classifier_dir)
+    return reloaded.predict(clips).select("clip_id", "lang", "predicted_lang", "probability")
 
 
 def sli_balanced_fit(
@@ -95,7 +96,7 @@ def sli_balanced_fit(
     """
     output_dir = output_dir or new_folder(spark, "fit")
     classifier = LanguageClassifier.fit(_labelled(spark, data_dir), balanced=True, max_iter=max_iter)
-    classifier.write_facts(spark, f"{output_dir}/fit.json")
+    filesystem.write_text(spark, f"{output_dir}/fit.json", json.dumps(classifier.facts))
     return classifier.coefficients(spark)
 
 
@@ -110,7 +111,7 @@ def sli_holdout_predictions(
     split = materialize(clip_holdout_split(spark, data_dir, seed=seed))
     clips = read_table(spark, data_dir, "clips").select("clip_id", "embedding").join(split, "clip_id")
     is_test = F.col("split") == "test"
-    classifier = LanguageClassifier.fit(clips.filter(~is_test), balanced=True)
+    classifier = LanguageClassifier.fit(clips.filter(~is_test), balanced=True).save(spark, f"{output_dir}/classifier")
     predicted = classifier.predict(clips.filter(is_test)).select(*split.columns, "predicted_lang")
     tested = write_table(predicted, f"{output_dir}/predictions")
     report = classification_report(tested, ["split"], "lang", "predicted_lang")

@@ -19,7 +19,7 @@ _ENTRY = rf"\A{_NUMBER}\t[^\t]+(?:\t{_NUMBER})?\z"
 _DECLARATION = r"\Angram ([0-9]+)=([0-9]+)\z"
 _LAYOUT = r"\A(?:\s*|\\data\\|\\end\\|\\[0-9]+-grams:)\z"
 
-_LINES_PER_BUCKET = 65_536
+_LINES_PER_BUCKET = 4096
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

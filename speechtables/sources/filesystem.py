@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,13 +40,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. Fails if it exists."""
+    """Create a small UTF-8 file, which appears only when it is complete. Fails if it exists."""
     storage, location = locate(spark, path)
-    stream = storage.create(location, False)
+    if storage.exists(location):
+        raise FileExistsError(f"{path} already exists.")
+    _, draft = locate(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}"))
+    stream = storage.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not storage.rename(draft, location):
+        raise OSError(f"{path} could not be written.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -5,6 +5,7 @@ Spark's own writers choose the file names, so tasks write these through Arrow's
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import shutil
@@ -16,7 +17,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
 
     The chunks are sorted by range, so a large file is produced by many tasks; all that is left for a single
     task is to stream the finished parts one after the other. A file takes its name only when it is
-    complete, and repeated tasks do no harm.
+    complete. An existing file is never replaced: it is an error unless it has the same content, as it does when
+    a task or job is repeated.
     """
     spark = chunks.sparkSession
     uri = filesystem.qualified(spark, folder)
@@ -153,14 +155,17 @@ def publish(uri: str, staging: str, files: Iterable[tuple[str, Sequence[str]]])
     for name, parts in files:
         target = _inside(root, name)
         whole = parts[0] if len(parts) == 1 else _concatenate(storage, parts, f"{staging}/{uuid4().hex}")
-        storage.create_dir(posixpath.dirname(target))
-        try:
+        is_waiting, is_taken = (entry.is_file for entry in storage.get_file_info([whole, target]))
+        if not is_taken:
+            storage.create_dir(posixpath.dirname(target))
             storage.move(whole, target)
-        except OSError:
-            source_info, target_info = storage.get_file_info([whole, target])
-            moved_by_earlier_attempt = source_info.type == FileType.NotFound and target_info.is_file
-            if not moved_by_earlier_attempt:
-                raise
+        elif is_waiting and _checksum(storage, whole) != _checksum(storage, target):
+            raise FileExistsError(f"{target} already exists with other content.")
+
+
+def _checksum(storage: FileSystem, path: str) -> bytes:
+    with storage.open_input_file(path) as stream:
+        return hashlib.file_digest(stream, "sha256").digest()
 
 
 def _concatenate(storage: FileSystem, parts: Sequence[str], whole: str) -> str:

@@ -171,6 +171,20 @@ def test_mean_spectrum_embeddings(spark, data_dir):
     assert_same_rows(audio.audio_batch_embed(spark, data_dir), expected)
 
 
+def test_the_encoder_hears_each_region_with_its_padding(spark, data_dir):
+    def sample_count():
+        return lambda samples: [len(samples)]
+
+    files, expected = brute_force.readable_audio(data_dir), []
+    for rec_id, start, end in intervals_of(data_dir, "_vad"):
+        if file := files.get(rec_id):
+            heard = range(math.ceil(len(file.data) // file.block * 16000 / file.rate))[
+                16 * max(0, start - 250) : 16 * end
+            ]
+            expected.append((rec_id, start, end, [float(len(heard))] if heard else None))
+    assert_same_rows(audio.region_audio_embed(spark, data_dir, encoder=sample_count), expected)
+
+
 def test_any_onnx_network_can_be_the_encoder(spark, tmp_path):
     pytest.importorskip("onnxruntime")
 

@@ -118,10 +118,19 @@ def test_language_model_overrules_a_narrow_acoustic_lead_in_the_text_stage(spark
         tmp_path,
         recordings=[(1, "a.wav", None, at(0), None)],
         asr_logits=[*spoken(1, 0, "a"), (1, 1, close_call)],
-        annotations=[(1, "_sli", 0, 100, "eng")],
+        annotations=[(1, "_sli", 0, 100, "eng"), (1, "hand_lang", 0, 100, "eng"), (1, "hand_text", 0, 100, "Ab!")],
         lm_lines=model_lines(),
     )
     assert annotation.asr_annotate_new(spark, data_dir, model_file="lm/main.arpa").first().annotation == "ab"
+    assert_same_rows(
+        decoding.ctc_decoder_comparison(spark, data_dir), [("greedy", 1, 1.0, 0.5), ("beam_lm", 1, 0.0, 0.0)]
+    )
+
+
+def test_language_model_lowers_the_error_rate_on_hand_made_transcripts(spark, sample_dir):
+    rates = {row.decoder: row for row in decoding.ctc_decoder_comparison(spark, sample_dir).collect()}
+    assert rates["beam_lm"].n_pairs == rates["greedy"].n_pairs > 50
+    assert rates["beam_lm"].wer < rates["greedy"].wer < 0.3
 
 
 def test_fine_tuning_unlearns_a_confusion_stops_early_and_resumes(spark, tmp_path):

@@ -8,6 +8,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from speechtables.plans import languages
 from tests.brute_force import Optimum, usable_clips
@@ -69,6 +71,11 @@ def test_holdout_predictions_use_only_the_training_clips(spark, data_dir, tmp_pa
     assert report[0][3] == round(sum(support * f1 for _, support, f1, _ in report) / len(tested), 3)
 
 
+def test_predicting_works_in_a_session_that_has_observed_a_query(spark, awkward_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert not languages.sli_holdout_predictions(spark, awkward_dir).dropna().isEmpty()
+
+
 @pytest.mark.parametrize(
     "job", [languages.clip_holdout_split, languages.clip_kshot_samples, languages.clip_seeded_shuffle]
 )

@@ -65,13 +65,15 @@ def test_a_large_file_is_assembled_from_the_parts_of_many_tasks(spark, tmp_path)
     assert (tmp_path / "small/a.txt.gz").read_text().split() == [str(n) for n in range(0, 5000, 100)]
 
 
-def test_publishing_files_can_be_repeated_after_a_lost_task(tmp_path):
+def test_publishing_can_be_repeated_but_replaces_nothing_and_stays_in_its_folder(tmp_path):
     for part in "abc":
         (tmp_path / part).write_text(part)
     files = [("one", [f"{tmp_path}/a"]), ("two", [f"{tmp_path}/b", f"{tmp_path}/c"])]
     for _ in range(2):
         named_files.publish(f"{tmp_path}/out", str(tmp_path), files)
     assert {path.name: path.read_text() for path in (tmp_path / "out").iterdir()} == {"one": "a", "two": "bc"}
+    with pytest.raises(FileExistsError, match="other content"):
+        named_files.publish(f"{tmp_path}/out", str(tmp_path), [("one", [f"{tmp_path}/b"])])
     with pytest.raises(ValueError, match="inside its folder"):
         named_files.publish(f"{tmp_path}/out", str(tmp_path), [("../b2", [f"{tmp_path}/b"])])
 
