@@ -7,14 +7,23 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
 from speechtables.functions.text import SENTENCE_END, SENTENCE_START
 from speechtables.functions.vocabulary import Vocabulary
 
-# From node, to node, the word before, the word itself (None if nothing is said), and the acoustic log score.
-Arc = tuple[int, int, str, str | None, float]
+
+class Arc(NamedTuple):
+    """``word`` is None if nothing is said. Its reading has ``n_lost`` words fewer than the likeliest one."""
+
+    origin: int
+    target: int
+    previous: str
+    word: str | None
+    am_score: float = 0.0
+    n_lost: int = 0
 
 
 @dataclass(frozen=True)
@@ -67,19 +76,21 @@ def arcs(stretches: Iterable[Counter], beam: Beam) -> Iterator[Arc]:
         if list(stretch) == [()]:
             continue
         reached: dict[str, int] = {}
-        for words, probability in stretch.most_common():
+        ranked = stretch.most_common()
+        for words, probability in ranked:
+            n_lost = max(0, len(ranked[0][0]) - len(words))
             for previous, node in frontier.items():
                 score = math.log(probability)
                 for word in words[:-1]:
                     inner = next(new_node)
-                    yield node, inner, previous, word, score
+                    yield Arc(node, inner, previous, word, score, n_lost)
                     node, previous, score = inner, word, 0.0
                 last = words[-1] if words else None
-                yield node, reached.setdefault(last or previous, next(new_node)), previous, last, score
+                yield Arc(node, reached.setdefault(last or previous, next(new_node)), previous, last, score, n_lost)
         frontier = dict(list(reached.items())[: 2 * beam.width])
     end = next(new_node)
     for previous, node in frontier.items():
-        yield node, end, previous, SENTENCE_END, 0.0
+        yield Arc(node, end, previous, SENTENCE_END)
 
 
 def best_path(scored_arcs: Iterable[tuple[int, int, str | None, float]]) -> str:

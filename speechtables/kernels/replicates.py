@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,6 +70,11 @@ def loss_and_gradient(models: np.ndarray, known: np.ndarray, clip_weights: np.nd
     return np.column_stack([loss, (gradient.reshape(-1, len(labels)) @ shard.features).reshape(len(models), -1)])
 
 
+def fit_nested_samples(features: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+    """For each ``k``, :func:`fit_samples` on the first ``k`` clips of every language."""
+    return np.stack([fit_samples(features[:, :, :k]) for k in ks])
+
+
 def fit_samples(features: np.ndarray) -> np.ndarray:
     """A model for each sample in ``features``, whose axes are sample, language, clip and feature."""
     n_samples, n_languages, k, width = features.shape

@@ -31,7 +31,7 @@ _REGION_FIELDS = dict.fromkeys(REGION, pa.int64())
 _ARCS = pa.schema(
     _REGION_FIELDS
     | dict.fromkeys(("arc_no", "origin", "target"), pa.int64())
-    | {"previous": pa.string(), "word": pa.string(), "am_score": pa.float64()}
+    | {"previous": pa.string(), "word": pa.string(), "am_score": pa.float64(), "n_lost": pa.int32()}
 )
 _TEXTS = pa.schema(_REGION_FIELDS | {"transcription": pa.string()})
 
@@ -51,10 +51,10 @@ class BeamDecoder:
         arcs = in_sequence(pieces, REGION, "cell").mapInArrow(
             partial(_lattices, vocabulary, self.beam), from_arrow_schema(_ARCS)
         )
-        am_score = F.col("am_score")
-        score = F.when(F.col("word").isNull(), am_score).otherwise(
-            self.fusion.total(am_score, F.col("log10_prob"), F.lit(1))
-        )
+        # All unknown words have one probability, which would reward gluing two words into one. So an unknown word
+        # counts once more for every word that its reading has lost against the likeliest one.
+        n_words = F.when(F.col("word").isNull(), 0).when(F.col("is_oov"), 1 + F.col("n_lost")).otherwise(1)
+        score = self.fusion.total(F.col("am_score"), n_words * F.col("log10_prob"), n_words)
         scored = self.model.score_pairs(arcs).withColumn("score", score)
         scored = scored.select(*REGION, "arc_no", "origin", "target", "word", "score")
         return in_sequence(scored, REGION, "arc_no").mapInArrow(_best_paths, from_arrow_schema(_TEXTS))

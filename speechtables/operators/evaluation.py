@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from speechtables.functions.numbers import or_zero
 from speechtables.functions.text import char_edit_distance, scoring_words, word_codes, word_edit_distance
@@ -25,6 +26,9 @@ UTTERANCE = ("run_id", "wav_path")
 HYPOTHESIS_ORDER = ("decoded_at", "hyp_id")
 
 _RESAMPLES_AT_ONCE = 100
+_INTERVALS = pa.schema(
+    {"run_id": pa.int64(), "n_pairs": pa.int64(), "wer": pa.float64(), "conf_l": pa.float64(), "conf_u": pa.float64()}
+)
 
 
 def word_error_rate(edits: str = "word_edits") -> Column:
@@ -215,21 +219,18 @@ def bootstrap_intervals(pairs: DataFrame, n_resamples: int, seed: int, confidenc
 
     def interval(kinds: pa.Table) -> pa.Table:
         kinds = kinds.sort_by([("ref_words", "ascending"), ("word_edits", "ascending")])
-        words, edits, counts = (
-            kinds[name].to_numpy().astype(np.int64) for name in ("ref_words", "word_edits", "count")
-        )
-        row = {"run_id": kinds["run_id"][0].as_py(), "n_pairs": int(counts.sum())}
-        if counts @ words:
-            random = np.random.default_rng([seed, row["run_id"] % 2**64])
-            rates = []
-            while len(rates) < n_resamples:
-                draws = random.multinomial(counts.sum(), counts / counts.sum(), _RESAMPLES_AT_ONCE)
-                draws = draws[draws @ words > 0]
-                rates.extend((draws @ edits) / (draws @ words))
-            low, high = np.quantile(rates, [(1 - confidence) / 2, (1 + confidence) / 2], method="inverted_cdf")
-            row |= {"wer": (counts @ edits) / (counts @ words), "conf_l": low, "conf_u": high}
-        rates_schema = [(name, pa.float64()) for name in ("wer", "conf_l", "conf_u")]
-        return pa.Table.from_pylist([row], pa.schema([("run_id", pa.int64()), ("n_pairs", pa.int64()), *rates_schema]))
+        words, edits, counts = (kinds[name].to_numpy() for name in ("ref_words", "word_edits", "count"))
+        if not words.any():
+            return _INTERVALS.empty_table()
+        run_id, n_pairs = kinds["run_id"][0].as_py(), counts.sum()
+        random = np.random.default_rng([seed, run_id % 2**64])
+        rates = []
+        while len(rates) < n_resamples:
+            draws = random.multinomial(n_pairs, counts / n_pairs, _RESAMPLES_AT_ONCE)
+            draws = draws[draws @ words > 0]
+            rates.extend((draws @ edits) / (draws @ words))
+        low, high = np.quantile(rates, [(1 - confidence) / 2, (1 + confidence) / 2], method="inverted_cdf")
+        return pa.table([[run_id], [n_pairs], [(counts @ edits) / (counts @ words)], [low], [high]], schema=_INTERVALS)
 
     return (
         with_edits(pairs)
@@ -237,6 +238,5 @@ def bootstrap_intervals(pairs: DataFrame, n_resamples: int, seed: int, confidenc
         .count()
         .repartition(task_count(pairs.sparkSession), "run_id")
         .groupBy("run_id")
-        .applyInArrow(interval, "run_id bigint, n_pairs bigint, wer double, conf_l double, conf_u double")
-        .filter(F.col("wer").isNotNull())
+        .applyInArrow(interval, from_arrow_schema(_INTERVALS))
     )

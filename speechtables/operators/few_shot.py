@@ -26,6 +26,7 @@ from speechtables.kernels import regression, replicates
 from speechtables.kernels.replicates import Shard, Splits
 from speechtables.operators.languages import language_sizes
 from speechtables.operators.ordering import with_position
+from speechtables.operators.partitioning import task_count
 from speechtables.operators.sampling import percent_of
 from speechtables.workspace import materialize
 
@@ -34,9 +35,10 @@ ALL_CLIPS = -1
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# A wave has at most so many replicates, and fewer if the clips that they draw would take more bytes than this.
-MAX_WAVE = 128
-MAX_WAVE_BYTES = 64 * 1024 * 1024
+# A wave has as many replicates as fit into these bytes: a task's wave with the clips that it draws, and a wave
+# that all tasks share with its models and the numbers of its drawn clips.
+TASK_WAVE_BYTES = 24 * 1024 * 1024
+SHARED_WAVE_BYTES = 16 * 1024 * 1024
 
 # A wave's scores for this many clips fit into a processor's cache.
 CLIPS_PER_SHARD = 1024
@@ -65,23 +67,30 @@ def replicate_scores(
     """
     if n_replicates < 1 or not ks or any(k < 1 and k != ALL_CLIPS for k in ks):
         raise ValueError(f"Give at least one replicate, and sizes that are positive or {ALL_CLIPS}.")
-    spark, sizes = labelled.sparkSession, language_sizes(labelled)
+    sizes = language_sizes(labelled)
     n_clips = sum(sizes.values())
     design = Design(np.array(list(sizes.values())), width, percent_of(n_clips, test_pct), ks)
     clips = labelled.select("lang", "clip_id", "embedding")
+    if 4 * n_clips * width <= max_broadcast_bytes:
+        return _divide_replicates(clips, design, n_replicates)
+    return _divide_passes(clips, list(sizes), design, n_replicates)
 
-    if n_clips * width * 4 > max_broadcast_bytes:
-        first_numbers = F.map_from_arrays(F.lit(list(sizes)), F.lit((design.sizes.cumsum() - design.sizes).tolist()))
-        number = (first_numbers[F.col("lang")] + F.col("place")).alias("number")
-        table = materialize(with_position(clips, ["lang"], ["clip_id"], "place").select(number, "embedding"))
-        batches = Experiment(StoredClips(table, design), design).scores(np.arange(n_replicates))
-        return spark.createDataFrame(pa.Table.from_batches(batches))
 
+def _divide_passes(clips: DataFrame, languages: list[str], design: Design, n_replicates: int) -> DataFrame:
+    first_numbers = F.map_from_arrays(F.lit(languages), F.lit((design.sizes.cumsum() - design.sizes).tolist()))
+    number = (first_numbers[F.col("lang")] + F.col("place")).alias("number")
+    table = materialize(with_position(clips, ["lang"], ["clip_id"], "place").select(number, "embedding"))
+    batches = Experiment(StoredClips(table, design)).scores(np.arange(n_replicates))
+    return clips.sparkSession.createDataFrame(pa.Table.from_batches(batches))
+
+
+def _divide_replicates(clips: DataFrame, design: Design, n_replicates: int) -> DataFrame:
+    spark, n_clips = clips.sparkSession, design.sizes.sum()
     ordered = clips.toArrow().sort_by([("lang", "ascending"), ("clip_id", "ascending")])
     shared = spark.sparkContext.broadcast(ordered["embedding"].combine_chunks())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        experiment = Experiment(BroadcastClips(design.shard(np.arange(n_clips), shared.value)), design)
+        experiment = Experiment(BroadcastClips(design.shard(np.arange(n_clips), shared.value), design))
         for batch in batches:
             yield from experiment.scores(batch["id"].to_numpy())
 
@@ -98,9 +107,9 @@ class Design:
     ks: Sequence[int]
 
     @property
-    def wave(self) -> int:
-        drawn_bytes = max(1, *self.ks) * len(self.sizes) * self.width * 4
-        return min(MAX_WAVE, max(1, MAX_WAVE_BYTES // drawn_bytes))
+    def n_drawn(self) -> int:
+        """The clips in a replicate's largest sample."""
+        return max(1, *self.ks) * len(self.sizes)
 
     def splits(self, wave: np.ndarray) -> Splits:
         return Splits(self.sizes, self.n_test, wave)
@@ -120,14 +129,19 @@ class BroadcastClips:
     """All clips, in the order of their numbers, in the memory of the task that uses them."""
 
     clips: Shard
+    design: Design
+
+    @property
+    def wave_size(self) -> int:
+        return max(1, TASK_WAVE_BYTES // (4 * self.design.n_drawn * self.design.width + len(self.clips.numbers)))
 
     def total(self, term: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``term`` over shards that together hold every clip once."""
         return _summed(term, self.clips)
 
-    def features(self, numbers: np.ndarray) -> np.ndarray:
-        """The features of the clips that a wave has drawn."""
-        return self.clips.features[numbers]
+    def sample_models(self, drawn: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+        """Per size and replicate, the model of the clips ``drawn`` by replicate and language."""
+        return replicates.fit_nested_samples(self.clips.features[drawn], ks)
 
 
 @dataclass(frozen=True)
@@ -137,6 +151,11 @@ class StoredClips:
     table: DataFrame
     design: Design
 
+    @property
+    def wave_size(self) -> int:
+        model_bytes = 4 * len(self.design.ks) * len(self.design.sizes) * self.design.width
+        return max(1, SHARED_WAVE_BYTES // (model_bytes + 24 * self.design.n_drawn))
+
     def total(self, term: Callable[[Shard], np.ndarray]) -> np.ndarray:
         design = self.design
 
@@ -148,11 +167,25 @@ class StoredClips:
         sums = self.table.mapInArrow(partial_sums, "place bigint, value double").groupBy("place").sum("value")
         return sums.toArrow().sort_by("place")[1].to_numpy()
 
-    def features(self, numbers: np.ndarray) -> np.ndarray:
-        wanted, places = np.unique(numbers, return_inverse=True)
-        keys = F.broadcast(self.table.sparkSession.createDataFrame(pa.table({"number": wanted})))
-        found = self.table.join(keys, "number", "left_semi").toArrow().sort_by("number")
-        return self.design.shard(wanted, found["embedding"].combine_chunks()).features[places]
+    def sample_models(self, drawn: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+        design, spark = self.design, self.table.sparkSession
+
+        def fit(sample: pa.Table) -> pa.Table:
+            sample = sample.sort_by("turn")
+            clips = design.shard(sample["number"].to_numpy(), sample["embedding"].combine_chunks())
+            models = replicates.fit_nested_samples(clips.features.reshape(1, *drawn.shape[1:], -1), ks)
+            return pa.table({"replicate": sample["replicate"][:1], "models": [models.tobytes()]})
+
+        turns = np.arange(drawn.size)
+        draws = pa.table({"number": drawn.ravel(), "turn": turns, "replicate": turns // drawn[0].size})
+        fitted = (
+            self.table.join(spark.createDataFrame(draws), "number")
+            .repartition(task_count(spark), "replicate")
+            .groupBy("replicate")
+            .applyInArrow(fit, "replicate bigint, models binary")
+        )
+        shape = (len(ks), drawn.shape[1] - 1, design.width + 1)
+        return np.stack([np.frombuffer(row.models, np.float32).reshape(shape) for row in sorted(fitted.collect())], 1)
 
 
 @dataclass(frozen=True)
@@ -160,12 +193,15 @@ class Experiment:
     """Scores waves of replicates on one set of clips."""
 
     clips: BroadcastClips | StoredClips
-    design: Design
     _pilots: dict[bytes, tuple[np.ndarray, np.ndarray | None]] = field(default_factory=dict)
 
+    @property
+    def design(self) -> Design:
+        return self.clips.design
+
     def scores(self, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The result rows of the given replicates."""
-        for wave in np.array_split(numbers, math.ceil(len(numbers) / self.design.wave)):
+        for wave in np.array_split(numbers, math.ceil(len(numbers) / self.clips.wave_size)):
             counts = self.clips.total(partial(replicates.training_counts, self.design.splits(wave)))
             n_training = counts.reshape(len(wave), -1).astype(np.int64)
             # A rare language may be held out entirely, and is then unknown to that replicate's models.
@@ -178,7 +214,7 @@ class Experiment:
         is_short = (n_training[:, known, None] < ks).any(axis=1) | (len(known) == 0)
         f1, tried = np.zeros(is_short.shape), ~is_short.all(axis=0)
         if tried.any():
-            models = np.stack(list(self._fit(splits, n_training, known, ks[tried])), axis=1)
+            models = self._fit(splits, n_training, known, ks[tried])
             counts = self.clips.total(partial(replicates.prediction_counts, splits, models, known))
             misses, hits = np.moveaxis(counts.reshape(*models.shape[:2], -1, 2), -1, 0)
             support = (design.sizes - n_training)[:, None]
@@ -193,14 +229,15 @@ class Experiment:
         ]
         return pa.record_batch(columns, schema=_RESULT)
 
-    def _fit(self, splits: Splits, n_training: np.ndarray, known: np.ndarray, ks: np.ndarray) -> Iterator[np.ndarray]:
-        """The wave's models for each size. A smaller sample is the beginning of the largest."""
-        drawn = self.clips.features(np.stack([splits.drawn(language, max(1, *ks)) for language in known], axis=1))
-        for k in ks:
-            if k == ALL_CLIPS:
-                yield self._fit_all(splits, n_training, known)
-            else:
-                yield replicates.fit_samples(drawn[:, :, :k])
+    def _fit(self, splits: Splits, n_training: np.ndarray, known: np.ndarray, ks: np.ndarray) -> np.ndarray:
+        """The wave's models, by replicate and size."""
+        models = {}
+        if sample_sizes := [k for k in ks if k != ALL_CLIPS]:
+            drawn = np.stack([splits.drawn(language, max(sample_sizes)) for language in known], axis=1)
+            models.update(zip(sample_sizes, self.clips.sample_models(drawn, sample_sizes)))
+        if ALL_CLIPS in ks:
+            models[ALL_CLIPS] = self._fit_all(splits, n_training, known)
+        return np.stack([models[k] for k in ks], axis=1)
 
     def _fit_all(self, splits: Splits, n_training: np.ndarray, known: np.ndarray) -> np.ndarray:
         """Fit on all training clips. From the pilot, and in its whitened coordinates, that takes a few passes."""

@@ -51,11 +51,14 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose cost lies in computing and not in bytes.
+    """The tasks for a step whose cost lies in computing and not in bytes: on a cluster, the shuffle width.
 
-    Naming it in ``repartition`` keeps Spark from merging small partitions into a few slow tasks.
+    Naming the number in ``repartition`` keeps Spark from merging small partitions into a few slow tasks.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local["):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speechtables.functions.numbers import is_finite
+from speechtables.functions.numbers import argmax, is_finite
 from speechtables.functions.text import scoring_words, word_edit_distance
 from speechtables.operators.evaluation import UTTERANCE, evaluation_lines, newest_hypotheses, word_error_rate
 from speechtables.operators.language_model import BigramModel
@@ -22,7 +22,7 @@ from speechtables.workspace import materialize
 class Fusion:
     """How much the language model counts beside the acoustic score, and the bonus that offsets it per word."""
 
-    lm_weight: float = 0.5
+    lm_weight: float | Column = 0.5
     word_bonus: float = 1.5
 
     def total(self, am_score: Column, log10_prob: Column, n_words: Column) -> Column:
@@ -49,37 +49,34 @@ def scored_alternatives(hypotheses: DataFrame, model: BigramModel) -> DataFrame:
 
 def winners(utterances: DataFrame, fusion: Fusion) -> DataFrame:
     """The best of each utterance's :func:`scored_alternatives`; of equals, the earliest."""
-    ranked = utterances.withColumn("winner", _winner(fusion))
-    chosen = F.col("alternatives")[F.col("winner.place")]
-    return ranked.select(
+    place = F.col("winner")
+    return _with_winner(utterances, fusion).select(
         *UTTERANCE,
-        chosen["candidate"].alias("candidate"),
-        chosen["candidate_no"].alias("candidate_no"),
-        "winner.total_score",
+        F.col("alternatives.candidate")[place].alias("candidate"),
+        F.col("alternatives.candidate_no")[place].alias("candidate_no"),
+        F.col("totals")[place].alias("total_score"),
     )
 
 
 def weight_sweep(
     runs: DataFrame, transcripts: DataFrame, utterances: DataFrame, weights_pct: Sequence[int], word_bonus: float
 ) -> DataFrame:
-    """Per run and weight, the winners' ``wer``, and as ``oracle_wer`` that of the closest alternatives."""
+    """Per run and weight, the winners' ``wer``, and as ``oracle_wer`` that of the closest alternatives.
+
+    Every alternative is compared with its test line once, however many weights are tried.
+    """
     lines = evaluation_lines(runs.select("run_id", "test_tsv"), transcripts)
-    edits = F.transform(
-        F.transform("alternatives.candidate", scoring_words), lambda hyp: word_edit_distance(F.col("ref"), hyp)
-    )
-    outcomes = (
-        F.struct(
-            F.lit(pct).alias("weight_pct"),
-            F.col("edits")[_winner(Fusion(pct / 100, word_bonus))["place"]].alias("word_edits"),
-        )
-        for pct in weights_pct
-    )
-    return (
+    trials = (
         lookup(lines, utterances, UTTERANCE)
         .withColumn("ref", scoring_words(F.col("sentence")))
-        .withColumn("edits", edits)
+        .withColumn("hyps", F.transform("alternatives.candidate", scoring_words))
+        .withColumn("edits", F.transform("hyps", lambda hyp: word_edit_distance(F.col("ref"), hyp)))
         .withColumns({"ref_words": F.size("ref"), "fewest_edits": F.array_min("edits")})
-        .select("run_id", "ref_words", "fewest_edits", F.inline(F.array(*outcomes)))
+        .withColumn("weight_pct", F.explode(F.lit(list(weights_pct))))
+    )
+    return (
+        _with_winner(trials, Fusion(F.col("weight_pct") / 100, word_bonus))
+        .withColumn("word_edits", F.col("edits")[F.col("winner")])
         .groupBy("run_id", "weight_pct")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -89,16 +86,12 @@ def weight_sweep(
     )
 
 
-def _winner(fusion: Fusion) -> Column:
-    """The ``place`` in ``alternatives`` and the ``total_score`` of the earliest one that ties for the best."""
-
-    def total(item: Column) -> Column:
-        return fusion.total(item["am_score"], item["log10_prob"], item["n_words"])
-
-    def first_near(best: Column) -> Column:
-        totals = F.transform(
-            "alternatives", lambda item, place: F.struct(place.alias("place"), total(item).alias("total_score"))
-        )
-        return F.filter(totals, lambda item: item["total_score"] >= best - TOLERANCE)[0]
-
-    return F.aggregate("alternatives", F.lit(-math.inf), lambda best, item: F.greatest(best, total(item)), first_near)
+def _with_winner(utterances: DataFrame, fusion: Fusion) -> DataFrame:
+    """Add the alternatives' ``totals``, and as ``winner`` the place of the earliest that ties for the best."""
+    totals = F.transform("alternatives", lambda one: fusion.total(one["am_score"], one["log10_prob"], one["n_words"]))
+    ties = F.transform("totals", lambda total: total >= F.col("best") - TOLERANCE)
+    return (
+        utterances.withColumn("totals", totals)
+        .withColumn("best", F.array_max("totals"))
+        .withColumn("winner", argmax(ties))
+    )

@@ -58,57 +58,42 @@ def bca_intervals(rows: DataFrame, keys: Sequence[str], value: str, confidence:
     the mean. Equal values are counted before they are shuffled, and the windows run over the counts: scores
     with three decimals leave at most a few thousand rows per key, however many replicates there are.
     """
-    x, frequency = F.col(value), F.col("frequency")
-    group = Window.partitionBy(*keys)
+    x, frequency, group = F.col(value), F.col("frequency"), Window.partitionBy(*keys)
 
-    def total(term: Column) -> Column:
+    def total(term: Column | int) -> Column:
         return F.sum(term * frequency).over(group)
 
     below = F.col("mean") - x
-    share_below = total((below > TOLERANCE).cast("int")) / F.col("n")
-    # The normal functions are slow, so only the last row of each key evaluates them.
-    is_last = F.col("n_up_to_here") == F.col("n")
     histogram = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("frequency"))
-        .withColumns(
-            {
-                "n": total(F.lit(1)),
-                "mean": total(x) / total(F.lit(1)),
-                "n_up_to_here": F.sum(frequency).over(group.orderBy(value)),
-            }
-        )
-        .withColumns(
-            {
-                "bias": F.when(is_last & (share_below > 0), normal_quantile(share_below)),
-                "acceleration": F.try_divide(total(below**3), 6 * total(below**2) ** 1.5),
-            }
-        )
+        .withColumn("n_up_to_here", F.sum(frequency).over(group.orderBy(value)))
+        .withColumns({"n": total(1), "mean": total(x) / total(1)})
+        .withColumn("share_below", total((below > TOLERANCE).cast("int")) / F.col("n"))
+        .withColumn("acceleration", F.try_divide(total(below**3), 6 * total(below**2) ** 1.5))
     )
 
-    def position(tail: float) -> Column:
-        shifted = F.col("bias") + NormalDist().inv_cdf(tail)
-        adjusted = F.col("bias") + F.try_divide(shifted, 1 - F.col("acceleration") * shifted)
-        return F.when(is_last, (F.col("n") - 1) * normal_cdf(adjusted))
+    def value_at(position: str) -> Column:
+        lower, upper = (F.min(F.when(F.col("n_up_to_here") > whole(position), x)) for whole in (F.floor, F.ceil))
+        return lower + (upper - lower) * F.max(F.col(position) - F.floor(position))
 
-    def value_at(place: str) -> Column:
-        lower, upper = (F.min(F.when(F.col("n_up_to_here") > whole(place), x)) for whole in (F.floor, F.ceil))
-        return lower + (upper - lower) * F.max(F.col(place) - F.floor(place))
-
-    outside = (1 - confidence) / 2
+    tails = {"conf_l": (1 - confidence) / 2, "conf_u": (1 + confidence) / 2}
     return (
-        histogram.withColumns({"low": position(outside), "high": position(1 - outside)})
-        .withColumns({place: F.max(place).over(group) for place in ("low", "high")})
-        .groupBy(*keys)
-        .agg(
-            F.max("n").alias("n"),
-            F.max("mean").alias("mean"),
-            value_at("low").alias("conf_l"),
-            value_at("high").alias("conf_u"),
-        )
+        histogram.withColumns({bound: _bca_position(tail) for bound, tail in tails.items()})
+        .withColumns({bound: F.max(bound).over(group) for bound in tails})
+        .groupBy(*keys, "n", "mean")
+        .agg(*(value_at(bound).alias(bound) for bound in tails))
     )
 
 
+def _bca_position(tail: float) -> Column:
+    """Where a bound lies among the sorted values. Only a key's last row has it, as the normal functions are slow."""
+    bias = normal_quantile(F.col("share_below"))
+    shifted = bias + NormalDist().inv_cdf(tail)
+    share = normal_cdf(bias + F.try_divide(shifted, 1 - F.col("acceleration") * shifted))
+    return F.when((F.col("n_up_to_here") == F.col("n")) & (F.col("share_below") > 0), (F.col("n") - 1) * share)
+
+
 def with_box(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the quartiles of each row's key and ``is_outlier``. Meant for one row per experiment run."""
     quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(Window.partitionBy(*keys))

@@ -19,7 +19,7 @@ def detection_error(annotations: DataFrame, tier: str, true_tier: str) -> DataFr
     Both follow from the lengths of three unions: true speech, detected speech, and either of them.
     """
     rows = annotations.filter(on_tier(tier) | on_tier(true_tier))
-    judged = (
+    comparable = (
         rows.groupBy("rec_id")
         .agg((F.bool_or(on_tier(tier)) & F.bool_or(on_tier(true_tier))).alias("has_both"))
         .filter("has_both")
@@ -38,7 +38,7 @@ def detection_error(annotations: DataFrame, tier: str, true_tier: str) -> DataFr
     )
     missed, false_alarm = F.col("either_ms") - F.col("detected_ms"), F.col("either_ms") - F.col("true_ms")
     return (
-        judged.join(lengths, "rec_id", "left")
+        comparable.join(lengths, "rec_id", "left")
         .fillna(0)
         .select(
             "rec_id",

@@ -53,27 +53,33 @@ def overlaps_within_tiers(annotations: DataFrame) -> DataFrame:
 
 def work_plan(recordings: DataFrame, annotations: DataFrame, pattern: str) -> DataFrame:
     """Per recording and stage, whether it would skip, be blocked or run, and on how much audio."""
+    has_tier = {tier: F.bool_or(_has(tier)) for tier in MACHINE_TIERS}
 
-    def workload(tier: str) -> list[Column]:
-        samples = F.when(_feeds(tier), SAMPLES_PER_MS * (F.col("end_ms") - padded_start(PADS_MS[tier])))
-        return [F.count(samples).alias(f"regions{tier}"), F.sum(samples).alias(f"samples{tier}")]
-
-    def stage(tier: str) -> Column:
-        source = SOURCE_TIERS.get(tier)
-        verdict = F.when(_has(tier), "skip").when(_has(source) if source else F.lit(True), "run").otherwise("blocked")
-        amounts = (
-            or_zero(F.when(verdict == "run", F.col(f"{unit}{tier}") if source else 0)).cast("bigint").alias(f"n_{unit}")
-            for unit in ("regions", "samples")
+    def stage(tier: str, is_ready: Column, samples: Column) -> Column:
+        verdict = F.when(has_tier[tier], "skip").when(is_ready, "run").otherwise("blocked")
+        return F.struct(
+            F.lit(tier).alias("stage"),
+            verdict.alias("verdict"),
+            or_zero(F.when(verdict == "run", F.count(samples))).alias("n_regions"),
+            or_zero(F.when(verdict == "run", F.sum(samples))).alias("n_samples"),
         )
-        return F.struct(F.lit(tier).alias("stage"), verdict.alias("verdict"), *amounts)
 
-    found = (
+    def derived_stage(tier: str) -> Column:
+        heard_ms = F.when(_feeds(tier), F.col("end_ms") - padded_start(PADS_MS[tier]))
+        return stage(tier, has_tier[SOURCE_TIERS[tier]], heard_ms * SAMPLES_PER_MS)
+
+    first_stage = stage(SPEECH_TIER, F.lit(True), F.lit(None).cast("bigint"))
+    return (
         _machine_intervals(annotations, pattern)
+        .unionByName(recordings.select("rec_id", F.lit(True).alias("is_known")), allowMissingColumns=True)
         .groupBy("rec_id")
-        .agg(*_tiers_present(), *workload(LANGUAGE_TIER), *workload(TEXT_TIER))
+        .agg(
+            F.bool_or("is_known").alias("is_known"),
+            F.array(first_stage, *map(derived_stage, SOURCE_TIERS)).alias("stages"),
+        )
+        .filter("is_known")
+        .select("rec_id", F.inline("stages"))
     )
-    stages = F.array(*map(stage, MACHINE_TIERS))
-    return recordings.select("rec_id").join(found, "rec_id", "left").select("rec_id", F.inline(stages))
 
 
 def stale_tiers(annotations: DataFrame, pattern: str) -> DataFrame:
@@ -121,10 +127,6 @@ def _feeds(tier: str) -> Column:
     return F.col(f"feeds{tier}")
 
 
-def _tiers_present() -> list[Column]:
-    return [F.bool_or(_has(tier)).alias(f"has{tier}") for tier in MACHINE_TIERS]
-
-
 def machine_regions(annotations: DataFrame) -> DataFrame:
     """One row per region of the machine tiers, with its ``lang`` and ``transcription``; of several, the greatest."""
     return (

@@ -22,8 +22,8 @@ from speechtables.operators.tiers import (
     label_matches,
     tier_regions,
 )
-from speechtables.sources import eaf
-from speechtables.sources.named_files import file_exists
+from speechtables.sources import eaf_writer
+from speechtables.sources.named_files import file_size
 from speechtables.sources.tables import accepted, read_table, write_screened, write_table
 from speechtables.sources.wav import read_wav_folder, unpacked
 from speechtables.workspace import materialize, new_folder
@@ -227,8 +227,7 @@ def _write_speech_sidecars(
     tier: str,
 ) -> DataFrame:
     files = sidecar_names(recordings, relative_path)
-    is_written = file_exists(recordings.sparkSession, sidecar_dir, F.col("name"))
-    pending = materialize(files.filter(~is_written))
+    pending = materialize(files.filter(file_size(recordings.sparkSession, sidecar_dir, F.col("name")).isNull()))
     recordings = prefilter(recordings, pending, "rec_id")
     if speech_model is None:
         scores = inference.loudness_scores(recordings)
@@ -239,5 +238,7 @@ def _write_speech_sidecars(
     found = speech_regions(scores, SpeechRule(frame_samples=_FRAME_SAMPLES)).withColumn("annotation", F.lit(""))
     regions = write_table(as_tier(lookup(found, pending, ["rec_id"], "left_semi"), tier), f"{output_dir}/regions")
     readable = pending.join(scores.select("rec_id").distinct(), "rec_id")
-    eaf.write_documents(regions.union(empty_tiers(pending, tier)), eaf.with_new_outline(readable), sidecar_dir)
+    eaf_writer.write_documents(
+        regions.union(empty_tiers(pending, tier)), eaf_writer.with_new_outline(readable), sidecar_dir
+    )
     return regions

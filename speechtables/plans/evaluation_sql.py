@@ -18,9 +18,14 @@ texts AS (
 ),
 pairs AS (
     SELECT *, len(ref)::INT AS ref_words, ({edit_distance("ref", "hyp")})::INT AS word_edits,
-           len(ref_letters)::INT AS ref_chars, ({edit_distance("ref_letters", "hyp_letters")})::INT AS char_edits
-    FROM (SELECT *, regexp_extract_all(ref_text, '(?s).') AS ref_letters,
-                 regexp_extract_all(hyp_text, '(?s).') AS hyp_letters FROM texts)
+           length(ref_text)::INT AS ref_chars,
+           levenshtein(translate(ref_text, letters, codes), translate(hyp_text, letters, codes))::INT AS char_edits
+    FROM (
+        SELECT *, array_to_string(list_distinct(string_split(ref_text || hyp_text || ' ', '')), '') AS letters,
+               if(length(letters) > 127, error('too many different characters for one byte each'),
+                  array_to_string([chr(code::INT) FOR code IN range(1, 128)], '')) AS codes
+        FROM texts
+    )
 ),
 rated AS (
     SELECT r.*, count(line_id) AS n_pairs, count(line_id) - count(transcription) AS n_missing,

@@ -6,6 +6,7 @@ Spark's own writers choose the file names, so tasks write these through Arrow's
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import re
 import shutil
@@ -77,17 +78,47 @@ def file_content(spark: SparkSession, folder: str, name: Column) -> Column:
     return read(name)
 
 
-def file_exists(spark: SparkSession, folder: str, name: Column) -> Column:
-    """Whether ``folder`` holds a file called ``name`` at the moment the row is processed."""
+def file_size(spark: SparkSession, folder: str, name: Column) -> Column:
+    """The bytes that the file ``name`` inside ``folder`` has when the row is processed; null if there is none."""
     uri = filesystem.qualified(spark, folder)
 
-    @F.arrow_udf("boolean")
-    def look(names: pa.Array) -> pa.Array:
+    @F.arrow_udf("bigint")
+    def measure(names: pa.Array) -> pa.Array:
         storage, root = open_storage(uri)
         found = storage.get_file_info([_inside(root, name) for name in names.to_pylist()])
-        return pa.array([entry.is_file for entry in found], pa.bool_())
+        return pa.array([entry.size for entry in found], pa.int64())
 
-    return look(name)
+    return measure(name)
+
+
+def file_lines(files: DataFrame, folder: str, split_bytes: int) -> DataFrame:
+    """Each row of ``files`` (``name``, ``n_bytes``) once per ``line``, ordered by ``bucket`` and ``line_no``.
+
+    A file is read in splits, by different tasks. A line belongs to the split in which it starts.
+    """
+    uri = filesystem.qualified(files.sparkSession, folder)
+
+    def lines_from(name: str, start: int) -> list[str]:
+        storage, root = open_storage(uri)
+        with io.BufferedReader(storage.open_input_file(_inside(root, name))) as stream:
+            stream.seek(max(0, start - 1))
+            position = start - 1 + len(stream.readline()) if start else 0
+            if position >= start + split_bytes:
+                return []
+            text = stream.read(start + split_bytes - position - 1) + stream.readline()
+        return text.decode().removesuffix("\n").split("\n") if text else []
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            lines = lines_from(split["name"][0].as_py(), split["bucket"][0].as_py())
+            yield split.append_column("lines", pa.array([lines], pa.list_(pa.string())))
+
+    splits = files.withColumn("bucket", F.explode(F.sequence(F.lit(0), "n_bytes", F.lit(split_bytes))))
+    return (
+        splits.repartition(task_count(files.sparkSession))
+        .mapInArrow(read, f"{splits.schema.toDDL()}, lines array<string>")
+        .select(*splits.columns, F.posexplode("lines").alias("line_no", "line"))
+    )
 
 
 def scanned_name(spark: SparkSession, path: str) -> Column:

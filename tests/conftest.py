@@ -36,6 +36,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_archive.tables())

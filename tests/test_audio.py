@@ -93,7 +93,8 @@ def test_frames_hold_every_sample_once(spark, data_dir, tmp_path):
         for rec_id, number, part in frames
     ]
     assert_same_rows(audio.wav_decode_frames(spark, data_dir, output_dir=str(tmp_path)), expected)
-    stored = stored_rows(tmp_path / "frames/screening=accepted", "rec_id", "frame_idx", "samples")
+    packed = stored_rows(tmp_path / "frames/screening=accepted", "rec_id", "frame_idx", "samples")
+    stored = [(*key, np.frombuffer(samples, "<f4").tolist()) for *key, samples in packed]
     assert_same_rows(stored, [(rec_id, number, part.tolist()) for rec_id, number, part in frames], 1e-7)
     assert stored_rows(tmp_path / "frames/screening=quarantined", "problem")
 

@@ -83,10 +83,20 @@ def model_lines() -> list[tuple]:
     return [("lm/main.arpa", number, entry) for number, entry in enumerate(entries, start=1)]
 
 
-def fused_score(words: tuple[str, ...], probability: float) -> float:
-    marked = ["<s>", *(word if word in UNIGRAMS else "<unk>" for word in words), "</s>"]
-    log10_prob = sum(BIGRAMS.get(f"{u} {v}", UNIGRAMS[u][1] + UNIGRAMS[v][0]) for u, v in zip(marked, marked[1:]))
-    return math.log(probability) + 0.5 * math.log(10) * log10_prob + 1.5 * len(words)
+def fused_score(parts: tuple[tuple[str, ...], ...], halves: list[Counter]) -> float:
+    """The score of one reading from each half."""
+    score, previous = 0.0, "<s>"
+
+    def lm_score(word: str) -> float:
+        return 0.5 * math.log(10) * BIGRAMS.get(f"{previous} {word}", UNIGRAMS[previous][1] + UNIGRAMS[word][0])
+
+    for words, readings in zip(parts, halves):
+        score += math.log(readings[words])
+        n_lost = max(0, len(max(readings, key=readings.get)) - len(words))
+        for word in (word if word in UNIGRAMS else "<unk>" for word in words):
+            score += (lm_score(word) + 1.5) * (1 + n_lost if word == "<unk>" else 1)
+            previous = word
+    return score + lm_score("</s>")
 
 
 def test_wide_beam_finds_the_best_of_all_readings(spark, tmp_path):
@@ -100,8 +110,8 @@ def test_wide_beam_finds_the_best_of_all_readings(spark, tmp_path):
         for readings, part in zip(halves, (frames[:3], frames[4:])):
             for labels, probability in path_sums(ctc.log_softmax(part), tokens).items():
                 readings[tuple("".join(STOCK_LETTERS[label] for label in labels).split())] += probability
-        both = [(u + v, p * q) for u, p in halves[0].items() for v, q in halves[1].items()]
-        expected.append((rec_id, 3940, 4100, " ".join(max(both, key=lambda reading: fused_score(*reading))[0])))
+        first, second = max(product(*halves), key=lambda parts: fused_score(parts, halves))
+        expected.append((rec_id, 3940, 4100, " ".join(first + second)))
         logits += [(rec_id, 197 + step, values) for step, values in enumerate(frames.tolist())]
     regions = [(rec_id, "_sli", 3940, 4100, "eng") for rec_id in range(42)]
     data_dir = write_archive(
@@ -127,10 +137,29 @@ def test_language_model_overrules_a_narrow_acoustic_lead_in_the_text_stage(spark
     )
 
 
-def test_language_model_lowers_the_error_rate_on_hand_made_transcripts(spark, sample_dir):
-    rates = {row.decoder: row for row in decoding.ctc_decoder_comparison(spark, sample_dir).collect()}
-    assert rates["beam_lm"].n_pairs == rates["greedy"].n_pairs > 50
-    assert rates["beam_lm"].wer < rates["greedy"].wer < 0.3
+def test_unknown_words_are_not_glued_together_across_a_doubtful_space(spark, tmp_path):
+    doubtful = (np.array(logits_for(" ")) + logits_for("_", 11.5)).tolist()
+    logits = [*spoken(1, 0, "pekin"), (1, 5, doubtful), *spoken(1, 6, "wexil")]
+    data_dir = write_archive(
+        tmp_path, asr_logits=logits, annotations=[(1, "_sli", 0, 300, "eng")], lm_lines=model_lines()
+    )
+    assert decoding.ctc_beam_search_lm(spark, data_dir).first().transcription == "pekin wexil"
+
+
+def word_error_rates(spark, data_dir: str) -> dict[str, float]:
+    rows = decoding.ctc_decoder_comparison(spark, data_dir).collect()
+    assert rows[0].n_pairs == rows[1].n_pairs > 50
+    return {row.decoder: row.wer for row in rows}
+
+
+def test_a_model_that_lacks_a_quarter_of_the_spoken_words_does_no_harm(spark, sample_dir):
+    rates = word_error_rates(spark, sample_dir)
+    assert rates["beam_lm"] <= rates["greedy"] < 0.3
+
+
+def test_a_larger_model_lowers_the_error_rate_on_hand_made_transcripts(spark, large_sample_dir):
+    rates = word_error_rates(spark, large_sample_dir)
+    assert rates["beam_lm"] < rates["greedy"] < 0.3
 
 
 def test_fine_tuning_unlearns_a_confusion_stops_early_and_resumes(spark, tmp_path):
