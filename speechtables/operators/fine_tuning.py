@@ -77,9 +77,9 @@ def fine_tune(
     Epoch 0 is the recogniser without the layer. Checkpoints that are already in ``folder`` are not made again.
     """
     spark = examples.sparkSession
-    examples = materialize(examples)
-    is_held_out = F.pmod(F.xxhash64(F.lit(seed), *REGION), F.lit(100)) < eval_pct
-    training, held_out = examples.filter(~is_held_out), examples.filter(is_held_out)
+    split = F.when(F.pmod(F.xxhash64(F.lit(seed), *REGION), F.lit(100)) < eval_pct, "eval").otherwise("train")
+    examples = materialize(examples.withColumn("split", split), ["split"])
+    training, held_out = (examples.filter(F.col("split") == name) for name in ("train", "eval"))
     n_shards = math.ceil(training.count() / EXAMPLES_PER_SHARD)
 
     history: list[Checkpoint] = []

@@ -89,27 +89,28 @@ def join_points(
     )
 
 
-def join_overlaps(left: DataFrame, right: DataFrame, left_span: Sequence[str], right_span: Sequence[str]) -> DataFrame:
+def join_overlaps(
+    left: DataFrame, right: DataFrame, left_span: Sequence[str], right_span: Sequence[str], cell_ms: int = CELL_MS
+) -> DataFrame:
     """Pair the rows of a recording that share time; a span names a side's start and end columns.
 
-    A pair may meet in many cells and is kept in the one where its overlap begins. Repeated rows of ``right``
-    count once; tasks drop them while filling the cells, which takes no shuffle of its own.
+    A pair may meet in many cells and is kept in the ``cell`` where its overlap begins. Repeated rows of
+    ``right`` count once; tasks drop them while filling the cells, which takes no shuffle of its own.
     """
     (left_start, left_end), (right_start, right_end) = map(F.col, left_span), map(F.col, right_span)
     starts = left.select("rec_id", left_start.alias("start")).union(right.select("rec_id", right_start))
     within = extents(starts, F.col("start"))
-    begins_here = F.col("cell") == floor_to(F.greatest(left_start, right_start), CELL_MS)
+    begins_here = F.col("cell") == floor_to(F.greatest(left_start, right_start), cell_ms)
     right_cells = (
-        with_cells(right, within, right_start, right_end)
+        with_cells(right, within, right_start, right_end, cell_ms)
         .groupBy("rec_id", "cell")
         .agg(F.collect_set(F.struct(*right.drop("rec_id").columns)).alias("members"))
         .select("rec_id", "cell", F.inline("members"))
     )
     return (
-        with_cells(left, within, left_start, left_end)
+        with_cells(left, within, left_start, left_end, cell_ms)
         .join(right_cells.hint("merge"), ["rec_id", "cell"])
         .filter((left_start < right_end) & (right_start < left_end) & begins_here)
-        .drop("cell")
     )
 
 

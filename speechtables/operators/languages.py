@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechtables.functions.numbers import EMBEDDING_WIDTH, argmax, is_sound_vector, or_zero
-from speechtables.functions.timing import LANGUAGE_PAD_MS, floor_to, padded_start
-from speechtables.operators.intervals import BUCKET_MS, REGION, join_overlaps
+from speechtables.functions.timing import LANGUAGE_PAD_MS, padded_start
+from speechtables.operators.intervals import REGION, join_overlaps
 from speechtables.operators.partitioning import task_count
 from speechtables.sources import filesystem
 
 MAX_ITERATIONS = 1000
 
+# Comparing a region with a few hundred windows costs less than shuffling more partial sums of embeddings.
+POOLING_CELL_MS = 250_000
+
 # The model has a row of coefficients per language. More folder names than this are a mistake.
 MAX_LANGUAGES = 10_000
 
@@ -35,7 +38,7 @@ def pool_windows(
     """Give each distinct region the mean ``embedding`` of the ``n_windows`` sound windows that it overlaps.
 
     The region is padded on the left for this, but keeps its times. Without windows the embedding is null. Sums
-    are formed per bucket of time first, so a long region never gathers all its windows in one place.
+    are formed inside the join's cells first, so a long region never gathers all its windows in one place.
     """
 
     def vector_sum(vectors: Column) -> Column:
@@ -46,8 +49,8 @@ def pool_windows(
     windows = windows.select("rec_id", "start_ms", "end_ms", usable).toDF("rec_id", "opens", "closes", "embedding")
     padded = regions.select(*REGION, padded_start(pad_ms).alias("heard_from"))
     partial_sums = (
-        join_overlaps(padded, windows, ("heard_from", "end_ms"), ("opens", "closes"))
-        .groupBy(*REGION, floor_to(F.col("opens"), BUCKET_MS).alias("bucket"))
+        join_overlaps(padded, windows, ("heard_from", "end_ms"), ("opens", "closes"), POOLING_CELL_MS)
+        .groupBy(*REGION, "cell")
         .agg(F.sort_array(F.collect_list("embedding")).alias("vectors"))
         .select(*REGION, F.size("vectors").alias("n_windows"), vector_sum(F.col("vectors")).alias("total"))
     )

@@ -71,12 +71,12 @@ def _frame_groups(scores: DataFrame, **aggregates: str) -> DataFrame:
         values = (f"{function}(IF(place = {place}, score, NULL))" for place in range(GROUP_FRAMES))
         return F.expr(f"array({', '.join(values)})")
 
-    return (
-        with_keys(scores.filter(is_usable_score()), ["rec_id", "frame_idx"])
-        .withColumn("place", F.pmod("frame_idx", F.lit(GROUP_FRAMES)))
-        .groupBy("rec_id", F.shiftright("frame_idx", SPAN_LEVELS[1]).alias("group_no"))
-        .agg(*(per_frame(function).alias(name) for name, function in aggregates.items()))
+    placed = scores.filter(is_usable_score()).withColumns(
+        {"group_no": F.shiftright("frame_idx", SPAN_LEVELS[1]), "place": F.pmod("frame_idx", F.lit(GROUP_FRAMES))}
     )
+    keys = ["rec_id", "group_no"]
+    arrays = (per_frame(function).alias(name) for name, function in aggregates.items())
+    return with_keys(placed, keys).groupBy(*keys).agg(*arrays)
 
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:

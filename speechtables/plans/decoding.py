@@ -35,8 +35,8 @@ def ctc_word_timings(spark: SparkSession, data_dir: str, *, max_gap_frames: int
 
 def ctc_transcript_loss(spark: SparkSession, data_dir: str, *, tier: str = HAND_TEXT_TIER) -> DataFrame:
     """Compute the training loss of every hand-made transcript; a high one points to a mistyped or misplaced text."""
-    logits = read_table(spark, data_dir, "asr_logits")
-    transcripts = tier_texts(read_table(spark, data_dir, "annotations"), tier)
+    transcripts = materialize(tier_texts(read_table(spark, data_dir, "annotations"), tier))
+    logits = _logits_for(spark, data_dir, transcripts)
     recognised = lookup(transcripts, logits.select("rec_id").distinct(), ["rec_id"], "left_semi")
     return decoding.transcript_losses(recognised, logits, STOCK_VOCABULARY)
 
@@ -62,9 +62,9 @@ def ctc_decoder_comparison(spark: SparkSession, data_dir: str, *, model_file: st
 
     Only transcripts with frames count, and they are cleaned of the punctuation that the recogniser cannot write.
     """
-    transcripts = materialize(_english_transcripts(spark, data_dir))
+    transcripts = _english_transcripts(spark, data_dir)
     regions = transcripts.select(*REGION).distinct()
-    logits = prefilter(read_table(spark, data_dir, "asr_logits"), transcripts.select("rec_id").distinct(), "rec_id")
+    logits = _logits_for(spark, data_dir, transcripts)
     greedy, searched = (
         decoder_for(spark, data_dir, model)(regions, logits, STOCK_VOCABULARY).withColumn("decoder", F.lit(name))
         for name, model in (("greedy", None), ("beam_lm", model_file))
@@ -91,8 +91,8 @@ def asr_fine_tune(
     evaluated every few epochs and stops early. ``output_dir`` receives a checkpoint per evaluation, from which a
     restarted job carries on, and the best one as ``best.json``.
     """
-    transcripts, logits = _english_transcripts(spark, data_dir), read_table(spark, data_dir, "asr_logits")
-    examples = fine_tuning.frame_examples(transcripts, logits, STOCK_VOCABULARY)
+    transcripts = _english_transcripts(spark, data_dir)
+    examples = fine_tuning.frame_examples(transcripts, _logits_for(spark, data_dir, transcripts), STOCK_VOCABULARY)
     schedule = Schedule(n_epochs=n_epochs, learning_rate=learning_rate)
     output_dir = output_dir or new_folder(spark, "fine-tuning")
     return fine_tuning.fine_tune(examples, STOCK_VOCABULARY, schedule, output_dir, eval_pct, seed)
@@ -106,4 +106,9 @@ def decoder_for(spark: SparkSession, data_dir: str, model_file: str | None) -> D
 def _english_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     annotations = read_table(spark, data_dir, "annotations")
     english = labelled_regions(annotations, HAND_LANGUAGE_TIER, ENGLISH)
-    return lookup(tier_texts(annotations, HAND_TEXT_TIER), english, REGION, "left_semi")
+    return materialize(lookup(tier_texts(annotations, HAND_TEXT_TIER), english, REGION, "left_semi"))
+
+
+def _logits_for(spark: SparkSession, data_dir: str, transcripts: DataFrame) -> DataFrame:
+    """People transcribe few recordings, so most logits can be dropped as they are read."""
+    return prefilter(read_table(spark, data_dir, "asr_logits"), transcripts.select("rec_id").distinct(), "rec_id")

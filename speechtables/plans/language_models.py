@@ -91,7 +91,7 @@ def stored_model(spark: SparkSession, data_dir: str, model_file: str) -> BigramM
     """The unigrams and bigrams of one of the archive's ARPA files."""
     lines = read_table(spark, data_dir, "lm_lines").filter(F.col("file_path") == model_file)
     entries = arpa.distinct_entries(arpa.parse_lines(lines)).select("n", "ngram", "log10_prob", "backoff")
-    return BigramModel.from_entries(write_table(entries, new_folder(spark, "model"), ["n"]))
+    return BigramModel.from_entries(materialize(entries, ["n"]))
 
 
 def _files(spark: SparkSession, data_dir: str, extension: str, *, spread: bool = False) -> DataFrame:

@@ -47,10 +47,16 @@ class KeyedTable:
         if not self._live_changes():
             self.replace(rows)
 
-    def read(self) -> DataFrame:
-        """The current rows. The returned DataFrame is not affected by later changes."""
+    def read(self, joined_with: DataFrame | None = None) -> DataFrame:
+        """The current rows. The returned DataFrame is not affected by later changes.
+
+        ``joined_with`` is joined on the key columns that it has. This happens first, so that a small batch does
+        not pay for sorting out the versions of all other keys.
+        """
         changes = self._live_changes()
         rows = self._scan([change.folder for change in changes]).filter(~F.col("_removed"))
+        if joined_with is not None:
+            rows = lookup(rows, joined_with, [key for key in self.keys if key in joined_with.columns])
         if upserts := [change.folder for change in changes if change.kind == "upsert"]:
             latest = self._scan(upserts).groupBy(*self.keys).agg(F.max("_change").alias("_latest"))
             rows = lookup(rows, latest, self.keys, "left").filter("_latest IS NULL OR _change >= _latest")

@@ -76,7 +76,7 @@ class RegionTranscripts(UpsertingJob):
         cells = batch.keep(updates)
         pieces = decoding.token_pieces(decoding.region_pieces(self.regions, cells, extents(cells, F.col("cell"))))
         changed = self._pieces.read_change(self._pieces.replace(pieces, label=batch.label))
-        touched = lookup(self._pieces.read(), changed.select(*REGION).distinct(), REGION, "left_semi")
+        touched = self._pieces.read(changed.select(*REGION).distinct())
         self._texts.replace(decoding.spell_pieces(touched, self.vocabulary), label=batch.label)
 
     def read(self) -> DataFrame:
@@ -109,14 +109,19 @@ class RunErrorRates(UpsertingJob):
         return stream.groupBy(*UTTERANCE).agg(attempt["transcription"].alias("transcription"))
 
     def apply(self, updates: DataFrame, batch: Batch) -> None:
-        changed = batch.keep(updates)
         sums = [F.sum(name).alias(name) for name in _ERROR_COUNTS]
-        pairs = evaluation.with_edits(evaluation.with_words(lookup(self.lines, changed, UTTERANCE)))
-        self._utterances.replace(
-            pairs.withColumn("n_pairs", F.lit(1)).groupBy(*UTTERANCE).agg(*sums), label=batch.label
+        pairs = evaluation.with_edits(evaluation.with_words(lookup(self.lines, batch.keep(updates), UTTERANCE)))
+        rescored = batch.keep(pairs.withColumn("n_pairs", F.lit(1)).groupBy(*UTTERANCE).agg(*sums))
+        replaced = self._utterances.read(rescored.select(*UTTERANCE))
+        differences = rescored.unionByName(replaced.withColumns({name: -F.col(name) for name in _ERROR_COUNTS}))
+        rates = (
+            differences.unionByName(self._rates.read(), allowMissingColumns=True)
+            .groupBy("run_id")
+            .agg(*sums, evaluation.word_error_rate().alias("wer"))
         )
-        rates = self._utterances.read().groupBy("run_id").agg(*sums, evaluation.word_error_rate().alias("wer"))
+        # The rates come first, since a batch that is run again needs the old counts to correct them.
         self._rates.replace(rates, label=batch.label)
+        self._utterances.replace(rescored, label=batch.label)
 
     def read(self) -> DataFrame:
         return self._rates.read()

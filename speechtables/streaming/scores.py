@@ -54,7 +54,7 @@ class SpeechRegions(UpsertingJob):
             (F.max("last_frame") + self.max_step).alias("highest"),
         )
         within_reach = (F.col("last_frame") >= F.col("lowest")) & (F.col("first_frame") <= F.col("highest"))
-        touched = lookup(self._regions.read(), reach, ["rec_id"]).filter(within_reach).select(*arrived.columns)
+        touched = self._regions.read(reach).filter(within_reach).select(*arrived.columns)
         peak = {"peak_score": F.max("peak_score")}
         merged = merge_intervals(arrived.union(touched), self.max_step + 1, peak, "first_frame", "last_frame")
         self._regions.replace(merged, removed=touched, label=batch.label)
@@ -91,25 +91,18 @@ class HysteresisRegions(UpsertingJob):
         changed = batch.keep(updates)
         self._blocks.replace(changed, label=batch.label)
 
-        runs = self._runs.read()
         changes = changed.groupBy("rec_id").agg(F.min("block").alias("changed_from"))
-        earlier = (
-            lookup(runs, changes, ["rec_id"])
-            .filter(F.col("first_frame") < F.col("changed_from"))
+        earlier_runs = self._runs.read(changes).filter(F.col("first_frame") < F.col("changed_from"))
+        restarts = batch.keep(
+            changes.unionByName(earlier_runs, allowMissingColumns=True)
             .groupBy("rec_id")
-            .agg(F.max("first_frame").alias("last_begun"))
+            .agg(F.coalesce(F.max("first_frame"), F.max("changed_from")).alias("restart"))
         )
-        restart = F.coalesce("last_begun", "changed_from").alias("restart")
-        restarts = changes.join(earlier, "rec_id", "left").select("rec_id", restart)
 
         redone = bits.bit_range(F.col("restart") - F.col("block"), F.lit(bits.MASK_WIDTH))
-        blocks = batch.keep(
-            lookup(self._blocks.read(), restarts, ["rec_id"])
-            .filter(redone != 0)
-            .withColumn("start", F.col("start").bitwiseAND(redone))
-        )
-        superseded = lookup(runs, restarts, ["rec_id"]).filter(F.col("first_frame") >= F.col("restart"))
-        self._runs.replace(speech_runs(blocks), removed=superseded, label=batch.label)
+        blocks = self._blocks.read(restarts).filter(redone != 0).withColumn("start", F.col("start").bitwiseAND(redone))
+        superseded = self._runs.read(restarts).filter(F.col("first_frame") >= F.col("restart"))
+        self._runs.replace(speech_runs(batch.keep(blocks)), removed=superseded, label=batch.label)
 
     def read(self) -> DataFrame:
         return self._runs.read().select("rec_id", *run_times(self.rule), "n_frames")

@@ -41,13 +41,10 @@ class SidecarAnnotations(UpsertingJob):
         is_broken = F.col("problem").isNotNull()
         self.quarantine.replace(documents.filter(is_broken).select(*_SAVE, "problem").distinct(), label=batch.label)
 
-        version = F.struct(*SAVE_ORDER)
-        on_show = self._annotations.read().filter(F.col("tier").isNull()).select("eaf_path", version.alias("on_show"))
-        newer = (
-            newest_saves(documents.filter(~is_broken))
-            .join(on_show, "eaf_path", "left")
-            .filter(F.col("on_show").isNull() | (version > F.col("on_show")))
-        )
+        version, candidates = F.struct(*SAVE_ORDER), newest_saves(documents.filter(~is_broken))
+        shown = self._annotations.read(documents.select("eaf_path").distinct()).filter(F.col("tier").isNull())
+        is_newer = F.col("on_show").isNull() | (version > F.col("on_show"))
+        newer = candidates.join(shown.select("eaf_path", version.alias("on_show")), "eaf_path", "left").filter(is_newer)
         rows = eaf.document_rows(newer, _SAVE).filter(is_valid_interval())
         self._annotations.replace(rows.unionByName(newer.select(*_SAVE), allowMissingColumns=True), label=batch.label)
 

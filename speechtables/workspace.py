@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -32,12 +32,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder.
 
     The table outlives lost executors, and Spark plans later joins from its real size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    return write_table(rows, new_folder(rows.sparkSession, "step"), partition_by)
 
 
 @contextmanager
