@@ -57,6 +57,7 @@ def jobs() -> list[Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job: required parameters are positional, the others are options."""
     parser = argparse.ArgumentParser(prog="speechtables", description="Annotate and evaluate speech archives.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs():
@@ -92,6 +93,7 @@ def _conversion(hint: Any) -> dict[str, Any]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show or save the table that it returns."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(SparkSession.getActiveSession() or build_session(), **options)

@@ -28,6 +28,7 @@ _LIKELIHOOD_SCHEMA = (
 
 
 def frame_time() -> Column:
+    """The millisecond at which the frame ``frame_idx`` starts."""
     return F.col("frame_idx") * LOGIT_FRAME_MS
 
 

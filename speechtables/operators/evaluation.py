@@ -37,10 +37,12 @@ def word_error_rate(edits: str = "word_edits") -> Column:
 
 
 def finished(runs: DataFrame) -> DataFrame:
+    """The runs of finished models, as opposed to checkpoints."""
     return runs.filter(F.col("checkpoint_step").isNull())
 
 
 def newest_hypotheses(hypotheses: DataFrame) -> DataFrame:
+    """The last attempt of each run at each clip."""
     return newest(hypotheses, UTTERANCE, HYPOTHESIS_ORDER)
 
 

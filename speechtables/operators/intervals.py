@@ -25,6 +25,7 @@ _CELLS_PER_STRETCH = 4096
 
 
 def with_time_bucket(intervals: DataFrame, start: str = "start_ms") -> DataFrame:
+    """Add the ``bucket`` that :mod:`speechtables.operators.ordering` needs."""
     return intervals.withColumn("bucket", floor_to(F.col(start), BUCKET_MS))
 
 

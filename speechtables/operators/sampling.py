@@ -24,6 +24,7 @@ def percent_of(n_rows: int, pct: int) -> int:
 
 
 def shuffle_order(row_id: str, seed: int) -> list[Column]:
+    """The sort keys that put rows into the random order of ``seed``."""
     return [_draw(F.lit(seed), row_id), F.col(row_id)]
 
 

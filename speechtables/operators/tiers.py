@@ -32,6 +32,7 @@ def on_tier(tier: str) -> Column:
 
 
 def is_marker() -> Column:
+    """Whether a row only says that its tier exists."""
     return F.col("start_ms").isNull() & F.col("end_ms").isNull() & F.col("annotation").isNull()
 
 

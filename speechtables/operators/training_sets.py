@@ -56,6 +56,7 @@ def screen_lines(transcripts: DataFrame, clips: DataFrame) -> DataFrame:
 
 
 def usable_lines(transcripts: DataFrame, clips: DataFrame) -> DataFrame:
+    """The :func:`screen_lines` that have a clip and a sentence."""
     return screen_lines(transcripts, clips).filter(F.col("problem").isNull()).drop("problem")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from speechtables.operators.tiers import (
 )
 from speechtables.sources import eaf_writer
 from speechtables.sources.named_files import file_size
-from speechtables.sources.tables import accepted, read_table, write_screened, write_table
+from speechtables.sources.tables import accepted, read_table, write_archive_table, write_screened, write_table
 from speechtables.sources.wav import read_wav_folder, unpacked
 from speechtables.workspace import materialize, new_folder
 
@@ -51,9 +53,8 @@ def wav_format_audit(spark: SparkSession, data_dir: str, *, output_dir: str | No
     )
     catalogue = write_table(formats, f"{output_dir}/catalogue")
     by_rate = catalogue.filter(F.col("status") == "ok").groupBy("sample_rate")
-    write_table(
-        by_rate.agg(F.count("*").alias("n_files"), F.sum(clip_seconds()).alias("seconds")), f"{output_dir}/rates"
-    )
+    rates = by_rate.agg(F.count("*").alias("n_files"), F.sum(clip_seconds()).alias("seconds"))
+    write_table(rates, f"{output_dir}/rates")
     return catalogue
 
 
@@ -160,17 +161,18 @@ def neural_annotate_audio(
     annotation jobs work, and the quarantine in ``scores``. The recogniser, the costliest model, hears only the
     detected speech. No weights come with this library: the defaults are signal measures of the right shape.
     """
+    if recogniser is stand_ins.band_energies:
+        logging.getLogger(__name__).warning("No recogniser was given, so the logits will spell no real text.")
     output_dir = output_dir or new_folder(spark, "model-outputs")
     recordings = read_table(spark, data_dir, "recordings", spread=True)
 
     def store(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(rows.filter(F.col("problem").isNull()).drop("problem"), f"{output_dir}/{name}.parquet")
+        return write_archive_table(rows.filter(F.col("problem").isNull()), output_dir, name)
 
     screened = write_screened(
         inference.speech_scores(recordings, speech_model, SCORE_FRAME_SAMPLES), f"{output_dir}/scores"
     )
-    frames = screened.dropna(subset="frame_idx").drop("screening").withColumn("scored_at", F.current_timestamp())
-    scores = store(frames, "vad_scores")
+    scores = store(screened.dropna(subset="frame_idx").withColumn("scored_at", F.current_timestamp()), "vad_scores")
     windows = store(inference.window_embeddings(recordings, encoder), "sli_windows")
     utterances = speech_regions(scores, SpeechRule(min_pause_ms=RECOGNISED_PAUSE_MS))
     logits = store(inference.region_logits(recordings, utterances, recogniser), "asr_logits")

@@ -47,23 +47,32 @@ def asr_prepare_training_set(
     output_dir: str | None = None,
     train_set: str = TRAIN_SET,
     eval_set: str = TEST_SET,
+    own_vocabulary: bool = True,
 ) -> DataFrame:
     """Turn two data sets into cleaned, label-encoded examples with a vocabulary of their own.
 
     ``output_dir`` receives the ``examples`` by split, ``vocab.json``, the screened ``lines`` with their
-    quarantine, and in ``literal_delimiters`` the sentences whose '|' is encoded as a space.
+    quarantine, and in ``literal_delimiters`` the sentences whose '|' is encoded as a space. Without
+    ``own_vocabulary``, the stock vocabulary is used.
     """
     train, evaluation = (_data_sets(spark, data_dir, name) for name in (train_set, eval_set))
-    return _prepare_examples(_as_splits(train, evaluation), read_table(spark, data_dir, "clips"), output_dir)
+    clips = read_table(spark, data_dir, "clips")
+    return _prepare_examples(_as_splits(train, evaluation), clips, own_vocabulary, output_dir)
 
 
 def prepare_training_files(
-    spark: SparkSession, data_dir: str, train_tsv: str, eval_tsv: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    train_tsv: str,
+    eval_tsv: str,
+    *,
+    output_dir: str | None = None,
+    own_vocabulary: bool = True,
 ) -> DataFrame:
     """Like :func:`asr_prepare_training_set`, for two TSV files with the columns path and sentence."""
     lines = _as_splits(read_transcript_files(spark, train_tsv), read_transcript_files(spark, eval_tsv))
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return _prepare_examples(numbered, read_table(spark, data_dir, "clips"), output_dir)
+    return _prepare_examples(numbered, read_table(spark, data_dir, "clips"), own_vocabulary, output_dir)
 
 
 def asr_prepare_sweep(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -200,12 +209,12 @@ def _as_splits(train: DataFrame, evaluation: DataFrame) -> DataFrame:
     return train.withColumn("split", F.lit("train")).union(evaluation.withColumn("split", F.lit("eval")))
 
 
-def _prepare_examples(lines: DataFrame, clips: DataFrame, output_dir: str | None) -> DataFrame:
+def _prepare_examples(lines: DataFrame, clips: DataFrame, own_vocabulary: bool, output_dir: str | None) -> DataFrame:
     spark = lines.sparkSession
     output_dir = output_dir or new_folder(spark, "examples")
     usable = accepted(write_screened(training_sets.screen_lines(lines, clips), f"{output_dir}/lines"))
     write_table(usable.filter(F.col("sentence").contains(WORD_DELIMITER)), f"{output_dir}/literal_delimiters")
-    vocabulary = training_sets.build_vocabulary(usable)
+    vocabulary = training_sets.build_vocabulary(usable) if own_vocabulary else STOCK_VOCABULARY
     filesystem.write_text(spark, f"{output_dir}/vocab.json", vocabulary.to_json())
     examples = write_table(training_sets.encoded(usable, vocabulary), f"{output_dir}/examples", ["split"])
     return examples.select("line_id", "split", "sentence", "labels", "input_length")

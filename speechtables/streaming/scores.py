@@ -130,9 +130,12 @@ class ScoringProgress(UpsertingJob):
         updates.withColumn("day", day).write.parquet(log_dir, mode="append", partitionBy="day")
 
         touched = batch.keep(updates.select("rec_id", hour_start.alias("hour_start"), day.alias("day")).distinct())
-        days = [row.day for row in touched.select("day").distinct().collect()]
-        log = self.spark.read.schema(f"{SCHEMAS[self.source_table]}, day bigint").parquet(log_dir)
-        seen = log.filter(F.col("day").isin(days)).drop("day").withColumn("hour_start", hour_start)
+        day_dirs = [f"{log_dir}/day={row.day}" for row in touched.select("day").distinct().collect()]
+        if not day_dirs:
+            return
+        seen = self.spark.read.schema(SCHEMAS[self.source_table]).parquet(*day_dirs).withColumn(
+            "hour_start", hour_start
+        )
         counts = (
             lookup(seen, touched, ["rec_id", "hour_start"], "left_semi")
             .distinct()

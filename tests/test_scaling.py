@@ -1,4 +1,4 @@
-"""One recording that holds most rows is spread over the tasks."""
+"""Plans that hold at scale: one recording with most rows is spread over the tasks, and scans stay narrow."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from speechtables.operators.intervals import join_overlaps, merge_intervals, wit
 from speechtables.operators.ordering import with_position, with_preceding
 from speechtables.operators.partitioning import lookup, prefilter
 from speechtables.operators.speech import SpeechRule, speech_regions
-from tests.support import session_settings
+from speechtables.plans.evaluation import utterance_error_counts
+from speechtables.plans.tiers import region_transcript_view
+from tests.support import plan_text, session_settings
 
 N_ROWS = 60_000
 
@@ -72,6 +74,12 @@ def test_overlap_join(rows):
     assert largest_task_share(join_overlaps(rows, others, ("start_ms", "end_ms"), ("opens", "closes"))) < 0.25
 
 
+def test_scans_get_their_filters_and_skip_heavy_columns(spark, sample_dir):
+    view = plan_text(region_transcript_view(spark, sample_dir))
+    assert "In(tier, [_asr,_sli,_vad])" in view and "ReadSchema: struct<rec_id:bigint,wav_path:string>" in view
+    assert "nbest" not in plan_text(utterance_error_counts(spark, sample_dir))
+
+
 def test_prefilter_broadcasts_only_up_to_its_limit(rows, monkeypatch):
     wanted = rows.sparkSession.range(10, 31).toDF("rec_id")
     assert prefilter(rows, wanted, "rec_id").count() == 3

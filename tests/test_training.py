@@ -53,6 +53,14 @@ def test_two_files_become_examples_with_their_own_vocabulary(spark, tmp_path):
     assert stored_rows(out / "examples/split=train", "sentence") == [("hello",)]
 
 
+def test_one_data_set_can_serve_as_both_splits_with_the_stock_vocabulary(spark, tmp_path):
+    data_dir = write_archive(tmp_path, clips=CLIPS, transcripts=[(1, "one.tsv", "a.wav", "Ab c")])
+    examples = training.asr_prepare_training_set(
+        spark, data_dir, train_set="one.tsv", eval_set="one.tsv", own_vocabulary=False
+    )
+    assert_same_rows(examples.select("split", "labels"), [(split, [3, 6, 4, 7]) for split in ("train", "eval")])
+
+
 def test_ingest_keeps_what_csv_readers_damage(spark, tmp_path):
     lines = {
         "a.wav\tNA": ("a.wav", "NA", "ok"),
