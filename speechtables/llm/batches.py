@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 19
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
-SPACE = ord(" ")
 
 
 def text_of(name: str) -> Column:
@@ -36,9 +35,10 @@ def even_cuts(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches, whose first column is a text, between rows into slices of about ``limit`` bytes."""
+    """Cut batches, whose first column is a text or list, between rows into slices of about ``limit`` bytes or items."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(0)).to_numpy().astype(np.int64) + ROW_BYTES
+        length_of = pc.list_value_length if pa.types.is_list(batch.column(0).type) else pc.binary_length
+        sizes = length_of(batch.column(0)).to_numpy().astype(np.int64) + ROW_BYTES
         for start, end in even_cuts(sizes, limit):
             yield batch.slice(start, end - start)
 
@@ -52,7 +52,7 @@ def append_columns(
 ) -> DataFrame:
     """Add the columns of ``schema`` to every row, without a shuffle. They replace columns of the same name.
 
-    ``compute`` gets a slice of each input, the first of which is a text, and returns one sequence per new column.
+    ``compute`` gets a slice of each input, of which the first is never null, and returns one sequence per new column.
     """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
@@ -97,23 +97,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
     return mixed ^ mixed >> 31
-
-
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def characters_up_to(points: np.ndarray) -> np.ndarray:
-    """All characters from U+0000 to the highest of ``points``, and at least ASCII, for building lookup tables."""
-    return np.arange(int(points.max(initial=127)) + 1, dtype=np.uint32).view("U1")
-
-
-def word_hash_sums(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Running sums such that ``sums[start + n] - sums[start]`` hashes the first n characters of a word.
-
-    The words begin at ``starts``, the first of them at 0, and each runs up to the next.
-    """
-    place = np.arange(len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(scramble(np.arange(256)).take(place & 255) * points, out=sums[1:])
-    return sums

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from speechtables.llm.corpus import SCHEMAS
+
 # Nothing, blanks, no letters, characters of one to four bytes, and control characters.
 ODD_TEXTS = [None, "", " ", " \t\n\r", "12 + 34 = 46", "é", "日本語 😀 ß İ", "a\x00b\x1fc d", "x"]
 
@@ -29,3 +32,24 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def labels(spark: SparkSession, name: str, values: list[int | None]) -> DataFrame:
+    """One kind of label for the documents numbered from 0."""
+    return spark.createDataFrame(list(enumerate(values)), f"doc_id bigint, {name} int")
+
+
+def held_out_f1(predictions: DataFrame, marks: DataFrame, name: str, positive: int) -> float:
+    rows = predictions.filter("held_out").join(marks, "doc_id").collect()
+    pairs = [(row.predicted == positive, row[name] == positive) for row in rows]
+    return 2 * pairs.count((True, True)) / sum(map(sum, pairs))
+
+
+def copy_corpus(source: str, target: Path, **replaced: DataFrame) -> str:
+    """A corpus folder that links to the tables of ``source``, but for those that are given."""
+    for name in SCHEMAS:
+        if name in replaced:
+            replaced[name].write.parquet(str(target / f"{name}.parquet"))
+        else:
+            (target / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    return str(target)
