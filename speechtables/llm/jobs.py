@@ -2,11 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechtables.llm import repeated_passages, simhash
-from speechtables.llm.corpus import read_corpus_table
+from speechtables.llm import (
+    decontamination,
+    impact_search,
+    language_id,
+    main_text,
+    quality,
+    repeated_passages,
+    simhash,
+    tokenization,
+    toxicity,
+    url_filter,
+)
+from speechtables.llm.corpus import in_fold, read_corpus_table
+from speechtables.llm.url_filter import ALLOW, BLOCK, Rule
+
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def label_is_held_out() -> Column:
+    """True for the fifth of the documents whose labels no model sees, so that models can be judged on them."""
+    return in_fold(0, 5)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").filter(~label_is_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality by the labels of its nearest labelled neighbours."""
+    docs = _texts(spark, data_dir)
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    return _predictions(quality.score_quality(docs, model), MIN_QUALITY)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = main_text.extract_main_text(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learnt from three quarters of them."""
+    held_out = in_fold(2, 4)
+    model = language_id.fit_language_model(read_corpus_table(spark, data_dir, "documents").filter(~held_out))
+    predicted = language_id.identify_languages(_texts(spark, data_dir), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the URL rules, and else by a model that learns from the URLs they decide."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    weights = url_filter.fit_url_model(url_filter.apply_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, weights).drop("url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every fiftieth embedding, the five others with the highest integer inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", impact_search.to_integers(F.col("embedding"), 256).alias("vector"))
+    return impact_search.search_top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +87,34 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_pieces(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Encode every document as piece ids with its four best segmentations, and check that the ids decode to it."""
+    encoded = tokenization.encode(_texts(spark, data_dir), tokenization.load_model(model_file), n_best=4)
+    return encoded.drop("text").withColumn("n_pieces", F.size("ids").cast("bigint"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document lie in ten-word windows of benchmark items, and of which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    found = decontamination.find_contamination(_texts(spark, data_dir), benchmark, window_words=10)
+    items = F.array_sort(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, seeing through leetspeak, spacing and repetition."""
+    docs = _texts(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+    return _predictions(toxicity.score_toxicity(docs, model), MIN_TOXICITY)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, radius=2)
@@ -29,3 +123,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", label_is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
