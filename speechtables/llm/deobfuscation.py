@@ -207,7 +207,7 @@ def _decode(seen: _Observation, surprise: np.ndarray) -> Block:
     costs[:, LEFT_OUT] = np.where(omissible[places], seen.omission_cost[places], np.inf)
     readings[signs, AS_WRITTEN] = SPACE
 
-    # Signs stand for letters only next to real ones. Plain writing has no digits there, and other signs only at the end.
+    # Signs stand for letters only beside real ones. Plain writing has no digits there, and other signs only at the end.
     last_letters = np.maximum.reduceat(places * (seen.as_written[places] > 0), offsets_of(lengths)[:-1])
     last_letter = np.repeat(last_letters, lengths)
     signs = signs[last_letter[signs] > 0]

@@ -3,6 +3,10 @@
 A forward Viterbi pass gives each node the score of the best way to reach it. Searching backwards from the end with
 those scores as the estimate of what remains, A* is never misled and finishes paths in the order of their scores
 (Nagata, "A Stochastic Japanese Morphological Analyzer Using a Forward-DP Backward-A* N-Best Search", 1994).
+
+A BPE model is defined by its merges and not by scores. Its own segmentation is the only one in which BPE leaves
+every two neighbouring pieces as they are (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). That
+singles out one arc into each node, and all others are penalised, so that the best path has the model's usual ids.
 """
 
 from __future__ import annotations
@@ -14,11 +18,13 @@ from itertools import count
 import numpy as np
 import pandas as pd
 
-from speechtables.llm.batches import ranges
+from speechtables.llm.batches import changes, ranges
 from speechtables.llm.piece_model import PieceModel
 
 # Follows every word. UTF-8 never has this byte, so no piece reaches across it.
 WORD_END = 0xFF
+# In nats: what some eight of the rarest pieces cost, and so far more than any departure from the merges can gain.
+DEPARTURE_PENALTY = 100.0
 
 
 class PieceTrie:
@@ -44,36 +50,70 @@ class PieceTrie:
             yield starts, self.pieces.take(nodes)
 
 
+class PairVerdicts(dict):
+    """Remembers :meth:`PieceModel.follows` for pairs that are given as ``previous << 32 | piece``."""
+
+    MAX_SIZE = 1 << 20
+
+    def __init__(self, model: PieceModel) -> None:
+        self.model = model
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= self.MAX_SIZE:
+            self.clear()
+        return self.setdefault(pair, self.model.follows(pair >> 32, pair & 0xFFFFFFFF))
+
+    def of(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        which, pairs = pd.factorize(previous << 32 | pieces)
+        return np.fromiter(map(self.__getitem__, pairs.tolist()), bool, len(pairs))[which]
+
+
 class Lattice:
     """The lattices of many words. Word i runs from node ``starts[i]`` to node ``ends[i]``, one node per byte.
 
     ``arriving[node, n - 1]`` is the piece of n bytes that ends at a node, and ``forward[node]`` its Viterbi score.
+    ``merged[node]`` is the piece in which BPE would end there.
     The best path of word i is ``ids[id_offsets[i]:id_offsets[i + 1]]``, and the next best scores ``margins[i]`` less.
     """
 
-    def __init__(self, model: PieceModel, trie: PieceTrie, content: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(
+        self, model: PieceModel, trie: PieceTrie, verdicts: PairVerdicts, content: np.ndarray, offsets: np.ndarray
+    ) -> None:
         data = np.insert(content, offsets[1:], WORD_END)
         self.starts = offsets[:-1] + np.arange(len(offsets) - 1)
         self.ends = self.starts + np.diff(offsets)
         self.no_piece, self.scores = trie.no_piece, np.append(model.scores, -np.inf)
         self.arriving = _arcs(model, trie, data)
-        self._backtrack(*self._viterbi())
+        self.penalty = DEPARTURE_PENALTY if model.priorities else 0.0
+        self.merged = np.full(len(data), self.no_piece)
+        self._backtrack(*self._viterbi(verdicts))
 
-    def _viterbi(self) -> tuple[np.ndarray, np.ndarray]:
+    def _viterbi(self, verdicts: PairVerdicts) -> tuple[np.ndarray, np.ndarray]:
         """Fill in ``forward``. Returns each node's best arc length, and that arc's lead over the second best."""
         n_nodes, longest = self.arriving.shape
         self.forward, best_length, lead = np.zeros(n_nodes), np.zeros(n_nodes, np.int64), np.zeros(n_nodes)
         nodes, ends = self.starts, self.ends
-        for depth in range(1, (self.ends - self.starts).max(initial=0) + 1):
+        for _ in range((self.ends - self.starts).max(initial=0)):
             going = nodes < ends
             nodes, ends = nodes[going] + 1, ends[going]
-            lengths = np.arange(1, min(depth, longest) + 1)[:, None]
-            pieces = self.arriving.take(nodes, axis=0).T[: len(lengths)]
-            totals = self.forward.take(nodes - lengths) + self.scores.take(pieces)
-            self.forward[nodes] = best = totals.max(axis=0)
-            best_length[nodes] = chosen = ((totals == best) * lengths).max(axis=0)
-            totals[chosen - 1, np.arange(len(nodes))] = -np.inf
-            lead[nodes] = np.where(np.isfinite(best), best, 0) - totals.max(axis=0)
+            table = self.arriving.take(nodes, axis=0)
+            arcs = np.flatnonzero(table != self.no_piece)
+            rows = arcs // longest
+            targets, lengths, pieces = nodes[rows], arcs - rows * longest + 1, table.take(arcs).astype(np.int64)
+            totals = self.forward[targets - lengths] + self.scores[pieces]
+            if self.penalty:
+                follows = verdicts.of(self.merged[targets - lengths], pieces)
+                self.merged[targets[follows]] = pieces[follows]
+                totals -= self.penalty * ~follows
+
+            is_first = changes(rows)
+            firsts, group = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+            reached, best = targets[firsts], _group_maxima(totals, group, len(firsts))
+            tied = np.flatnonzero(totals == best[group])[::-1]
+            chosen = tied[changes(group[tied])][::-1]
+            totals[chosen] = -np.inf
+            self.forward[reached], best_length[reached] = best, lengths[chosen]
+            lead[reached] = best - _group_maxima(totals, group, len(firsts))
         return best_length, lead
 
     def _backtrack(self, best_length: np.ndarray, lead: np.ndarray) -> None:
@@ -107,9 +147,10 @@ class Lattice:
                     yield loss, _unwind(tail, len(words))
                     continue
                 word, node = word - 1, ends[word - 1]
+            here, merged = forward(node), self.merged.item(node)
             for length, piece in enumerate(self.arriving[node].tolist(), 1):
                 if piece != self.no_piece:
-                    detour = forward(node) - forward(node - length) - score(piece)
+                    detour = here - forward(node - length) - score(piece) + self.penalty * (piece != merged)
                     heapq.heappush(queue, (loss + detour, word, node - length, next(tickets), (word, piece, tail)))
 
 
@@ -134,6 +175,12 @@ def _arcs(model: PieceModel, trie: PieceTrie, data: np.ndarray) -> np.ndarray:
     return arriving
 
 
+def _group_maxima(values: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+    maxima = np.full(n_groups, -np.inf)
+    np.maximum.at(maxima, group, values)
+    return maxima
+
+
 def _unwind(tail: tuple | None, n_words: int) -> list[list[int]]:
     ids = [[] for _ in range(n_words)]
     while tail:

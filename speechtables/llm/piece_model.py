@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,12 +29,14 @@ SCORE_UNIT = 2.0**-20
 class PieceModel:
     """What each id spells and scores. ``vocabulary`` has the ids of the pieces that may be matched in a text.
 
-    ``byte_ids`` is empty for a model without byte fallback. ``normalizer`` holds the model file if that rewrites texts.
+    ``priorities`` orders the merges of a BPE model and is empty otherwise, as ``byte_ids`` is without byte fallback.
+    ``normalizer`` holds the model file if that rewrites texts.
     """
 
     surfaces: list[bytes]
     scores: np.ndarray
     vocabulary: dict[bytes, int]
+    priorities: dict[bytes, float]
     byte_ids: np.ndarray
     unknown_id: int
     dummy_prefix: bool
@@ -43,8 +47,7 @@ class PieceModel:
         """Read a unigram or BPE model whose pieces do not span words.
 
         A unigram model's scores are its log-probabilities. A BPE model only ranks its pieces, so they get the
-        log-probabilities that Zipf's law gives those ranks. Its best segmentation is then the likeliest, which is
-        not always the one that replaying the merges would give. Both decode to the same text.
+        log-probabilities that Zipf's law gives those ranks.
         """
         content = Path(path).read_bytes()
         parts = list(_fields(content))
@@ -62,7 +65,9 @@ class PieceModel:
 
         scores = np.array([struct.unpack("<f", piece.get(PIECE_SCORE, bytes(4)))[0] for piece in pieces])
         normal = np.flatnonzero(kinds == NORMAL)
+        priorities = {}
         if model_type == BPE:
+            priorities = {surfaces[i]: scores.item(i) for i in normal}
             shares = 1 / np.arange(1, len(normal) + 1)
             scores[normal[np.argsort(-scores[normal], kind="stable")]] = np.log(shares / shares.sum())
         unknown_id = int(np.flatnonzero(kinds == UNKNOWN)[0])
@@ -71,9 +76,25 @@ class PieceModel:
         # A character that is spelled in bytes pays once, on its first byte.
         scores[byte_ids] = np.where(np.arange(len(byte_ids)) >> 6 == 0b10, 0, scores[unknown_id])
 
-        rewrites = normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True)
+        rewriter = content if normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True) else None
         scores, prefix = np.rint(scores / SCORE_UNIT) * SCORE_UNIT, bool(normalizer.get(DUMMY_PREFIX, True))
-        return cls(surfaces, scores, vocabulary, byte_ids, unknown_id, prefix, content if rewrites else None)
+        return cls(surfaces, scores, vocabulary, priorities, byte_ids, unknown_id, prefix, rewriter)
+
+    def follows(self, previous: int, piece: int) -> bool:
+        """Whether BPE, given the text of both pieces, ends with just these two.
+
+        If ``previous`` is no piece that merges make, as at the start of a word, ``piece`` is judged alone.
+        """
+        surfaces = self.surfaces
+        pair = [surfaces[i] for i in (previous, piece) if i < len(surfaces) and self.vocabulary.get(surfaces[i]) == i]
+        symbols = [character.encode() for character in b"".join(pair).decode()]
+        while len(symbols) > 1:
+            merges = [self.priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            at = merges.index(max(merges))
+            if merges[at] == -math.inf:
+                break
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return symbols == pair
 
 
 def _surface(piece: bytes, kind: int) -> bytes:

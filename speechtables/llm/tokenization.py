@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechtables.llm.batches import append_columns, offsets_of, ranges, text_of
-from speechtables.llm.piece_lattice import Lattice, PieceTrie
+from speechtables.llm.piece_lattice import Lattice, PairVerdicts, PieceTrie
 from speechtables.llm.piece_model import SPACE_MARK, PieceModel
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -37,8 +37,10 @@ def load_model(path: str | None = None) -> PieceModel:
 def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     """Segment the whole ``text`` of every row, and add or replace these columns:
 
-    - ``ids`` and ``log_prob``: the best segmentation and the sum of its pieces' scores. Ties go to longer last pieces.
-    - ``runners_up``: the next ``n_best - 1``, or all if there are fewer, as edits of ``ids``; see :func:`segmentations`.
+    - ``ids`` and ``log_prob``: the best segmentation, which is the model's usual one, and its log-probability.
+      Ties go to longer last pieces.
+    - ``runners_up``: the next ``n_best - 1``, or all there are, as edits of ``ids``; see :func:`segmentations`.
+      Under a BPE model, their ``log_prob`` includes a penalty for each departure from the merges.
     - ``lossless``: whether decoding ``ids`` gave the text back. Only a model that rewrites texts, or that has no
       byte fallback, can lose anything.
 
@@ -86,6 +88,10 @@ class _Coder:
     def trie(self) -> PieceTrie:
         return PieceTrie(self.model)
 
+    @cached_property
+    def verdicts(self) -> PairVerdicts:
+        return PairVerdicts(self.model)
+
     @cached_property
     def surfaces(self) -> pa.Array:
         return pa.array(self.model.surfaces, pa.binary())
@@ -98,7 +104,7 @@ class _Coder:
         words, first_word, distinct = _split_words([self._normalize(text).encode() for text in texts.to_pylist()])
         word_offsets = offsets_of(pc.binary_length(distinct).to_numpy())
         content = np.frombuffer(distinct.buffers()[2], np.uint8, word_offsets[-1])
-        lattice = Lattice(self.model, self.trie, content, word_offsets)
+        lattice = Lattice(self.model, self.trie, self.verdicts, content, word_offsets)
 
         n_ids = np.diff(lattice.id_offsets)[words]
         first_id = offsets_of(n_ids)

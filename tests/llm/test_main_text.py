@@ -44,8 +44,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> a &amp;lt; <b>b</b><i>c</i>\n\t<a href=x>d</a>&#233;&nbsp;&#x1F600;<!-- no --><span hidden>no</span><br>e"
-    assert main_text(page) == "a &lt; bc dé 😀\ne"
+    page = "<p> a &amp;lt; <b>b</b><i>c</i>\n\t<a href=x>d</a>&#233;&nbsp;&#x1F600;<!-- no -->"
+    assert main_text(page + "<span hidden>no</span><br>e") == "a &lt; bc dé 😀\ne"
 
 
 def test_a_short_or_empty_article_is_not_replaced_by_what_surrounds_it():

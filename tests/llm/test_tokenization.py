@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+from functools import cache
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 
 from speechtables.llm import jobs, tokenization
 from speechtables.llm.corpus import read_corpus_table
+from speechtables.llm.piece_lattice import DEPARTURE_PENALTY
 from tests.llm.support import ODD_TEXTS, documents, physical_plan, prose
 
-# Appended to a model file, these fields override its type with unigram, and turn on the squeezing of spaces.
+# Appended to a model file, these fields make it a unigram model, squeeze spaces, and leave out the first space.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 SQUEEZING = b"\x1a\x02\x20\x01"
+NO_PREFIX = b"\x1a\x02\x18\x00"
 
 
 @pytest.fixture(scope="module")
@@ -40,12 +45,19 @@ def all_spellings(text: bytes, model) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("n_best", [1, 3, 40])
-def test_the_best_of_all_segmentations_in_order(spark, model, n_best):
+def test_the_best_of_all_segmentations_in_order(spark, model, model_bytes, n_best):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes + NO_PREFIX)
+
+    def score(ids: list[int]) -> float:
+        prefixes = accumulate(model.surfaces[piece].decode() for piece in ids)
+        n_departures = sum(last_piece(prefix) != piece for prefix, piece in zip(prefixes, ids, strict=True))
+        return model.scores[ids].sum() - DEPARTURE_PENALTY * n_departures
+
+    last_piece = cache(lambda prefix: library.encode(prefix)[-1])
     for row in encoded(spark, ["a", "tokenizer", "to be or no", "ab ab ab ab", "   x  y", "été ça"], model, n_best):
         spellings = all_spellings(f" {row.text}".encode(), model)
-        best_scores = sorted((model.scores[ids].sum() for ids in spellings), reverse=True)[:n_best]
-        assert [row.log_prob, *(other.log_prob for other in row.runners_up)] == best_scores
-        assert [model.scores[ids].sum() for ids in row.all] == best_scores
+        best_scores = sorted(map(score, spellings), reverse=True)[:n_best]
+        assert [row.log_prob, *(other.log_prob for other in row.runners_up)] == list(map(score, row.all)) == best_scores
         assert all(ids in spellings for ids in row.all) and len(set(map(tuple, row.all))) == len(row.all)
 
 
@@ -77,9 +89,16 @@ def test_odd_ids_decode_to_something(spark, model):
     assert [row.decoded for row in rows] == ["", "", "the the", "⁇ ", "⁇ ", "⁇ ", "\ufffd"]
 
 
-def test_the_library_decodes_the_sample_s_ids(spark, sample_dir, model_bytes):
+def test_bpe_ids_are_the_library_s_for_runs_and_rare_characters(spark, model, model_bytes):
+    chance, parts = random.Random(0), [*"  aab=-.\n\réß語😀\u0378", "the", "ing", "    ", "====", "1"]
+    texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)] + [c * n for c in " a=" for n in range(70)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
+    assert [row.ids for row in encoded(spark, texts, model, 2)] == library.encode(texts)
+
+
+def test_the_sample_s_ids_are_the_library_s(spark, sample_dir, model_bytes):
     library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
-    texts = {row.doc_id: row.text for row in read_corpus_table(spark, sample_dir, "documents").collect()}
+    docs = read_corpus_table(spark, sample_dir, "documents").collect()
+    expected = {row.doc_id: library.encode(row.text) for row in docs}
     rows = jobs.document_pieces(spark, sample_dir).collect()
-    assert {row.doc_id: library.decode(row.ids) for row in rows} == texts and all(row.lossless for row in rows)
-    assert sum(row.n_pieces for row in rows) <= sum(map(len, library.encode(list(texts.values()))))
+    assert {row.doc_id: row.ids for row in rows} == expected and all(row.lossless for row in rows)

@@ -44,7 +44,7 @@ def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
 
 def test_the_model_generalises_and_rules_overrule_it(spark):
     names = re.findall("[a-z]+", prose(1, 400))
-    shapes = ["https://{}-casino.test/home", "https://{}.test/pills/1", "https://{}.test/home", "https://{}.test/wiki/1"]
+    shapes = ["https://{}-casino.test/home", "https://{}.test/pills", "https://{}.test/home", "https://{}.test/wiki"]
     rows = [(shapes[i % 4].format(name), "block" if i % 4 < 2 else "allow") for i, name in enumerate(names)]
     labelled = spark.createDataFrame([*rows[:200], (None, "allow"), ("x", None)], "url string, verdict string")
     weights = url_filter.fit_url_model(labelled)
