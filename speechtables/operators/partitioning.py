@@ -25,14 +25,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.select(*types, *added)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose integer ``key`` is not ``wanted``, if that takes no shuffle; else keep them all.
+def narrow_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup`, for heavy ``rows`` and a table of a few short columns.
 
-    This only saves work. Callers restrict their results, which are far smaller than ``rows``, in any case.
+    The table is counted first, and broadcast if that is safe. Left to itself, Spark would learn its size only
+    after shuffling ``rows``. The result is the same either way.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    return lookup(rows, F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table, keys, how)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is ``wanted``, picked as they are read unless there are too many keys for that."""
+    return narrow_lookup(rows, wanted.select(key), [key], "left_semi")
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,9 +12,9 @@ from speechtables.functions import bits
 from speechtables.functions.numbers import or_zero
 from speechtables.functions.timing import SCORE_FRAME_MS
 from speechtables.operators.intervals import extents, with_cells
-from speechtables.operators.partitioning import lookup, with_keys
+from speechtables.operators.partitioning import lookup, narrow_lookup, with_keys
 from speechtables.operators.speech import all_frames, by_block, frames_where, is_usable_score, with_block_bucket
-from speechtables.operators.tiers import with_collection
+from speechtables.operators.tiers import UNNAMED
 from speechtables.workspace import materialize
 
 # Scores are summed up over aligned spans of 2 ** level frames. Each level's spans make up those of the next, and
@@ -211,18 +211,15 @@ def _span_requests(intervals: DataFrame) -> DataFrame:
 def score_quantiles(scores: DataFrame, recordings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Sketched quantiles of the usable scores of each collection, one row per percent.
 
-    Scores are sketched per recording first, so only sketches are joined with the recordings.
+    Scores learn their collection as they are read, so a task sends on one sketch per collection.
     """
-    per_recording = (
-        scores.filter(is_usable_score())
-        .groupBy("rec_id")
-        .agg(F.count("*").alias("n_scores"), F.kll_sketch_agg_double("score", SKETCH_SIZE).alias("sketch"))
-    )
+    usable = scores.filter(is_usable_score()).select("rec_id", "score")
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
     return (
-        with_collection(per_recording, recordings)
+        narrow_lookup(usable, recordings.select("rec_id", "collection_name"), ["rec_id"], "left")
+        .fillna(UNNAMED, "collection_name")
         .groupBy("collection_name")
-        .agg(F.sum("n_scores").alias("n_scores"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("n_scores"), F.kll_sketch_agg_double("score", SKETCH_SIZE).alias("sketch"))
         .select("*", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), quantiles.alias("score"))))
         .select("collection_name", "pct", "n_scores", "score")
     )

@@ -35,9 +35,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder.
 
-    The table outlives lost executors, and Spark plans later joins from its real size.
+    The table outlives lost executors, and Spark plans later joins from its real size. It is removed when the
+    application ends.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"), partition_by)
+    folder = new_folder(rows.sparkSession, "step")
+    stored = write_table(rows, folder, partition_by)
+    storage, path = filesystem.locate(rows.sparkSession, folder)
+    storage.deleteOnExit(path)
+    return stored
 
 
 @contextmanager
