@@ -1,12 +1,12 @@
-"""A Parquet table in which all rows of a key are replaced together, or not at all."""
+"""A partitioned Parquet table in which all rows of a key are replaced together, or not at all."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,56 +15,57 @@ from pyspark.sql.types import StructType
 from speechtables.operators.partitioning import lookup
 from speechtables.sources import filesystem
 
-FINISHED = "_FINISHED"
+FINISHED = ".finished"
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|insert|upsert)(?:-(.+))?")
+# For each part, its live changes from the oldest on: the folder of each, and whether it displaces earlier rows.
+_Parts = dict[str, list[tuple[str, bool]]]
 
 
-class _Change(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    label: str
+def by_range(column: str, width: int, n_parts: int = 4096) -> str:
+    """Parts for an integer key that is handed out in order, so that new rows touch few of them."""
+    return f"pmod({column} div {width}, {n_parts})"
+
+
+def by_hash(column: str, n_parts: int) -> str:
+    return f"pmod(xxhash64({column}), {n_parts})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered changes, in which the latest change that names a key holds that key's rows.
+    """A log of changes, in which the latest change that names a key holds that key's rows.
 
-    A change is plain Parquet and counts once its marker file exists, so a stopped job leaves the table as it
-    was. Changes cost what they touch. After ``max_changes`` of them the table is written out afresh, and
-    readers start from that snapshot. Nothing is ever deleted. One job may write at a time.
+    ``part`` is an integer SQL expression over the keys. A change is plain Parquet with a folder per part that it
+    touches, and counts once its log entry exists, so a stopped job leaves the table as it was. Reads open only the
+    parts that they ask for, and a part that has gathered ``max_changes`` is written out afresh, alone. Nothing is
+    ever deleted. One job may write at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    part: str = "0"
     max_changes: int = 32
 
     def initialise(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless it has been written to before."""
-        if not self._live_changes():
+        if not self._is_logged(1):
             self.replace(rows)
 
     def read(self, joined_with: DataFrame | None = None) -> DataFrame:
         """The current rows. The returned DataFrame is not affected by later changes.
 
-        ``joined_with`` is joined on the key columns that it has. This happens first, so that a small batch does
-        not pay for sorting out the versions of all other keys.
+        ``joined_with`` is joined on the key columns that it has, which must include those that decide the part.
         """
-        changes = self._live_changes()
-        rows = self._scan([change.folder for change in changes]).filter(~F.col("_removed"))
-        if joined_with is not None:
-            rows = lookup(rows, joined_with, [key for key in self.keys if key in joined_with.columns])
-        if upserts := [change.folder for change in changes if change.kind == "upsert"]:
-            latest = self._scan(upserts).groupBy(*self.keys).agg(F.max("_change").alias("_latest"))
-            rows = lookup(rows, latest, self.keys, "left").filter("_latest IS NULL OR _change >= _latest")
-        return rows.drop("_change", "_removed", "_latest")
+        _, parts = self._latest()
+        if joined_with is not None and len(parts) > 1:
+            wanted = joined_with.selectExpr(f"string({self.part})").distinct().collect()
+            parts = {part: parts[part] for (part,) in wanted if part in parts}
+        return self._current(parts, joined_with)
 
     def read_change(self, folder: str) -> DataFrame:
         """The rows that one change wrote."""
-        return self._scan([folder]).filter(~F.col("_removed")).drop("_change", "_removed")
+        return self._scan([f"{folder}/rows"]).filter(~F.col("_removed")).drop("_change", "_removed")
 
     def replace(
         self,
@@ -83,57 +84,84 @@ class KeyedTable:
         """
         if label and (folder := self.find(label)):
             return folder
-        n_live = len(self._live_changes())
-        if n_live >= self.max_changes:
-            self._write(self.read(), "snapshot")
-        kind = "snapshot" if n_live == 0 else "insert" if only_new_keys else "upsert"
-        return self._write(rows, f"{kind}-{quote(label, safe='')}" if label else kind, removed, reports)
+        number, parts = self._latest()
+        if crowded := {part: changes for part, changes in parts.items() if len(changes) >= self.max_changes}:
+            others = {part: changes for part, changes in parts.items() if part not in crowded}
+            self._commit(number + 1, others, self._current(crowded).withColumn("_removed", F.lit(False)))
+            number, parts = self._latest()
+        rows = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*self.keys, F.lit(True).alias("_removed")), allowMissingColumns=True)
+        return self._commit(number + 1, parts, rows, not only_new_keys, label, reports)
 
     def find(self, label: str) -> str | None:
         """The folder of the finished change with this label, if there is one."""
-        labelled = (change for change in self._newest_first() if change.label == label)
-        return next((change.folder for change in labelled if self._is_finished(change)), None)
-
-    def _write(
+        attempts = _attempts_folder(label)
+        for attempt in filesystem.child_names(self.spark, f"{self.path}/{attempts}"):
+            number = int(attempt.partition("-")[0])
+            if self._is_logged(number) and self._entry(number)["folder"] == f"{attempts}/{attempt}":
+                return f"{self.path}/{attempts}/{attempt}"
+        return None
+
+    def _commit(
         self,
+        number: int,
+        parts: _Parts,
         rows: DataFrame,
-        name: str,
-        removed: DataFrame | None = None,
+        displaces: bool = False,
+        label: str | None = None,
         reports: Mapping[str, DataFrame] | None = None,
     ) -> str:
-        rows = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            deletions = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(deletions, allowMissingColumns=True)
-        number = 1 + max((change.number for change in self._newest_first()), default=0)
-        folder = f"{self.path}/{number:010d}-{name}"
-        rows.withColumn("_change", F.lit(number)).to(self._stored_schema()).write.parquet(f"{folder}/rows")
+        name = f"{_attempts_folder(label)}/{number}-{uuid4().hex}"
+        folder = f"{self.path}/{name}"
+        stored = rows.withColumn("_change", F.lit(number)).to(self._stored_schema())
+        stored.withColumn("part", F.expr(self.part)).write.parquet(f"{folder}/rows", partitionBy="part")
         for report_name, report in (reports or {}).items():
             report.write.parquet(f"{folder}/{report_name}")
-        filesystem.write_text(self.spark, f"{folder}/{FINISHED}", "")
+        written = filesystem.child_names(self.spark, f"{folder}/rows")
+        touched = [child.removeprefix("part=") for child in written if child.startswith("part=")]
+        parts = parts | {part: [*parts.get(part, ()), (name, displaces and part in parts)] for part in touched}
+        filesystem.write_text(self.spark, self._entry_path(number), json.dumps({"folder": name, "parts": parts}))
         return folder
 
-    def _newest_first(self) -> list[_Change]:
-        """All changes, finished or not."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, reversed(filesystem.child_names(self.spark, self.path))))
-        return [_Change(f"{self.path}/{name[0]}", int(name[1]), name[2], unquote(name[3] or "")) for name in names]
+    def _current(self, parts: _Parts, joined_with: DataFrame | None = None) -> DataFrame:
+        changes = {f"{self.path}/{name}/rows/part={part}": flag for part in parts for name, flag in parts[part]}
+        rows = self._scan(changes).filter(~F.col("_removed"))
+        if joined_with is not None:
+            rows = lookup(rows, joined_with, [key for key in self.keys if key in joined_with.columns])
+        if displacing := [folder for folder, displaces in changes.items() if displaces]:
+            latest = self._scan(displacing).groupBy(*self.keys).agg(F.max("_change").alias("_latest"))
+            rows = lookup(rows, latest, self.keys, "left").filter("_latest IS NULL OR _change >= _latest")
+        return rows.drop("_change", "_removed", "_latest")
+
+    def _latest(self) -> tuple[int, _Parts]:
+        """The number and the parts of the last log entry, which is searched for without listing the log."""
+        beyond = 1
+        while self._is_logged(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda own: not self._is_logged(own)) - 1
+        return number, self._entry(number)["parts"] if number else {}
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self.path}/log/{number:010d}{FINISHED}"
 
-    def _is_finished(self, change: _Change) -> bool:
-        return filesystem.exists(self.spark, f"{change.folder}/{FINISHED}")
+    def _is_logged(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._entry_path(number))
 
-    def _live_changes(self) -> list[_Change]:
-        """The finished changes back to the latest snapshot."""
-        changes = []
-        for change in filter(self._is_finished, self._newest_first()):
-            changes.append(change)
-            if change.kind == "snapshot":
-                break
-        return changes
+    def _entry(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._entry_path(number)))
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, _change bigint, _removed boolean")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).select().to(self._stored_schema()).limit(0)
-        return self.spark.read.schema(self._stored_schema()).parquet(*(f"{folder}/rows" for folder in folders))
+        return self.spark.read.schema(self._stored_schema()).parquet(*folders, recursiveFileLookup=True)
+
+
+def _attempts_folder(label: str | None) -> str:
+    """Where all attempts at a change with this label lie. Characters that a path may not hold are spelt in hex."""
+    if not label:
+        return "changes"
+    return "changes-" + "".join(c if c.isascii() and c.isalnum() or c in "._-" else f"~{ord(c):x}~" for c in label)

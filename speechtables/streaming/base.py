@@ -12,16 +12,19 @@ from dataclasses import dataclass
 from typing import ClassVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from speechtables.sources.keyed_table import KeyedTable
+from speechtables.operators.partitioning import narrow_lookup
+from speechtables.sources.keyed_table import KeyedTable, by_range
 from speechtables.sources.tables import SCHEMAS, read_table
-from speechtables.workspace import scratch_folder
+from speechtables.workspace import materialize, scratch_folder
 
 MAX_FILES_PER_BATCH = 1000
 
+BY_RECORDING = by_range("rec_id", 1024)
+
 
 @dataclass(frozen=True)
 class StreamingJob(ABC):
@@ -54,13 +57,17 @@ class StreamingJob(ABC):
     def replay(self, data_dir: str, n_deliveries: int) -> DataFrame:
         """Feed the archived table to the job in its order of arrival, in some deliveries, and return the result.
 
-        The job is started for each delivery and stops after it, as it does under a scheduler.
+        The job is started for each delivery and stops after it, as it does under a scheduler. A table of several
+        files has arrived in the order of their names.
         """
-        rows = read_table(self.spark, data_dir, self.source_table)
-        arrival = F.col("_metadata.row_index")
-        per_delivery = (rows.agg(F.max(arrival)).first()[0] or 0) // n_deliveries + 1
+        table = read_table(self.spark, data_dir, self.source_table)
+        rows = table.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index"))
+        n_earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+        files = materialize(rows.groupBy("file").count().select("file", n_earlier.alias("n_earlier")))
+        rows, per_delivery = narrow_lookup(rows, files, ["file"]), table.count() // n_deliveries + 1
+        arrival = F.col("n_earlier") + F.col("row_index")
         for delivery in range(n_deliveries):
-            delivered = rows.filter(F.floor(arrival / per_delivery) == delivery)
+            delivered = rows.filter(F.floor(arrival / per_delivery) == delivery).select(table.columns)
             delivered.write.parquet(f"{self.folder}/deliveries", mode="append")
             self.start(f"{self.folder}/deliveries").awaitTermination()
         return self.read()
@@ -95,8 +102,9 @@ class UpsertingJob(StreamingJob):
     def apply(self, updates: DataFrame, batch: Batch) -> None:
         """Bring the job's tables up to date with one batch of :meth:`updates`."""
 
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str], part: str = BY_RECORDING) -> KeyedTable:
+        """One of the job's tables. A batch reads and compacts only the parts that it touches."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, part)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.updates(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)

@@ -14,12 +14,13 @@ from speechtables.operators import decoding, evaluation
 from speechtables.operators.evaluation import HYPOTHESIS_ORDER, UTTERANCE
 from speechtables.operators.intervals import REGION, extents
 from speechtables.operators.languages import LanguageClassifier
-from speechtables.operators.partitioning import lookup
-from speechtables.sources.keyed_table import KeyedTable
+from speechtables.sources.keyed_table import KeyedTable, by_range
 from speechtables.sources.tables import accepted, screening
 from speechtables.streaming.base import Batch, StreamingJob, UpsertingJob
 
 _REGION = "rec_id bigint, start_ms bigint, end_ms bigint"
+_PIECE = (*REGION, "cell")
+_BY_RUN = by_range("run_id", 8)
 _ERROR_COUNTS = ("n_pairs", "ref_words", "word_edits")
 
 
@@ -52,8 +53,8 @@ class WindowLanguages(StreamingJob):
 class RegionTranscripts(UpsertingJob):
     """The best-path text of fixed, distinct ``regions``, revised as their frames arrive.
 
-    Spark's state holds the best token of each frame, by cell of time. Only regions with a changed cell are
-    spelt again.
+    The regions are stored when the job first starts. Frames outside them are dropped at once, and only regions
+    with new frames are spelt again.
     """
 
     source_table = "asr_logits"
@@ -62,22 +63,37 @@ class RegionTranscripts(UpsertingJob):
     vocabulary: Vocabulary = STOCK_VOCABULARY
 
     @property
-    def _pieces(self) -> KeyedTable:
-        return self.table("pieces", f"{_REGION}, cell bigint, tokens array<int>, n_frames int", (*REGION, "cell"))
+    def _regions(self) -> KeyedTable:
+        return self.table("regions", _REGION, REGION)
+
+    @property
+    def pieces(self) -> KeyedTable:
+        """The job's state: per region and cell of time, the best token of each frame so far."""
+        frames = "frames array<struct<frame_idx: bigint, token: int>>"
+        return self.table("pieces", f"{_REGION}, cell bigint, {frames}", _PIECE)
 
     @property
     def _texts(self) -> KeyedTable:
         return self.table("transcripts", f"{_REGION}, n_frames bigint, transcription string", REGION)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return decoding.frame_cells(decoding.sound_frames(stream, self.vocabulary), "token")
+        self._regions.initialise(self.regions)
+        return decoding.sound_frames(stream, self.vocabulary).drop("logits")
 
     def apply(self, updates: DataFrame, batch: Batch) -> None:
-        cells = batch.keep(updates)
-        pieces = decoding.token_pieces(decoding.region_pieces(self.regions, cells, extents(cells, F.col("cell"))))
-        changed = self._pieces.read_change(self._pieces.replace(pieces, label=batch.label))
-        touched = self._pieces.read(changed.select(*REGION).distinct())
-        self._texts.replace(decoding.spell_pieces(touched, self.vocabulary), label=batch.label)
+        cells = batch.keep(decoding.frame_cells(updates, "token"))
+        within = extents(cells, F.col("cell"))
+        regions = self._regions.read(within.select("rec_id"))
+        arrived = batch.keep(decoding.region_pieces(regions, cells, within).filter(F.size("frames") > 0))
+        earlier = self.pieces.read(arrived.select(*REGION).distinct()).withColumn("is_new", F.lit(False))
+        frames = F.sort_array(F.array_distinct(F.flatten(F.collect_list("frames"))))
+        merged = batch.keep(
+            earlier.unionByName(arrived.withColumn("is_new", F.lit(True)))
+            .groupBy(*_PIECE)
+            .agg(frames.alias("frames"), F.bool_or("is_new").alias("is_new"))
+        )
+        self.pieces.replace(merged.filter("is_new"), label=batch.label)
+        self._texts.replace(decoding.spell_pieces(decoding.token_pieces(merged), self.vocabulary), label=batch.label)
 
     def read(self) -> DataFrame:
         return self._texts.read()
@@ -88,34 +104,40 @@ class RunErrorRates(UpsertingJob):
     """Each run's word error rate over the test ``lines`` that have a hypothesis so far.
 
     Spark's state holds the newest attempt per utterance, so a retry replaces the errors of the one before.
+    The lines are stored when the job first starts.
     """
 
     source_table = "hypotheses"
 
     lines: DataFrame
 
+    @property
+    def _lines(self) -> KeyedTable:
+        return self.table("lines", "run_id bigint, wav_path string, sentence string", UTTERANCE, _BY_RUN)
+
     @property
     def _utterances(self) -> KeyedTable:
         schema = "run_id bigint, wav_path string, n_pairs bigint, ref_words bigint, word_edits bigint"
-        return self.table("utterances", schema, UTTERANCE)
+        return self.table("utterances", schema, UTTERANCE, _BY_RUN)
 
     @property
     def _rates(self) -> KeyedTable:
         schema = "run_id bigint, n_pairs bigint, ref_words bigint, word_edits bigint, wer double"
-        return self.table("rates", schema, ["run_id"])
+        return self.table("rates", schema, ["run_id"], _BY_RUN)
 
     def updates(self, stream: DataFrame) -> DataFrame:
+        self._lines.initialise(self.lines)
         attempt = F.max(F.struct(*HYPOTHESIS_ORDER, "transcription"))
         return stream.groupBy(*UTTERANCE).agg(attempt["transcription"].alias("transcription"))
 
     def apply(self, updates: DataFrame, batch: Batch) -> None:
         sums = [F.sum(name).alias(name) for name in _ERROR_COUNTS]
-        pairs = evaluation.with_edits(evaluation.with_words(lookup(self.lines, batch.keep(updates), UTTERANCE)))
+        pairs = evaluation.with_edits(evaluation.with_words(self._lines.read(batch.keep(updates))))
         rescored = batch.keep(pairs.withColumn("n_pairs", F.lit(1)).groupBy(*UTTERANCE).agg(*sums))
         replaced = self._utterances.read(rescored.select(*UTTERANCE))
         differences = rescored.unionByName(replaced.withColumns({name: -F.col(name) for name in _ERROR_COUNTS}))
         rates = (
-            differences.unionByName(self._rates.read(), allowMissingColumns=True)
+            differences.unionByName(self._rates.read(rescored.select("run_id").distinct()), allowMissingColumns=True)
             .groupBy("run_id")
             .agg(*sums, evaluation.word_error_rate().alias("wer"))
         )

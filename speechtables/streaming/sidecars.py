@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechtables.functions.timing import is_valid_interval
 from speechtables.operators.sidecars import SAVE_ORDER, newest_saves
 from speechtables.sources import eaf
-from speechtables.sources.keyed_table import KeyedTable
+from speechtables.sources.keyed_table import KeyedTable, by_hash, by_range
 from speechtables.streaming.base import Batch, UpsertingJob
 
 _SAVE = ("eaf_path", *SAVE_ORDER)
 _SAVE_SCHEMA = "eaf_path string, saved_at timestamp, save_id bigint"
 
 
+@dataclass(frozen=True)
 class SidecarAnnotations(UpsertingJob):
     """The annotations of each path's newest sound save. Older and broken saves displace nothing.
 
     Beside its annotations, a path keeps one row without tier that names the save on show, even an empty one.
+    Paths are hashed into ``n_parts``, which should well exceed the saves in a batch and must never change.
     """
 
     source_table = "eaf_files"
 
+    n_parts: int = 16
+
     @property
     def _annotations(self) -> KeyedTable:
         schema = f"{_SAVE_SCHEMA}, tier string, start_ms bigint, end_ms bigint, annotation string"
-        return self.table("annotations", schema, ["eaf_path"])
+        return self.table("annotations", schema, ["eaf_path"], by_hash("eaf_path", self.n_parts))
 
     @property
     def quarantine(self) -> KeyedTable:
         """The broken saves, each with its ``problem``."""
-        return self.table("quarantine", f"{_SAVE_SCHEMA}, problem string", ["save_id"])
+        return self.table("quarantine", f"{_SAVE_SCHEMA}, problem string", ["save_id"], by_range("save_id", 1 << 16))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return eaf.parse_documents(stream)

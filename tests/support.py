@@ -13,7 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +65,19 @@ def plan_text(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of every table that is written, which the plan of reading it back no longer shows."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_text(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def as_rows(table: Table) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()

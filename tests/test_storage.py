@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from speechtables import workspace
 from speechtables.functions.paths import escape_path, unescape_path, without_extension
 from speechtables.sources import named_files
-from speechtables.sources.keyed_table import KeyedTable
+from speechtables.sources.keyed_table import KeyedTable, by_range
 from speechtables.sources.tables import write_table
-from tests.support import as_rows, assert_same_rows, frame, stop_before_finishing
+from tests.support import as_rows, assert_same_rows, frame, stop_before_finishing, stored_rows
 
 PAIRS = "key string, value int"
 ODD_PATHS = ["a/b.c.wav", "a.d/b", ".wav", "a/..b", "a/..b.c", "b.", "../x", "/top", "a//b/", "_a/c:d", "5%41+é.wav\n"]
@@ -37,6 +37,19 @@ def test_changes_replace_and_remove_whole_keys_across_snapshots(spark, tmp_path)
     assert_same_rows(first, [("a", 1), ("a", 1), ("b", 2), ("c", 3)])
 
 
+def test_small_changes_read_and_compact_only_their_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], by_range("id", 1000), max_changes=2)
+    table.initialise(spark.range(20_000).withColumn("value", F.lit(0)))
+    for value in (1, 2, 3):
+        table.replace(spark.range(5007, 5008).withColumn("value", F.lit(value)))
+
+    touched = table.read(spark.range(5006, 5008))
+    assert_same_rows(touched, [(5006, 0), (5007, 3)])
+    assert spark.read.parquet(*touched.inputFiles()).count() == 1001
+    assert sum(len(stored_rows(file)) for file in tmp_path.rglob("*.parquet")) == 20_000 + 2 * 1000 + 3
+    assert as_rows(table.read().agg(F.count("*"), F.sum("value"))) == [(20_000, 3)]
+
+
 def test_a_labelled_change_counts_once_and_only_when_finished(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     with stop_before_finishing(), pytest.raises(InterruptedError):

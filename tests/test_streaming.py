@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from random import Random
 
@@ -18,15 +19,17 @@ from speechtables.streaming.recognition import RegionTranscripts, RunErrorRates
 from speechtables.streaming.scores import HysteresisRegions, ScoringProgress, SpeechRegions
 from speechtables.streaming.sidecars import SidecarAnnotations
 from tests import brute_force
-from tests.builders import at
+from tests.builders import at, spoken
 from tests.support import (
     archive_rows,
     arrow_table,
     as_rows,
     assert_same_rows,
+    frame,
     run_sql,
     stop_before_finishing,
     stored_rows,
+    written_plans,
 )
 
 
@@ -69,6 +72,29 @@ def test_region_transcripts_resume(spark, awkward_dir, tmp_path):
     assert_same_rows(run_with_a_stop(job, awkward_dir, 3), run_sql(replays_sql.STREAM_REGION_TRANSCRIPTS, awkward_dir))
 
 
+def test_only_frames_inside_regions_are_kept_and_a_batch_reads_only_its_part(spark, tmp_path):
+    regions = frame(spark, [(n << 10, 40, 100) for n in range(8)], "rec_id bigint, start_ms bigint, end_ms bigint")
+    job = RegionTranscripts(spark, str(tmp_path), regions)
+    job.start(deliver(job, [row for n in range(9) for row in spoken(n << 10, 0, "xxab")])).awaitTermination()
+    with written_plans() as plans:
+        job.start(deliver(job, spoken(3 << 10, 4, "cx"))).awaitTermination()
+
+    assert set(re.findall(r"/part=(\d+)", "".join(plans))) == {"3"}
+    assert sorted(row.transcription for row in job.read().collect()) == ["ab"] * 7 + ["abc"]
+    assert sum(len(row.frames) for row in job.pieces.read().collect()) == 8 * 2 + 1
+
+
+def test_a_table_of_several_files_is_replayed_in_their_order(spark, tmp_path):
+    table = tmp_path / "vad_scores.parquet"
+    table.mkdir()
+    for rec_id in (0, 1):
+        rows = [(rec_id, frame_idx, 1.0, at(0)) for frame_idx in range(4 - rec_id)]
+        pq.write_table(arrow_table(rows, "vad_scores"), table / f"{rec_id}.parquet")
+    SpeechRegions(spark, f"{tmp_path}/job").replay(str(tmp_path), 2)
+    delivered = [set(stored_rows(file, "rec_id")) for file in (tmp_path / "job/deliveries").glob("*.parquet")]
+    assert sorted(map(sorted, filter(None, delivered))) == [[(0,)], [(1,)]]
+
+
 def test_error_rates_resume(spark, awkward_dir, tmp_path):
     lines = evaluation_lines(*(read_table(spark, awkward_dir, name) for name in ("eval_runs", "transcripts")))
     job = RunErrorRates(spark, str(tmp_path), lines)
