@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -34,13 +34,10 @@ class Trellis:
         return float(np.logaddexp.reduce(self.log_alpha[-2:]))
 
 
-def advance(
-    trellises: Sequence[Trellis], log_probs: np.ndarray, bounds: np.ndarray, *, keep_steps: bool = False
-) -> list[np.ndarray]:
+def advance(trellises: Sequence[Trellis], log_probs: np.ndarray, bounds: np.ndarray) -> None:
     """Feed trellis ``n`` the frames ``log_probs[bounds[n]:bounds[n + 1]]``.
 
-    All trellises lie in one vector, those with most frames first, and take each step together. With
-    ``keep_steps``, the result holds each trellis's states after each of its frames.
+    All trellises lie in one vector, those with most frames first, and take each step together.
     """
     n_frames = np.diff(bounds)
     order = np.argsort(-n_frames)
@@ -54,39 +51,12 @@ def advance(
     log_alpha, one_back, two_back = padded[2:], padded[1:-1], padded[:-2]
     first_frame = np.repeat(bounds[order], sizes)
 
-    steps = np.empty((n_frames.max() if keep_steps else 0, len(tokens)))
     n_running = np.searchsorted(-n_frames[order], -np.arange(n_frames.max()))
     for frame, end in enumerate(ends[n_running - 1]):
         entering = np.logaddexp(one_back[:end] + step[:end], two_back[:end] + skip[:end])
         log_alpha[:end] = np.logaddexp(log_alpha[:end], entering) + log_probs[first_frame[:end] + frame, tokens[:end]]
-        if keep_steps:
-            steps[frame] = log_alpha
 
     spans = [slice(ends[place] - sizes[place], ends[place]) for place in np.argsort(order)]
     for trellis, span, count in zip(trellises, spans, n_frames):
         trellis.log_alpha = log_alpha[span]
         trellis.n_frames += int(count)
-    return [steps[:count, span] for span, count in zip(spans, n_frames)]
-
-
-def loss_gradients(
-    logits: Sequence[np.ndarray], labels: Sequence[np.ndarray], blank_id: int
-) -> Iterator[tuple[float, np.ndarray]]:
-    """Each example's loss and its gradient in the logits. Both are 0 where the labels do not fit."""
-    log_probs = list(map(log_softmax, logits))
-    forward = _all_alphas(log_probs, labels, blank_id)
-    backward = _all_alphas([frames[::-1] for frames in log_probs], [own[::-1] for own in labels], blank_id)
-    for frames, (trellis, log_alpha), (_, log_beta) in zip(log_probs, forward, backward):
-        if trellis.log_likelihood == -np.inf:
-            yield 0.0, np.zeros_like(frames)
-            continue
-        occupancy = np.exp(log_alpha + log_beta[::-1, ::-1] - frames[:, trellis.tokens] - trellis.log_likelihood)
-        yield -trellis.log_likelihood, np.exp(frames) - occupancy @ np.eye(frames.shape[1])[trellis.tokens]
-
-
-def _all_alphas(
-    log_probs: Sequence[np.ndarray], labels: Sequence[np.ndarray], blank_id: int
-) -> Iterator[tuple[Trellis, np.ndarray]]:
-    trellises = [Trellis(own, blank_id) for own in labels]
-    bounds = np.cumsum([0, *map(len, log_probs)])
-    return zip(trellises, advance(trellises, np.concatenate(log_probs), bounds, keep_steps=True))

@@ -51,7 +51,11 @@ def readings(pieces: Iterable[np.ndarray], vocabulary: Vocabulary, beam: Beam) -
     fresh = prefixes = [(("", space), 1.0)]
     for frames in pieces:
         is_tried = frames >= np.minimum(beam.min_token_probability, frames.max(axis=1, keepdims=True))
-        for frame, tried in zip(frames.tolist(), is_tried):
+        # A frame whose only likely token is that of the frame before changes no reading and no ranking.
+        is_news = is_tried.sum(axis=1) > 1
+        is_news[0] = True
+        is_news[1:] |= (is_tried[1:] != is_tried[:-1]).any(axis=1) | np.diff(frames[:, space] >= beam.certain_space)
+        for frame, tried in zip(frames[is_news].tolist(), is_tried[is_news]):
             if frame[space] >= beam.certain_space:
                 yield by_words(prefixes)
                 prefixes = fresh
@@ -65,10 +69,11 @@ def readings(pieces: Iterable[np.ndarray], vocabulary: Vocabulary, beam: Beam) -
     yield by_words(prefixes)
 
 
-def arcs(stretches: Iterable[Counter], beam: Beam) -> Iterator[Arc]:
+def arcs(stretches: Iterable[Counter]) -> Iterator[Arc]:
     """Chain the :func:`readings` from node 0 on, in topological order.
 
     Paths meet only where they end in the same word, so each arc knows the word that a bigram model conditions on.
+    Nothing is pruned here: every reading in the beam lies on a path to the end.
     """
     new_node = count(1)
     frontier = {SENTENCE_START: 0}
@@ -87,7 +92,7 @@ def arcs(stretches: Iterable[Counter], beam: Beam) -> Iterator[Arc]:
                     node, previous, score = inner, word, 0.0
                 last = words[-1] if words else None
                 yield Arc(node, reached.setdefault(last or previous, next(new_node)), previous, last, score, n_lost)
-        frontier = dict(list(reached.items())[: 2 * beam.width])
+        frontier = reached
     end = next(new_node)
     for previous, node in frontier.items():
         yield Arc(node, end, previous, SENTENCE_END)

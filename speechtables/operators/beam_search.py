@@ -70,7 +70,7 @@ def _lattices(vocabulary: Vocabulary, beam: Beam, batches: Iterable[pa.RecordBat
     arcs = (
         (*region, arc_no, *arc)
         for region, own in groupby(pieces, key=lambda piece: piece[0])
-        for arc_no, arc in enumerate(lattice.arcs(lattice.readings((part for _, part in own), vocabulary, beam), beam))
+        for arc_no, arc in enumerate(lattice.arcs(lattice.readings((part for _, part in own), vocabulary, beam)))
     )
     return _batches(arcs, _ARCS)
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speechtables.functions.timing import Rounding
 from speechtables.operators import tier_reports
-from speechtables.operators.fine_tuning import Checkpoint
 from speechtables.operators.inference import ModelLoader
 from speechtables.operators.speech import SpeechRule
 from speechtables.operators.stages import (
@@ -90,7 +89,7 @@ def sli_annotate_new(
     if encoder is None:
         stage = language_stage(read_table(spark, data_dir, "sli_windows"), classifier, source_tier, tier)
     else:
-        stage = audio_language_stage(recordings, encoder, classifier, source_tier, tier)
+        stage = audio_language_stage(recordings.dropna(subset="audio"), encoder, classifier, source_tier, tier)
     return run_stage(store, recordings, stage, overwrite=overwrite, remove_source=remove_source).added
 
 
@@ -121,17 +120,13 @@ def asr_annotate_new(
     overwrite: bool = False,
     vocabulary_file: str | None = None,
     model_file: str | None = None,
-    tuned_layer: str | None = None,
 ) -> DataFrame:
     """Add a text tier to every recording that has languages but no text, and return the new rows.
 
     Regions whose label matches ``region_pattern`` get a row; those labelled exactly 'eng' also get text. It is the
     best token of each frame, unless ``model_file`` names one of the archive's language models to search with.
-    ``tuned_layer`` is a checkpoint of fine-tuning to apply to the logits first.
     """
     logits = read_table(spark, data_dir, "asr_logits")
-    if tuned_layer:
-        logits = Checkpoint.load(spark, tuned_layer).apply(logits)
     vocabulary, decoder = read_vocabulary(spark, vocabulary_file), decoder_for(spark, data_dir, model_file)
     stage = text_stage(logits, region_tier, tier, pattern=region_pattern, vocabulary=vocabulary, decoder=decoder)
     store = _open_store(spark, data_dir, store_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from speechtables.functions.text import clean_transcript
 from speechtables.functions.vocabulary import STOCK_VOCABULARY
 from speechtables.kernels.lattice import Beam
-from speechtables.operators import decoding, evaluation, fine_tuning
+from speechtables.operators import decoding, evaluation
 from speechtables.operators.beam_search import BeamDecoder
 from speechtables.operators.intervals import REGION
 from speechtables.operators.partitioning import lookup, prefilter
@@ -22,10 +22,9 @@ from speechtables.operators.tiers import (
     labelled_regions,
     tier_texts,
 )
-from speechtables.operators.training_sets import Schedule
 from speechtables.plans.language_models import DECODER_MODEL, stored_model
 from speechtables.sources.tables import read_table
-from speechtables.workspace import materialize, new_folder
+from speechtables.workspace import materialize
 
 
 def ctc_word_timings(spark: SparkSession, data_dir: str, *, max_gap_frames: int = 10) -> DataFrame:
@@ -37,8 +36,7 @@ def ctc_transcript_loss(spark: SparkSession, data_dir: str, *, tier: str = HAND_
     """Compute the training loss of every hand-made transcript; a high one points to a mistyped or misplaced text."""
     transcripts = materialize(tier_texts(read_table(spark, data_dir, "annotations"), tier))
     logits = _logits_for(spark, data_dir, transcripts)
-    recognised = lookup(transcripts, logits.select("rec_id").distinct(), ["rec_id"], "left_semi")
-    return decoding.transcript_losses(recognised, logits, STOCK_VOCABULARY)
+    return decoding.transcript_losses(_recognised(transcripts, logits), logits, STOCK_VOCABULARY)
 
 
 def ctc_beam_search_lm(
@@ -51,51 +49,34 @@ def ctc_beam_search_lm(
     lm_weight: float = Fusion.lm_weight,
     word_bonus: float = Fusion.word_bonus,
 ) -> DataFrame:
-    """Transcribe the English regions that have logits, with a bigram model choosing among the likely words."""
-    regions = labelled_regions(read_table(spark, data_dir, "annotations"), region_tier, ENGLISH)
+    """Transcribe the English regions of recordings with logits, with a bigram model choosing among the likely words.
+
+    A region without frames gets an empty text.
+    """
+    logits = read_table(spark, data_dir, "asr_logits")
+    english = labelled_regions(read_table(spark, data_dir, "annotations"), region_tier, ENGLISH)
+    regions = materialize(_recognised(english, logits))
     decoder = BeamDecoder(stored_model(spark, data_dir, model_file), Fusion(lm_weight, word_bonus), Beam(beam_width))
-    return decoder(regions, read_table(spark, data_dir, "asr_logits"), STOCK_VOCABULARY)
+    return regions.join(decoder(regions, logits, STOCK_VOCABULARY), list(REGION), "left").fillna("", "transcription")
 
 
 def ctc_decoder_comparison(spark: SparkSession, data_dir: str, *, model_file: str = DECODER_MODEL) -> DataFrame:
     """Show whether the language model helps: error rates of both decoders on the hand-made English transcripts.
 
-    Only transcripts with frames count, and they are cleaned of the punctuation that the recogniser cannot write.
+    All transcripts of recordings with logits count, cleaned of the punctuation that the recogniser cannot write.
+    Those without frames are ``n_missing``, and all their words are errors.
     """
-    transcripts = _english_transcripts(spark, data_dir)
+    english = _english_transcripts(spark, data_dir).withColumn("sentence", clean_transcript(F.col("annotation")))
+    logits = _logits_for(spark, data_dir, english)
+    transcripts = materialize(_recognised(english, logits))
     regions = transcripts.select(*REGION).distinct()
-    logits = _logits_for(spark, data_dir, transcripts)
-    greedy, searched = (
-        decoder_for(spark, data_dir, model)(regions, logits, STOCK_VOCABULARY).withColumn("decoder", F.lit(name))
-        for name, model in (("greedy", None), ("beam_lm", model_file))
-    )
-    pairs = transcripts.withColumn("sentence", clean_transcript(F.col("annotation"))).join(
-        greedy.unionByName(searched, allowMissingColumns=True), list(REGION)
-    )
-    return evaluation.error_rates(evaluation.with_words(pairs), ["decoder"]).drop("n_missing")
 
+    def pairs(name: str, model: str | None) -> DataFrame:
+        texts = decoder_for(spark, data_dir, model)(regions, logits, STOCK_VOCABULARY).select(*REGION, "transcription")
+        return transcripts.join(texts, list(REGION), "left").withColumn("decoder", F.lit(name))
 
-def asr_fine_tune(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    n_epochs: int = Schedule.n_epochs,
-    learning_rate: float = Schedule.learning_rate,
-    eval_pct: int = 20,
-    seed: int = 0,
-) -> DataFrame:
-    """Fine-tune an output layer on top of the frozen recogniser, and return the history of its evaluations.
-
-    The examples are the hand-made English transcripts with the stored logits of their frames. Training is
-    evaluated every few epochs and stops early. ``output_dir`` receives a checkpoint per evaluation, from which a
-    restarted job carries on, and the best one as ``best.json``.
-    """
-    transcripts = _english_transcripts(spark, data_dir)
-    examples = fine_tuning.frame_examples(transcripts, _logits_for(spark, data_dir, transcripts), STOCK_VOCABULARY)
-    schedule = Schedule(n_epochs=n_epochs, learning_rate=learning_rate)
-    output_dir = output_dir or new_folder(spark, "fine-tuning")
-    return fine_tuning.fine_tune(examples, STOCK_VOCABULARY, schedule, output_dir, eval_pct, seed)
+    both = pairs("greedy", None).union(pairs("beam_lm", model_file))
+    return evaluation.error_rates(evaluation.with_words(both), ["decoder"])
 
 
 def decoder_for(spark: SparkSession, data_dir: str, model_file: str | None) -> Decoder:
@@ -109,6 +90,10 @@ def _english_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(lookup(tier_texts(annotations, HAND_TEXT_TIER), english, REGION, "left_semi"))
 
 
+def _recognised(regions: DataFrame, logits: DataFrame) -> DataFrame:
+    return lookup(regions, logits.select("rec_id").distinct(), ["rec_id"], "left_semi")
+
+
 def _logits_for(spark: SparkSession, data_dir: str, transcripts: DataFrame) -> DataFrame:
     """People transcribe few recordings, so most logits can be dropped as they are read."""
     return prefilter(read_table(spark, data_dir, "asr_logits"), transcripts.select("rec_id").distinct(), "rec_id")

@@ -1,8 +1,7 @@
-"""The CTC loss, the search with a language model, and fine-tuning."""
+"""The CTC loss and the search with a language model."""
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -11,11 +10,11 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
-from speechtables.kernels import ctc
+from speechtables.kernels import ctc, lattice
 from speechtables.plans import annotation, decoding
 from tests import brute_force
 from tests.builders import STOCK_LETTERS, at, logits_for, spoken
-from tests.support import archive_rows, as_rows, assert_same_rows, small_arrow_batches, write_archive
+from tests.support import archive_rows, assert_same_rows, small_arrow_batches, write_archive
 
 
 def path_sums(log_probs: np.ndarray, tokens: list[int]) -> Counter:
@@ -44,18 +43,16 @@ def plain_loss(frames: list[list[float]], labels: list[int]) -> float | None:
     return -float(np.logaddexp.reduce(endings)) / max(1, len(labels)) if frames and endings else None
 
 
-def test_losses_equal_sums_over_all_paths_and_gradients_equal_differences():
+def test_likelihoods_equal_sums_over_all_paths():
     random = np.random.default_rng(0)
     labels = [np.array(own, int) for own in ([], [1], [1, 1], [1, 2, 1], [2, 2, 2], [1, 2])]
-    logits = [random.normal(size=(n_frames, 3)) for n_frames in (2, 1, 5, 6, 4, 3)]
+    log_probs = [ctc.log_softmax(random.normal(size=(n_frames, 3))) for n_frames in (2, 1, 5, 6, 4, 3)]
+    trellises = [ctc.Trellis(own, 0) for own in labels]
 
-    for own, frames, (loss, gradient) in zip(labels, logits, ctc.loss_gradients(logits, labels, 0)):
-        nudge = 1e-6 * random.normal(size=frames.shape)
-        before, after = (
-            path_sums(ctc.log_softmax(values), [0, 1, 2])[tuple(own)] for values in (frames, frames + nudge)
-        )
-        assert loss == pytest.approx(-math.log(before) if before else 0)
-        assert (gradient * nudge).sum() == pytest.approx(math.log(before / after) if before else 0, abs=1e-10)
+    ctc.advance(trellises, np.concatenate(log_probs), np.cumsum([0, *map(len, log_probs)]))
+
+    for own, frames, trellis in zip(labels, log_probs, trellises):
+        assert math.exp(trellis.log_likelihood) == pytest.approx(path_sums(frames, [0, 1, 2])[tuple(own)])
 
 
 def test_transcript_losses_carry_over_between_batches(spark, data_dir):
@@ -133,7 +130,7 @@ def test_language_model_overrules_a_narrow_acoustic_lead_in_the_text_stage(spark
     )
     assert annotation.asr_annotate_new(spark, data_dir, model_file="lm/main.arpa").first().annotation == "ab"
     assert_same_rows(
-        decoding.ctc_decoder_comparison(spark, data_dir), [("greedy", 1, 1.0, 0.5), ("beam_lm", 1, 0.0, 0.0)]
+        decoding.ctc_decoder_comparison(spark, data_dir), [("greedy", 1, 0, 1.0, 0.5), ("beam_lm", 1, 0, 0.0, 0.0)]
     )
 
 
@@ -162,40 +159,21 @@ def test_a_larger_model_lowers_the_error_rate_on_hand_made_transcripts(spark, la
     assert rates["beam_lm"] < rates["greedy"] < 0.3
 
 
-def test_fine_tuning_unlearns_a_confusion_stops_early_and_resumes(spark, tmp_path):
-    random = np.random.default_rng(2)
-    # This made-up recogniser hears every 'p' as a narrow 'b'.
-    heard = {letter: logits_for(letter, 6) for letter in "_ abo"} | {
-        "p": np.add(logits_for("b", 6), logits_for("p", 5))
-    }
-    logits, annotations = [], []
-    for number in range(200):
-        text = " ".join(random.choice(["pa", "ba", "op", "bob"], 2))
-        frames = [heard[letter] + random.normal(0, 0.1, 32) for letter in "_".join(text)]
-        logits += [(1, 50 * number + step, values.tolist()) for step, values in enumerate(frames)]
-        span = (1000 * number, 1000 * number + 900)
-        annotations += [(1, "hand_text", *span, text.title() + "."), (1, "hand_lang", *span, "eng")]
-    recordings = [(1, "a.wav", None, at(0), None)]
-    data_dir = write_archive(tmp_path / "archive", recordings=recordings, asr_logits=logits, annotations=annotations)
-    settings = {"output_dir": str(tmp_path / "out"), "learning_rate": 0.01}
-
-    history = sorted(as_rows(decoding.asr_fine_tune(spark, data_dir, **settings)))
-
-    assert [(epoch, wer == 0, is_best) for epoch, _, wer, _, is_best in history] == [
-        (0, False, False),
-        (5, True, True),
-        *((epoch, True, False) for epoch in (10, 15, 20)),
-    ]
-    assert history[-1][1] < history[1][1]
-    assert json.loads((tmp_path / "out/best.json").read_text())["epoch"] == 5
-    written = {path: path.stat().st_mtime_ns for path in (tmp_path / "out").iterdir()}
-    assert_same_rows(decoding.asr_fine_tune(spark, data_dir, **settings), history)
-    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "out").iterdir()} == written
-
-    tuned = annotation.asr_annotate_new(
-        spark, data_dir, region_tier="hand_lang", tuned_layer=f"{tmp_path}/out/best.json"
+def test_every_reading_in_the_beam_can_reach_the_end():
+    stretches = [Counter({(): 1.0} | {(f"{letter}{n}",): 0.1 for n in range(15)}) for letter in "abcde"]
+    arcs = list(lattice.arcs(stretches))
+    useful = {arcs[-1].target}
+    for arc in reversed(arcs):
+        if arc.target in useful:
+            useful.add(arc.origin)
+    assert all(arc.target in useful for arc in arcs)
+
+
+def test_a_region_without_frames_is_empty_and_counts_as_missing(spark, tmp_path):
+    tiers = {"_sli": "eng", "hand_lang": "eng", "hand_text": "ab"}
+    annotations = [(1, tier, start, start + 100, text) for tier, text in tiers.items() for start in (0, 500)]
+    data_dir = write_archive(tmp_path, asr_logits=spoken(1, 0, "ab"), annotations=annotations, lm_lines=model_lines())
+    assert_same_rows(decoding.ctc_beam_search_lm(spark, data_dir), [(1, 0, 100, "ab"), (1, 500, 600, "")])
+    assert_same_rows(
+        decoding.ctc_decoder_comparison(spark, data_dir), [(name, 2, 1, 0.5, 0.5) for name in ("greedy", "beam_lm")]
     )
-    typed = [
-        (1, "_asr", start, end, text[:-1].lower()) for _, tier, start, end, text in annotations if tier == "hand_text"
-    ]
-    assert_same_rows(tuned, typed)
