@@ -17,6 +17,7 @@ from speechtables.plans import (
     audio,
     decoding,
     evaluation,
+    folders,
     language_models,
     languages,
     reports,
@@ -30,6 +31,7 @@ from speechtables.streaming import replays
 
 JOB_MODULES = (
     archive,
+    folders,
     audio,
     annotation,
     speech,

@@ -38,6 +38,19 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def round_exactly(value: Column, digits: int) -> Column:
+    """Round a double's exact binary value to at most 7 decimals, with ties to even.
+
+    ``bround`` rounds the printed form, and so takes 0.0125 for a tie although that double lies just above it.
+    Splitting the value in two halves (Dekker, 1971) gives the error of scaling it, which settles such cases.
+    """
+    scale, spread = 10.0**digits, value * (2.0**27 + 1)
+    scaled, upper = value * scale, spread - (spread - value)
+    error = (upper * scale - scaled) + (value - upper) * scale
+    seems_tied = F.abs(scaled - F.rint(scaled)) == 0.5
+    return F.rint(scaled + F.when(seems_tied, F.signum(error) / 4).otherwise(0)) / scale
+
+
 def normal_cdf(value: Column) -> Column:
     """The standard normal distribution function."""
     return F.try_reflect(F.lit(_ERF), F.lit("erfc"), -value / math.sqrt(2)).cast("double") / 2

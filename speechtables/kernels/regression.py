@@ -6,19 +6,22 @@ it has classes. The last coefficient of a row is the intercept.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-# Takes the numbers of some problems and a point for each, and gives their losses and gradients.
-Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 # A fit ends at this gradient length. The penalty has curvature 1, so it also bounds the coefficients' error.
 TOLERANCE = 0.001
 MAX_ITERATIONS = 1000
 
+# Curvature is taken among this many rows of a model at a time, so that it grows in proportion to the classes.
+ROWS_PER_CURVATURE = 4
+
 _MEMORY = 5
 _LOSS_NOISE = 1e-6
+# Many models' scores for this many examples fit into a processor's cache.
+_EXAMPLES_PER_STEP = 1024
 
 
 def contrasts(n_classes: int) -> np.ndarray:
@@ -26,11 +29,17 @@ def contrasts(n_classes: int) -> np.ndarray:
     return np.linalg.qr(np.ones((n_classes, 1)), mode="complete").Q[:, 1:].astype(np.float32)
 
 
-def log_loss(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each model's weighted loss and its gradient in ``scores``, whose axes are model, row and example."""
+def log_loss(
+    scores: np.ndarray, known: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each model's weighted loss and its gradient in ``scores``, whose axes are model, row and example.
+
+    A model gives no chance to the classes that are not ``known`` to it, whose examples must weigh nothing.
+    """
     basis = contrasts(scores.shape[1] + 1)
     truth = np.arange(len(basis))[:, None] == labels
     logits = basis @ scores
+    logits[~known] = -1e30
     logits -= logits.max(axis=1, keepdims=True)
     true_logits = np.einsum("mce,ce->me", logits, truth.astype(np.float32))
     chances = np.exp(logits, out=logits)
@@ -42,14 +51,45 @@ def log_loss(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return ((np.log(total) - true_logits) * weights).sum(axis=1, dtype=np.float64), gradient
 
 
-def loss_curvature(model: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The matrix of second derivatives of one model's weighted loss."""
+def summed_loss(
+    models: np.ndarray, known: np.ndarray, features: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Per model, its loss on examples that all models share, followed by the gradient."""
+    flat, loss, gradient = models.reshape(-1, models.shape[-1]), 0, 0
+    for start in range(0, len(labels), _EXAMPLES_PER_STEP):
+        some = slice(start, start + _EXAMPLES_PER_STEP)
+        scores = (flat @ features[some].T).reshape(*models.shape[:2], len(labels[some]))
+        own_loss, slopes = log_loss(scores, known, labels[some], weights[:, some])
+        loss, gradient = loss + own_loss, gradient + slopes.reshape(-1, scores.shape[-1]) @ features[some]
+    return np.column_stack([loss, gradient.reshape(len(models), -1)])
+
+
+def predict(models: np.ndarray, known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Per example and model, the likeliest of the classes that are ``known`` to all of them."""
+    by_class = (contrasts(len(known)) @ models).reshape(-1, models.shape[-1])
+    logits = (features @ by_class.T).reshape(len(features), len(models), len(known))
+    return np.where(known, logits, -np.inf).argmax(axis=-1)
+
+
+def loss_curvatures(model: np.ndarray, features: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The second derivatives of one model's weighted loss, as a matrix per group of rows."""
     basis = contrasts(len(model) + 1).astype(np.float64)
     logits = features @ (basis @ model).T
     chances = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-    deviations = basis - (chances @ basis)[:, None]
-    covariances = np.einsum("ec,ecr,ecs->rse", chances * weights[:, None], deviations, deviations)
-    return np.block([[(features.T * scale) @ features for scale in row] for row in covariances])
+    for first in range(0, len(model), ROWS_PER_CURVATURE):
+        rows = basis[:, first : first + ROWS_PER_CURVATURE]
+        deviations = rows - (chances @ rows)[:, None]
+        covariances = np.einsum("ec,ecr,ecs->rse", chances * weights[:, None], deviations, deviations)
+        yield np.block([[(features.T * scale) @ features for scale in row] for row in covariances])
+
+
+def whitened(vectors: np.ndarray, matrices: Sequence[np.ndarray]) -> np.ndarray:
+    """Model-shaped ``vectors`` with each group of rows multiplied by its matrix."""
+    result = np.empty_like(vectors)
+    for group, matrix in enumerate(matrices):
+        rows = slice(group * ROWS_PER_CURVATURE, (group + 1) * ROWS_PER_CURVATURE)
+        result[:, rows] = (vectors[:, rows].reshape(len(vectors), -1) @ matrix).reshape(result[:, rows].shape)
+    return result
 
 
 def penalised(models: np.ndarray, loss: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,47 +99,97 @@ def penalised(models: np.ndarray, loss: np.ndarray, gradient: np.ndarray) -> tup
     return loss + np.einsum("mrf,mrf->m", slopes, slopes) / 2, gradient
 
 
-def minimise(objective: Objective, shape: tuple[int, ...], tolerance: float = TOLERANCE) -> np.ndarray:
-    """L-BFGS from the origin for ``shape[0]`` convex problems in step. Solved ones drop out."""
-
-    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.einsum("mrf,mrf->m", left, right)[:, None, None]
-
-    solutions = np.zeros(shape, np.float32)
-    active = np.arange(shape[0])
-    loss, gradient = objective(active, solutions)
-    scale = 1 / np.maximum(1, np.abs(gradient).max(axis=(1, 2), keepdims=True, initial=0))
-    stride = np.ones_like(scale)
-    history: list[tuple[np.ndarray, ...]] = []
-    for _ in range(MAX_ITERATIONS):
-        going = dot(gradient, gradient).ravel() > tolerance**2
-        if not going.any():
-            break
-        if not going.all():
-            active, loss, gradient, scale, stride = (item[going] for item in (active, loss, gradient, scale, stride))
-            history = [tuple(item[going] for item in entry) for entry in history]
-
-        step, shares = -gradient, []
-        for moved, turned, inverse in reversed(history):
-            shares.append(inverse * dot(moved, step))
-            step -= shares[-1] * turned
-        step *= scale
-        for moved, turned, inverse in history:
-            step += (shares.pop() - inverse * dot(turned, step)) * moved
-        step *= stride
-
+@dataclass
+class Search:
+    """L-BFGS for many convex problems in step. The caller evaluates the ``active`` ones at ``points``."""
+
+    solutions: np.ndarray
+    active: np.ndarray
+    loss: np.ndarray
+    gradient: np.ndarray
+    step: np.ndarray
+    scale: np.ndarray
+    stride: np.ndarray
+    history: list[tuple[np.ndarray, ...]]
+    n_steps: int = 0
+
+    @classmethod
+    def from_origin(cls, shape: tuple[int, ...]) -> Search:
+        (solutions, gradient, step), n_problems = np.zeros((3, *shape), np.float32), shape[0]
+        scale, stride = np.ones((2, n_problems, 1, 1), np.float32)
+        return cls(solutions, np.arange(n_problems), np.full(n_problems, np.inf), gradient, step, scale, stride, [])
+
+    @property
+    def points(self) -> np.ndarray:
+        return self.solutions[self.active] + self.step
+
+    @property
+    def has_ended(self) -> bool:
+        return not len(self.active) or self.n_steps >= MAX_ITERATIONS
+
+    @property
+    def converged(self) -> np.ndarray:
+        return ~np.isin(np.arange(len(self.solutions)), self.active)
+
+    def advance(self, loss: np.ndarray, gradient: np.ndarray, tolerance: float, memory: int = _MEMORY) -> None:
+        """Learn the losses and gradients at ``points``, drop the solved problems, and choose the next points."""
         # A step that raises the loss is not taken, and the next one is cut by half. One that ends on a downward
         # slope has lowered a convex loss, even if by too little to show in single precision.
-        new_loss, new_gradient = objective(active, solutions[active] + step)
-        taken = (new_loss <= loss * (1 + _LOSS_NOISE)) | (dot(step, new_gradient).ravel() <= 0)
-        stride = np.where(taken[:, None, None], np.minimum(1, 2 * stride), stride / 2)
-
-        turn = new_gradient - gradient
-        curvature = dot(step, turn)
-        is_telling = taken[:, None, None] & (curvature > 1e-20)
-        inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=is_telling)
-        history = [*history[1 - _MEMORY :], (step, turn, inverse)]
-        np.divide(curvature, dot(turn, turn), out=scale, where=is_telling)
-        solutions[active[taken]] += step[taken]
-        loss[taken], gradient[taken] = new_loss[taken], new_gradient[taken]
-    return solutions
+        taken = (loss <= self.loss * (1 + _LOSS_NOISE)) | (_dot(self.step, gradient).ravel() <= 0)
+        self.stride = np.where(taken[:, None, None], np.minimum(1, 2 * self.stride), self.stride / 2)
+        if self.n_steps:
+            turn = gradient - self.gradient
+            curvature = _dot(self.step, turn)
+            is_telling = taken[:, None, None] & (curvature > 1e-20)
+            inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=is_telling)
+            self.history = [*self.history, (self.step, turn, inverse)][-memory:]
+            np.divide(curvature, _dot(turn, turn), out=self.scale, where=is_telling)
+        else:
+            self.scale = 1 / np.abs(gradient).max(axis=(1, 2), keepdims=True, initial=1)
+        self.solutions[self.active[taken]] += self.step[taken]
+        self.loss[taken], self.gradient[taken] = loss[taken], gradient[taken]
+        self.n_steps += 1
+
+        going = _dot(self.gradient, self.gradient).ravel() > tolerance**2
+        if not going.all():
+            self.active, self.loss, self.gradient = self.active[going], self.loss[going], self.gradient[going]
+            self.scale, self.stride = self.scale[going], self.stride[going]
+            self.history = [tuple(item[going] for item in entry) for entry in self.history]
+        self.step = self._direction() * self.stride
+
+    def _direction(self) -> np.ndarray:
+        direction, shares = -self.gradient, []
+        for moved, turned, inverse in reversed(self.history):
+            shares.append(inverse * _dot(moved, direction))
+            direction -= shares[-1] * turned
+        direction *= self.scale
+        for moved, turned, inverse in self.history:
+            direction += (shares.pop() - inverse * _dot(turned, direction)) * moved
+        return direction
+
+
+def fit_samples(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sample's model of its ``known`` classes, and whether it converged.
+
+    The axes of ``features`` are sample, class, example and feature.
+    """
+    n_samples, n_classes, k, width = features.shape
+    labels = np.repeat(np.arange(n_classes), k)
+    # Intercepts are not penalised, so centring changes only them, and it shortens the fit.
+    centre = features.mean(axis=(1, 2))
+    centre[:, -1] = 0
+    examples = centred = features.reshape(n_samples, -1, width) - centre[:, None]
+
+    search = Search.from_origin((n_samples, n_classes - 1, width))
+    while not search.has_ended:
+        if len(examples) > len(search.active):
+            examples = centred[search.active]
+        models, own = search.points, known[search.active]
+        loss, slopes = log_loss(models @ examples.mT, own, labels, own[:, labels].astype(np.float32))
+        search.advance(*penalised(models, loss, slopes @ examples), TOLERANCE)
+    search.solutions[..., -1] -= np.einsum("mrf,mf->mr", search.solutions, centre)
+    return search.solutions, search.converged
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("mrf,mrf->m", left, right)[:, None, None]

@@ -1,32 +1,14 @@
-"""What one shard of clips contributes to the fits and scores of a wave of few-shot replicates."""
+"""Which clips the replicates of a few-shot experiment hold out and draw."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
 import numpy as np
 
-from speechtables.kernels import regression
 from speechtables.kernels.permutation import Permutations
 
 
-@dataclass(frozen=True)
-class Shard:
-    """Some clips: their numbers, their languages' numbers, and their embeddings followed by a constant 1."""
-
-    numbers: np.ndarray
-    languages: np.ndarray
-    features: np.ndarray
-
-    def split(self, size: int) -> Iterator[Shard]:
-        for start in range(0, len(self.numbers), size):
-            part = slice(start, start + size)
-            yield Shard(self.numbers[part], self.languages[part], self.features[part])
-
-
 class Splits:
-    """Which clips some replicates hold out, and which of the others they draw.
+    """The splits of some replicates.
 
     Clips are numbered language by language, ``sizes`` in each. A replicate holds out those that its permutation
     sends below ``n_test``, so any task can tell from a clip's number alone.
@@ -35,73 +17,21 @@ class Splits:
     def __init__(self, sizes: np.ndarray, n_test: int, replicates: np.ndarray) -> None:
         self.sizes, self.n_test, self.replicates = sizes, n_test, replicates
         self._order = Permutations(int(sizes.sum()), replicates, stream=0)
-        self._seen: dict[int, np.ndarray] = {}
 
-    def held_out(self, shard: Shard) -> np.ndarray:
+    def held_out(self, numbers: np.ndarray) -> np.ndarray:
         """Per replicate and clip, whether it is a test clip."""
-        first = int(shard.numbers[0])
-        if first not in self._seen:
-            self._seen[first] = self._order.at(shard.numbers) < self.n_test
-        return self._seen[first]
-
-    def drawn(self, language: int, k: int) -> np.ndarray:
-        """Per replicate, ``k`` training clips of a language in random order; test clips follow if it has too few."""
-        size, first = int(self.sizes[language]), int(self.sizes[:language].sum())
-        order = Permutations(size, self.replicates, stream=1 + language)
-        n_tried = k
-        while True:
-            n_tried = min(2 * n_tried, size)
-            numbers = first + order.at(np.arange(n_tried)).astype(np.int64)
-            held_out = self._order.at(numbers) < self.n_test
-            if n_tried == size or (~held_out).sum(axis=1).min() >= k:
-                return np.take_along_axis(numbers, np.argsort(held_out, axis=1, stable=True)[:, :k], axis=1)
-
-
-def training_counts(splits: Splits, shard: Shard) -> np.ndarray:
-    """Per replicate and language, the training clips."""
-    return ~splits.held_out(shard) @ np.eye(len(splits.sizes))[shard.languages]
-
-
-def loss_and_gradient(models: np.ndarray, known: np.ndarray, clip_weights: np.ndarray, shard: Shard) -> np.ndarray:
-    """Per model of the ``known`` languages, its weighted loss followed by the gradient."""
-    scores = (models.reshape(-1, models.shape[-1]) @ shard.features.T).reshape(*models.shape[:2], len(shard.numbers))
-    labels = np.searchsorted(known, shard.languages).clip(max=len(known) - 1)
-    loss, gradient = regression.log_loss(scores, labels, clip_weights)
-    return np.column_stack([loss, (gradient.reshape(-1, len(labels)) @ shard.features).reshape(len(models), -1)])
-
-
-def fit_nested_samples(features: np.ndarray, ks: Sequence[int]) -> np.ndarray:
-    """For each ``k``, :func:`fit_samples` on the first ``k`` clips of every language."""
-    return np.stack([fit_samples(features[:, :, :k]) for k in ks])
-
-
-def fit_samples(features: np.ndarray) -> np.ndarray:
-    """A model for each sample in ``features``, whose axes are sample, language, clip and feature."""
-    n_samples, n_languages, k, width = features.shape
-    labels, weights = np.repeat(np.arange(n_languages), k), np.ones((1, n_languages * k), np.float32)
-    # Intercepts are not penalised, so centring changes only them, and it shortens the fit.
-    centre = features.mean(axis=(1, 2))
-    centre[:, -1] = 0
-    centred = features.reshape(n_samples, -1, width) - centre[:, None]
-
-    def objective(active: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        examples = centred if len(active) == n_samples else centred[active]
-        loss, gradient = regression.log_loss(models @ examples.mT, labels, weights)
-        return regression.penalised(models, loss, gradient @ examples)
-
-    models = regression.minimise(objective, (n_samples, n_languages - 1, width))
-    models[..., -1] -= np.einsum("mrf,mf->mr", models, centre)
-    return models
-
-
-def prediction_counts(splits: Splits, models: np.ndarray, known: np.ndarray, shard: Shard) -> np.ndarray:
-    """Per replicate, model of that replicate and predicted language, the wrong and the right test predictions."""
-    n_replicates, n_models, n_rows, width = models.shape
-    held_out = splits.held_out(shard)
-    owners, clips = np.nonzero(held_out)
-    scores = np.concatenate([shard.features[tests] @ own.reshape(-1, width).T for own, tests in zip(models, held_out)])
-    logits = scores.reshape(len(clips) * n_models, n_rows) @ regression.contrasts(len(known)).T
-    predicted = known[logits.argmax(axis=1)].reshape(-1, n_models)
-    shape = (n_replicates, n_models, len(splits.sizes), 2)
-    cells = (owners[:, None], np.arange(n_models), predicted, predicted == shard.languages[clips, None])
-    return np.bincount(np.ravel_multi_index(cells, shape).ravel(), minlength=np.prod(shape))
+        return self._order.at(numbers) < self.n_test
+
+    def drawn(self, k: int) -> np.ndarray:
+        """Per replicate and language, ``k`` training clips in random order, with -1 for those that it lacks."""
+        drawn = np.full((len(self.replicates), len(self.sizes), k), -1)
+        for language, size in enumerate(self.sizes.tolist()):
+            order, n_tried, is_enough = Permutations(size, self.replicates, stream=1 + language), k, False
+            while not is_enough:
+                n_tried = min(2 * n_tried, size)
+                numbers = self.sizes[:language].sum() + order.at(np.arange(n_tried)).astype(np.int64)
+                numbers[self.held_out(numbers)] = -1
+                is_enough = n_tried == size or (numbers >= 0).sum(axis=1).min() >= k
+            training_first = np.argsort(numbers < 0, axis=1, stable=True)[:, :k]
+            drawn[:, language, :size] = np.take_along_axis(numbers, training_first, axis=1)
+        return drawn

@@ -1,66 +1,65 @@
 """How many clips per language the classifier needs, measured over many random splits.
 
-Thousands of replicates would be thousands of Spark ML fits. Instead, a wave of replicates is fitted together:
-all that a fit or a score needs from the clips is a sum over them, and one pass serves the whole wave. Splits
-follow from the clips' numbers, so they are never stored or shuffled.
+Thousands of replicates would be thousands of Spark ML fits. Instead, replicates are grouped into waves and clips
+into blocks, both of fixed size, and everything is a table with a row per wave:
 
-Clips up to a checked size are broadcast, and the tasks divide the replicates among them. Beyond that size the
-clips stay in a table, and the tasks divide every pass among them.
+- Small samples: a table of draws is joined with the embeddings, and each wave's samples are fitted in a task.
+- All training clips: each step of the optimiser is one job, in which every wave meets every block, the gradients
+  are summed per wave, and the waves' searches move on. The number of jobs depends on the steps alone.
+- Scores: every wave's models meet every block, and F1 comes from grouping the counts.
+
+Splits follow from the clips' numbers, so they are never stored or shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from speechtables.functions.numbers import EMBEDDING_WIDTH
-from speechtables.kernels import regression, replicates
-from speechtables.kernels.replicates import Shard, Splits
-from speechtables.operators.languages import language_sizes
+from speechtables.kernels import regression
+from speechtables.kernels.regression import Search
+from speechtables.kernels.replicates import Splits
+from speechtables.operators.languages import LanguageClassifier, language_sizes
 from speechtables.operators.ordering import with_position
 from speechtables.operators.partitioning import task_count
 from speechtables.operators.sampling import percent_of
-from speechtables.workspace import materialize
+from speechtables.sources.tables import write_table
+from speechtables.workspace import materialize, scratch_folder
 
 # The number of clips per language that stands for all training clips.
 ALL_CLIPS = -1
 
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-
-# A wave has as many replicates as fit into these bytes: a task's wave with the clips that it draws, and a wave
-# that all tasks share with its models and the numbers of its drawn clips.
-TASK_WAVE_BYTES = 24 * 1024 * 1024
-SHARED_WAVE_BYTES = 16 * 1024 * 1024
-
-# A wave's scores for this many clips fit into a processor's cache.
-CLIPS_PER_SHARD = 1024
+CLIPS_PER_BLOCK = 16_384
+# A wave has as many replicates as keep its pairs of replicate and language, and its drawn clips, below these.
+CLASSES_PER_WAVE = 512
+DRAWS_PER_WAVE = 32_768
+# A task meets a block with at most so many waves, and adds up at most so many blocks' sums.
+WAVES_PER_TASK = 64
+SUMS_PER_TASK = 128
 
-# Models with more coefficients than this do without a matrix of second derivatives, and take more passes.
-MAX_CURVATURE_SIZE = 2048
-
-# In whitened coordinates, a gradient's length is the distance from the optimum in standard errors.
+# In whitened coordinates, a gradient's length is about the distance from the optimum in standard errors.
 FULL_FIT_TOLERANCE = 0.01
+FULL_FIT_MEMORY = 2
 
-_RESULT = pa.schema({"i": pa.int32(), "k": pa.int32(), "n_train": pa.int64(), "n_test": pa.int64(), "f1": pa.float64()})
+# Waves and blocks carry their arrays packed into one value.
+_WAVE = "wave int, arrays binary"
 
 
 def replicate_scores(
-    labelled: DataFrame,
-    n_replicates: int,
-    ks: Sequence[int],
-    test_pct: int,
-    width: int = EMBEDDING_WIDTH,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    labelled: DataFrame, n_replicates: int, ks: Sequence[int], test_pct: int, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Per replicate ``i`` and size ``k``: ``n_train``, ``n_test`` and the held-out weighted ``f1``.
+    """Per replicate ``i`` and size ``k``: ``n_train``, ``n_test``, the held-out weighted ``f1``, and ``converged``.
 
     Replicate ``i`` holds out ``test_pct`` percent of the clips and fits the class-balanced classifier on ``k``
     of the others per language. If a remaining language has fewer, ``n_train`` and ``f1`` are null.
@@ -68,226 +67,274 @@ def replicate_scores(
     if n_replicates < 1 or not ks or any(k < 1 and k != ALL_CLIPS for k in ks):
         raise ValueError(f"Give at least one replicate, and sizes that are positive or {ALL_CLIPS}.")
     sizes = language_sizes(labelled)
-    n_clips = sum(sizes.values())
-    design = Design(np.array(list(sizes.values())), width, percent_of(n_clips, test_pct), ks)
-    clips = labelled.select("lang", "clip_id", "embedding")
-    if 4 * n_clips * width <= max_broadcast_bytes:
-        return _divide_replicates(clips, design, n_replicates)
-    return _divide_passes(clips, list(sizes), design, n_replicates)
-
+    n_test = percent_of(sum(sizes.values()), test_pct)
+    design = Design(np.array(list(sizes.values())), width, n_test, n_replicates, sorted(set(ks) - {ALL_CLIPS}))
+    clips = materialize(_numbered(labelled, sizes))
+    blocks = materialize(_blocks(clips, design))
+    waves = materialize(_training_sizes(blocks, design))
 
-def _divide_passes(clips: DataFrame, languages: list[str], design: Design, n_replicates: int) -> DataFrame:
-    first_numbers = F.map_from_arrays(F.lit(languages), F.lit((design.sizes.cumsum() - design.sizes).tolist()))
-    number = (first_numbers[F.col("lang")] + F.col("place")).alias("number")
-    table = materialize(with_position(clips, ["lang"], ["clip_id"], "place").select(number, "embedding"))
-    batches = Experiment(StoredClips(table, design)).scores(np.arange(n_replicates))
-    return clips.sparkSession.createDataFrame(pa.Table.from_batches(batches))
-
-
-def _divide_replicates(clips: DataFrame, design: Design, n_replicates: int) -> DataFrame:
-    spark, n_clips = clips.sparkSession, design.sizes.sum()
-    ordered = clips.toArrow().sort_by([("lang", "ascending"), ("clip_id", "ascending")])
-    shared = spark.sparkContext.broadcast(ordered["embedding"].combine_chunks())
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        experiment = Experiment(BroadcastClips(design.shard(np.arange(n_clips), shared.value), design))
-        for batch in batches:
-            yield from experiment.scores(batch["id"].to_numpy())
-
-    return spark.range(n_replicates).mapInArrow(score, from_arrow_schema(_RESULT))
+    models = [materialize(_sample_models(clips, waves, design))] if design.sample_sizes else []
+    if ALL_CLIPS in ks:
+        models.append(_full_models(blocks, waves, design, LanguageClassifier.fit(labelled, balanced=True)))
+    return _weighted_f1(_prediction_counts(blocks, reduce(DataFrame.union, models), design), n_test)
 
 
 @dataclass(frozen=True)
 class Design:
-    """The clips per language, the width of their embeddings, the number held out, and the training sizes."""
+    """The clips per language, the width of their embeddings, the number held out, and what is to be tried."""
 
     sizes: np.ndarray
     width: int
     n_test: int
-    ks: Sequence[int]
+    n_replicates: int
+    sample_sizes: Sequence[int]
 
     @property
     def n_drawn(self) -> int:
-        """The clips in a replicate's largest sample."""
-        return max(1, *self.ks) * len(self.sizes)
+        """The clips per language in the largest sample that can exist."""
+        return min(max(self.sample_sizes, default=1), int(self.sizes.max()))
 
-    def splits(self, wave: np.ndarray) -> Splits:
-        return Splits(self.sizes, self.n_test, wave)
+    @property
+    def wave_size(self) -> int:
+        return max(1, min(CLASSES_PER_WAVE, DRAWS_PER_WAVE // self.n_drawn) // len(self.sizes))
 
-    def shard(self, numbers: np.ndarray, embeddings: pa.ListArray) -> Shard:
-        features = np.ones((len(numbers), self.width + 1), np.float32)
-        features[:, :-1] = embeddings.flatten().to_numpy().reshape(-1, self.width)
-        return Shard(numbers, np.searchsorted(self.sizes.cumsum(), numbers, side="right"), features)
+    @property
+    def n_waves(self) -> int:
+        return math.ceil(self.n_replicates / self.wave_size)
 
+    @property
+    def n_blocks(self) -> int:
+        return math.ceil(self.sizes.sum() / CLIPS_PER_BLOCK)
 
-def _summed(term: Callable[[Shard], np.ndarray], shard: Shard) -> np.ndarray:
-    return np.ravel(sum(map(term, shard.split(CLIPS_PER_SHARD))))
+    def splits(self, wave: int) -> Splits:
+        first = wave * self.wave_size
+        return Splits(self.sizes, self.n_test, np.arange(first, min(first + self.wave_size, self.n_replicates)))
 
+    def block(self, clips: pa.Table) -> dict[str, np.ndarray]:
+        """Clips by ascending ``numbers``, with their ``languages`` and their ``features``, which end in a 1."""
+        clips = clips.sort_by("number")
+        numbers, features = clips["number"].to_numpy(), np.ones((len(clips), self.width + 1), np.float32)
+        features[:, :-1] = clips["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, self.width)
+        languages = np.searchsorted(self.sizes.cumsum(), numbers, side="right")
+        return {"numbers": numbers, "languages": languages, "features": features}
 
-@dataclass(frozen=True)
-class BroadcastClips:
-    """All clips, in the order of their numbers, in the memory of the task that uses them."""
 
-    clips: Shard
-    design: Design
+def _numbered(labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    firsts = F.map_from_arrays(F.lit(list(sizes)), F.lit(np.cumsum([0, *sizes.values()])[:-1].tolist()))
+    placed = with_position(labelled.select("lang", "clip_id", "embedding"), ["lang"], ["clip_id"], "place")
+    return placed.select((firsts[F.col("lang")] + F.col("place")).alias("number"), "embedding")
 
-    @property
-    def wave_size(self) -> int:
-        return max(1, TASK_WAVE_BYTES // (4 * self.design.n_drawn * self.design.width + len(self.clips.numbers)))
 
-    def total(self, term: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """The flattened sum of ``term`` over shards that together hold every clip once."""
-        return _summed(term, self.clips)
+def _blocks(clips: DataFrame, design: Design) -> DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table({"block": rows["block"][:1], "arrays": [pickle.dumps(design.block(rows))]})
 
-    def sample_models(self, drawn: np.ndarray, ks: Sequence[int]) -> np.ndarray:
-        """Per size and replicate, the model of the clips ``drawn`` by replicate and language."""
-        return replicates.fit_nested_samples(self.clips.features[drawn], ks)
+    blocked = clips.withColumn("block", F.floor(F.col("number") / CLIPS_PER_BLOCK).cast("int"))
+    return blocked.groupBy("block").applyInArrow(pack, "block int, arrays binary")
 
 
-@dataclass(frozen=True)
-class StoredClips:
-    """Like :class:`BroadcastClips`, from a table of ``number`` and ``embedding``. Every request is a Spark job."""
+def _wave_row(wave: int, **arrays: object) -> pa.Table:
+    return pa.table({"wave": pa.array([wave], pa.int32()), "arrays": [pickle.dumps(arrays)]})
 
-    table: DataFrame
-    design: Design
 
-    @property
-    def wave_size(self) -> int:
-        model_bytes = 4 * len(self.design.ks) * len(self.design.sizes) * self.design.width
-        return max(1, SHARED_WAVE_BYTES // (model_bytes + 24 * self.design.n_drawn))
+def _unpacked(rows: pa.Table) -> Iterator[tuple[int, dict]]:
+    """The number and the arrays of each wave or block."""
+    return zip(rows.column(0).to_pylist(), (pickle.loads(value.as_buffer()) for value in rows["arrays"]))
 
-    def total(self, term: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        design = self.design
 
-        def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = (design.shard(batch["number"].to_numpy(), batch["embedding"]) for batch in batches)
-            values = sum((_summed(term, shard) for shard in shards), np.zeros(1))
-            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+def _meet(blocks: DataFrame, waves: DataFrame, design: Design, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """The rows of ``work(wave, its arrays, a block's arrays)`` for all waves and blocks, each with its ``block``."""
+    n_tasks = task_count(blocks.sparkSession)
+    n_lanes = min(design.n_waves, math.ceil(max(design.n_waves / WAVES_PER_TASK, n_tasks / design.n_blocks)))
+    schema = f"{schema}, block int"
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-        sums = self.table.mapInArrow(partial_sums, "place bigint, value double").groupBy("place").sum("value")
-        return sums.toArrow().sort_by("place")[1].to_numpy()
+    def tiled(rows: DataFrame, first: Column, n_copies: int, stride: int) -> GroupedData:
+        tiles = F.explode(F.sequence(first, first + (n_copies - 1) * stride, F.lit(stride)))
+        return rows.withColumn("tile", tiles).repartitionById(n_tasks, "tile").groupBy("tile")
 
-    def sample_models(self, drawn: np.ndarray, ks: Sequence[int]) -> np.ndarray:
-        design, spark = self.design, self.table.sparkSession
+    def visit(block_rows: pa.Table, wave_rows: pa.Table) -> pa.Table:
+        if not len(wave_rows):
+            return nothing
+        block, clips = next(_unpacked(block_rows))
+        rows = pa.concat_tables(work(wave, arrays, clips) for wave, arrays in _unpacked(wave_rows))
+        return rows.append_column("block", pa.repeat(pa.scalar(block, pa.int32()), len(rows)))
 
-        def fit(sample: pa.Table) -> pa.Table:
-            sample = sample.sort_by("turn")
-            clips = design.shard(sample["number"].to_numpy(), sample["embedding"].combine_chunks())
-            models = replicates.fit_nested_samples(clips.features.reshape(1, *drawn.shape[1:], -1), ks)
-            return pa.table({"replicate": sample["replicate"][:1], "models": [models.tobytes()]})
+    block_tiles = tiled(blocks, F.col("block") * n_lanes, n_lanes, 1)
+    wave_tiles = tiled(waves, F.col("wave") % n_lanes, design.n_blocks, n_lanes)
+    return block_tiles.cogroup(wave_tiles).applyInArrow(visit, schema)
 
-        turns = np.arange(drawn.size)
-        draws = pa.table({"number": drawn.ravel(), "turn": turns, "replicate": turns // drawn[0].size})
-        fitted = (
-            self.table.join(spark.createDataFrame(draws), "number")
-            .repartition(task_count(spark), "replicate")
-            .groupBy("replicate")
-            .applyInArrow(fit, "replicate bigint, models binary")
-        )
-        shape = (len(ks), drawn.shape[1] - 1, design.width + 1)
-        return np.stack([np.frombuffer(row.models, np.float32).reshape(shape) for row in sorted(fitted.collect())], 1)
 
+def _sums(blocks: DataFrame, waves: DataFrame, design: Design, term: Callable[..., np.ndarray]) -> DataFrame:
+    """Per wave, few enough rows for one task, whose :func:`_total` is that of ``term`` over all blocks."""
 
-@dataclass(frozen=True)
-class Experiment:
-    """Scores waves of replicates on one set of clips."""
+    def add(rows: pa.Table) -> pa.Table:
+        return _wave_row(rows["wave"][0].as_py(), term=_total(rows)).append_column("block", rows["block"][:1])
 
-    clips: BroadcastClips | StoredClips
-    _pilots: dict[bytes, tuple[np.ndarray, np.ndarray | None]] = field(default_factory=dict)
+    sums = _meet(blocks, waves, design, lambda wave, *arrays: _wave_row(wave, term=term(wave, *arrays)), _WAVE)
+    for _ in range(1, math.ceil(math.log(design.n_blocks, SUMS_PER_TASK))):
+        coarser = sums.withColumn("block", F.floor(F.col("block") / SUMS_PER_TASK).cast("int"))
+        sums = coarser.groupBy("wave", "block").applyInArrow(add, sums.schema)
+    return sums
 
-    @property
-    def design(self) -> Design:
-        return self.clips.design
-
-    def scores(self, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The result rows of the given replicates."""
-        for wave in np.array_split(numbers, math.ceil(len(numbers) / self.clips.wave_size)):
-            counts = self.clips.total(partial(replicates.training_counts, self.design.splits(wave)))
-            n_training = counts.reshape(len(wave), -1).astype(np.int64)
-            # A rare language may be held out entirely, and is then unknown to that replicate's models.
-            for remaining in np.unique(n_training > 0, axis=0):
-                alike = ((n_training > 0) == remaining).all(axis=1)
-                yield self._score_wave(self.design.splits(wave[alike]), n_training[alike], np.flatnonzero(remaining))
-
-    def _score_wave(self, splits: Splits, n_training: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-        design, ks = self.design, np.array(self.design.ks)
-        is_short = (n_training[:, known, None] < ks).any(axis=1) | (len(known) == 0)
-        f1, tried = np.zeros(is_short.shape), ~is_short.all(axis=0)
-        if tried.any():
-            models = self._fit(splits, n_training, known, ks[tried])
-            counts = self.clips.total(partial(replicates.prediction_counts, splits, models, known))
-            misses, hits = np.moveaxis(counts.reshape(*models.shape[:2], -1, 2), -1, 0)
-            support = (design.sizes - n_training)[:, None]
-            f1[:, tried] = (support * 2 * hits / np.maximum(1, support + hits + misses)).sum(axis=-1) / design.n_test
-        n_train = np.where(ks == ALL_CLIPS, n_training.sum(axis=1, keepdims=True), ks * len(known))
-        columns = [
-            np.repeat(splits.replicates, len(ks)),
-            np.tile(ks, len(n_training)),
-            pa.array(n_train.ravel(), mask=is_short.ravel()),
-            np.full(f1.size, design.n_test),
-            pa.array(f1.round(3).ravel(), mask=is_short.ravel()),
-        ]
-        return pa.record_batch(columns, schema=_RESULT)
-
-    def _fit(self, splits: Splits, n_training: np.ndarray, known: np.ndarray, ks: np.ndarray) -> np.ndarray:
-        """The wave's models, by replicate and size."""
-        models = {}
-        if sample_sizes := [k for k in ks if k != ALL_CLIPS]:
-            drawn = np.stack([splits.drawn(language, max(sample_sizes)) for language in known], axis=1)
-            models.update(zip(sample_sizes, self.clips.sample_models(drawn, sample_sizes)))
-        if ALL_CLIPS in ks:
-            models[ALL_CLIPS] = self._fit_all(splits, n_training, known)
-        return np.stack([models[k] for k in ks], axis=1)
-
-    def _fit_all(self, splits: Splits, n_training: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """Fit on all training clips. From the pilot, and in its whitened coordinates, that takes a few passes."""
-        pilot, whitening = self._pilot(known)
-        weights = (n_training.sum(axis=1, keepdims=True) / (len(known) * np.maximum(1, n_training))).astype(np.float32)
-
-        def whitened(vectors: np.ndarray, transposed: bool = False) -> np.ndarray:
-            if whitening is None:
-                return vectors
-            matrix = whitening.T if transposed else whitening
-            return (vectors.reshape(len(vectors), -1) @ matrix).reshape(vectors.shape)
-
-        def objective(active: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            def weigh(shard: Shard) -> np.ndarray:
-                return weights[active].take(shard.languages, axis=1) * ~splits.held_out(shard)[active]
-
-            loss, gradient = self._loss(pilot + whitened(offsets), known, weigh)
-            return loss, whitened(gradient, transposed=True)
-
-        shape = (len(n_training), *pilot.shape)
-        return pilot + whitened(regression.minimise(objective, shape, FULL_FIT_TOLERANCE))
-
-    def _pilot(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-        """The optimum of the average replicate, and the matrix that turns its curvature into the identity.
-
-        It sees test clips, but only speeds up fits whose optimum is unique and does not depend on it.
-        """
-        if known.tobytes() not in self._pilots:
-            sizes = self.design.sizes
-            weights = np.zeros(len(sizes), np.float32)
-            weights[known] = (sizes.sum() - self.design.n_test) / (len(known) * sizes[known])
-
-            def objective(_: np.ndarray, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                return self._loss(models, known, lambda shard: weights[None, shard.languages])
-
-            shape = (1, len(known) - 1, self.design.width + 1)
-            tolerance = FULL_FIT_TOLERANCE * math.sqrt(sizes.sum())
-            pilot, whitening = regression.minimise(objective, shape, tolerance)[0], None
-            if 0 < pilot.size <= MAX_CURVATURE_SIZE:
-                curvature = self.clips.total(
-                    lambda shard: regression.loss_curvature(pilot, shard.features, weights[shard.languages])
-                )
-                root = np.linalg.cholesky(curvature.reshape(pilot.size, -1) + np.eye(pilot.size))
-                whitening = np.linalg.inv(root).astype(np.float32)
-            self._pilots[known.tobytes()] = pilot, whitening
-        return self._pilots[known.tobytes()]
-
-    def _loss(
-        self, models: np.ndarray, known: np.ndarray, weigh: Callable[[Shard], np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        sums = self.clips.total(lambda shard: replicates.loss_and_gradient(models, known, weigh(shard), shard))
-        sums = sums.reshape(len(models), -1)
-        return regression.penalised(models, sums[:, 0], sums[:, 1:].reshape(models.shape).astype(np.float32))
+
+def _total(sums: pa.Table) -> np.ndarray:
+    return sum(arrays["term"].astype(np.float64) for _, arrays in _unpacked(sums.sort_by("block")))
+
+
+def _by_wave(rows: DataFrame) -> GroupedData:
+    return rows.repartitionById(task_count(rows.sparkSession), "wave").groupBy("wave")
+
+
+def _training_sizes(blocks: DataFrame, design: Design) -> DataFrame:
+    """Each wave's ``n_training`` clips by replicate and language. A rare language may be held out entirely."""
+
+    def count(wave: int, _: dict, clips: dict) -> np.ndarray:
+        return ~design.splits(wave).held_out(clips["numbers"]) @ np.eye(len(design.sizes))[clips["languages"]]
+
+    def add(sums: pa.Table) -> pa.Table:
+        return _wave_row(sums["wave"][0].as_py(), n_training=_total(sums))
+
+    numbers = blocks.sparkSession.range(design.n_waves).select(F.col("id").cast("int").alias("wave"))
+    waves = numbers.withColumn("arrays", F.lit(pickle.dumps({})))
+    return _by_wave(_sums(blocks, waves, design, count)).applyInArrow(add, _WAVE)
+
+
+def _sample_models(clips: DataFrame, waves: DataFrame, design: Design) -> DataFrame:
+    """Each wave's models for the sample sizes. A clip is sent to a wave once, however many replicates draw it."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for wave in (wave for batch in batches for wave in batch["wave"]):
+            numbers = np.unique(design.splits(wave.as_py()).drawn(design.n_drawn).clip(min=0))
+            yield pa.record_batch({"wave": pa.repeat(wave, len(numbers)), "number": numbers})
+
+    def fit(rows: pa.Table) -> pa.Table:
+        wave, own = rows["wave"][0].as_py(), design.block(rows)
+        drawn = design.splits(wave).drawn(design.n_drawn)
+        features, known = own["features"][np.searchsorted(own["numbers"], drawn)], drawn[..., 0] >= 0
+        models, converged = zip(*(regression.fit_samples(features[:, :, :k], known) for k in design.sample_sizes))
+        return _wave_row(wave, ks=design.sample_sizes, known=known, models=np.stack(models, 1), converged=converged)
+
+    spread = waves.select("wave").repartition(task_count(clips.sparkSession))
+    draws = spread.mapInArrow(draw, "wave int, number bigint")
+    return _by_wave(draws.join(clips, "number").select("wave", *clips.columns)).applyInArrow(fit, _WAVE)
+
+
+def _full_models(blocks: DataFrame, waves: DataFrame, design: Design, on_all: LanguageClassifier) -> DataFrame:
+    """Each wave's models of all its training clips.
+
+    Searches start from the model ``on_all`` clips, in coordinates that whiten its curvature. That model has seen
+    the test clips, but it only shortens searches whose optimum is unique and does not depend on it.
+    """
+    spark = blocks.sparkSession
+    pilot = (regression.contrasts(len(design.sizes)).T @ on_all.coefficient_matrix()).astype(np.float32)
+    whitening = spark.sparkContext.broadcast(_whitening(blocks, design, pilot))
+
+    def gradients(wave: int, asked: dict, clips: dict) -> np.ndarray:
+        n_training = asked["n_training"]
+        known = n_training > 0
+        weights = n_training.sum(1, keepdims=True) / (known.sum(1, keepdims=True) * n_training).clip(min=1)
+        is_training = ~design.splits(wave).held_out(clips["numbers"])[asked["active"]]
+        clip_weights = weights.astype(np.float32).take(clips["languages"], axis=1) * is_training
+        return regression.summed_loss(asked["models"], known, clips["features"], clips["languages"], clip_weights)
+
+    def state(wave: int, n_training: np.ndarray, search: Search) -> pa.Table:
+        """A wave's search, with the points that it wants tried next or, if it has ended, with its models."""
+        if search.has_ended:
+            models = pilot + regression.whitened(search.solutions, whitening.value)
+            ending = {"ks": [ALL_CLIPS], "models": models[:, None], "converged": [search.converged]}
+            return _wave_row(wave, known=n_training > 0, **ending).append_column("search", pa.nulls(1, pa.binary()))
+        models = pilot + regression.whitened(search.points, whitening.value)
+        asked = _wave_row(wave, n_training=n_training[search.active], active=search.active, models=models)
+        return asked.append_column("search", [[pickle.dumps((n_training, vars(search)))]])
+
+    def begin(rows: pa.Table) -> pa.Table:
+        wave, arrays = next(_unpacked(rows))
+        return state(wave, arrays["n_training"], Search.from_origin((len(arrays["n_training"]), *pilot.shape)))
+
+    def advance(states: pa.Table, sums: pa.Table) -> pa.Table:
+        (wave, asked), (n_training, fields) = next(_unpacked(states)), pickle.loads(states["search"][0].as_buffer())
+        search, total, models = Search(**fields), _total(sums), asked["models"]
+        gradient = total[:, 1:].astype(np.float32).reshape(models.shape)
+        loss, gradient = regression.penalised(models, total[:, 0], gradient)
+        whitened = regression.whitened(gradient, [matrix.T for matrix in whitening.value])
+        search.advance(loss, whitened, FULL_FIT_TOLERANCE, FULL_FIT_MEMORY)
+        return state(wave, n_training, search)
+
+    schema, is_searching, steps = f"{_WAVE}, search binary", F.col("search").isNotNull(), []
+    with scratch_folder(spark) as scratch:
+        states = _by_wave(waves).applyInArrow(begin, schema)
+        while True:
+            steps.append(write_table(states, f"{scratch}/{len(steps)}"))
+            searching = steps[-1].filter(is_searching)
+            if searching.isEmpty():
+                return materialize(reduce(DataFrame.union, steps).filter(~is_searching).drop("search"))
+            sums = _sums(blocks, searching.drop("search"), design, gradients)
+            states = _by_wave(searching).cogroup(_by_wave(sums)).applyInArrow(advance, schema)
+
+
+def _whitening(blocks: DataFrame, design: Design, pilot: np.ndarray) -> list[np.ndarray]:
+    """Per group of the model's rows, the matrix that turns the average replicate's curvature into the identity."""
+    weights = (design.sizes.sum() - design.n_test) / (len(design.sizes) * design.sizes)
+    cell = ("group", "row", "column")
+
+    def curvatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, clips in (block for batch in batches for block in _unpacked(batch)):
+            groups = regression.loss_curvatures(pilot, clips["features"], weights[clips["languages"]])
+            for group, matrix in enumerate(groups):
+                rows, columns = np.tril_indices(len(matrix))
+                values = [np.full(len(rows), group), rows, columns, matrix[rows, columns]]
+                yield pa.record_batch(values, [*cell, "term"])
+
+    terms = blocks.mapInArrow(curvatures, "group bigint, row bigint, column bigint, term double")
+    groups, rows, columns, totals = (own.to_numpy() for own in terms.groupBy(*cell).sum("term").toArrow().columns)
+    matrices = []
+    for group in np.unique(groups):
+        own = groups == group
+        curvature = np.eye(rows[own].max() + 1)
+        curvature[rows[own], columns[own]] += totals[own]
+        matrices.append(np.linalg.inv(np.linalg.cholesky(curvature)).astype(np.float32))
+    return matrices
+
+
+def _prediction_counts(blocks: DataFrame, models: DataFrame, design: Design) -> DataFrame:
+    """Per block, replicate, size and language: its test clips, how often it was predicted, and how often rightly."""
+
+    def count(wave: int, fitted: dict, clips: dict) -> pa.Table:
+        splits, n_languages = design.splits(wave), len(design.sizes)
+        shape = (len(splits.replicates), len(fitted["ks"]), n_languages)
+        support, n_predicted, n_hits = np.zeros((3, *shape), np.int64)
+        for replicate, tests in enumerate(splits.held_out(clips["numbers"])):
+            truth = clips["languages"][tests, None, None] == np.arange(n_languages)
+            own = fitted["models"][replicate], fitted["known"][replicate]
+            predicted = regression.predict(*own, clips["features"][tests])[..., None] == np.arange(n_languages)
+            support[replicate], n_predicted[replicate] = truth.sum(axis=0), predicted.sum(axis=0)
+            n_hits[replicate] = (predicted & truth).sum(axis=0)
+        replicate, size, language = np.indices(shape).reshape(3, -1)
+        return pa.table({
+            "i": splits.replicates[replicate].astype(np.int32),
+            "k": np.array(fitted["ks"], np.int32)[size],
+            "converged": np.array(fitted["converged"])[size, replicate],
+            "language": language,
+            "n_clips": design.sizes[language],
+            "support": support.ravel(),
+            "n_predicted": n_predicted.ravel(),
+            "n_hits": n_hits.ravel(),
+        })
+
+    counts = "language bigint, n_clips bigint, support bigint, n_predicted bigint, n_hits bigint"
+    return _meet(blocks, models, design, count, f"i int, k int, converged boolean, {counts}")
+
+
+def _weighted_f1(counts: DataFrame, n_test: int) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("support", "n_predicted", "n_hits"))
+    by_language = counts.groupBy("i", "k", "converged", "language", "n_clips").agg(*sums)
+    k, support = F.col("k"), F.col("support")
+    n_left = F.nullif(F.col("n_clips") - support, F.lit(0))
+    is_possible = F.min(n_left) >= k
+    f1 = F.sum(F.try_divide(support * 2 * F.col("n_hits"), support + F.col("n_predicted"))) / n_test
+    scores = by_language.groupBy("i", "k", "converged").agg(
+        F.when(is_possible, F.when(k == ALL_CLIPS, F.sum(n_left)).otherwise(k * F.count(n_left))).alias("n_train"),
+        F.when(is_possible, F.bround(f1, 3)).alias("f1"),
+    )
+    return scores.select("i", "k", "n_train", F.lit(n_test).cast("bigint").alias("n_test"), "f1", "converged")

@@ -123,7 +123,7 @@ class BigramModel:
 
     @classmethod
     def from_entries(cls, entries: DataFrame) -> BigramModel:
-        """From a stored table of ``n``, ``ngram``, ``log10_prob`` and ``backoff``. Higher orders are ignored."""
+        """From a stored table of ``n``, ``ngram``, ``log10_prob`` and ``backoff``."""
         first, last = (F.substring_index("ngram", " ", side) for side in (1, -1))
         return cls(
             entries.filter(F.col("n") == 1).select(F.col("ngram").alias("word"), "log10_prob", "backoff"),
@@ -158,8 +158,9 @@ class BigramModel:
 
     def score_sentences(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``n_words``, ``n_oov`` and ``log10_prob`` of the ``words`` of each sentence, which ``keys`` identify."""
+        scored = self.score_pairs(word_pairs(sentences).distinct())
         return (
-            self.score_pairs(word_pairs(sentences, keys))
+            lookup(word_pairs(sentences, keys), scored, ["previous", "word"])
             .groupBy(*keys)
             .agg(
                 (F.count("*") - 1).cast("int").alias("n_words"),

@@ -10,27 +10,36 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from speechtables.functions.numbers import EMBEDDING_WIDTH, argmax, is_sound_vector, or_zero
 from speechtables.functions.timing import LANGUAGE_PAD_MS, padded_start
-from speechtables.operators.intervals import REGION, join_overlaps
+from speechtables.operators.intervals import REGION, extents, with_cells
 from speechtables.operators.partitioning import task_count
 from speechtables.sources import filesystem
 
 MAX_ITERATIONS = 1000
 
-# Comparing a region with a few hundred windows costs less than shuffling more partial sums of embeddings.
-POOLING_CELL_MS = 250_000
+# A cell holds a megabyte of embeddings, and few regions reach into a second one.
+POOLING_CELL_MS = 1_000_000
 
 # The model has a row of coefficients per language. More folder names than this are a mistake.
 MAX_LANGUAGES = 10_000
 
+# Under the penalty, a feature that varies less than this over all clips cannot move a score, and is left out.
+MIN_SQUARED_DEVIATIONS = 1e-4
+
 # Every iteration of a fit is a Spark job; with fewer clips per task, starting tasks costs more than they save.
 CLIPS_PER_TASK = 20_000
 
+_PARTIAL_SUMS = pa.schema(dict.fromkeys((*REGION, "n_windows"), pa.int64()) | {"total": pa.list_(pa.float64())})
+
 
 def pool_windows(
     regions: DataFrame, windows: DataFrame, pad_ms: int = LANGUAGE_PAD_MS, width: int = EMBEDDING_WIDTH
@@ -48,12 +57,13 @@ def pool_windows(
     usable = F.when(is_sound_vector(F.col("embedding"), width), F.col("embedding"))
     windows = windows.select("rec_id", "start_ms", "end_ms", usable).toDF("rec_id", "opens", "closes", "embedding")
     padded = regions.select(*REGION, padded_start(pad_ms).alias("heard_from"))
-    partial_sums = (
-        join_overlaps(padded, windows, ("heard_from", "end_ms"), ("opens", "closes"), POOLING_CELL_MS)
-        .groupBy(*REGION, "cell")
-        .agg(F.sort_array(F.collect_list("embedding")).alias("vectors"))
-        .select(*REGION, F.size("vectors").alias("n_windows"), vector_sum(F.col("vectors")).alias("total"))
+    starts = padded.select("rec_id", "heard_from").union(windows.select("rec_id", "opens"))
+    within = extents(starts, F.col("heard_from"))
+    region_cells, window_cells = (
+        with_cells(rows, within, F.col(start), F.col(end), POOLING_CELL_MS).groupBy("rec_id", "cell")
+        for rows, start, end in ((padded, "heard_from", "end_ms"), (windows, "opens", "closes"))
     )
+    partial_sums = region_cells.cogroup(window_cells).applyInArrow(_sum_windows, from_arrow_schema(_PARTIAL_SUMS))
     mean = F.transform("total", lambda value: value / F.col("n_windows"))
     return (
         partial_sums.unionByName(regions.select(*REGION), allowMissingColumns=True)
@@ -63,6 +73,28 @@ def pool_windows(
     )
 
 
+def _sum_windows(regions: pa.Table, windows: pa.Table) -> pa.Table:
+    """For the regions of one cell, the number and the sum of the distinct windows whose overlap begins there."""
+    windows = windows.drop_null()
+    if not len(regions) or not len(windows):
+        return _PARTIAL_SUMS.empty_table()
+    spans, distinct = np.unique(np.column_stack([windows["opens"], windows["closes"]]), axis=0, return_index=True)
+    vectors = windows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(windows), -1)[distinct]
+    (opens, closes), cell = spans.T, regions["cell"][0].as_py()
+    starts, ends = regions["heard_from"].to_numpy(), regions["end_ms"].to_numpy()
+
+    # Two searches give each region the few windows that can reach it.
+    first = np.searchsorted(np.maximum.accumulate(closes), starts, side="right")
+    n_near = (np.searchsorted(opens, ends) - first).clip(min=0)
+    region = np.repeat(np.arange(len(regions)), n_near)
+    window = np.arange(len(region)) + (first + n_near - np.cumsum(n_near))[region]
+    wanted = (closes[window] > starts[region]) & (np.maximum(opens[window], starts[region]) >= cell)
+    found, offsets, counts = np.unique(region[wanted], return_index=True, return_counts=True)
+    totals = np.add.reduceat(vectors[window[wanted]], offsets, dtype=np.float64)
+    lists = pa.FixedSizeListArray.from_arrays(totals.ravel(), vectors.shape[1])
+    return pa.table([*regions.select(REGION).take(found).columns, counts, lists], schema=_PARTIAL_SUMS)
+
+
 def language_sizes(labelled: DataFrame) -> dict[str, int]:
     """The number of clips of each ``lang``, in the order of the names."""
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
@@ -102,8 +134,12 @@ class LanguageClassifier:
         examples = clips.select(
             label.cast("double").alias("label"),
             F.lit(weights)[label].alias("weight"),
-            array_to_vector("embedding").alias("features"),
+            array_to_vector("embedding").alias("vector"),
         )
+        # Spark divides each feature by its deviation while it searches, and stalls on one that is nearly constant.
+        variances = examples.select(Summarizer.variance(F.col("vector"))).first()[0].toArray()
+        telling = Vectors.dense(variances * n_clips > MIN_SQUARED_DEVIATIONS)
+        examples = ElementwiseProduct(scalingVec=telling, inputCol="vector", outputCol="features").transform(examples)
         # Spark averages the losses, whose weights add up to the number of clips, so the penalty shrinks alike.
         regression = LogisticRegression(
             family="multinomial", regParam=1 / n_clips, standardization=False, weightCol="weight", maxIter=max_iter
@@ -155,13 +191,17 @@ class LanguageClassifier:
             F.array_max(chances).alias("probability"),
         )
 
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per language and feature. Feature -1 is the intercept; intercepts add up to 0."""
+    def coefficient_matrix(self) -> np.ndarray:
+        """One row per language, which ends in its intercept. Intercepts add up to 0."""
         intercepts = self.model.interceptVector.toArray()
         intercepts = intercepts - intercepts.mean() if len(self.languages) > 1 else np.zeros(1)
+        return np.column_stack([self.model.coefficientMatrix.toArray(), intercepts])
+
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """One row per language and feature. Feature -1 is the intercept."""
         table = {
             "lang": np.repeat(self.languages, self.width + 1),
             "feature_no": np.tile(np.arange(-1, self.width, dtype=np.int32), len(self.languages)),
-            "coefficient": np.column_stack([intercepts, self.model.coefficientMatrix.toArray()]).ravel(),
+            "coefficient": np.roll(self.coefficient_matrix(), 1, axis=1).ravel(),
         }
         return spark.createDataFrame(pa.table(table))

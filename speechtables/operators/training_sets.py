@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from speechtables.functions.text import DELETED_CHARACTERS, characters, clean_transcript
 from speechtables.functions.timing import clip_seconds, model_input_length
 from speechtables.functions.vocabulary import IGNORED_LABEL, SPECIAL_TOKENS, WORD_DELIMITER, Vocabulary, symbols
+from speechtables.operators.intervals import REGION
 from speechtables.operators.ordering import with_position
 from speechtables.operators.partitioning import lookup
 
@@ -150,8 +151,32 @@ def character_counts(transcripts: DataFrame, vocabulary: Vocabulary) -> DataFram
 def length_batches(examples: DataFrame, batch_size: int) -> DataFrame:
     """Add ``batch_no`` and ``slot``: each data set's examples of known length, longest first, cut into batches."""
     measured = examples.filter(F.col("input_length").isNotNull())
-    ranked = with_position(measured, ["tsv_path"], [F.desc("input_length"), "line_id"], "_rank")
-    return ranked.withColumns(
+    return _in_batches(measured, ["tsv_path"], [F.desc("input_length"), "line_id"], batch_size)
+
+
+def audio_batch_plan(examples: DataFrame, vocabulary: Vocabulary, batch_size: int) -> DataFrame:
+    """Cut timed texts into batches by their ``n_samples``, longest first, and give them padded ``labels``.
+
+    ``input_padding`` is the number of samples by which each is shorter than the longest of its batch.
+    """
+    batched = _in_batches(examples, [], [F.desc("n_samples"), *REGION, "annotation"], batch_size)
+    labelled = batched.withColumn("labels", vocabulary.encode(clean_transcript(F.col("annotation"))))
+    return padded(labelled, ["batch_no"], "n_samples")
+
+
+def with_padded_audio(examples: DataFrame) -> DataFrame:
+    """Follow ``input_values`` by ``input_padding`` zeros, and add the ``attention_mask`` that tells the two apart."""
+    n_real, n_padding = F.size("input_values"), F.col("input_padding").cast("int")
+    return examples.withColumns(
+        {
+            "input_values": F.concat("input_values", F.array_repeat(F.lit(0).cast("float"), n_padding)),
+            "attention_mask": F.concat(F.array_repeat(F.lit(1), n_real), F.array_repeat(F.lit(0), n_padding)),
+        }
+    )
+
+
+def _in_batches(examples: DataFrame, keys: Sequence[str], order: Sequence[str | Column], batch_size: int) -> DataFrame:
+    return with_position(examples, keys, order, "_rank").withColumns(
         {
             "batch_no": F.call_function("div", F.col("_rank"), F.lit(batch_size)),
             "slot": (F.col("_rank") % batch_size).cast("int"),
@@ -169,13 +194,13 @@ def batch_summaries(batched: DataFrame) -> DataFrame:
     )
 
 
-def padded(batched: DataFrame) -> DataFrame:
+def padded(batched: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
     """Fill ``labels`` to the batch's longest with the ignored label, and add the audio's ``input_padding``."""
-    batch = Window.partitionBy("tsv_path", "batch_no")
+    batch = Window.partitionBy(*keys)
     filling = F.array_repeat(F.lit(IGNORED_LABEL), F.max(F.size("labels")).over(batch) - F.size("labels"))
     return batched.withColumns(
         {
             "labels": F.concat("labels", filling),
-            "input_padding": F.max("input_length").over(batch) - F.col("input_length"),
+            "input_padding": F.max(length).over(batch) - F.col(length),
         }
     )

@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechtables.functions.timing import SCORE_FRAME_SAMPLES
 from speechtables.kernels import stand_ins
 from speechtables.operators import inference
 from speechtables.operators.clips import CLIP_FOLDER
 from speechtables.operators.inference import ModelLoader
 from speechtables.operators.partitioning import lookup
 from speechtables.operators.sidecars import sidecar_paths
+from speechtables.operators.speech import SpeechRule, speech_regions
 from speechtables.plans.decoding import decoder_for
 from speechtables.plans.sidecars import eaf_import
-from speechtables.sources.eaf import read_eaf_folder
+from speechtables.sources.eaf import decoded, read_eaf_folder
+from speechtables.sources.named_files import with_content
 from speechtables.sources.tables import accepted, read_table, write_archive_table, write_screened
 from speechtables.sources.text_files import read_numbered_lines, read_transcript_files, read_vocabulary
-from speechtables.sources.wav import read_wav_folder
+from speechtables.sources.wav import located, read_wav_folder
 from speechtables.workspace import materialize
 
+# The recogniser hears across pauses shorter than this, so that it gets whole utterances.
+RECOGNISED_PAUSE_MS = 250
+
 # Longer than any WAV file can be.
 _WHOLE_FILE_MS = 2**42
 
@@ -28,12 +34,12 @@ def import_recordings(spark: SparkSession, wav_dir: str, data_dir: str) -> DataF
 
     Broken sidecars are listed under ``data_dir/imports/sidecars``.
     """
-    files = read_wav_folder(spark, wav_dir)
+    files = with_content(read_wav_folder(spark, wav_dir), "wav_path", "audio")
     described = files.withColumns({"wav_path": F.col("relative_path"), "added_at": F.current_timestamp()})
     top_folder = F.nullif(F.regexp_extract("wav_path", "^([^/]*)/", 1), F.lit(""))
     recordings = write_archive_table(described.withColumn("collection_name", top_folder), data_dir, "recordings")
 
-    saves = read_eaf_folder(spark, wav_dir).withColumn("xml_text", F.make_valid_utf8(F.col("xml_text").cast("string")))
+    saves = read_eaf_folder(spark, wav_dir).withColumn("xml_text", decoded(F.col("xml_text")))
     write_archive_table(saves, data_dir, "eaf_files")
     edited = eaf_import(spark, data_dir, output_dir=f"{data_dir}/imports/sidecars")
     write_archive_table(lookup(edited, sidecar_paths(recordings), ["eaf_path"]), data_dir, "annotations")
@@ -52,6 +58,26 @@ def import_clips(
     return write_archive_table(clips.withColumnRenamed("rec_id", "clip_id"), data_dir, "clips")
 
 
+def import_model_outputs(
+    spark: SparkSession, data_dir: str, speech_model: ModelLoader, encoder: ModelLoader, recogniser: ModelLoader
+) -> DataFrame:
+    """Make ``vad_scores``, ``sli_windows`` and ``asr_logits`` by running your models; return the unreadable files.
+
+    The recogniser, the costliest model, hears only the detected speech.
+    """
+    recordings = located(read_table(spark, data_dir, "recordings"))
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        return write_archive_table(rows.filter(F.col("problem").isNull()), data_dir, name)
+
+    screened = materialize(inference.speech_scores(recordings, speech_model, SCORE_FRAME_SAMPLES))
+    scores = store(screened.dropna(subset="frame_idx").withColumn("scored_at", F.current_timestamp()), "vad_scores")
+    store(inference.window_embeddings(recordings, encoder), "sli_windows")
+    utterances = speech_regions(scores, SpeechRule(min_pause_ms=RECOGNISED_PAUSE_MS))
+    store(inference.region_logits(recordings, utterances, recogniser), "asr_logits")
+    return screened.select("rec_id", "problem").dropna()
+
+
 def import_transcripts(spark: SparkSession, tsv_dir: str, data_dir: str) -> DataFrame:
     """Make ``transcripts`` from a folder of TSV files. The file ``x.tsv`` becomes the data set ``sets/x.tsv``."""
     lines = read_transcript_files(spark, tsv_dir).withColumns(

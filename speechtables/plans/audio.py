@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechtables.functions.paths import escape_path
-from speechtables.functions.timing import LANGUAGE_PAD_MS, MODEL_RATE, SCORE_FRAME_SAMPLES, clip_seconds
+from speechtables.functions.timing import LANGUAGE_PAD_MS, MODEL_RATE, clip_seconds
 from speechtables.kernels import stand_ins
 from speechtables.operators import audio, inference
 from speechtables.operators.inference import ModelLoader
-from speechtables.operators.partitioning import lookup, prefilter
+from speechtables.operators.intervals import REGION
 from speechtables.operators.sidecars import sidecar_names
-from speechtables.operators.speech import SpeechRule, speech_regions
 from speechtables.operators.tiers import (
     ENGLISH,
     LANGUAGE_TIER,
@@ -26,15 +23,10 @@ from speechtables.operators.tiers import (
 )
 from speechtables.sources import eaf_writer
 from speechtables.sources.named_files import file_size
-from speechtables.sources.tables import accepted, read_table, write_archive_table, write_screened, write_table
-from speechtables.sources.wav import read_wav_folder, unpacked
+from speechtables.sources.tables import accepted, read_table, write_screened, write_table
+from speechtables.sources.wav import located, read_wav_folder, unpacked
 from speechtables.workspace import materialize, new_folder
 
-# The recogniser hears across pauses shorter than this, so that it gets whole utterances.
-RECOGNISED_PAUSE_MS = 250
-
-_FRAME_SAMPLES = MODEL_RATE // audio.FRAMES_PER_SECOND
-
 
 def wav_format_audit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Catalogue the format of every audio file, and find those that are broken or need resampling.
@@ -103,7 +95,8 @@ def region_model_inputs(
     """Gather the regions of interest as 16 kHz excerpts, normalised as the recogniser expects them."""
     labels = read_table(spark, data_dir, "annotations").filter(label_matches(region_pattern))
     excerpts = audio.model_inputs(read_table(spark, data_dir, "recordings"), tier_regions(labels, region_tier))
-    return excerpts.filter(F.col("problem").isNull()).drop("problem")
+    n_samples = F.size("input_values").cast("bigint").alias("n_samples")
+    return excerpts.filter(F.col("problem").isNull()).select(*REGION, n_samples, "input_values")
 
 
 def audio_batch_embed(
@@ -146,43 +139,6 @@ def region_audio_embed(
     return accepted(write_screened(embeddings, f"{output_dir}/regions"))
 
 
-def neural_annotate_audio(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    speech_model: ModelLoader = stand_ins.loudness,
-    encoder: ModelLoader = stand_ins.mean_spectrum,
-    recogniser: ModelLoader = stand_ins.band_energies,
-) -> DataFrame:
-    """Run the three speech models over the audio, and return how many rows each recording got from each.
-
-    ``output_dir`` receives the archive tables ``vad_scores``, ``sli_windows`` and ``asr_logits``, from which the
-    annotation jobs work, and the quarantine in ``scores``. The recogniser, the costliest model, hears only the
-    detected speech. No weights come with this library: the defaults are signal measures of the right shape.
-    """
-    if recogniser is stand_ins.band_energies:
-        logging.getLogger(__name__).warning("No recogniser was given, so the logits will spell no real text.")
-    output_dir = output_dir or new_folder(spark, "model-outputs")
-    recordings = read_table(spark, data_dir, "recordings", spread=True)
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        return write_archive_table(rows.filter(F.col("problem").isNull()), output_dir, name)
-
-    screened = write_screened(
-        inference.speech_scores(recordings, speech_model, SCORE_FRAME_SAMPLES), f"{output_dir}/scores"
-    )
-    scores = store(screened.dropna(subset="frame_idx").withColumn("scored_at", F.current_timestamp()), "vad_scores")
-    windows = store(inference.window_embeddings(recordings, encoder), "sli_windows")
-    utterances = speech_regions(scores, SpeechRule(min_pause_ms=RECOGNISED_PAUSE_MS))
-    logits = store(inference.region_logits(recordings, utterances, recogniser), "asr_logits")
-
-    counts = accepted(screened).groupBy("rec_id").agg(F.count("frame_idx").alias("n_scores"))
-    for rows, name in ((windows, "n_windows"), (logits, "n_logits")):
-        counts = counts.join(rows.groupBy("rec_id").agg(F.count("*").alias(name)), "rec_id", "left")
-    return counts.fillna(0)
-
-
 def vad_annotate_audio(
     spark: SparkSession,
     data_dir: str,
@@ -194,7 +150,7 @@ def vad_annotate_audio(
 ) -> DataFrame:
     """Find speech in the archive's audio and write it to new sidecars, as :func:`annotate_wav_folder` does."""
     output_dir = output_dir or new_folder(spark, "speech")
-    recordings = read_table(spark, data_dir, "recordings", spread=True)
+    recordings = located(read_table(spark, data_dir, "recordings"))
     relative_path = escape_path(F.col("wav_path"))
     sidecar_dir = sidecar_dir or f"{output_dir}/sidecars"
     return _write_speech_sidecars(recordings, relative_path, sidecar_dir, output_dir, speech_model, tier)
@@ -211,7 +167,8 @@ def annotate_wav_folder(
 ) -> DataFrame:
     """Give every WAV file that has no sidecar a new one with its speech regions, and return those regions.
 
-    Sidecars are written beside the audio, or under ``sidecar_dir``; existing ones are never touched.
+    Sidecars are written beside the audio, or under ``sidecar_dir``; existing ones are never touched. To add to
+    those as well, use :func:`speechtables.plans.folders.update_speech_sidecars`.
     ``speech_model`` gets 16 kHz audio and gives a probability per 20 ms; without one, loudness decides. The
     frame scores and the quarantine go to ``output_dir/scores``.
     """
@@ -230,15 +187,9 @@ def _write_speech_sidecars(
 ) -> DataFrame:
     files = sidecar_names(recordings, relative_path)
     pending = materialize(files.filter(file_size(recordings.sparkSession, sidecar_dir, F.col("name")).isNull()))
-    recordings = prefilter(recordings, pending, "rec_id")
-    if speech_model is None:
-        scores = inference.loudness_scores(recordings)
-    else:
-        scores = inference.speech_scores(recordings, speech_model, _FRAME_SAMPLES)
+    scores = inference.frame_scores(recordings.join(pending.select("rec_id"), "rec_id", "left_semi"), speech_model)
     scores = accepted(write_screened(scores, f"{output_dir}/scores"))
-
-    found = speech_regions(scores, SpeechRule(frame_samples=_FRAME_SAMPLES)).withColumn("annotation", F.lit(""))
-    regions = write_table(as_tier(lookup(found, pending, ["rec_id"], "left_semi"), tier), f"{output_dir}/regions")
+    regions = write_table(as_tier(inference.scored_speech(scores), tier), f"{output_dir}/regions")
     readable = pending.join(scores.select("rec_id").distinct(), "rec_id")
     eaf_writer.write_documents(
         regions.union(empty_tiers(pending, tier)), eaf_writer.with_new_outline(readable), sidecar_dir

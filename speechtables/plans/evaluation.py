@@ -13,7 +13,7 @@ from speechtables.operators.rescoring import Fusion
 from speechtables.operators.training_sets import Schedule
 from speechtables.plans.language_models import DECODER_MODEL, stored_model
 from speechtables.sources.tables import read_table, write_table
-from speechtables.sources.text_files import write_result_csv
+from speechtables.sources.text_files import write_error_rates
 from speechtables.workspace import new_folder
 
 
@@ -28,13 +28,9 @@ def asr_evaluate_runs(spark: SparkSession, data_dir: str, *, output_dir: str | N
         read_table(spark, data_dir, name) for name in ("eval_runs", "transcripts", "hypotheses")
     )
     write_table(evaluation.unmatched_utterances(runs, transcripts, hypotheses), f"{output_dir}/unmatched")
-    named = rated_runs(spark, data_dir, runs).withColumns(
-        {"model": base_name(F.col("model_path")), "testset": base_name(F.col("test_tsv"))}
-    )
     columns = ["run_id", "model", "model_lm", "testset", "n_pairs", "n_missing", "wer", "cer"]
-    rates = write_table(named.select(*columns), f"{output_dir}/rates")
-    rounded = rates.select("model", "model_lm", "testset", *(F.bround(rate, 3).alias(rate) for rate in ("wer", "cer")))
-    write_result_csv(rounded, output_dir, "error_rates.csv", F.struct("testset", "model", "model_lm"))
+    rates = write_table(rated_runs(spark, data_dir, runs).select(*columns), f"{output_dir}/rates")
+    write_error_rates(rates, output_dir, "error_rates.csv")
     return rates
 
 
@@ -102,8 +98,9 @@ def nbest_weight_sweep(
 
 
 def rated_runs(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
-    """Some of the archive's runs with their error rates."""
-    return evaluation.run_error_rates(runs, _pairs(spark, data_dir, runs))
+    """Some of the archive's runs with their error rates, and the short names of their ``model`` and ``testset``."""
+    names = {"model": base_name(F.col("model_path")), "testset": base_name(F.col("test_tsv"))}
+    return evaluation.run_error_rates(runs, _pairs(spark, data_dir, runs)).withColumns(names)
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from speechtables.functions.paths import escape_path
 from speechtables.operators import language_model
+from speechtables.operators.backoff import evaluate_models
 from speechtables.operators.language_model import BigramModel, with_corpus_words
+from speechtables.plans.training import TEST_SET
 from speechtables.sources import arpa, filesystem
 from speechtables.sources.tables import read_table, write_table
-from speechtables.sources.text_files import read_lines, read_numbered_lines, write_lines
+from speechtables.sources.text_files import read_lines, read_numbered_lines, read_transcript_files, write_lines
 from speechtables.workspace import materialize, new_folder
 
 DECODER_MODEL = "lm/main.arpa"
@@ -87,11 +89,34 @@ def repair_arpa_files(spark: SparkSession, arpa_path: str, output_dir: str) -> D
     return _repair(read_numbered_lines(spark, arpa_path), output_dir)
 
 
+def arpa_evaluate_models(spark: SparkSession, data_dir: str, *, test_set: str = TEST_SET) -> DataFrame:
+    """Judge every ARPA model, at its full order, by how well it predicts a data set's transcripts."""
+    transcripts = read_table(spark, data_dir, "transcripts").filter(F.col("tsv_path") == test_set)
+    return _evaluate(_files(spark, data_dir, ".arpa", spread=True), transcripts)
+
+
+def evaluate_arpa_files(spark: SparkSession, arpa_path: str, tsv_path: str) -> DataFrame:
+    """Like :func:`arpa_evaluate_models`, for an ARPA file or a folder of them, and a transcript TSV file."""
+    return _evaluate(read_numbered_lines(spark, arpa_path), read_transcript_files(spark, tsv_path))
+
+
 def stored_model(spark: SparkSession, data_dir: str, model_file: str) -> BigramModel:
-    """The unigrams and bigrams of one of the archive's ARPA files."""
+    """One of the archive's ARPA files as a bigram model. A model of a higher order is refused.
+
+    The decoder's own model is a bigram model by definition, so longer entries in it are reported as stray lines.
+    """
     lines = read_table(spark, data_dir, "lm_lines").filter(F.col("file_path") == model_file)
     entries = arpa.distinct_entries(arpa.parse_lines(lines)).select("n", "ngram", "log10_prob", "backoff")
-    return BigramModel.from_entries(materialize(entries, ["n"]))
+    entries = materialize(entries, ["n"])
+    if not entries.filter(F.col("n") > 2).isEmpty():
+        if model_file != DECODER_MODEL:
+            raise ValueError(f"{model_file} is no bigram model. Use arpa_evaluate_models to score with higher orders.")
+        _log.warning("%s has stray entries of more than two words, which are not used.", model_file)
+    return BigramModel.from_entries(entries)
+
+
+def _evaluate(lines: DataFrame, transcripts: DataFrame) -> DataFrame:
+    return evaluate_models(arpa.distinct_entries(arpa.parse_lines(lines)), with_corpus_words(transcripts, "sentence"))
 
 
 def _files(spark: SparkSession, data_dir: str, extension: str, *, spread: bool = False) -> DataFrame:

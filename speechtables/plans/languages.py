@@ -3,21 +3,35 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechtables.operators import sampling
+from speechtables.functions.timing import LANGUAGE_PAD_MS
+from speechtables.kernels import stand_ins
+from speechtables.operators import inference, sampling
 from speechtables.operators.clips import labelled_clips, language_balance, screen_clips
 from speechtables.operators.few_shot import ALL_CLIPS, replicate_scores
+from speechtables.operators.inference import ModelLoader
+from speechtables.operators.intervals import REGION
 from speechtables.operators.languages import MAX_ITERATIONS, LanguageClassifier, pool_windows
 from speechtables.operators.partitioning import lookup
 from speechtables.operators.statistics import classification_report
-from speechtables.operators.tiers import SPEECH_TIER, tier_regions
+from speechtables.operators.tiers import (
+    HAND_LANGUAGE_TIER,
+    LANGUAGE_TIER,
+    SPEECH_TIER,
+    as_tier,
+    on_tier,
+    tier_regions,
+    tier_texts,
+)
 from speechtables.sources import filesystem
-from speechtables.sources.tables import read_table, write_screened, write_table
+from speechtables.sources.tables import accepted, read_table, write_screened, write_table
 from speechtables.sources.text_files import write_result_csv
+from speechtables.sources.wav import read_wav_folder
 from speechtables.workspace import materialize, new_folder
 
 # The numbers of training clips per language that few-shot studies try, and the share of clips they hold out.
@@ -130,7 +144,7 @@ def sli_kshot_experiment(
     """Measure the held-out weighted F1 for k training clips per language (-1: all), over many random splits.
 
     ``output_dir`` receives the labelled ``embeddings``, the scores as ``f1.csv``, and in ``short_replicates``
-    the cases without a score because a language had too few clips.
+    the cases without a score because a language had too few clips. Its table ``scores`` says which fits converged.
     """
     output_dir = output_dir or new_folder(spark, "few-shot")
     labelled = _labelled(spark, data_dir).select("clip_id", "wav_path", "lang", "embedding")
@@ -138,7 +152,59 @@ def sli_kshot_experiment(
     scores = write_table(replicate_scores(clips, n_replicates, ks, TEST_PCT), f"{output_dir}/scores")
     write_result_csv(scores.select("i", "k", "f1"), output_dir, "f1.csv", F.struct("i", "k"))
     write_table(scores.filter(F.col("f1").isNull()).select("i", "k"), f"{output_dir}/short_replicates")
-    return scores
+    if n_unconverged := scores.filter(F.col("f1").isNotNull() & ~F.col("converged")).count():
+        logging.getLogger(__name__).warning("%d fits did not converge; see %s/scores.", n_unconverged, output_dir)
+    return scores.drop("converged")
+
+
+def sli_annotate_audio(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    encoder: ModelLoader = stand_ins.mean_spectrum,
+) -> DataFrame:
+    """Train on the audio of the hand-labelled regions, then label every speech region from its own audio.
+
+    ``output_dir`` receives the ``classifier``, the new ``tiers``, and the embeddings of the training ``clips`` and
+    of the ``regions``, each with a quarantine. Recordings without a speech tier are listed in ``missing_tier``.
+    Without any training clip, no region is labelled.
+    """
+    output_dir = output_dir or new_folder(spark, "languages")
+    recordings, annotations = (read_table(spark, data_dir, name) for name in ("recordings", "annotations"))
+    detected = annotations.filter(on_tier(SPEECH_TIER)).select("rec_id").distinct()
+    write_table(recordings.select("rec_id").join(detected, "rec_id", "left_anti"), f"{output_dir}/missing_tier")
+
+    def embedded(regions: DataFrame, pad_ms: int, name: str) -> DataFrame:
+        encoded = inference.excerpt_embeddings(recordings, regions, encoder, pad_ms)
+        return accepted(write_screened(_with_embedding_problem(encoded), f"{output_dir}/{name}"))
+
+    labels = tier_texts(annotations, HAND_LANGUAGE_TIER).filter(F.col("annotation") != "")
+    clips = embedded(labels.select(*REGION).distinct(), 0, "clips")
+    regions = embedded(tier_regions(annotations, SPEECH_TIER), LANGUAGE_PAD_MS, "regions")
+    if clips.isEmpty():
+        return write_table(annotations.limit(0), f"{output_dir}/tiers")
+    examples = clips.join(labels.withColumnRenamed("annotation", "lang"), list(REGION))
+    classifier = LanguageClassifier.fit(examples).save(spark, f"{output_dir}/classifier")
+    labelled = classifier.predict(regions).withColumnRenamed("predicted_lang", "annotation")
+    return write_table(as_tier(labelled, LANGUAGE_TIER), f"{output_dir}/tiers")
+
+
+def train_from_wav_clips(
+    spark: SparkSession, clips_dir: str, classifier_dir: str, *, encoder: ModelLoader = stand_ins.mean_spectrum
+) -> DataFrame:
+    """Train and save the classifier on a folder with one subfolder of WAV clips per language; return its predictions.
+
+    ``classifier_dir/clips`` has the embeddings, and a quarantine of misplaced, unreadable and too short files.
+    """
+    files = read_wav_folder(spark, clips_dir)
+    lang = F.nullif(F.regexp_extract("relative_path", r"^([^/]+)/[^./][^/]*\z", 1), F.lit(""))
+    named = files.select("rec_id", F.col("relative_path").alias("wav_path"), lang.alias("lang"))
+    encoded = _with_embedding_problem(inference.file_embeddings(files, encoder, resample=True)).join(named, "rec_id")
+    problem = F.when(F.col("lang").isNull(), "misplaced").otherwise(F.col("problem"))
+    clips = accepted(write_screened(encoded.withColumn("problem", problem), f"{classifier_dir}/clips"))
+    reloaded = LanguageClassifier.fit(clips).save(spark, classifier_dir)
+    return reloaded.predict(clips).select("wav_path", "lang", "predicted_lang", "probability")
 
 
 def saved_classifier(
@@ -155,5 +221,9 @@ def saved_classifier(
     return LanguageClassifier.load(spark, classifier_dir)
 
 
+def _with_embedding_problem(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("problem", F.coalesce("problem", F.when(F.col("embedding").isNull(), "no_embedding")))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_clips(read_table(spark, data_dir, "clips"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechtables.functions.numbers import is_finite, or_zero
-from speechtables.functions.paths import base_name
 from speechtables.operators import statistics
 from speechtables.operators.evaluation import finished
 from speechtables.operators.few_shot import ALL_CLIPS
@@ -15,7 +14,7 @@ from speechtables.plans.evaluation import rated_runs
 from speechtables.plans.languages import FEW_SHOT_SIZES
 from speechtables.plans.training import TEST_SET
 from speechtables.sources.tables import read_table, write_table
-from speechtables.sources.text_files import read_error_rates, read_few_shot_results
+from speechtables.sources.text_files import read_error_rates, read_few_shot_results, write_error_rates
 from speechtables.workspace import materialize, new_folder
 
 
@@ -73,12 +72,27 @@ def report_training_size(
     report = (
         rated_runs(spark, data_dir, runs)
         .join(minutes, "train_tsv", "left")
-        .withColumns({"model": base_name(F.col("model_path")), "train_minutes": or_zero("minutes")})
+        .withColumn("train_minutes", or_zero("minutes"))
         .select("run_id", "model", "model_lm", "train_minutes", "wer", "cer")
     )
     return _publish(report, output_dir)
 
 
+def report_results_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Save the finished models' error rates as ``output_dir/error_rates.csv``, and report its fixed test set."""
+    output_dir = output_dir or new_folder(spark, "report")
+    rates = rated_runs(spark, data_dir, finished(read_table(spark, data_dir, "eval_runs")))
+    write_error_rates(materialize(rates), output_dir, "error_rates.csv")
+    return report_test_set_csv(spark, f"{output_dir}/error_rates.csv", output_dir=output_dir)
+
+
+def report_test_set_csv(
+    spark: SparkSession, csv_path: str, *, output_dir: str | None = None, testset: str = "test.tsv"
+) -> DataFrame:
+    """Report the error rates on one test set from saved CSV files, without needing the transcripts again."""
+    return _publish(read_error_rates(spark, csv_path).filter(F.col("testset") == testset), output_dir)
+
+
 def report_cross_validation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, test_set: str = TEST_SET
 ) -> DataFrame:

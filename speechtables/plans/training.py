@@ -5,19 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechtables.functions.timing import SAMPLES_PER_MS
 from speechtables.functions.vocabulary import STOCK_VOCABULARY, WORD_DELIMITER
-from speechtables.operators import sampling, training_sets
+from speechtables.operators import audio, sampling, training_sets
 from speechtables.operators.evaluation import finished
+from speechtables.operators.intervals import REGION
 from speechtables.operators.partitioning import lookup
+from speechtables.operators.tiers import HAND_TEXT_TIER, tier_texts
 from speechtables.operators.training_sets import Schedule
 from speechtables.sources import filesystem
 from speechtables.sources.keyed_table import KeyedTable
 from speechtables.sources.named_files import write_files
 from speechtables.sources.tables import accepted, read_table, write_screened, write_table
 from speechtables.sources.text_files import read_transcript_files, write_transcript_files
+from speechtables.sources.wav import located
 from speechtables.workspace import materialize, new_folder
 
 # The archive's main split.
@@ -154,8 +158,43 @@ def padded_label_batches(
     output_dir = output_dir or new_folder(spark, "batches")
     examples = training_sets.usable_lines(_data_sets(spark, data_dir, train_set), read_table(spark, data_dir, "clips"))
     batched = training_sets.encoded(training_sets.length_batches(examples, batch_size), STOCK_VOCABULARY)
-    batches = training_sets.padded(batched).select("line_id", "wav_path", "batch_no", "slot", "labels", "input_padding")
-    return write_table(batches, f"{output_dir}/batches").drop("wav_path")
+    batches = training_sets.padded(batched, ["tsv_path", "batch_no"], "input_length")
+    columns = ("line_id", "wav_path", "batch_no", "slot", "labels", "input_padding")
+    return write_table(batches.select(*columns), f"{output_dir}/batches").drop("wav_path")
+
+
+def asr_audio_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tier: str = HAND_TEXT_TIER,
+    batch_size: int = Schedule.batch_size,
+) -> DataFrame:
+    """Collate hand-transcribed regions into batches of normalised, padded audio with masks and padded labels.
+
+    ``output_dir`` receives the ``batches``, and in ``transcripts`` a quarantine of those without usable audio.
+    Batches are planned from lengths alone, and samples are written by the task that decodes them.
+    """
+    output_dir = output_dir or new_folder(spark, "batches")
+    recordings = located(read_table(spark, data_dir, "recordings"))
+    texts = tier_texts(read_table(spark, data_dir, "annotations"), tier)
+    lengths = audio.model_lengths(recordings.join(texts.select("rec_id").distinct(), "rec_id"))
+
+    def sample_at(time: str) -> Column:
+        """A millisecond has many samples, so limiting the time first changes nothing but rules out overflow."""
+        return F.least(F.least(time, "n_file_samples") * SAMPLES_PER_MS, "n_file_samples")
+
+    has_audio = F.col("n_file_samples").isNotNull()
+    measured = lookup(texts, lengths, ["rec_id"], "left")
+    measured = measured.withColumn("n_samples", F.when(has_audio, sample_at("end_ms") - sample_at("start_ms")))
+    problem = F.coalesce("problem", F.when(~has_audio, "no_audio").when(F.col("n_samples") == 0, "past_the_end"))
+    usable = accepted(write_screened(measured.withColumn("problem", problem), f"{output_dir}/transcripts"))
+
+    planned = training_sets.audio_batch_plan(usable.drop("n_file_samples"), STOCK_VOCABULARY, batch_size)
+    batches = training_sets.with_padded_audio(audio.model_inputs(recordings, planned))
+    columns = (*REGION, "annotation", "batch_no", "slot", "n_samples", "input_values", "attention_mask", "labels")
+    return write_table(batches.select(*columns), f"{output_dir}/batches")
 
 
 def training_size_ladder(

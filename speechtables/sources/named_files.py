@@ -6,7 +6,6 @@ Spark's own writers choose the file names, so tasks write these through Arrow's
 from __future__ import annotations
 
 import hashlib
-import io
 import posixpath
 import re
 import shutil
@@ -18,24 +17,28 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from speechtables.functions.paths import unescape_path
 from speechtables.operators.partitioning import task_count
 from speechtables.sources import filesystem
+from speechtables.workspace import materialize
 
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
+_STAGING_FOLDER = re.compile("/_staging-[0-9a-f]{32}(/|$)")
 
-def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+
+def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = (), *, replace: bool = False) -> None:
     """Write one file per ``name``, a path relative to ``folder``: its ``content`` values in ``order``.
 
     The chunks are sorted by range, so a large file is produced by many tasks; all that is left for a single
     task is to stream the finished parts one after the other. A file takes its name only when it is
-    complete. An existing file is never replaced: it is an error unless it has the same content, as it does when
+    complete. Without ``replace``, an existing file is an error unless it has the same content, as it does when
     a task or job is repeated.
     """
     spark = chunks.sparkSession
@@ -56,7 +59,7 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
 
     def publish_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            publish(uri, staging, zip(*batch.to_pydict().values()))
+            publish(uri, staging, zip(*batch.to_pydict().values()), replace)
             yield batch
 
     storage.create_dir(staging)
@@ -66,16 +69,24 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
         storage.delete_dir(staging)
 
 
-def file_content(spark: SparkSession, folder: str, name: Column) -> Column:
-    """The bytes of the file ``name`` inside ``folder``. Tasks open the files; nothing lists the folder."""
-    uri = filesystem.qualified(spark, folder)
+def with_content(files: DataFrame, uri: str, name: str) -> DataFrame:
+    """Add the bytes of the file at each row's ``uri`` as the column ``name``; null for null.
 
-    @F.arrow_udf("binary")
-    def read(names: pa.Array) -> pa.Array:
-        storage, root = open_storage(uri)
-        return pa.array([read_bytes(storage, _inside(root, name)) for name in names.to_pylist()], pa.binary())
+    Tasks read the files, and pass them on a few megabytes at a time.
+    """
 
-    return read(name)
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, own in enumerate(batch[uri].to_pylist(), 1):
+                contents.append(own and read_bytes(*open_storage(own)))
+                n_bytes += len(contents[-1] or b"")
+                if n_bytes >= COPY_BUFFER_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column(name, pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    spread = files.repartition(task_count(files.sparkSession))
+    return spread.mapInArrow(read, StructType([*files.schema, *StructType.fromDDL(f"{name} binary")]))
 
 
 def file_size(spark: SparkSession, folder: str, name: Column) -> Column:
@@ -91,36 +102,6 @@ def file_size(spark: SparkSession, folder: str, name: Column) -> Column:
     return measure(name)
 
 
-def file_lines(files: DataFrame, folder: str, split_bytes: int) -> DataFrame:
-    """Each row of ``files`` (``name``, ``n_bytes``) once per ``line``, ordered by ``bucket`` and ``line_no``.
-
-    A file is read in splits, by different tasks. A line belongs to the split in which it starts.
-    """
-    uri = filesystem.qualified(files.sparkSession, folder)
-
-    def lines_from(name: str, start: int) -> list[str]:
-        storage, root = open_storage(uri)
-        with io.BufferedReader(storage.open_input_file(_inside(root, name))) as stream:
-            stream.seek(max(0, start - 1))
-            position = start - 1 + len(stream.readline()) if start else 0
-            if position >= start + split_bytes:
-                return []
-            text = stream.read(start + split_bytes - position - 1) + stream.readline()
-        return text.decode().removesuffix("\n").split("\n") if text else []
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            lines = lines_from(split["name"][0].as_py(), split["bucket"][0].as_py())
-            yield split.append_column("lines", pa.array([lines], pa.list_(pa.string())))
-
-    splits = files.withColumn("bucket", F.explode(F.sequence(F.lit(0), "n_bytes", F.lit(split_bytes))))
-    return (
-        splits.repartition(task_count(files.sparkSession))
-        .mapInArrow(read, f"{splits.schema.toDDL()}, lines array<string>")
-        .select(*splits.columns, F.posexplode("lines").alias("line_no", "line"))
-    )
-
-
 def scanned_name(spark: SparkSession, path: str) -> Column:
     """In a file scan of ``path``, each file's name relative to it; the bare name if ``path`` is the file."""
     prefix = filesystem.qualified(spark, path).rstrip("/") + "/"
@@ -130,12 +111,37 @@ def scanned_name(spark: SparkSession, path: str) -> Column:
     )
 
 
-def scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``name``, ``modified_at`` and ``content`` of all files under ``folder`` that match a glob."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        scanned_name(spark, folder).alias("name"), F.col("modificationTime").alias("modified_at"), "content"
-    )
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The relative ``name``, ``uri`` and ``modified_at`` of the file ``path``, or of all files under that folder.
+
+    Tasks share out the subfolders. Unlike Spark's own scans, this also finds empty files and names that start
+    with a dot or an underscore. The list is stored, so it does not change when files are added later.
+    """
+    uri = filesystem.qualified(spark, path).rstrip("/")
+    if not filesystem.exists(spark, uri):
+        raise FileNotFoundError(f"{path} does not exist.")
+    schema = "name string, uri string, modified_at timestamp, is_folder boolean"
+
+    def open_folders(recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_storage(uri)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for folder in batch.filter(batch["is_folder"])["name"].to_pylist():
+                own = storage.get_file_info(f"{root}/{folder}".rstrip("/"))
+                entries = [own] if own.is_file else storage.get_file_info(FileSelector(own.path, recursive=recursive))
+                tails = (entry.path.removeprefix(root) for entry in entries)
+                rows = [
+                    (tail[1:] or entry.base_name, uri + tail, entry.mtime, not entry.is_file)
+                    for entry, tail in zip(entries, tails)
+                    if entry.type in (FileType.File, FileType.Directory) and not _STAGING_FOLDER.search(tail)
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
+
+    found = spark.range(1, numPartitions=1).select(F.lit("").alias("name"), F.lit(True).alias("is_folder"))
+    found = found.to(StructType.fromDDL(schema))
+    for is_last_level in (False, False, True):
+        found = found.mapInArrow(partial(open_folders, is_last_level), schema).repartition(task_count(spark), "name")
+    return materialize(found.filter(~F.col("is_folder")).drop("is_folder"))
 
 
 def open_storage(uri: str) -> tuple[FileSystem, str]:
@@ -161,6 +167,8 @@ def _inside(root: str, name: str) -> str:
 def _write_parts(uri: str, staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write this task's stretch of every file under a name that no other attempt uses."""
     storage, _ = open_storage(uri)
+    if storage.get_file_info(staging).type != FileType.Directory:
+        raise FileNotFoundError(f"{uri} is not on storage that all executors share.")
     part_no = TaskContext.get().partitionId()
     attempt = f"{staging}/{uuid4().hex}"
     storage.create_dir(attempt)
@@ -180,14 +188,14 @@ def _joined_by_name(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScala
     return zip(names.values.to_pylist(), pc.binary_join(contents, pa.scalar(b"", batch["content"].type)))
 
 
-def publish(uri: str, staging: str, files: Iterable[tuple[str, Sequence[str]]]) -> None:
+def publish(uri: str, staging: str, files: Iterable[tuple[str, Sequence[str]]], replace: bool = False) -> None:
     """Give each file, a name with its parts in order, its place under ``uri``. Safe to repeat."""
     storage, root = open_storage(uri)
     for name, parts in files:
         target = _inside(root, name)
         whole = parts[0] if len(parts) == 1 else _concatenate(storage, parts, f"{staging}/{uuid4().hex}")
         is_waiting, is_taken = (entry.is_file for entry in storage.get_file_info([whole, target]))
-        if not is_taken:
+        if not is_taken or (replace and is_waiting):
             storage.create_dir(posixpath.dirname(target))
             storage.move(whole, target)
         elif is_waiting and _checksum(storage, whole) != _checksum(storage, target):

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from speechtables.functions.numbers import round_exactly
 from speechtables.functions.vocabulary import STOCK_VOCABULARY, Vocabulary
 from speechtables.operators.ordering import with_preceding
+from speechtables.operators.partitioning import lookup
 from speechtables.sources import filesystem
-from speechtables.sources.named_files import scanned_name, write_files
+from speechtables.sources.named_files import list_files, open_storage, scanned_name, write_files
 from speechtables.workspace import materialize
 
-TSV_HEADER = "path\tsentence"
-TSV_FIELDS = "struct<wav_path: string, sentence: string>"
+# The columns of a transcript table, all text, and their names in a TSV file.
+TSV_COLUMNS = {"wav_path": "path", "sentence": "sentence"}
 
 FEW_SHOT_CSV_SCHEMA = "i int, k int, f1 double"
 ERROR_RATE_CSV_SCHEMA = "model string, model_lm boolean, testset string, wer double, cer double"
@@ -26,6 +34,7 @@ _STRICT_CSV = {
     "mode": "FAILFAST",
     "escape": '"',
 }
+_VERBATIM_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,13 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with ``line_no`` from 1. Large files are still read in many splits."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        scanned_name(spark, path).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("bucket"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = with_preceding(materialize(lines), ["file_path"], ["arrival"], count="n_before")
+    numbered = with_preceding(materialize(_placed_lines(spark, path)), ["file_path"], ["arrival"], count="n_before")
     return numbered.select("file_path", (F.col("n_before") + 1).alias("line_no"), "line_text")
 
 
@@ -61,28 +64,35 @@ def write_transcript_files(transcripts: DataFrame, name: Column, folder: str) ->
 
     Nothing is quoted. Tabs and line breaks inside a field become spaces, and nulls empty fields.
     """
-    fields = (F.translate(F.coalesce(field, F.lit("")), "\t\r\n", "   ") for field in ("wav_path", "sentence"))
+    fields = (F.translate(F.coalesce(field, F.lit("")), "\t\r\n", "   ") for field in TSV_COLUMNS)
     lines = transcripts.select(name, "line_id", F.concat_ws("\t", *fields)).toDF("name", "line_no", "line_text")
-    write_lines(lines, folder, TSV_HEADER)
+    write_lines(lines, folder, "\t".join(TSV_COLUMNS.values()))
 
 
 def read_transcript_files(spark: SparkSession, path: str) -> DataFrame:
     """``tsv_path``, ``wav_path`` and ``sentence`` of every data line. Empty fields are null; all else is kept.
 
+    The columns ``path`` and ``sentence`` are found by each file's header; a file without them is an error.
     Spark's CSV reader drops lines that hold only white space unless it reads each file in one task, so the
     lines are split here. A data line may look like the header; only one such line per file is dropped.
     """
-    lines = read_lines(spark, path).filter(F.col("line_text") != "")
-    is_header = F.col("line_text") == TSV_HEADER
-    look_alikes = (
-        lines.filter(is_header)
-        .groupBy("file_path")
-        .agg(F.explode(F.array_repeat(F.lit(TSV_HEADER), (F.count("*") - 1).cast("int"))).alias("line_text"))
+    lines = _placed_lines(spark, path).filter(F.col("line_text") != "")
+    names = F.split("header", "\t")
+    headers = materialize(
+        lines.groupBy("file_path")
+        .agg(F.min(F.struct("bucket", "arrival", "line_text"))["line_text"].alias("header"))
+        .withColumns({field: F.array_position(names, name).cast("int") - 1 for field, name in TSV_COLUMNS.items()})
     )
-    parts = F.split("line_text", "\t", 2)
-    fields = F.struct(*(F.nullif(F.get(parts, place), F.lit("")) for place in range(2))).cast(TSV_FIELDS)
-    data = lines.filter(~is_header).unionByName(look_alikes)
-    return data.select(F.col("file_path").alias("tsv_path"), fields.alias("fields")).select("tsv_path", "fields.*")
+    if lacking := headers.filter(F.least(*TSV_COLUMNS) < 0).first():
+        raise ValueError(f"The header of {lacking.file_path} lacks one of the columns {list(TSV_COLUMNS.values())}.")
+
+    lines = lookup(lines.select("file_path", "line_text"), headers, ["file_path"])
+    is_header = F.col("line_text") == F.col("header")
+    header_lines = headers.withColumn("line_text", F.col("header")).select(lines.columns)
+    look_alikes = lines.filter(is_header).exceptAll(header_lines)
+    data = lines.filter(~is_header).union(look_alikes).withColumn("parts", F.split("line_text", "\t"))
+    fields = (F.nullif(F.get("parts", field), F.lit("")).alias(field) for field in TSV_COLUMNS)
+    return data.select(F.col("file_path").alias("tsv_path"), *fields)
 
 
 def read_vocabulary(spark: SparkSession, path: str | None) -> Vocabulary:
@@ -98,12 +108,43 @@ def read_few_shot_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_error_rates(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files of recogniser evaluations."""
-    return spark.read.csv(path, ERROR_RATE_CSV_SCHEMA, **_STRICT_CSV)
+    """The CSV files of recogniser evaluations. Columns are found by each file's header, and a missing one is an error.
+
+    Spark's CSV reader goes by position and would take another file's columns for the first one's.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(ERROR_RATE_CSV_SCHEMA))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parsing = csv.ParseOptions(newlines_in_values=True)
+        columns = csv.ConvertOptions(column_types=schema, include_columns=schema.names)
+        for storage, file in (open_storage(uri) for batch in batches for uri in batch["uri"].to_pylist()):
+            with storage.open_input_file(file) as stream:
+                yield from csv.open_csv(stream, parse_options=parsing, convert_options=columns)
+
+    return list_files(spark, path).filter(F.col("name").endswith(".csv")).mapInArrow(read, ERROR_RATE_CSV_SCHEMA)
+
+
+def write_error_rates(rates: DataFrame, folder: str, name: str) -> None:
+    """Write ``model``, ``model_lm``, ``testset`` and the two error rates, at three decimals, as a CSV file."""
+    flag = F.initcap(F.col("model_lm").cast("string")).alias("model_lm")
+    rounded = (round_exactly(F.col(rate), 3).alias(rate) for rate in ("wer", "cer"))
+    order = F.struct("testset", "model", "model_lm", "wer", "cer")
+    write_result_csv(rates.select("model", flag, "testset", *rounded), folder, name, order)
 
 
 def write_result_csv(rows: DataFrame, folder: str, name: str, order: Column) -> None:
-    """Write a result table, sorted by ``order``, as one CSV file with a header."""
-    text = F.to_csv(F.struct(*rows.columns), {"escape": '"'})
-    lines = rows.select(F.lit(name).alias("name"), order.alias("line_no"), text.alias("line_text"))
-    write_lines(lines, folder, ",".join(rows.columns))
+    """Write a result table, sorted by ``order``, as one CSV file with a header, even if it has no rows."""
+    text = F.to_csv(F.struct(*rows.columns), _VERBATIM_CSV)
+    lines = rows.select(order.alias("line_no"), text.alias("line_text"))
+    header = rows.sparkSession.range(1).select(F.lit(",".join(rows.columns)).alias("line_text"))
+    write_lines(lines.unionByName(header, allowMissingColumns=True).withColumn("name", F.lit(name)), folder)
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with a ``bucket`` and an ``arrival`` that together give the order within a file."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        scanned_name(spark, path).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("bucket"),
+        F.monotonically_increasing_id().alias("arrival"),
+        F.col("value").alias("line_text"),
+    )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
 
 STOCK_LETTERS = "_^$? abcdefghijklmnopqrstuvwxyz'"
 LANGUAGES = ("eng", "eng-x", "qaa")
+PITCHES = {"eng": 500, "qaa": 3000}
 
 
 def at(minutes: float) -> datetime:
@@ -70,3 +72,21 @@ def eaf_text(tiers: dict[str, list[tuple]], more_slots: str = "", more_tiers: st
         body.append("</TIER>")
     order = f"<TIME_ORDER>{''.join(slots)}{more_slots}</TIME_ORDER>"
     return f"<ANNOTATION_DOCUMENT>{order}{''.join(body)}{more_tiers}</ANNOTATION_DOCUMENT>"
+
+
+def utterance(lang: str, seconds: float, rate: int = 16000) -> np.ndarray:
+    """Made-up speech, in which a language is a pitch."""
+    return 0.4 * np.sin(2 * np.pi * PITCHES[lang] * np.arange(round(seconds * rate)) / rate)
+
+
+def hears_hi() -> Callable:
+    """The loader of a made-up recogniser that hears 'hi' in everything."""
+    first, later = logits_for("h"), logits_for("i")
+    return lambda: lambda samples: [first, *[later] * (len(samples) // 320 - 1)]
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)

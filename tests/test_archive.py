@@ -8,24 +8,10 @@ import numpy as np
 import pytest
 
 from speechtables.kernels import stand_ins
-from speechtables.plans import annotation, archive, audio, evaluation, sidecars
+from speechtables.plans import annotation, archive, evaluation, sidecars
 from tests import brute_force
-from tests.builders import eaf_text, logits_for, wav_file
-from tests.support import as_rows, assert_same_rows
-
-# In this made-up archive, a language is a pitch.
-PITCHES = {"eng": 500, "qaa": 3000}
-
-
-def utterance(lang: str, seconds: float, rate: int = 16000) -> np.ndarray:
-    return 0.4 * np.sin(2 * np.pi * PITCHES[lang] * np.arange(round(seconds * rate)) / rate)
-
-
-def write_files(folder: Path, contents: dict[str, bytes]) -> str:
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
+from tests.builders import PITCHES, eaf_text, hears_hi, utterance, wav_file, write_files
+from tests.support import archive_rows, as_rows, assert_same_rows
 
 
 @pytest.fixture
@@ -34,29 +20,26 @@ def clips_dir(tmp_path: Path) -> str:
     return write_files(tmp_path / "clips", {**clips, "eng/broken.wav": b"no audio"})
 
 
-@pytest.fixture
-def recogniser():
-    """Hears 'hi' in everything."""
-    first, later = logits_for("h"), logits_for("i")
-    return lambda: lambda samples: [first, *[later] * (len(samples) // 320 - 1)]
-
+def test_tapes_become_sidecars_with_all_tiers_beside_the_hand_made_ones(spark, clips_dir, tmp_path):
+    def any_sound():
+        return lambda samples: samples[: len(samples) // 270 * 270].reshape(-1, 270).any(axis=1)
 
-def test_tapes_become_sidecars_with_all_tiers_beside_the_hand_made_ones(spark, clips_dir, recogniser, tmp_path):
     pause = np.zeros(8640)
     tape = wav_file(np.concatenate([pause, utterance("eng", 0.54), pause, utterance("qaa", 0.54), pause]))
-    notes = eaf_text({"notes": [(0, 9, "café")]}).encode()
+    notes = ('<?xml version="1.0" encoding="ISO-8859-1"?>' + eaf_text({"notes": [(0, 9, "café")]})).encode("latin-1")
     tapes = write_files(tmp_path / "tapes", {"north/a.wav": tape, "north/a.eaf": notes, "b.wav": tape})
     data_dir, store = f"{tmp_path}/archive", {"store_dir": f"{tmp_path}/store"}
 
     recordings = archive.import_recordings(spark, tapes, data_dir)
     archive.import_clips(spark, clips_dir, data_dir)
-    audio.neural_annotate_audio(spark, data_dir, output_dir=data_dir, recogniser=recogniser)
+    assert archive.import_model_outputs(spark, data_dir, any_sound, stand_ins.mean_spectrum, hears_hi()).isEmpty()
     annotation.vad_annotate_new(spark, data_dir, **store)
     annotation.sli_annotate_new(spark, data_dir, encoder=stand_ins.mean_spectrum, **store)
     annotation.asr_annotate_new(spark, data_dir, **store)
     sidecars.eaf_add_tiers(spark, data_dir, output_dir=f"{tmp_path}/out", **store)
 
     assert_same_rows(recordings.select("wav_path", "collection_name"), [("north/a.wav", "north"), ("b.wav", None)])
+    assert {len(row[0]) for row in archive_rows(data_dir, "sli_windows", "embedding")} == {256}
     machine = {
         "_vad": [(540, 1080, ""), (1620, 2160, "")],
         "_sli": [(540, 1080, "eng"), (1620, 2160, "qaa")],
@@ -66,7 +49,7 @@ def test_tapes_become_sidecars_with_all_tiers_beside_the_hand_made_ones(spark, c
     assert written == {"a.eaf": {"notes": [(0, 9, "café")], **machine}, "b.eaf": machine}
 
 
-def test_a_recogniser_is_evaluated_with_and_without_language_model(spark, clips_dir, recogniser, tmp_path):
+def test_a_recogniser_is_evaluated_with_and_without_language_model(spark, clips_dir, tmp_path):
     data_dir = f"{tmp_path}/archive"
     lines = b"path\tsentence\nclips/eng/1.wav\tHi\nclips/eng/2.wav\thi all\nclips/eng/broken.wav\thi\n"
     archive.import_transcripts(spark, write_files(tmp_path / "sets", {"test.tsv": lines}), data_dir)
@@ -74,7 +57,7 @@ def test_a_recogniser_is_evaluated_with_and_without_language_model(spark, clips_
 
     for run_id, model_file in enumerate([None, "lm/main.arpa"]):
         archive.transcribe_test_set(
-            spark, clips_dir, data_dir, run_id, "m", recogniser, "sets/test.tsv", model_file=model_file
+            spark, clips_dir, data_dir, run_id, "m", hears_hi(), "sets/test.tsv", model_file=model_file
         )
 
     assert sorted(as_rows(evaluation.asr_evaluate_runs(spark, data_dir))) == [

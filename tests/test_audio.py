@@ -8,16 +8,21 @@ from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from speechtables.kernels.wav import Pcm, UnreadableAudio
 from speechtables.operators import audio as audio_operators
+from speechtables.operators import inference
 from speechtables.operators.inference import onnx_model
 from speechtables.plans import audio
+from speechtables.plans.languages import sli_annotate_audio
+from speechtables.plans.training import asr_audio_batches
 from speechtables.sources.tables import read_table
+from speechtables.sources.wav import located
 from tests import brute_force
 from tests.builders import at, bursts, chunk, wav_file
-from tests.support import archive_rows, as_rows, assert_same_rows, stored_rows, write_archive
+from tests.support import archive_rows, arrow_table, as_rows, assert_same_rows, frame, stored_rows, write_archive
 
 
 def rms(values: np.ndarray) -> float:
@@ -221,8 +226,8 @@ def test_loud_frames_become_regions_and_sidecars(spark, data_dir, tmp_path):
 
 def test_wav_folder_with_a_speech_model_keeps_existing_sidecars(spark, tmp_path):
     folder = tmp_path / "tapes"
-    (folder / "day 1").mkdir(parents=True)
-    for name in ("day 1/a.wav", "done.WAV"):
+    (folder / "_day 1").mkdir(parents=True)
+    for name in ("_day 1/_a.wav", "done.WAV"):
         (folder / name).write_bytes(wav_file(bursts(1, 8000, []), 8000))
     (folder / "done.eaf").write_text("edited by hand")
     (folder / "broken.wav").write_bytes(b"no audio")
@@ -233,32 +238,85 @@ def test_wav_folder_with_a_speech_model_keeps_existing_sidecars(spark, tmp_path)
     regions = audio.annotate_wav_folder(spark, str(folder), output_dir=f"{tmp_path}/out", speech_model=second_half)
 
     assert as_rows(regions.drop("rec_id")) == [("_vad", 500, 1000, "")]
-    written = (folder / "day 1/a.eaf").read_text()
-    assert brute_force.read_eaf(written)[1] == {"_vad": [(500, 1000, "")]} and f"{folder}/day 1/a.wav" in written
+    written = (folder / "_day 1/_a.eaf").read_text()
+    assert brute_force.read_eaf(written)[1] == {"_vad": [(500, 1000, "")]} and f"{folder}/_day 1/_a.wav" in written
     assert stored_rows(tmp_path / "out/scores/screening=quarantined", "problem") == [("not_wav",)]
     assert audio.annotate_wav_folder(spark, str(folder)).isEmpty()
     assert {path.name: path.read_text() for path in folder.rglob("*.eaf")} == {
-        "a.eaf": written, "done.eaf": "edited by hand"
+        "_a.eaf": written, "done.eaf": "edited by hand"
     }
 
 
-def test_model_outputs_become_archive_tables(spark, tmp_path):
-    content = wav_file(bursts(2.5, 44100, [(0.54, 1.08)]), 44100)
-    recordings = [
-        (1, "a.wav", None, at(0), content),
-        (2, "b.wav", None, at(0), b""),
-        (3, "c.wav", None, at(0), wav_file(np.zeros(0))),
-    ]
-    data_dir = write_archive(tmp_path / "archive", recordings=recordings)
-    output_dir = str(tmp_path / "out")
+def test_long_audio_gives_the_frames_of_one_call_on_the_whole(spark, tmp_path):
+    def convolution():
+        return lambda samples: np.lib.stride_tricks.sliding_window_view(samples, 400)[::320, [0, -1]]
+
+    content = wav_file(np.random.default_rng(0).uniform(0, 1, 66 * 16000) * np.linspace(0, 0.9, 66 * 16000))
+    recordings = read_table(spark, write_archive(tmp_path, recordings=[(1, "a", None, at(0), content)]), "recordings")
+    region = frame(spark, [(1, 1000, 66_000)], "rec_id bigint, start_ms bigint, end_ms bigint")
+    samples = brute_force.Audio.read(content).mono()
+
+    whole = convolution()(audio_operators.standardised(samples[16000:])).tolist()
+    logits = inference.region_logits(recordings, region, convolution)
+    assert_same_rows(logits.select("frame_idx", "logits"), list(enumerate(whole, 50)), 1e-6)
+    scores = inference.frame_scores(recordings, lambda: lambda heard: convolution()(heard)[:, 1])
+    assert_same_rows(scores.select("frame_idx", "score"), list(enumerate(convolution()(samples)[:, 1].tolist())))
+
+
+def test_audio_is_fetched_from_any_file_and_row_group(spark, tmp_path):
+    table = tmp_path / "odd name %41+" / "recordings.parquet"
+    table.mkdir(parents=True)
+    rows = [(n, f"{n}.wav", None, at(0), wav_file(np.zeros(n)) if n % 5 else None) for n in range(60)]
+    for half in (0, 1):
+        pq.write_table(arrow_table(rows[half::2], "recordings"), table / f"{half}.parquet", row_group_size=7)
+    wanted = located(read_table(spark, str(table.parent), "recordings")).filter("rec_id % 3 > 0")
+    lengths = audio_operators.model_lengths(wanted.union(wanted))
+    assert_same_rows(lengths, [(n, n, None) for n in range(60) if n % 5 and n % 3] * 2)
+
+
+def test_audio_batches_are_padded_with_zeros_and_masked(spark, tmp_path):
+    content = wav_file(np.random.default_rng(1).uniform(0, 0.5, 40))
+    texts = [(1, 0, 1, "b"), (1, 0, 1, "b"), (1, 0, 1, "A a!"), (1, 1, 2**62, "?"), (1, 3, 4, "x"), (2, 0, 1, "x")]
+    data_dir = write_archive(
+        tmp_path,
+        recordings=[(1, "a.wav", None, at(0), content), (2, "b.wav", None, at(0), b"")],
+        annotations=[(rec_id, "hand_text", *row) for rec_id, *row in [*texts, (3, 0, 1, "x")]],
+    )
 
+    def padded(start: int, end: int, length: int) -> tuple:
+        part, zeros = brute_force.Audio.read(content).mono()[start:end], [0] * (length - end + start)
+        values = (part - part.mean()) / math.sqrt(part.var() + 1e-7)
+        return len(part), [*values.tolist(), *map(float, zeros)], [1] * len(part) + zeros
+
+    expected = [
+        (1, 1, 2**62, "?", 0, 0, *padded(16, 40, 24), [-100] * 3),
+        (1, 0, 1, "A a!", 0, 1, *padded(0, 16, 24), [3, 4, 5]),
+        (1, 0, 1, "b", 1, 0, *padded(0, 16, 16), [6]),
+    ]
+    assert_same_rows(asr_audio_batches(spark, data_dir, output_dir=f"{tmp_path}/out", batch_size=2), expected, 1e-6)
     assert_same_rows(
-        audio.neural_annotate_audio(spark, data_dir, output_dir=output_dir), [(1, 148, 3, 27), (3, 0, 0, 0)]
+        stored_rows(tmp_path / "out/transcripts/screening=quarantined", "rec_id", "problem"),
+        [(1, "past_the_end"), (2, "not_wav"), (3, "no_audio")],
     )
 
-    speech = read_table(spark, output_dir, "vad_scores").filter("score > 0.5")
-    assert sorted(row.frame_idx for row in speech.collect()) == list(range(32, 64))
-    windows = read_table(spark, output_dir, "sli_windows").selectExpr("start_ms", "end_ms", "size(embedding)")
-    assert_same_rows(windows, [(0, 1000, 256), (1000, 2000, 256), (2000, 2500, 256)])
-    logits = read_table(spark, output_dir, "asr_logits").selectExpr("frame_idx", "size(logits)")
-    assert_same_rows(logits, [(frame_idx, 32) for frame_idx in range(27, 54)])
+
+def test_languages_from_audio_are_those_of_the_exact_optimum(spark, sample_dir):
+    clips, regions = (
+        {row[:3]: row[3] for row in as_rows(audio.region_audio_embed(spark, sample_dir, **options)) if row[3]}
+        for options in ({"tier": "hand_lang", "pad_ms": 0}, {})
+    )
+    hand_made = {(n, *rest) for n, tier, *rest in archive_rows(sample_dir, "annotations") if tier == "hand_lang"}
+    optimum = brute_force.Optimum.fit([(row[3], clips[row[:3]]) for row in hand_made if row[3] and row[:3] in clips])
+    expected = [(key[0], "_sli", *key[1:], optimum.predict(embedding)[0]) for key, embedding in regions.items()]
+    assert len(optimum.languages) > 1
+    assert_same_rows(sli_annotate_audio(spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize(("label", "expected"), [("qaa", [(1, "_sli", 300, 400, "qaa")]), ("", [])])
+def test_languages_from_audio_with_one_language_or_none(spark, tmp_path, label, expected):
+    data_dir = write_archive(
+        tmp_path,
+        recordings=[(1, "a.wav", None, at(0), wav_file(bursts(1, 16000, [(0, 1)])))],
+        annotations=[(1, "hand_lang", 0, 200, label), (1, "_vad", 300, 400, ""), (1, "_vad", 0, 10, "")],
+    )
+    assert as_rows(sli_annotate_audio(spark, data_dir)) == expected

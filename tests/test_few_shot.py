@@ -9,9 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from speechtables.kernels import regression, replicates
+from speechtables.kernels import regression
 from speechtables.kernels.permutation import Permutations
-from speechtables.kernels.replicates import Shard, Splits
+from speechtables.kernels.replicates import Splits
 from speechtables.operators import few_shot
 from speechtables.plans.languages import sli_kshot_experiment
 from tests.brute_force import Optimum, usable_clips
@@ -41,7 +41,7 @@ def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[
     rows = []
     for i in range(n_replicates):
         splits = Splits(np.array(list(sizes.values())), n_test, np.array([i]))
-        held_out = splits.held_out(Shard(np.arange(len(clips)), None, None))[0]
+        held_out = splits.held_out(np.arange(len(clips)))[0]
         tests, rest = ([clips[n] for n in np.flatnonzero(side)] for side in (held_out, ~held_out))
         remaining = Counter(lang for lang, _ in rest)
         assert len(tests) == n_test
@@ -49,7 +49,7 @@ def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[
             if not rest or min(remaining.values()) < k:
                 rows.append((i, k, None, n_test, None))
                 continue
-            drawn = [n for lang in remaining for n in splits.drawn(list(sizes).index(lang), max(k, 1))[0]]
+            drawn = [n for n in splits.drawn(max(k, 1)).ravel() if n >= 0]
             assert len(set(drawn)) == len(drawn) and not held_out[drawn].any()
             training = rest if k < 0 else [clips[n] for n in drawn]
             optimum = Optimum.fit(training, balanced=True)
@@ -59,29 +59,32 @@ def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[
 
 
 @pytest.mark.parametrize(
-    ("sizes", "n_replicates", "max_broadcast_bytes"),
+    ("sizes", "n_replicates", "limits"),
     [
-        ({"a": 40, "b": 11, "c": 25}, 30, few_shot.MAX_BROADCAST_BYTES),
-        ({"a": 20, "b": 1, "c": 12}, 30, few_shot.MAX_BROADCAST_BYTES),
-        ({"a": 3, "b": 1}, 20, few_shot.MAX_BROADCAST_BYTES),
-        ({"a": 1}, 2, few_shot.MAX_BROADCAST_BYTES),
-        ({"a": 1100, "b": 11, "c": 300}, 10, 0),
+        ({"a": 40, "b": 11, "c": 25}, 30, {"CLIPS_PER_BLOCK": 16, "CLASSES_PER_WAVE": 24, "SUMS_PER_TASK": 3}),
+        ({"a": 20, "b": 1, "c": 12, "d": 9, "e": 9, "f": 9}, 30, {}),
+        ({"a": 3, "b": 1}, 20, {}),
+        ({"a": 1}, 2, {}),
+        ({"a": 1100, "b": 11, "c": 300}, 10, {}),
     ],
 )
-def test_waves_agree_with_exact_fits_whether_or_not_clips_are_broadcast(
-    spark, sizes, n_replicates, max_broadcast_bytes
-):
+def test_every_score_is_that_of_an_exact_fit(spark, monkeypatch, sizes, n_replicates, limits):
+    for name, value in (limits | {"FULL_FIT_TOLERANCE": 0.001}).items():
+        monkeypatch.setattr(few_shot, name, value)
     clips = small_clips(sizes)
     table = frame(
         spark, [(n, *clip) for n, clip in enumerate(clips)][::-1], "clip_id long, lang string, embedding array<float>"
     )
 
-    found = sorted(as_rows(few_shot.replicate_scores(table, n_replicates, SIZES, 20, WIDTH, max_broadcast_bytes)))
+    found = as_rows(few_shot.replicate_scores(table, n_replicates, SIZES, 20, WIDTH))
 
-    expected = sorted(one_by_one(clips, n_replicates))
-    assert [(*row[:4], row[4] is None) for row in found] == [(*row[:4], row[4] is None) for row in expected]
-    n_differing = sum(abs((a[4] or 0) - (b[4] or 0)) > 0.00051 for a, b in zip(found, expected))
-    assert n_differing <= 0.05 * len(expected)
+    assert_same_rows(found, [(*row, True) for row in one_by_one(clips, n_replicates)], tolerance=0.00051)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 2)
+    features = np.random.default_rng(0).normal(size=(3, 2, 5, 4)).astype(np.float32)
+    assert not regression.fit_samples(features, np.ones((3, 2), bool))[1].any()
 
 
 @pytest.mark.parametrize("scale", [0.1, 1, 30])
@@ -90,7 +93,7 @@ def test_side_by_side_fits_reach_a_stationary_point_at_any_feature_scale(scale):
     features = (scale * (random.normal(size=(40, 4, 10, 21)) + random.normal(size=(4, 1, 21)) + 3)).astype(np.float32)
     features[..., -1] = 1
 
-    coefficients = regression.contrasts(4).astype(float) @ replicates.fit_samples(features)
+    coefficients = regression.contrasts(4).astype(float) @ regression.fit_samples(features, np.ones((40, 4), bool))[0]
 
     examples = features.reshape(40, -1, 21).astype(float)
     logits = examples @ coefficients.mT

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
+from itertools import product
+from random import Random
 
 import pytest
 
@@ -86,3 +89,53 @@ def test_distinct_ngrams_are_estimated_closely(spark, data_dir):
     for n, n_total, n_distinct in found:
         grams = [tokens[end - n : end] for tokens in sentences for end in range(n, len(tokens) + 1)]
         assert (n_total, n_distinct) == (len(grams), pytest.approx(len(set(grams)), rel=0.03))
+
+
+def scored_token_by_token(entries: dict[tuple, tuple], sentences: list[list[str]]) -> tuple:
+    order, n_full_order, total = max(map(len, entries)), 0, 0.0
+
+    def score(gram: tuple) -> float:
+        if gram in entries or len(gram) == 1:
+            return entries.get(gram, (-100,))[0]
+        return (entries.get(gram[:-1], (0, 0))[1] or 0) + score(gram[1:])
+
+    for words in sentences:
+        tokens = ("<s>", *(word if (word,) in entries else "<unk>" for word in (*words, "</s>")))
+        for gram in (tokens[max(0, end - order) : end] for end in range(2, len(tokens) + 1)):
+            total += score(gram)
+            n_full_order += len(gram) == order and gram in entries
+    n_words, n_oov = sum(map(len, sentences)), sum((word,) not in entries for words in sentences for word in words)
+    return order, len(sentences), n_words, n_oov, n_full_order, total, 10 ** (-total / (n_words + len(sentences)))
+
+
+def test_random_models_of_any_order_score_as_token_by_token(spark, tmp_path):
+    random, tokens = Random(0), ["a", "b", "c", "<s>", "</s>", "<unk>"]
+    sentences = [random.choices("abcd", k=random.randint(1, 7)) for _ in range(60)]
+    (tmp_path / "test.tsv").write_text("\nx\t".join(["path\tsentence", "<s>", *map(" ".join, sentences)]))
+    (tmp_path / "models").mkdir()
+    expected = []
+    for number in range(24):
+        grams = [gram for n in range(number % 4 + 1) for gram in product(tokens, repeat=n + 1) if random.random() < 0.6]
+        entries = {gram: (-random.random(), -random.random()) for gram in [("a",), *grams]}
+        text = "".join(f"{p}\t{' '.join(gram)}\t{backoff}\n" for gram, (p, backoff) in entries.items())
+        (tmp_path / f"models/{number}.arpa").write_text(text)
+        expected.append((f"{number}.arpa", *scored_token_by_token(entries, sentences)))
+    assert_same_rows(language_models.evaluate_arpa_files(spark, f"{tmp_path}/models", f"{tmp_path}/test.tsv"), expected)
+
+
+def test_the_archive_s_models_score_as_token_by_token(spark, sample_dir):
+    models = defaultdict(dict)
+    for entry in language_models.arpa_import(spark, sample_dir).collect():
+        models[entry.file_path][tuple(entry.ngram.split(" "))] = entry.log10_prob, entry.backoff
+    texts = [row[3] for row in archive_rows(sample_dir, "transcripts") if row[1] == "sets/test.tsv" and row[3]]
+    words = ([w for w in re.findall(r"\S+", text, re.ASCII) if w not in ("<s>", "</s>", "<unk>")] for text in texts)
+    sentences = list(filter(None, words))
+    expected = [(path, *scored_token_by_token(entries, sentences)) for path, entries in models.items()]
+    assert_same_rows(language_models.arpa_evaluate_models(spark, sample_dir), expected)
+
+
+def test_a_trigram_model_is_evaluated_without_text_but_refused_as_a_bigram_model(spark, tmp_path):
+    data_dir = write_archive(tmp_path, lm_lines=[("lm/3.arpa", 1, "-1\ta"), ("lm/3.arpa", 2, "-1\ta a a")])
+    assert as_rows(language_models.arpa_evaluate_models(spark, data_dir)) == [("lm/3.arpa", 3, 0, 0, 0, 0, 0.0, None)]
+    with pytest.raises(ValueError, match="no bigram model"):
+        language_models.lm_score_sentences(spark, data_dir, model_file="lm/3.arpa")

@@ -7,9 +7,12 @@ from collections import defaultdict
 from statistics import NormalDist
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from speechtables.functions.numbers import round_exactly
 from speechtables.plans import reports
-from tests.support import archive_rows, assert_same_rows, stored_rows
+from tests.builders import at
+from tests.support import archive_rows, assert_same_rows, stored_rows, write_archive
 
 SIZES = [1, 5, 10, 25, 50, -1]
 
@@ -71,3 +74,30 @@ def test_box_plots_keep_values_on_the_whisker_limit_and_list_those_beyond(spark,
 
     assert_same_rows(boxes, [(False, "2-gram", 5, 10.0, 11.0, 12.0, 7.0, 12.0, 1), (True, "None", 1, *[40.0] * 5, 0)])
     assert stored_rows(tmp_path / "out/outliers", "model") == [("m4",)]
+
+
+def test_rates_are_rounded_by_their_exact_value(spark):
+    rate = F.col("id") / 16_000
+    rows = spark.range(40_000).select(rate, round_exactly(rate, 3)).collect()
+    assert all(rounded == round(exact, 3) for exact, rounded in rows)
+
+
+def test_names_repeats_and_null_rates_survive_the_result_file(spark, tmp_path):
+    name, test_sets = ' a,"é"\n\\ ', ["sets/test.tsv", "sets/test.tsv", "empty/test.tsv", "sets/fold-1-test.tsv"]
+    runs = [(n, f"m/{name}", n < 2, None, path, None) for n, path in enumerate(test_sets)]
+    data_dir = write_archive(
+        tmp_path,
+        eval_runs=[*runs, (9, "unfinished", False, None, "sets/test.tsv", 5)],
+        transcripts=[(1, "sets/test.tsv", "x", "a " * 80)],
+        hypotheses=[(n, n, "x", "a " * 79, None, at(0)) for n in (0, 1)],
+    )
+    report = reports.report_results_csv(spark, data_dir, output_dir=f"{tmp_path}/out")
+    assert_same_rows(report, [*[(name, True, "test.tsv", 0.013, 0.013)] * 2, (name, False, "test.tsv", None, None)])
+    assert ",False,test.tsv,,\n" in (tmp_path / "out/error_rates.csv").read_text()
+
+
+def test_result_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cer,wer,note,testset,model_lm,model\n0.5,1.25,x,test.tsv,True,NA\n")
+    (tmp_path / "b.csv").write_text("model,model_lm,testset,wer,cer\nm,False,test.tsv,,0\nm,False,Test.tsv,0,0\n")
+    expected = [("NA", True, "test.tsv", 1.25, 0.5), ("m", False, "test.tsv", None, 0.0)]
+    assert_same_rows(reports.report_test_set_csv(spark, str(tmp_path)), expected)

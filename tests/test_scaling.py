@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,13 @@ from speechtables.operators.intervals import join_overlaps, merge_intervals, wit
 from speechtables.operators.ordering import with_position, with_preceding
 from speechtables.operators.partitioning import lookup, prefilter
 from speechtables.operators.speech import SpeechRule, speech_regions
+from speechtables.operators.stages import annotation_store, read_tiers
+from speechtables.plans import audio
 from speechtables.plans.evaluation import utterance_error_counts
 from speechtables.plans.tiers import region_transcript_view
-from tests.support import plan_text, session_settings
+from speechtables.plans.training import asr_audio_batches
+from speechtables.sources.tables import read_table
+from tests.support import plan_text, session_settings, written_plans
 
 N_ROWS = 60_000
 
@@ -80,8 +86,26 @@ def test_scans_get_their_filters_and_skip_heavy_columns(spark, sample_dir):
     assert "nbest" not in plan_text(utterance_error_counts(spark, sample_dir))
 
 
-def test_prefilter_broadcasts_only_up_to_its_limit(rows, monkeypatch):
+@pytest.mark.parametrize(
+    "job", [audio.region_audio_clips, audio.region_model_inputs, audio.region_audio_embed, asr_audio_batches]
+)
+def test_no_exchange_carries_audio(spark, awkward_dir, job):
+    with written_plans() as plans:
+        plans.append(plan_text(job(spark, awkward_dir)))
+    exchanged = re.findall(r"\) \w*Exchange\nInput.*", "".join(plans))
+    assert exchanged and not any(re.search(r"\b(audio|wav|input_values)#", columns) for columns in exchanged)
+
+
+def test_a_stage_opens_only_the_files_of_its_tiers(spark, sample_dir, tmp_path):
+    store = annotation_store(spark, str(tmp_path))
+    store.initialise(read_table(spark, sample_dir, "annotations"))
+    opened = spark.read.parquet(*read_tiers(store, "_vad", "_sli").inputFiles())
+    assert {row.tier for row in opened.select("tier").distinct().collect()} == {"_vad", "_sli"}
+
+
+def test_prefilter_always_filters_but_broadcasts_only_up_to_its_limit(rows, monkeypatch):
     wanted = rows.sparkSession.range(10, 31).toDF("rec_id")
     assert prefilter(rows, wanted, "rec_id").count() == 3
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 20)
-    assert prefilter(rows, wanted, "rec_id") is rows
+    filtered = prefilter(rows, wanted, "rec_id")
+    assert filtered.count() == 3 and "Broadcast" not in plan_text(filtered)

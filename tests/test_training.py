@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from speechtables.functions.vocabulary import IGNORED_LABEL, STOCK_VOCABULARY, Vocabulary
 from speechtables.plans import training
-from tests.support import archive_rows, as_rows, assert_same_rows, stored_rows, write_archive
+from speechtables.sources.text_files import read_transcript_files
+from tests.support import archive_rows, as_rows, assert_same_rows, session_settings, stored_rows, write_archive
 
 CLIPS = [(1, "a.wav", 8000, 3, None), (2, "b.wav", 44100, 442, None)]
 
@@ -81,6 +82,17 @@ def test_ingest_keeps_what_csv_readers_damage(spark, tmp_path):
     assert len(stored_rows(tmp_path / "out/lines/screening=accepted")) == 2
 
 
+def test_columns_are_found_by_each_file_s_header(spark, tmp_path):
+    (tmp_path / "one.tsv").write_text("sentence\tpath\nhi\ta.wav\npath\tsentence\n")
+    (tmp_path / "two.tsv").write_text("path\tsentence\tspeaker\n" + "b.wav\tbye\tS01\n" * 40)
+    expected = [("one.tsv", "a.wav", "hi"), ("one.tsv", "sentence", "path"), *[("two.tsv", "b.wav", "bye")] * 40]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert_same_rows(read_transcript_files(spark, str(tmp_path)), expected)
+    (tmp_path / "three.tsv").write_text("path\ttext\na.wav\thi\n")
+    with pytest.raises(ValueError, match="three.tsv lacks"):
+        read_transcript_files(spark, str(tmp_path))
+
+
 def test_decoding_keeps_repeats_and_drops_padding(spark):
     ids = F.lit([4, 5, 5, 0, 4, 3, 31, 4, IGNORED_LABEL])
     assert spark.range(1).select(STOCK_VOCABULARY.decode(ids)).first()[0] == "aa <unk>'"
