@@ -41,7 +41,8 @@ N_SYMBOLS = 1 << SYMBOL_BITS
 ORDER = 4
 N_GRAMS = N_SYMBOLS**ORDER
 
-AS_WRITTEN, FIRST_LETTER, SECOND_LETTER, LEFT_OUT = range(4)
+# The readings of a character. A lookalike has one or two letters, from FIRST_LETTER on.
+AS_WRITTEN, FIRST_LETTER, LEFT_OUT = 0, 1, 3
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:

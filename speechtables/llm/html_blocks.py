@@ -15,6 +15,7 @@ BLOCK_TAGS = TEXT_TAGS | frozenset(
     "address article aside center details dialog div fieldset footer form header main menu nav section summary "
     "table tbody td tfoot th thead tr".split()
 )
+LAYOUT_TAGS = frozenset(["div", "td"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe label noembed noframes noscript object script select style svg template "
@@ -54,6 +55,7 @@ class TagPath:
 
     parent: TagPath | None = None
     tag: str = ""
+    name: str | int = ""
     article: TagPath | None = None
     in_main: bool = False
     named_content: bool = False
@@ -102,7 +104,12 @@ class BlockReader(HTMLParser):
         words = _name_words(tag, attributes)
         path, depth = outer.path, outer.block_depth
         if tag in BLOCK_TAGS:
-            path, depth = self._step(path, tag, attributes, words), len(self._open)
+            name = attributes.get("class", "")
+            if tag in LAYOUT_TAGS:
+                # Nothing says that two nameless parts of the layout hold like things, so each is numbered.
+                name = name or attributes.get("id") or attributes.get("role") or len(self.paths)
+            path = self._step(path, tag, name, "main" in (tag, attributes.get("role")), bool(words & CONTENT_WORDS))
+            depth = len(self._open)
         in_link = outer.in_link or tag == "a" and "href" in attributes
         self._open.append(_Element(tag, path, depth, in_link, _silenced(outer, tag, attributes, words)))
         self._n_open[tag] += 1
@@ -126,14 +133,13 @@ class BlockReader(HTMLParser):
         """Skip ``<![...]>`` as browsers do. The base class raises an error for keywords that it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def _step(self, parent: TagPath, tag: str, attributes: dict[str, str], words: set[str]) -> TagPath:
-        # Nothing says that two divisions without a class play the same part, so each gets a path of its own.
-        name = attributes.get("class") or (len(self.paths) if tag == "div" else "")
+    def _step(
+        self, parent: TagPath, tag: str, name: str | int = "", is_main: bool = False, is_content: bool = False
+    ) -> TagPath:
         path = self.paths.get((parent, tag, name))
         if path is None:
-            in_main = parent.in_main or "main" in (tag, attributes.get("role"))
-            named = parent.named_content or not CONTENT_WORDS.isdisjoint(words)
-            path = self.paths[parent, tag, name] = TagPath(parent, tag, parent.article, in_main, named)
+            hints = parent.article, parent.in_main or is_main, parent.named_content or is_content
+            path = self.paths[parent, tag, name] = TagPath(parent, tag, name, *hints)
             if tag == "article" and not parent.article:
                 path.article = path
         path.n_elements += 1
@@ -148,9 +154,11 @@ class BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             path = self._open[-1].path
+            if isinstance(path.name, int):
+                path = self._step(path.parent, path.tag)
             # An entry that is hardly more than a link ends in that link's path, apart from the lists of the text.
             if self._n_pending_link_chars > LINK_ENTRY_SHARE * len(text) and path.tag not in HEADINGS | {"p"}:
-                path = self._step(path, "a", {}, set())
+                path = self._step(path, "a")
             path.n_link_chars += self._n_pending_link_chars
             self.blocks.append((path, text))
         self._pending, self._n_pending_link_chars = [], 0

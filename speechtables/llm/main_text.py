@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +20,12 @@ from speechtables.llm.html_blocks import TEXT_TAGS, BlockReader, TagPath
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？।،؟]")
 # The share of a ratio that smoothing hands on for each level between two paths.
 SMOOTHING = 0.3
+FLOWING_TAGS = TEXT_TAGS | frozenset("header section table tbody td tfoot th thead tr".split())
+# How much punctuation counts in the geometric mean that fuses it with length.
+PUNCTUATION_SHARE = 0.25
 # Weights for what the markup says about a path.
 NAMED_CONTENT_WEIGHT = 4.0
+UNDER_HEADLINE_WEIGHT = 3.0
 OUTSIDE_LANDMARK_WEIGHT = 0.02
 HEADLINE_WEIGHT = 2.0
 
@@ -56,40 +60,63 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 def _path_scores(paths: list[TagPath]) -> dict[TagPath, float]:
     """The fused score of every path that has text."""
+    weights = _weights(paths)
+    length = _smoothed(paths, {path: weight * path.n_chars for path, weight in weights.items()})
+    punctuation = _smoothed(paths, {path: weight * (path.n_marks + 1) for path, weight in weights.items()})
+    return {
+        path: _unlinked_share(path) * length[path] ** (1 - PUNCTUATION_SHARE) * punctuation[path] ** PUNCTUATION_SHARE
+        for path in weights
+    }
+
+
+def _unlinked_share(path: TagPath) -> float:
+    return 1 if path.tag == "h1" else max(0, 1 - path.n_link_chars / path.n_chars)
+
+
+def _weights(paths: list[TagPath]) -> dict[TagPath, float]:
+    """What turns the totals of each path with text into its ratios.
+
+    Dividing by the root of the number of blocks lets both much text and long blocks count. Dividing by that of
+    the number of like parts around them keeps many comments or teasers from counting for more than one.
+    """
     filled = [path for path in paths if path.n_blocks]
-    articles = {path.article for path in filled} - {None}
-    one_article = sum(article.n_elements for article in articles) == 1
+    one_article = sum(article.n_elements for article in {path.article for path in filled} - {None}) == 1
     has_main = any(path.in_main for path in filled)
-    homes = _homes(paths)
-
-    def unlinked(path: TagPath) -> float:
-        return 1 if path.tag == "h1" else max(0, 1 - path.n_link_chars / path.n_chars)
-
-    def smoothed_ratio(total: Callable[[TagPath], int]) -> dict[TagPath, float]:
-        """A total over the root of its number of blocks, so that both much text and long blocks count."""
-        ratios = dict.fromkeys(paths, 0.0)
-        for path in filled:
-            outside = (one_article and not path.article) or (has_main and not path.in_main)
-            weight = OUTSIDE_LANDMARK_WEIGHT if outside else 1
-            weight *= NAMED_CONTENT_WEIGHT if path.named_content or path.article else 1
-            ratios[homes[path]] += weight * unlinked(path) * total(path) / math.sqrt(path.n_blocks)
-        for path in reversed(paths[1:]):
-            ratios[path.parent] = max(ratios[path.parent], SMOOTHING * ratios[path])
-        for path in paths[1:]:
-            beside_bare_text = path.parent is paths[0] and path.tag not in TEXT_TAGS | {"table"}
-            ratios[path] = max(ratios[path], (SMOOTHING if beside_bare_text else 1) * ratios[path.parent])
-        return ratios
-
-    length = smoothed_ratio(lambda path: path.n_chars)
-    punctuation = smoothed_ratio(lambda path: path.n_marks + 1)
-    return {path: unlinked(path) * length[path] ** 0.75 * punctuation[path] ** 0.25 for path in filled}
-
-
-def _homes(paths: list[TagPath]) -> dict[TagPath, TagPath]:
-    """For each path, the part of the page whose running text it belongs to. All paths in that part share its ratios."""
-    root = paths[0]
-    homes = {root: root}
+    headed = {path.parent for path in filled if path.tag == "h1"} - {paths[0]}
+    n_parts = {paths[0]: 1}
+    for path in paths[1:]:
+        n_parts[path] = n_parts[path.parent] if path.tag in FLOWING_TAGS else path.n_elements
+        if path.parent in headed and path.tag != "h1":
+            headed.add(path)
+
+    def weight(path: TagPath) -> float:
+        hints = [
+            ((one_article and not path.article) or (has_main and not path.in_main), OUTSIDE_LANDMARK_WEIGHT),
+            (path.named_content or path.article, NAMED_CONTENT_WEIGHT),
+            (path in headed, UNDER_HEADLINE_WEIGHT),
+        ]
+        hinted = math.prod(factor for holds, factor in hints if holds)
+        return hinted * _unlinked_share(path) / math.sqrt(path.n_blocks * n_parts[path.parent])
+
+    return {path: weight(path) for path in filled}
+
+
+def _smoothed(paths: list[TagPath], own: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Spread ratios up the tree of paths and down again.
+
+    Steps within running text, as from a list to its items, lose nothing, so a short heading shares the ratio of the
+    paragraphs around it. Every step between parts of the layout weakens a ratio.
+    """
+    root, ratios = paths[0], {}
+    from_text, from_parts = defaultdict(float), defaultdict(float)
+    for path in reversed(paths):
+        ratios[path] = own.get(path, 0) + max(from_text[path], from_parts[path])
+        if path.tag in TEXT_TAGS or (path.parent is not root and path.n_elements > 1):
+            from_text[path.parent] += ratios[path]
+        else:
+            from_parts[path.parent] = max(from_parts[path.parent], SMOOTHING * ratios[path])
     for path in paths[1:]:
-        like_paragraph = path.parent is not root and (path.n_elements > 1 or path.n_blocks == 1)
-        homes[path] = path.article or (homes[path.parent] if path.tag in TEXT_TAGS or like_paragraph else path)
-    return homes
+        is_wrapper = (path.article or path.parent.named_content) and not path.n_blocks
+        inherited = ratios[path.parent] * (1 if path.tag in FLOWING_TAGS or is_wrapper else SMOOTHING)
+        ratios[path] = max(ratios[path], inherited)
+    return ratios

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from speechtables.llm import jobs
 from speechtables.llm.corpus import read_corpus_table
 from speechtables.llm.main_text import extract_main_text, main_text
+from tests.llm.made_up_pages import STYLES, random_page
 from tests.llm.support import by_id, physical_plan, prose
 
 FIRST, SECOND, THIRD = (prose(seed, 70) for seed in range(3))
@@ -43,6 +44,20 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_random_pages_give_exactly_their_article(style):
+    pages = [random_page(seed, style) for seed in range(100)]
+    assert sum(main_text(page) == "\n".join(blocks) for page, blocks in pages) >= 97
+
+
+def test_paragraphs_may_be_divisions_lines_or_spread_over_sections():
+    blocks = [FIRST, "Short.", SECOND]
+    for shape in ("<div>{}</div>", "<div class='p'>{}</div>", "{}<br>", "<div class='part'><p>{}</p></div>"):
+        story = "".join(map(shape.format, blocks))
+        page = f"<div class='a'>{MENU}</div><div class='b'><h1>Title</h1>{story}</div><div class='c'>Imprint.</div>"
+        assert main_text(page).split("\n") == ["Title", *blocks]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a &amp;lt; <b>b</b><i>c</i>\n\t<a href=x>d</a>&#233;&nbsp;&#x1F600;<!-- no -->"
     assert main_text(page + "<span hidden>no</span><br>e") == "a &lt; bc dé 😀\ne"
