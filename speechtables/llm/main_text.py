@@ -83,7 +83,7 @@ def _weights(paths: list[TagPath]) -> dict[TagPath, float]:
     one_article = sum(article.n_elements for article in {path.article for path in filled} - {None}) == 1
     has_main = any(path.in_main for path in filled)
     headed = {path.parent for path in filled if path.tag == "h1"} - {paths[0]}
-    n_parts = {paths[0]: 1}
+    n_parts = {None: 1, paths[0]: 1}
     for path in paths[1:]:
         n_parts[path] = n_parts[path.parent] if path.tag in FLOWING_TAGS else path.n_elements
         if path.parent in headed and path.tag != "h1":
