@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,22 +47,22 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> list[Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> list[Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a table."""
     return [
         function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
         if {"spark": SparkSession, "return": DataFrame}.items() <= get_type_hints(function).items()
     ]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand per job: required parameters are positional, the others are options."""
     parser = argparse.ArgumentParser(prog="speechtables", description="Annotate and evaluate speech archives.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in jobs():
+    for job in jobs(modules):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -94,9 +94,9 @@ def _conversion(hint: Any) -> dict[str, Any]:
     return {"type": hint}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show or save the table that it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save:
