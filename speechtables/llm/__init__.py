@@ -1 +1,6 @@
-"""Operators that clean, deduplicate, search and tokenize text for training language models."""
+"""Operators that clean, deduplicate, search and tokenize text for training language models.
+
+All of them read whole texts, however long, and give an empty result for an empty table. A column that an operator
+adds replaces one of the same name; other columns never disturb it. Each says what it does with nulls, ties and
+repeated rows.
+"""
