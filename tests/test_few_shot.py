@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from tests.support import as_rows, assert_same_rows, frame, stored_rows
 
 WIDTH = 6
 SIZES = (1, 3, 9, -1)
+NEAR_TIE = 0.002
 
 
 def small_clips(sizes: dict[str, int]) -> list[tuple[str, list[float]]]:
@@ -35,8 +37,16 @@ def weighted_f1(pairs: list[tuple[str, str]]) -> float:
     return sum(n * 2 * pairs.count((lang, lang)) / (n + predicted[lang]) for lang, n in support.items()) / len(pairs)
 
 
+def likeliest(optimum: Optimum, embedding: list[float]) -> list[str]:
+    chances = optimum.probabilities(embedding)
+    return [lang for lang, chance in zip(optimum.languages, chances) if chance > chances.max() - NEAR_TIE]
+
+
 def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[tuple]:
-    """The experiment with the same draws, but with one exact fit after the other."""
+    """The experiment with the same draws, but with one exact fit after the other.
+
+    Each row ends in the scores that are possible if a clip at a near tie may go either way; mostly there is one.
+    """
     sizes, n_test = Counter(lang for lang, _ in clips), math.ceil(len(clips) / 5)
     rows = []
     for i in range(n_replicates):
@@ -53,8 +63,8 @@ def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[
             assert len(set(drawn)) == len(drawn) and not held_out[drawn].any()
             training = rest if k < 0 else [clips[n] for n in drawn]
             optimum = Optimum.fit(training, balanced=True)
-            f1 = weighted_f1([(lang, optimum.predict(embedding)[0]) for lang, embedding in tests])
-            rows.append((i, k, len(training), n_test, f1))
+            verdicts = [[(lang, label) for label in likeliest(optimum, embedding)] for lang, embedding in tests]
+            rows.append((i, k, len(training), n_test, [weighted_f1(list(pairs)) for pairs in product(*verdicts)]))
     return rows
 
 
@@ -69,7 +79,7 @@ def one_by_one(clips: list[tuple[str, list[float]]], n_replicates: int) -> list[
     ],
 )
 def test_every_score_is_that_of_an_exact_fit(spark, monkeypatch, sizes, n_replicates, limits):
-    for name, value in (limits | {"FULL_FIT_TOLERANCE": 0.001}).items():
+    for name, value in limits.items():
         monkeypatch.setattr(few_shot, name, value)
     clips = small_clips(sizes)
     table = frame(
@@ -78,7 +88,10 @@ def test_every_score_is_that_of_an_exact_fit(spark, monkeypatch, sizes, n_replic
 
     found = as_rows(few_shot.replicate_scores(table, n_replicates, SIZES, 20, WIDTH))
 
-    assert_same_rows(found, [(*row, True) for row in one_by_one(clips, n_replicates)], tolerance=0.00051)
+    expected = sorted(one_by_one(clips, n_replicates))
+    for (*counts, f1, converged), (*expected_counts, possible) in zip(sorted(found), expected, strict=True):
+        assert converged and counts == expected_counts
+        assert f1 is None if possible is None else min(abs(f1 - exact) for exact in possible) < 0.00051
 
 
 def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
