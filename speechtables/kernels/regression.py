@@ -83,7 +83,7 @@ def loss_curvatures(model: np.ndarray, features: np.ndarray, weights: np.ndarray
         yield np.block([[(features.T * scale) @ features for scale in row] for row in covariances])
 
 
-def whitened(vectors: np.ndarray, matrices: Sequence[np.ndarray]) -> np.ndarray:
+def transformed(vectors: np.ndarray, matrices: Sequence[np.ndarray]) -> np.ndarray:
     """Model-shaped ``vectors`` with each group of rows multiplied by its matrix."""
     result = np.empty_like(vectors)
     for group, matrix in enumerate(matrices):
@@ -131,7 +131,7 @@ class Search:
     def converged(self) -> np.ndarray:
         return ~np.isin(np.arange(len(self.solutions)), self.active)
 
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, tolerance: float, memory: int = _MEMORY) -> None:
+    def advance(self, loss: np.ndarray, gradient: np.ndarray, tolerance: float) -> None:
         """Learn the losses and gradients at ``points``, drop the solved problems, and choose the next points."""
         # A step that raises the loss is not taken, and the next one is cut by half. One that ends on a downward
         # slope has lowered a convex loss, even if by too little to show in single precision.
@@ -142,7 +142,7 @@ class Search:
             curvature = _dot(self.step, turn)
             is_telling = taken[:, None, None] & (curvature > 1e-20)
             inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=is_telling)
-            self.history = [*self.history, (self.step, turn, inverse)][-memory:]
+            self.history = [*self.history, (self.step, turn, inverse)][-_MEMORY:]
             np.divide(curvature, _dot(turn, turn), out=self.scale, where=is_telling)
         else:
             self.scale = 1 / np.abs(gradient).max(axis=(1, 2), keepdims=True, initial=1)

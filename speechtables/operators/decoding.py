@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speechtables.functions.numbers import argmax, is_finite, is_sound_vector, or_zero
+from speechtables.functions.numbers import argmax, is_finite, is_sound_vector
 from speechtables.functions.text import clean_transcript
 from speechtables.functions.timing import LOGIT_FRAME_MS, floor_to
 from speechtables.functions.vocabulary import Vocabulary
@@ -21,9 +21,9 @@ from speechtables.operators.ordering import merge_segments, with_preceding
 from speechtables.operators.partitioning import in_sequence
 from speechtables.workspace import materialize
 
-_TRANSCRIPT = (*REGION, "annotation")
+_TRANSCRIPT = (*REGION, "text_id")
 _LIKELIHOOD_SCHEMA = (
-    "rec_id bigint, start_ms bigint, end_ms bigint, annotation string, n_frames bigint, log_likelihood double"
+    "rec_id bigint, start_ms bigint, end_ms bigint, text_id bigint, n_frames bigint, log_likelihood double"
 )
 
 
@@ -146,14 +146,19 @@ def transcript_losses(transcripts: DataFrame, logits: DataFrame, vocabulary: Voc
     A transcript's frames stream through its task piece by piece, so they need not fit into memory.
     """
     labelled = transcripts.withColumn("labels", vocabulary.encode(clean_transcript(F.col("annotation"))))
-    likelihoods = in_sequence(logit_pieces(labelled, logits, vocabulary), _TRANSCRIPT, "cell").mapInArrow(
+    labelled = labelled.withColumn("text_id", F.xxhash64("annotation"))
+    # The labels travel once, in a row without a cell, which sorts before the transcript's pieces.
+    openings = labelled.select(*_TRANSCRIPT, "labels", F.array().cast("array<float>").alias("logits"))
+    pieces = logit_pieces(labelled.select(*_TRANSCRIPT), logits, vocabulary)
+    likelihoods = in_sequence(pieces.unionByName(openings, allowMissingColumns=True), _TRANSCRIPT, "cell").mapInArrow(
         partial(_log_likelihoods, vocabulary.blank_id, len(vocabulary)), _LIKELIHOOD_SCHEMA
     )
     fits = (F.col("n_frames") > 0) & is_finite(F.col("log_likelihood"))
-    return labelled.join(likelihoods, list(_TRANSCRIPT), "left").select(
-        *_TRANSCRIPT,
+    return labelled.join(likelihoods, list(_TRANSCRIPT)).select(
+        *REGION,
+        "annotation",
         F.size("labels").alias("n_labels"),
-        or_zero("n_frames").cast("int").alias("n_frames"),
+        F.col("n_frames").cast("int"),
         F.when(fits, -F.col("log_likelihood") / F.greatest(F.size("labels"), F.lit(1))).alias("ctc_loss"),
     )
 

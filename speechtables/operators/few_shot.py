@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,8 +35,7 @@ from speechtables.operators.languages import LanguageClassifier, language_sizes
 from speechtables.operators.ordering import with_position
 from speechtables.operators.partitioning import task_count
 from speechtables.operators.sampling import percent_of
-from speechtables.sources.tables import write_table
-from speechtables.workspace import materialize, scratch_folder
+from speechtables.workspace import materialize
 
 # The number of clips per language that stands for all training clips.
 ALL_CLIPS = -1
@@ -50,7 +50,6 @@ SUMS_PER_TASK = 128
 
 # In whitened coordinates, a gradient's length is about the distance from the optimum in standard errors.
 FULL_FIT_TOLERANCE = 0.01
-FULL_FIT_MEMORY = 2
 
 # Waves and blocks carry their arrays packed into one value.
 _WAVE = "wave int, arrays binary"
@@ -69,13 +68,15 @@ def replicate_scores(
     sizes = language_sizes(labelled)
     n_test = percent_of(sum(sizes.values()), test_pct)
     design = Design(np.array(list(sizes.values())), width, n_test, n_replicates, sorted(set(ks) - {ALL_CLIPS}))
-    clips = materialize(_numbered(labelled, sizes))
-    blocks = materialize(_blocks(clips, design))
-    waves = materialize(_training_sizes(blocks, design))
-
-    models = [materialize(_sample_models(clips, waves, design))] if design.sample_sizes else []
-    if ALL_CLIPS in ks:
-        models.append(_full_models(blocks, waves, design, LanguageClassifier.fit(labelled, balanced=True)))
+    # The one fit on all clips is a chain of small jobs, so it runs beside the preparations.
+    with ThreadPoolExecutor(1) as side:
+        on_all = side.submit(LanguageClassifier.fit, labelled, balanced=True) if ALL_CLIPS in ks else None
+        clips = materialize(_numbered(labelled, sizes))
+        blocks = materialize(_blocks(clips, design))
+        waves = materialize(_training_sizes(blocks, design))
+        models = [materialize(_sample_models(clips, waves, design))] if design.sample_sizes else []
+    if on_all:
+        models.append(_full_models(blocks, waves, design, on_all.result()))
     return _weighted_f1(_prediction_counts(blocks, reduce(DataFrame.union, models), design), n_test)
 
 
@@ -129,7 +130,7 @@ def _blocks(clips: DataFrame, design: Design) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         return pa.table({"block": rows["block"][:1], "arrays": [pickle.dumps(design.block(rows))]})
 
-    blocked = clips.withColumn("block", F.floor(F.col("number") / CLIPS_PER_BLOCK).cast("int"))
+    blocked = clips.withColumn("block", (F.col("number") % design.n_blocks).cast("int"))
     return blocked.groupBy("block").applyInArrow(pack, "block int, arrays binary")
 
 
@@ -142,10 +143,12 @@ def _unpacked(rows: pa.Table) -> Iterator[tuple[int, dict]]:
     return zip(rows.column(0).to_pylist(), (pickle.loads(value.as_buffer()) for value in rows["arrays"]))
 
 
-def _meet(blocks: DataFrame, waves: DataFrame, design: Design, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """The rows of ``work(wave, its arrays, a block's arrays)`` for all waves and blocks, each with its ``block``."""
-    n_tasks = task_count(blocks.sparkSession)
-    n_lanes = min(design.n_waves, math.ceil(max(design.n_waves / WAVES_PER_TASK, n_tasks / design.n_blocks)))
+def _meet(
+    blocks: DataFrame, waves: DataFrame, design: Design, work: Callable, schema: str, n_blocks: int | None = None
+) -> DataFrame:
+    """The rows of ``work(wave, its arrays, a block's arrays)`` for all waves and all blocks, or the first so many."""
+    n_tasks, n_blocks = task_count(blocks.sparkSession), n_blocks or design.n_blocks
+    n_lanes = min(design.n_waves, math.ceil(max(design.n_waves / WAVES_PER_TASK, n_tasks / n_blocks)))
     schema = f"{schema}, block int"
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
@@ -160,8 +163,8 @@ def _meet(blocks: DataFrame, waves: DataFrame, design: Design, work: Callable[..
         rows = pa.concat_tables(work(wave, arrays, clips) for wave, arrays in _unpacked(wave_rows))
         return rows.append_column("block", pa.repeat(pa.scalar(block, pa.int32()), len(rows)))
 
-    block_tiles = tiled(blocks, F.col("block") * n_lanes, n_lanes, 1)
-    wave_tiles = tiled(waves, F.col("wave") % n_lanes, design.n_blocks, n_lanes)
+    block_tiles = tiled(blocks.filter(F.col("block") < n_blocks), F.col("block") * n_lanes, n_lanes, 1)
+    wave_tiles = tiled(waves, F.col("wave") % n_lanes, n_blocks, n_lanes)
     return block_tiles.cogroup(wave_tiles).applyInArrow(visit, schema)
 
 
@@ -223,78 +226,101 @@ def _sample_models(clips: DataFrame, waves: DataFrame, design: Design) -> DataFr
 def _full_models(blocks: DataFrame, waves: DataFrame, design: Design, on_all: LanguageClassifier) -> DataFrame:
     """Each wave's models of all its training clips.
 
-    Searches start from the model ``on_all`` clips, in coordinates that whiten its curvature. That model has seen
-    the test clips, but it only shortens searches whose optimum is unique and does not depend on it.
+    A step sums the exact gradients over all blocks, and then moves to the optimum of a stand-in for the loss that
+    has those gradients: the first block's own loss, plus a quadratic for the other blocks (after Shamir, Srebro
+    and Zhang, 2014). The start and the quadratic come from the model ``on_all`` clips. That model has seen the
+    test clips, but it only shortens searches whose optimum is unique and does not depend on it.
     """
     spark = blocks.sparkSession
     pilot = (regression.contrasts(len(design.sizes)).T @ on_all.coefficient_matrix()).astype(np.float32)
-    whitening = spark.sparkContext.broadcast(_whitening(blocks, design, pilot))
+    whitening, elsewhere = map(spark.sparkContext.broadcast, _curvatures(blocks, design, pilot))
+
+    def models_at(points: np.ndarray) -> np.ndarray:
+        return pilot + regression.transformed(points, whitening.value)
 
-    def gradients(wave: int, asked: dict, clips: dict) -> np.ndarray:
-        n_training = asked["n_training"]
+    def objective(points: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gradient = sums[:, 1:].astype(np.float32).reshape(points.shape)
+        loss, gradient = regression.penalised(models_at(points), sums[:, 0], gradient)
+        return loss, regression.transformed(gradient, [matrix.T for matrix in whitening.value])
+
+    def block_loss(wave: int, n_training: np.ndarray, clips: dict) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         known = n_training > 0
         weights = n_training.sum(1, keepdims=True) / (known.sum(1, keepdims=True) * n_training).clip(min=1)
-        is_training = ~design.splits(wave).held_out(clips["numbers"])[asked["active"]]
-        clip_weights = weights.astype(np.float32).take(clips["languages"], axis=1) * is_training
-        return regression.summed_loss(asked["models"], known, clips["features"], clips["languages"], clip_weights)
-
-    def state(wave: int, n_training: np.ndarray, search: Search) -> pa.Table:
-        """A wave's search, with the points that it wants tried next or, if it has ended, with its models."""
-        if search.has_ended:
-            models = pilot + regression.whitened(search.solutions, whitening.value)
-            ending = {"ks": [ALL_CLIPS], "models": models[:, None], "converged": [search.converged]}
-            return _wave_row(wave, known=n_training > 0, **ending).append_column("search", pa.nulls(1, pa.binary()))
-        models = pilot + regression.whitened(search.points, whitening.value)
-        asked = _wave_row(wave, n_training=n_training[search.active], active=search.active, models=models)
-        return asked.append_column("search", [[pickle.dumps((n_training, vars(search)))]])
+        weights = weights.astype(np.float32).take(clips["languages"], axis=1)
+        weights *= ~design.splits(wave).held_out(clips["numbers"])
+        return lambda chosen, points: regression.summed_loss(
+            models_at(points), known[chosen], clips["features"], clips["languages"], weights[chosen]
+        )
 
     def begin(rows: pa.Table) -> pa.Table:
         wave, arrays = next(_unpacked(rows))
-        return state(wave, arrays["n_training"], Search.from_origin((len(arrays["n_training"]), *pilot.shape)))
-
-    def advance(states: pa.Table, sums: pa.Table) -> pa.Table:
-        (wave, asked), (n_training, fields) = next(_unpacked(states)), pickle.loads(states["search"][0].as_buffer())
-        search, total, models = Search(**fields), _total(sums), asked["models"]
-        gradient = total[:, 1:].astype(np.float32).reshape(models.shape)
-        loss, gradient = regression.penalised(models, total[:, 0], gradient)
-        whitened = regression.whitened(gradient, [matrix.T for matrix in whitening.value])
-        search.advance(loss, whitened, FULL_FIT_TOLERANCE, FULL_FIT_MEMORY)
-        return state(wave, n_training, search)
-
-    schema, is_searching, steps = f"{_WAVE}, search binary", F.col("search").isNotNull(), []
-    with scratch_folder(spark) as scratch:
-        states = _by_wave(waves).applyInArrow(begin, schema)
-        while True:
-            steps.append(write_table(states, f"{scratch}/{len(steps)}"))
-            searching = steps[-1].filter(is_searching)
-            if searching.isEmpty():
-                return materialize(reduce(DataFrame.union, steps).filter(~is_searching).drop("search"))
-            sums = _sums(blocks, searching.drop("search"), design, gradients)
-            states = _by_wave(searching).cogroup(_by_wave(sums)).applyInArrow(advance, schema)
-
-
-def _whitening(blocks: DataFrame, design: Design, pilot: np.ndarray) -> list[np.ndarray]:
-    """Per group of the model's rows, the matrix that turns the average replicate's curvature into the identity."""
+        return _wave_row(wave, **arrays, search=vars(Search.from_origin((len(arrays["n_training"]), *pilot.shape))))
+
+    def try_points(wave: int, state: dict, clips: dict) -> np.ndarray:
+        search = Search(**state["search"])
+        return block_loss(wave, state["n_training"], clips)(search.active, search.points)
+
+    def take_stock(states: pa.Table, sums: pa.Table) -> pa.Table:
+        wave, state = next(_unpacked(states))
+        search = Search(**state["search"])
+        search.advance(*objective(search.points, _total(sums)), FULL_FIT_TOLERANCE)
+        return _wave_row(wave, n_training=state["n_training"], search=vars(search) | {"history": []})
+
+    def aim(wave: int, state: dict, clips: dict) -> pa.Table:
+        search, n_training = Search(**state["search"]), state["n_training"]
+        if search.has_ended:
+            models = {"ks": [ALL_CLIPS], "models": models_at(search.solutions)[:, None], "known": n_training > 0}
+            return _wave_row(wave, **models, converged=[search.converged]).append_column("has_ended", [[True]])
+        own_loss, origins = block_loss(wave, n_training, clips), search.solutions[search.active]
+        slopes = search.gradient - objective(origins, own_loss(search.active, origins))[1]
+        local = Search.from_origin(origins.shape)
+        while not local.has_ended:
+            moves, points = local.points, origins[local.active] + local.points
+            loss, gradient = objective(points, own_loss(search.active[local.active], points))
+            slope, bend = slopes[local.active], regression.transformed(moves, elsewhere.value)
+            loss += (moves * (slope + bend / 2)).sum(axis=(1, 2))
+            local.advance(loss, gradient + slope + bend, FULL_FIT_TOLERANCE / 2)
+        search.step = local.solutions * search.stride
+        return _wave_row(wave, n_training=n_training, search=vars(search)).append_column("has_ended", [[False]])
+
+    searching, steps = _by_wave(waves).applyInArrow(begin, _WAVE), []
+    while True:
+        sums = _sums(blocks, searching, design, try_points)
+        states = _by_wave(searching).cogroup(_by_wave(sums)).applyInArrow(take_stock, _WAVE)
+        steps.append(materialize(_meet(blocks, states, design, aim, f"{_WAVE}, has_ended boolean", n_blocks=1)))
+        searching = steps[-1].filter(~F.col("has_ended")).select("wave", "arrays")
+        if searching.isEmpty():
+            return reduce(DataFrame.union, steps).filter("has_ended").select("wave", "arrays")
+
+
+def _curvatures(blocks: DataFrame, design: Design, pilot: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Two matrices per group of the model's rows, from the average replicate's curvature at the pilot.
+
+    The first turns that curvature into the identity. The second is what then remains of it without the first block.
+    """
     weights = (design.sizes.sum() - design.n_test) / (len(design.sizes) * design.sizes)
     cell = ("group", "row", "column")
 
-    def curvatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, clips in (block for batch in batches for block in _unpacked(batch)):
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, clips in (block for batch in batches for block in _unpacked(batch)):
             groups = regression.loss_curvatures(pilot, clips["features"], weights[clips["languages"]])
             for group, matrix in enumerate(groups):
                 rows, columns = np.tril_indices(len(matrix))
-                values = [np.full(len(rows), group), rows, columns, matrix[rows, columns]]
-                yield pa.record_batch(values, [*cell, "term"])
-
-    terms = blocks.mapInArrow(curvatures, "group bigint, row bigint, column bigint, term double")
-    groups, rows, columns, totals = (own.to_numpy() for own in terms.groupBy(*cell).sum("term").toArrow().columns)
-    matrices = []
-    for group in np.unique(groups):
-        own = groups == group
-        curvature = np.eye(rows[own].max() + 1)
-        curvature[rows[own], columns[own]] += totals[own]
-        matrices.append(np.linalg.inv(np.linalg.cholesky(curvature)).astype(np.float32))
-    return matrices
+                own = matrix[rows, columns]
+                values = [np.full(len(own), group), rows, columns, own, own * (block > 0)]
+                yield pa.record_batch(values, [*cell, "term", "later_term"])
+
+    terms = blocks.mapInArrow(terms_of, "group bigint, row bigint, column bigint, term double, later_term double")
+    sums = terms.groupBy(*cell).sum("term", "later_term").toArrow()
+    groups, rows, columns, *totals = (column.to_numpy() for column in sums.columns)
+    whitening, elsewhere = [], []
+    for own in (groups == group for group in np.unique(groups)):
+        whole, later = matrices = np.zeros((2, rows[own].max() + 1, rows[own].max() + 1))
+        matrices[:, rows[own], columns[own]] = matrices[:, columns[own], rows[own]] = [total[own] for total in totals]
+        root = np.linalg.inv(np.linalg.cholesky(whole + np.eye(len(whole))))
+        whitening.append(root.astype(np.float32))
+        elsewhere.append((root @ later @ root.T).astype(np.float32))
+    return whitening, elsewhere
 
 
 def _prediction_counts(blocks: DataFrame, models: DataFrame, design: Design) -> DataFrame:

@@ -33,6 +33,8 @@ SCHEMAS = {
 
 # Parquet files split only at row groups, which are commonly this large.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# However many cores there are, a table of this many row groups is never shuffled just to occupy them.
+MAX_SPREAD_ROW_GROUPS = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -44,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and filesystem.total_bytes(spark, path) < cores * ROW_GROUP_BYTES:
+    if spread and filesystem.total_bytes(spark, path) < min(cores, MAX_SPREAD_ROW_GROUPS) * ROW_GROUP_BYTES:
         return rows.repartition(cores)
     return rows
 
