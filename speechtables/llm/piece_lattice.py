@@ -37,6 +37,9 @@ class PieceTrie:
         self.steps = pd.Index([nodes[prefix[:-1]] << 8 | prefix[-1] if prefix else -1 for prefix in prefixes])
         ids = [model.vocabulary.get(prefix, self.no_piece) for prefix in prefixes]
         self.pieces = np.array(ids, np.min_scalar_type(self.no_piece))
+        # For each pair of bytes, whether it may lie inside a character or a piece.
+        self.joined = np.arange(1 << 16) >> 6 & 0b11 == 0b10
+        self.joined[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = True
 
     def matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1 on, the starts at which the walk goes that far, and the piece that ends there."""

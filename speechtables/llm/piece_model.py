@@ -44,7 +44,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
-        """Read a unigram or BPE model whose pieces do not span words.
+        """Read a unigram or BPE model.
 
         A unigram model's scores are its log-probabilities. A BPE model only ranks its pieces, so they get the
         log-probabilities that Zipf's law gives those ranks.
@@ -60,8 +60,8 @@ class PieceModel:
         surfaces = [_surface(piece[PIECE_TEXT], kind) for piece, kind in zip(pieces, kinds, strict=True)]
         vocabulary = {surfaces[i]: i for i in np.flatnonzero(np.isin(kinds, (NORMAL, USER_DEFINED))).tolist()}
         model_type = trainer.get(MODEL_TYPE, UNIGRAM)
-        if model_type not in (UNIGRAM, BPE) or any(b" " in piece.lstrip(b" ") for piece in vocabulary):
-            raise ValueError(f"{path} is not a unigram or BPE model with spaces only at the start of pieces.")
+        if model_type not in (UNIGRAM, BPE):
+            raise ValueError(f"{path} is neither a unigram nor a BPE model.")
 
         scores = np.array([struct.unpack("<f", piece.get(PIECE_SCORE, bytes(4)))[0] for piece in pieces])
         normal = np.flatnonzero(kinds == NORMAL)

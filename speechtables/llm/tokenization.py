@@ -1,7 +1,8 @@
 """Encode texts as SentencePiece ids, with their n best segmentations, and decode ids again. Neither shuffles.
 
-Pieces never span words, so each distinct word of a batch is segmented once (see ``piece_lattice``). The n best
-paths through a text can leave the best one only in the n - 1 words where leaving it costs least.
+Texts are cut into words wherever two bytes meet that no piece holds side by side, and each distinct word of a
+batch is segmented once (see ``piece_lattice``). The n best paths through a text can leave the best one only in the
+n - 1 words where leaving it costs least.
 """
 
 from __future__ import annotations
@@ -101,7 +102,8 @@ class _Coder:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model.normalizer)
 
     def encode(self, texts: pa.Array, n_best: int) -> list:
-        words, first_word, distinct = _split_words([self._normalize(text).encode() for text in texts.to_pylist()])
+        normalized = [self._normalize(text).encode() for text in texts.to_pylist()]
+        words, first_word, distinct = _split_words(normalized, self.trie.joined)
         word_offsets = offsets_of(pc.binary_length(distinct).to_numpy())
         content = np.frombuffer(distinct.buffers()[2], np.uint8, word_offsets[-1])
         lattice = Lattice(self.model, self.trie, self.verdicts, content, word_offsets)
@@ -132,11 +134,11 @@ class _Coder:
         return f" {text}" if text and self.model.dummy_prefix else text
 
 
-def _split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.BinaryArray]:
-    """The number of every word, where each text's words start, and the distinct words with their leading spaces."""
+def _split_words(texts: list[bytes], joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.BinaryArray]:
+    """The number of every word, where each text's words start, and the distinct words."""
     content, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-    space = np.frombuffer(content, np.uint8) == ord(" ")
-    begins = np.append(space & ~np.roll(space, 1), True)
+    data, begins = np.frombuffer(content, np.uint8).astype(np.uint16), np.ones(len(content) + 1, bool)
+    begins[1:-1] = ~joined[data[:-1] << 8 | data[1:]]
     begins[bounds] = True
     offsets = np.flatnonzero(begins)
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, content))])
