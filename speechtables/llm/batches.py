@@ -41,6 +41,8 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         sizes = length_of(batch.column(0)).to_numpy().astype(np.int64) + ROW_BYTES
         for start, end in even_cuts(sizes, limit):
             yield batch.slice(start, end - start)
+    # Workers are reused, and would carry what Arrow has freed into tasks that need the room for NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def append_columns(

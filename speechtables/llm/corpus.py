@@ -16,11 +16,19 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3_600_000
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/name.parquet``, a file or a folder with at least the columns that ``SCHEMAS`` lists."""
+    """Read ``data_dir/name.parquet``, a file or a folder with at least the columns that ``SCHEMAS`` lists.
+
+    Unless the session has its own limit for Arrow batches, this sets one that suits texts. Spark's default of 64 MB
+    is held several times over, outside the heap, by every task and its Python worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
