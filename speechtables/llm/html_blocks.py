@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -68,6 +69,7 @@ class TagPath:
 
 class _Element(NamedTuple):
     tag: str
+    words: set[str]
     path: TagPath
     block_depth: int
     in_link: bool
@@ -76,14 +78,20 @@ class _Element(NamedTuple):
 
 
 class BlockReader(HTMLParser):
-    """Collects ``blocks`` of readable text in page order, and their ``paths``, each after its parent."""
+    """Collects ``blocks`` of readable text in page order, and their ``paths``, each after its parent.
 
-    def __init__(self, html: str) -> None:
+    ``around_headline`` has the name words of the elements around the first article or headline. Words that are
+    given as ``harmless`` mark no furniture.
+    """
+
+    def __init__(self, html: str, harmless: Set[str] = frozenset()) -> None:
         super().__init__()
+        self.around_headline: set[str] | None = None
+        self._harmless = harmless
         root = TagPath()
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[tuple[TagPath, str]] = []
-        self._open = [_Element("", root, 0, False, "")]
+        self._open = [_Element("", set(), root, 0, False, "")]
         self._n_open: Counter[str] = Counter()
         self._pending: list[str] = []
         self._n_pending_link_chars = 0
@@ -101,7 +109,7 @@ class BlockReader(HTMLParser):
             while (last := self._open[-1].path.tag) == "p" or last in HEADINGS or last in IMPLIED_ENDS.get(tag, ()):
                 self._close_from(self._open[-1].block_depth)
         outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        words = _name_words(tag, attributes)
+        words = _name_words(tag, attributes) - self._harmless
         path, depth = outer.path, outer.block_depth
         if tag in BLOCK_TAGS:
             name = attributes.get("class", "")
@@ -111,8 +119,10 @@ class BlockReader(HTMLParser):
             path = self._step(path, tag, name, "main" in (tag, attributes.get("role")), bool(words & CONTENT_WORDS))
             depth = len(self._open)
         in_link = outer.in_link or tag == "a" and "href" in attributes
-        self._open.append(_Element(tag, path, depth, in_link, _silenced(outer, tag, attributes, words)))
+        self._open.append(_Element(tag, words, path, depth, in_link, _silenced(outer, tag, attributes, words)))
         self._n_open[tag] += 1
+        if tag in ("article", "h1") and self.around_headline is None:
+            self.around_headline = {word for element in self._open for word in element.words}
 
     def handle_endtag(self, tag: str) -> None:
         if not self._n_open[tag]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from speechtables.llm.batches import append_columns, text_of
-from speechtables.llm.html_blocks import TEXT_TAGS, BlockReader, TagPath
+from speechtables.llm.html_blocks import FURNITURE_WORDS, TEXT_TAGS, BlockReader, TagPath
 
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？।،؟]")
 # The share of a ratio that smoothing hands on for each level between two paths.
@@ -33,7 +33,7 @@ HEADLINE_WEIGHT = 2.0
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add or replace ``text``: the blocks of ``html`` whose path scores at least ``threshold`` times the best.
 
-    References are decoded, white space in a block becomes one space, and blocks are joined by line feeds; a line
+    Entities are decoded, white space in a block becomes one space, and blocks are joined by line feeds; a line
     break ends a block. Parts that the markup itself declares as hidden, menus, forms, comments and the like are
     never read. Null, empty and broken pages give what text they have, or the empty text. Paths that tie are all
     kept, and rows are treated one by one, whatever their other columns hold.
@@ -48,6 +48,14 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
     page = BlockReader(html)
+    text = _selected_text(page, threshold)
+    # A class such as "sidebar-left" may describe the layout of a wrapper that holds the article too.
+    if not text and (misleading := FURNITURE_WORDS.intersection(page.around_headline or ())):
+        return _selected_text(BlockReader(html, harmless=misleading), threshold)
+    return text
+
+
+def _selected_text(page: BlockReader, threshold: float) -> str:
     for path, text in page.blocks:
         path.n_blocks += 1
         path.n_chars += len(text)

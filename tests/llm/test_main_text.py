@@ -32,6 +32,7 @@ LAYOUTS = {
     f"{STORY}<div class='ad-slot'>Buy, now!</div></div><div id='comments'><p>{prose(8, 500)}</p></div></div>",
     "no hints": f"<div><div>{MENU}</div><div class='x1'>{STORY}</div><div class='x2'>{REMARKS}</div>"
     "<div><p>All rights reserved.</p></div></div>",
+    "wrapped": f"<div class='sidebar-left'><div class='sidebar'><p>Buy, now.</p></div><div>{STORY}</div></div>",
     "bare": f"<div>{MENU}</div>{STORY}<div>Imprint</div>",
     "table": f"<table><tr><td class='l'>{MENU}</td><td class='m'>{STORY}</td><td class='r'>Buy it.</td></tr></table>",
     "form": f"<form><p>Log in, please.</p><article>{STORY}{MENU}<form><p>Your name.</p></form></article></form>",
