@@ -177,7 +177,8 @@ def _log_likelihoods(blank_id: int, n_tokens: int, batches: Iterable[pa.RecordBa
         first_rows = [next(rows) for _, rows in groupby(range(len(keys)), keys.__getitem__)]
         trellises = unfinished
         for row in first_rows:
-            trellises.setdefault(keys[row], ctc.Trellis(batch["labels"][row].values.to_numpy(), blank_id))
+            if keys[row] not in trellises:
+                trellises[keys[row]] = ctc.Trellis(batch["labels"][row].values.to_numpy(), blank_id)
         frames_before = np.cumsum([0, *batch["logits"].value_lengths().to_numpy() // n_tokens])
         log_probs = ctc.log_softmax(batch["logits"].flatten().to_numpy().reshape(-1, n_tokens))
         ctc.advance([trellises[keys[row]] for row in first_rows], log_probs, frames_before[[*first_rows, -1]])

@@ -103,6 +103,11 @@ class KeyedTable:
                 return f"{self.path}/{attempts}/{attempt}"
         return None
 
+    def last_change(self) -> str | None:
+        """The folder of the latest finished change, which also holds its reports."""
+        number, _ = self._latest()
+        return f"{self.path}/{self._entry(number)['folder']}" if number else None
+
     def _commit(
         self,
         number: int,
