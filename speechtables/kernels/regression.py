@@ -6,7 +6,7 @@ it has classes. The last coefficient of a row is the intercept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,17 +155,18 @@ class Search:
             self.active, self.loss, self.gradient = self.active[going], self.loss[going], self.gradient[going]
             self.scale, self.stride = self.scale[going], self.stride[going]
             self.history = [tuple(item[going] for item in entry) for entry in self.history]
-        self.step = self._direction() * self.stride
+        self.aim(lambda descent: descent * self.scale)
 
-    def _direction(self) -> np.ndarray:
+    def aim(self, precondition: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Choose the next points. ``precondition`` guesses the move for a descent, and the history corrects it."""
         direction, shares = -self.gradient, []
         for moved, turned, inverse in reversed(self.history):
             shares.append(inverse * _dot(moved, direction))
             direction -= shares[-1] * turned
-        direction *= self.scale
+        direction = precondition(direction)
         for moved, turned, inverse in self.history:
             direction += (shares.pop() - inverse * _dot(turned, direction)) * moved
-        return direction
+        self.step = direction * self.stride
 
 
 def fit_samples(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

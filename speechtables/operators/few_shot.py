@@ -226,7 +226,7 @@ def _sample_models(clips: DataFrame, waves: DataFrame, design: Design) -> DataFr
 def _full_models(blocks: DataFrame, waves: DataFrame, design: Design, on_all: LanguageClassifier) -> DataFrame:
     """Each wave's models of all its training clips.
 
-    A step sums the exact gradients over all blocks, and then moves to the optimum of a stand-in for the loss that
+    A step sums the exact gradients over all blocks, and then heads for the optimum of a stand-in for the loss that
     has those gradients: the first block's own loss, plus a quadratic for the other blocks (after Shamir, Srebro
     and Zhang, 2014). The start and the quadratic come from the model ``on_all`` clips. That model has seen the
     test clips, but it only shortens searches whose optimum is unique and does not depend on it.
@@ -264,7 +264,7 @@ def _full_models(blocks: DataFrame, waves: DataFrame, design: Design, on_all: La
         wave, state = next(_unpacked(states))
         search = Search(**state["search"])
         search.advance(*objective(search.points, _total(sums)), FULL_FIT_TOLERANCE)
-        return _wave_row(wave, n_training=state["n_training"], search=vars(search) | {"history": []})
+        return _wave_row(wave, n_training=state["n_training"], search=vars(search))
 
     def aim(wave: int, state: dict, clips: dict) -> pa.Table:
         search, n_training = Search(**state["search"]), state["n_training"]
@@ -272,15 +272,19 @@ def _full_models(blocks: DataFrame, waves: DataFrame, design: Design, on_all: La
             models = {"ks": [ALL_CLIPS], "models": models_at(search.solutions)[:, None], "known": n_training > 0}
             return _wave_row(wave, **models, converged=[search.converged]).append_column("has_ended", [[True]])
         own_loss, origins = block_loss(wave, n_training, clips), search.solutions[search.active]
-        slopes = search.gradient - objective(origins, own_loss(search.active, origins))[1]
-        local = Search.from_origin(origins.shape)
-        while not local.has_ended:
-            moves, points = local.points, origins[local.active] + local.points
-            loss, gradient = objective(points, own_loss(search.active[local.active], points))
-            slope, bend = slopes[local.active], regression.transformed(moves, elsewhere.value)
-            loss += (moves * (slope + bend / 2)).sum(axis=(1, 2))
-            local.advance(loss, gradient + slope + bend, FULL_FIT_TOLERANCE / 2)
-        search.step = local.solutions * search.stride
+        own_gradient = objective(origins, own_loss(search.active, origins))[1]
+
+        def best_moves(descent: np.ndarray) -> np.ndarray:
+            local, slopes = Search.from_origin(origins.shape), -descent - own_gradient
+            while not local.has_ended:
+                moves, points = local.points, origins[local.active] + local.points
+                loss, gradient = objective(points, own_loss(search.active[local.active], points))
+                slope, bend = slopes[local.active], regression.transformed(moves, elsewhere.value)
+                loss += (moves * (slope + bend / 2)).sum(axis=(1, 2))
+                local.advance(loss, gradient + slope + bend, FULL_FIT_TOLERANCE / 2)
+            return local.solutions
+
+        search.aim(best_moves)
         return _wave_row(wave, n_training=n_training, search=vars(search)).append_column("has_ended", [[False]])
 
     searching, steps = _by_wave(waves).applyInArrow(begin, _WAVE), []
