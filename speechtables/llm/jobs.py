@@ -36,6 +36,7 @@ def label_is_held_out() -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels that models may learn from."""
     return read_corpus_table(spark, data_dir, "labels").filter(~label_is_held_out())
 
 
