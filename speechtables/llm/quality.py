@@ -23,6 +23,8 @@ BLANK, LINE_END, LETTER, CAPITAL, DIGIT, PAUSE, EMPHASIS, SYMBOL = range(8)
 TERMS_PER_KIND = {"words": 512, "shapes": 8**3, "repeats": 32}
 N_TERMS = sum(TERMS_PER_KIND.values())
 DOCUMENTS_PER_PRODUCT = 128
+# Even unlike texts have a high cosine, so plain cosines would let many far examples outvote a few near ones.
+COSINE_POWER = 16
 
 
 class QualityModel(NamedTuple):
@@ -56,10 +58,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
-    """Add or replace ``score``: the share of good labels among a text's nearest examples, weighted by cosine.
+    """Add or replace ``score``: the share of good labels among a text's nearest examples, weighted by similarity.
 
-    Examples that tie with the last neighbour vote too. A null or blank text scores 0. A text that resembles no
-    example, as when there are none, scores 0.5. Rows are scored one by one, whatever their other columns hold.
+    A vote weighs its cosine to the power ``COSINE_POWER``. Examples that tie with the last neighbour vote too.
+    A null or blank text scores 0. A text that resembles no example, as when there are none, scores 0.5. Rows are
+    scored one by one, whatever their other columns hold.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -132,6 +135,6 @@ def _vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarra
         return undecided
     last = max(0, len(labels) - neighbours)
     row, example = np.divmod(np.flatnonzero(cosines >= np.partition(cosines, last)[:, [last]]), len(labels))
-    weights = cosines[row, example].clip(min=0)
+    weights = cosines[row, example].astype(np.float64).clip(min=0) ** COSINE_POWER
     total = np.bincount(row, weights)
     return np.divide(np.bincount(row, weights * labels[example]), total, out=undecided, where=total > 0)

@@ -32,7 +32,15 @@ def test_scores_are_cosine_weighted_votes_of_the_nearest_examples(spark, model):
     for row in scored.collect():
         latent = quality.term_weights([row.text])[0] @ model.projection
         nearest = sorted(zip(model.examples @ latent / np.linalg.norm(latent), model.labels, strict=True))[-30:]
-        assert row.score == pytest.approx(sum(c * label for c, label in nearest) / sum(c for c, _ in nearest), abs=1e-5)
+        cosines, votes = np.array(nearest).T
+        assert row.score == pytest.approx(np.average(votes, weights=cosines**quality.COSINE_POWER), abs=1e-5)
+
+
+def test_a_few_near_examples_outvote_many_far_ones(spark):
+    texts = [prose(seed, 300) for seed in range(60)] + [junk(seed, 300) for seed in range(4)]
+    lopsided = quality.fit_quality_model(documents(spark, texts), labels(spark, "quality", [1] * 60 + [0] * 4))
+    unseen = documents(spark, [junk(100, 300), junk(101, 300), prose(102, 300)])
+    assert [row.score >= jobs.MIN_QUALITY for row in quality.score_quality(unseen, lopsided).collect()] == [0, 0, 1]
 
 
 def test_terms_do_not_depend_on_the_rest_of_the_batch():
