@@ -25,6 +25,8 @@ from speechtables.llm.piece_model import PieceModel
 WORD_END = 0xFF
 # In nats: what some eight of the rarest pieces cost, and so far more than any departure from the merges can gain.
 DEPARTURE_PENALTY = 100.0
+# An array step costs as much as visiting about this many nodes one by one. It has no effect on the result.
+MIN_WORDS_PER_STEP = 16
 
 
 class PieceTrie:
@@ -96,8 +98,7 @@ class Lattice:
         n_nodes, longest = self.arriving.shape
         self.forward, best_length, lead = np.zeros(n_nodes), np.zeros(n_nodes, np.int64), np.zeros(n_nodes)
         nodes, ends = self.starts, self.ends
-        for _ in range((self.ends - self.starts).max(initial=0)):
-            going = nodes < ends
+        while np.count_nonzero(going := nodes < ends) >= MIN_WORDS_PER_STEP:
             nodes, ends = nodes[going] + 1, ends[going]
             table = self.arriving.take(nodes, axis=0)
             arcs = np.flatnonzero(table != self.no_piece)
@@ -117,8 +118,26 @@ class Lattice:
             totals[chosen] = -np.inf
             self.forward[reached], best_length[reached] = best, lengths[chosen]
             lead[reached] = best - _group_maxima(totals, group, len(firsts))
+        for node in map(int, ranges(nodes + 1, ends - nodes)):
+            self.forward[node], best_length[node], lead[node] = self._visit(node, verdicts)
         return best_length, lead
 
+    def _visit(self, node: int, verdicts: PairVerdicts) -> tuple[float, int, float]:
+        """One node's Viterbi score, best arc length and lead, for the ends of the few longest words."""
+        best, best_length, second = -np.inf, 0, -np.inf
+        for length, piece in enumerate(self.arriving[node].tolist(), 1):
+            if piece == self.no_piece:
+                continue
+            total = self.forward.item(node - length) + self.scores.item(piece)
+            if self.penalty and verdicts[self.merged.item(node - length) << 32 | piece]:
+                self.merged[node] = piece
+            else:
+                total -= self.penalty
+            second = max(second, min(best, total))
+            if total >= best:
+                best, best_length = total, length
+        return (best, best_length, best - second) if best_length else (0.0, 0, 0.0)
+
     def _backtrack(self, best_length: np.ndarray, lead: np.ndarray) -> None:
         on_path = np.zeros(len(lead), bool)
         nodes, starts = self.ends, self.starts
@@ -134,20 +153,24 @@ class Lattice:
     def best_ids(self, word: int) -> list[int]:
         return self.ids[self.id_offsets[word] : self.id_offsets[word + 1]].tolist()
 
-    def paths(self, words: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All ways to spell the words one after the other, best first: what each loses, and its ids per word.
+    def paths(self, words: list[int], n: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The ``n`` best ways to spell the words one after the other: what each loses, and its ids per word.
 
         A path's priority is its loss against the best if it were completed by the Viterbi path to its front.
-        Among equal ones the furthest goes first, so that ties cannot make the search spread.
+        Among equal ones the furthest goes first, so that ties cannot make the search spread. As priorities are
+        exact, no path beyond the first ``n`` in the queue can matter, and the queue stays short in the longest word.
         """
         starts, ends = self.starts[words].tolist(), self.ends[words].tolist()
         forward, score, tickets = self.forward.item, self.scores.item, count()
         queue = [(0.0, len(words) - 1, ends[-1], next(tickets), None)]
-        while queue:
+        while queue and n:
+            if len(queue) > 16 * n:
+                queue = sorted(queue)[:n]
             loss, word, node, _, tail = heapq.heappop(queue)
             if node == starts[word]:
                 if word == 0:
                     yield loss, _unwind(tail, len(words))
+                    n -= 1
                     continue
                 word, node = word - 1, ends[word - 1]
             here, merged = forward(node), self.merged.item(node)

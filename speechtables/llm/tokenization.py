@@ -153,7 +153,7 @@ def _runners_up(lattice: Lattice, words: np.ndarray, first_id: np.ndarray, log_p
     closest_calls = np.sort(np.argsort(lattice.margins[words], kind="stable")[:n])
     chosen, starts = words[closest_calls].tolist(), first_id[closest_calls].tolist()
     best = [lattice.best_ids(word) for word in chosen]
-    others = (path for path in lattice.paths(chosen) if path[1] != best)
+    others = (path for path in lattice.paths(chosen, n + 1) if path[1] != best)
     return [
         (log_prob - loss, [(at, len(old), new) for at, old, new in zip(starts, best, ids, strict=True) if new != old])
         for loss, ids in islice(others, n)

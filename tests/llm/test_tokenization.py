@@ -96,6 +96,15 @@ def test_bpe_ids_are_the_library_s_for_runs_and_rare_characters(spark, model, mo
     assert [row.ids for row in encoded(spark, texts, model, 2)] == library.encode(texts)
 
 
+def test_a_text_is_encoded_alike_alone_and_among_longer_words(spark, model, model_bytes):
+    chance = random.Random(0)
+    text = f"{prose(1, 3)} 語😀\u0378 {'a' * 70} {'=' * 33}"
+    longer = ["".join(chance.choices("acgt", k=length)) for length in [*range(100, 140), 100_000]]
+    alone, together = encoded(spark, [text], model, 8), encoded(spark, [text, *longer], model, 8)
+    assert alone[0] == together[0]
+    assert together[-1].ids == sentencepiece.SentencePieceProcessor(model_proto=model_bytes).encode(longer[-1])
+
+
 def test_the_sample_s_ids_are_the_library_s(spark, sample_dir, model_bytes):
     library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
     docs = read_corpus_table(spark, sample_dir, "documents").collect()
