@@ -23,7 +23,7 @@ from speechtables.workspace import materialize
 
 STEM_LENGTHS = (4, 5, 6, 7)
 # The log-likelihood ratio by which a cue must lean towards toxic texts.
-MIN_EVIDENCE = 7.0
+MIN_EVIDENCE = 5.0
 # Every cue counts as seen this often more without effect, so that cues which others explain fade away.
 IDLE_OCCURRENCES = 1.0
 FITTING_STEPS = 40
