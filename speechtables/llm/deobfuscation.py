@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechtables.llm.batches import append_columns, changes, offsets_of, ranges, slices, text_of
+from speechtables.llm.batches import append_columns, changes, even_cuts, offsets_of, ranges, slices, text_of
 from speechtables.llm.characters import SPACE, Block, text_blocks
 
 # Signs that leetspeak uses, and the letters that each may stand for.
@@ -34,6 +35,8 @@ DOUBLED_COST = 7.0
 INSERTED_MARK_COST = 4.0
 INSERTED_LOOKALIKE_COST = 7.0
 INSERTED_SPACE_COST = 11.0
+# A sign that is further than this from any letter belongs to a number or an ornament, and disguises nothing.
+DISGUISE_REACH = 5
 
 # The model's symbols are the gap between words (0), a to z, and five classes that all other letters share.
 SYMBOL_BITS = 5
@@ -44,6 +47,11 @@ N_GRAMS = N_SYMBOLS**ORDER
 # The readings of a character. A lookalike has one or two letters, from FIRST_LETTER on.
 AS_WRITTEN, FIRST_LETTER, LEFT_OUT = 0, 1, 3
 
+# A long lattice is decided window by window. Each looks further to both sides than any disguised word reaches.
+WINDOW_PLACES = 256
+WINDOW_MARGIN = 64
+PLACES_PER_PASS = 1 << 17
+
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
     """The surprise, in nats, of each symbol after each three, from all of ``text``. The table has a fixed size.
@@ -101,7 +109,23 @@ def best_paths(symbols: np.ndarray, costs: np.ndarray, lengths: np.ndarray, surp
     """Viterbi's algorithm on many lattices at once: the reading that the cheapest path takes at each place.
 
     The lattices lie one after the other. Each place has a symbol and a cost per reading, infinite if there is none.
+    Those of over ``WINDOW_PLACES``, such as a hex dump, are decoded in overlapping windows, which bounds the memory.
     """
+    n_windows = -(-lengths // WINDOW_PLACES)
+    lattice = np.repeat(np.arange(len(lengths)), n_windows)
+    offset = ranges(np.zeros_like(lengths), n_windows) * WINDOW_PLACES
+    lead = np.minimum(offset, WINDOW_MARGIN)
+    starts = offsets_of(lengths)[lattice] + offset - lead
+    sizes = lead + np.minimum(WINDOW_PLACES + WINDOW_MARGIN, lengths[lattice] - offset)
+    chosen = np.zeros(len(costs), np.int64)
+    for some in starmap(slice, even_cuts(sizes, PLACES_PER_PASS)):
+        places, step = ranges(starts[some], sizes[some]), ranges(-lead[some], sizes[some])
+        own = (step >= 0) & (step < WINDOW_PLACES)
+        chosen[places[own]] = _viterbi(symbols[places], costs[places], sizes[some], surprise)[own]
+    return chosen
+
+
+def _viterbi(symbols: np.ndarray, costs: np.ndarray, lengths: np.ndarray, surprise: np.ndarray) -> np.ndarray:
     starts = offsets_of(lengths)
     lattice, context, total = np.arange(len(lengths)), np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
     trail = []
@@ -123,7 +147,7 @@ def best_paths(symbols: np.ndarray, costs: np.ndarray, lengths: np.ndarray, surp
         best = best[changes(state[best])]
         onward = best[going[best]]
         kept = np.concatenate([onward, best[~going[best]]])
-        trail.append((np.stack([parent[kept], place[kept], reading[kept]]), len(onward)))
+        trail.append((np.array([parent[kept], place[kept], reading[kept]], np.int32), len(onward)))
         lattice, context, total = lattice[onward], context[onward], total[onward]
 
     chosen, on_path = np.zeros(len(costs), np.int64), np.empty(0, np.int64)
@@ -188,6 +212,16 @@ def _grams(symbols: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _far_from_letters(seen: _Observation, places: np.ndarray) -> np.ndarray:
+    """Those of some places that have no letter of their own text within ``DISGUISE_REACH``."""
+    bounds = seen.block.bounds
+    piece = np.searchsorted(bounds, places, side="right")
+    for shift in range(-DISGUISE_REACH, DISGUISE_REACH + 1):
+        far = seen.as_written.take((places + shift).clip(bounds[piece - 1], bounds[piece] - 1)) == 0
+        places, piece = places[far], piece[far]
+    return places
+
+
 def _decode(seen: _Observation, surprise: np.ndarray) -> Block:
     """The block as best read, with one space after every word."""
     block = seen.block
@@ -195,9 +229,11 @@ def _decode(seen: _Observation, surprise: np.ndarray) -> Block:
     literal = surprise.take(_grams(seen.as_written))
     omissible = literal + np.roll(literal, -1) + np.roll(literal, -2) > seen.omission_cost
     omissible |= seen.lookalike | seen.spelled_out | seen.stretched
+    points, remote = block.points.copy(), _far_from_letters(seen, np.flatnonzero(omissible))
+    points[remote], omissible[remote] = SPACE, False
 
     # All paths meet at a gap that is certain, so the words with open choices are lattices of their own.
-    certain_gaps = np.flatnonzero((block.points == SPACE) & ~omissible)
+    certain_gaps = np.flatnonzero((points == SPACE) & ~omissible)
     words = np.unique(np.searchsorted(certain_gaps, np.flatnonzero(omissible)))
     lengths = certain_gaps[words] - certain_gaps[words - 1]
     places = ranges(certain_gaps[words - 1] + 1, lengths)
@@ -219,7 +255,6 @@ def _decode(seen: _Observation, surprise: np.ndarray) -> Block:
         for reading, letter in enumerate(letters, FIRST_LETTER):
             readings[own, reading], costs[own, reading] = ord(letter), LOOKALIKE_COST
 
-    points = block.points.copy()
     points[places] = readings[np.arange(len(places)), best_paths(_symbols(readings), costs, lengths, surprise)]
     read = block._replace(points=points).subset(np.flatnonzero(points))
     letter = read.points != SPACE

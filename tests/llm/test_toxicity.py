@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 from itertools import product
 
 import numpy as np
@@ -37,11 +39,13 @@ def model(spark):
     return toxicity.fit_toxicity_model(documents(spark, clean + toxic), labels(spark, "toxic", [0] * 200 + [1] * 100))
 
 
-def test_viterbi_finds_the_cheapest_of_all_paths():
-    chance, lengths = np.random.default_rng(0), np.array([1, 6, 3, 7, 2, 5] * 3)
+@pytest.mark.parametrize("lengths, settled_share", [([1, 6, 3, 7, 2, 5] * 3, 0), ([2, 20, 4, 35, 9] * 6, 0.88)])
+def test_viterbi_finds_the_cheapest_of_all_paths(lengths, settled_share):
+    chance, lengths = np.random.default_rng(0), np.array(lengths)
     surprise = chance.random(deobfuscation.N_GRAMS) * 4
     symbols, costs = chance.integers(0, 4, (lengths.sum(), 4)), chance.random((lengths.sum(), 4)) * [1, 1, 1, 5]
     costs[:, 1:][chance.random((lengths.sum(), 3)) < 0.3] = np.inf
+    costs[chance.random(lengths.sum()) < settled_share, 1:] = np.inf
 
     def cost(start, readings):
         total, word = 0, []
@@ -55,10 +59,18 @@ def test_viterbi_finds_the_cheapest_of_all_paths():
 
     chosen = deobfuscation.best_paths(symbols, costs, lengths, surprise)
     for start, length in zip(np.cumsum(lengths) - lengths, lengths, strict=True):
-        cheapest = min(cost(start, readings) for readings in product(range(4), repeat=length))
+        choices = map(np.flatnonzero, np.isfinite(costs[start : start + length]))
+        cheapest = min(cost(start, readings) for readings in product(*choices))
         assert cost(start, chosen[start : start + length]) == pytest.approx(cheapest)
 
 
+def test_windows_give_the_reading_of_the_whole_lattice(model, monkeypatch):
+    spelled = " ".join(prose(3, 200).replace(" ", "").translate(str.maketrans("aeio", "4310")))
+    in_windows = deobfuscation.restore([spelled], model.surprise)
+    monkeypatch.setattr(deobfuscation, "WINDOW_PLACES", 2 * len(spelled))
+    assert deobfuscation.restore([spelled], model.surprise) == in_windows
+
+
 def test_the_character_model_is_a_distribution(model):
     assert np.allclose(np.exp(-model.surprise).reshape(-1, deobfuscation.N_SYMBOLS)[1:].sum(axis=1), 1, atol=1e-4)
 
@@ -72,11 +84,19 @@ def test_disguises_are_undone_and_plain_words_stay(model):
 
 
 def test_a_text_is_restored_alike_in_any_batch(model):
-    texts = [*DISGUISES, *ODD_TEXTS[1:], "i", "d", "i o", "t", "a", "", "b c", "!", "oo"]
+    texts = [*DISGUISES, *ODD_TEXTS[1:], "i", "d", "i o", "t", "a", "", "b c", "!", "oo", "m" + "107" * 5, "a"]
     alone = [deobfuscation.restore([text], model.surprise)[0] for text in texts]
     assert deobfuscation.restore(texts, model.surprise) == alone
 
 
+def test_long_numbers_and_dumps_do_not_hide_what_follows(model):
+    chance = random.Random(0)
+    number, dump = ("".join(chance.choices(signs, k=400_000)) for signs in (string.digits, string.hexdigits))
+    after_number, after_dump = deobfuscation.restore([f"x{number} 1d10t", f"{dump} 1d10t"], model.surprise)
+    assert after_number.endswith(" idiot") and len(after_number) < 20
+    assert after_dump.endswith(" idiot") and len(after_dump) > 100_000
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark, model):
     long = prose(7, 150_000)
     harmless, insulting = [*ODD_TEXTS, long, "a" * 100_000], [*DISGUISES, f"{long} you 1d10t"]
@@ -87,6 +107,13 @@ def test_odd_rows_long_texts_and_clashing_columns(spark, model):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_three_examples_teach_an_insult(spark):
+    texts = [prose(0, 300)] * 30 + [f"{prose(0, 300)} you idiot"] * 3 + [f"{prose(0, 300)} moron"]
+    model = toxicity.fit_toxicity_model(documents(spark, texts), labels(spark, "toxic", [0] * 30 + [1] * 4))
+    rows = toxicity.score_toxicity(documents(spark, ["you 1d10t", prose(0, 300)]), model).collect()
+    assert [row.score >= jobs.MIN_TOXICITY for row in rows] == [True, False]
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["you idiot", None])
     model = toxicity.fit_toxicity_model(docs.limit(0), labels(spark, "toxic", [None]))
