@@ -31,6 +31,8 @@ from speechtables.workspace import materialize
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 _STAGING_FOLDER = re.compile("/_staging-[0-9a-f]{32}(/|$)")
+_UNSCANNED_NAME = r"(^|/)_[^/=]*(/|\z)"
+_NO_DATA_NAME = r"(^|/)(\.|_SUCCESS\z|_temporary/|_spark_metadata/|__MACOSX/)"
 
 
 def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = (), *, replace: bool = False) -> None:
@@ -144,6 +146,17 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return materialize(found.filter(~F.col("is_folder")).drop("is_folder"))
 
 
+def require_scannable(spark: SparkSession, path: str, suffix: str = "") -> None:
+    """Fail if Spark's scan of ``path`` would pass over a file that ends in ``suffix``, because of a leading underscore.
+
+    Hidden files, whose names start with a dot, and what Spark itself leaves beside its output are not data.
+    """
+    name = F.col("name")
+    overlooked = name.endswith(suffix) & name.rlike(_UNSCANNED_NAME) & ~name.rlike(_NO_DATA_NAME)
+    if lost := list_files(spark, path).filter(overlooked).orderBy("name").first():
+        raise ValueError(f"Spark cannot scan {lost.name} in {path}. Give it a name without a leading underscore.")
+
+
 def open_storage(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system for a local path or a Hadoop-style URI, and the path within it."""
     scheme, authority, path = re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", uri, re.DOTALL).groups()

@@ -16,7 +16,7 @@ from speechtables.functions.vocabulary import STOCK_VOCABULARY, Vocabulary
 from speechtables.operators.ordering import with_preceding
 from speechtables.operators.partitioning import lookup
 from speechtables.sources import filesystem
-from speechtables.sources.named_files import list_files, open_storage, scanned_name, write_files
+from speechtables.sources.named_files import list_files, open_storage, require_scannable, scanned_name, write_files
 from speechtables.workspace import materialize
 
 # The columns of a transcript table, all text, and their names in a TSV file.
@@ -38,9 +38,11 @@ _VERBATIM_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrail
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, relative to ``path``, and ``line_text`` for every line of a file or of a folder's files."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(scanned_name(spark, path).alias("file_path"), F.col("value").alias("line_text"))
+    """``file_path``, relative to ``path``, and ``line_text`` for every line of a file or of a folder's files.
+
+    Hidden files are left out. A name with a leading underscore, which Spark would skip in silence, is an error.
+    """
+    return _placed_lines(spark, path).select("file_path", "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -102,6 +104,7 @@ def read_vocabulary(spark: SparkSession, path: str | None) -> Vocabulary:
 
 def read_few_shot_results(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files of few-shot experiments. Each file or folder directly under ``path`` is one ``study``."""
+    require_scannable(spark, path, ".csv")
     rows = spark.read.csv(path, FEW_SHOT_CSV_SCHEMA, **_STRICT_CSV)
     study = F.regexp_replace(F.substring_index(scanned_name(spark, path), "/", 1), r"\.csv\z", "")
     return rows.select(study.alias("study"), *rows.columns)
@@ -142,6 +145,7 @@ def write_result_csv(rows: DataFrame, folder: str, name: str, order: Column) ->
 
 def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with a ``bucket`` and an ``arrival`` that together give the order within a file."""
+    require_scannable(spark, path)
     return spark.read.text(path, recursiveFileLookup=True).select(
         scanned_name(spark, path).alias("file_path"),
         F.col("_metadata.file_block_start").alias("bucket"),
