@@ -26,10 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     state = None
     while True:
-        stars = materialize(links.repartition("node").mapInArrow(_contract, LINK_SCHEMA))
+        stars = materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINK_SCHEMA))
         # Any change removes a link or lowers a root, so equal totals prove that there was none.
-        state, before = stars.agg(F.count("*"), F.sum(F.col("root").cast("decimal(38,0)"))).first(), state
-        if state == before or not state[0]:
+        totals = stars.agg(F.count("*"), F.count_distinct("node"), F.sum(F.col("root").cast("decimal(38,0)")))
+        state, before = totals.first(), state
+        n_links, n_nodes, _ = state
+        if n_links == n_nodes and (state == before or not n_links):
             return stars
         onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "onward")
         links = lookup(stars, onward, ["root"], "left").select("node", F.coalesce("onward", "root").alias("root"))
@@ -49,7 +51,17 @@ def spanning_stars(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return spanning_stars(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    return spanning_stars(_whole_nodes(batches))
+
+
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Links sorted by node, cut only between two nodes: a node's roots are joined only if they meet in one step."""
+    held = np.empty((2, 0), np.int64)
+    for batch in filter(len, batches):
+        ends = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
+        whole, held = np.hsplit(ends, [np.searchsorted(ends[0], ends[0, -1])])
+        yield whole
+    yield held
 
 
 def _stars(ends: np.ndarray) -> pa.RecordBatch:

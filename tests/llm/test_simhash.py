@@ -14,6 +14,7 @@ from speechtables.llm import jobs, simhash
 from speechtables.llm.components import LINK_SCHEMA, connected_components
 from speechtables.llm.corpus import read_corpus_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.support import session_settings
 
 ALL_BITS = 2**64 - 1
 
@@ -70,6 +71,16 @@ def test_components_of_a_long_chain_across_tasks(spark):
     assert sorted(map(tuple, found)) == [(node, -100) for node in range(-99, 200)]
 
 
+@pytest.mark.parametrize(("links_per_step", "batch_size"), [(1, 1), (5, 3)])
+def test_components_stay_whole_when_a_task_takes_many_steps(spark, monkeypatch, links_per_step, batch_size):
+    prints = dict(enumerate(random.Random(2).sample(range(256), 70)))
+    pairs = [(high, low) for low, high in combinations(prints, 2) if (prints[low] ^ prints[high]).bit_count() == 1]
+    monkeypatch.setattr("speechtables.llm.components.LINKS_PER_STEP", links_per_step)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)}):
+        found = connected_components(spark.createDataFrame(pairs, LINK_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == sorted(link for link in components(prints, 1).items() if link[0] != link[1])
+
+
 def test_odd_and_long_texts(spark):
     long = prose(1, 70_000)
     texts = [*ODD_TEXTS, "One two", "one\tTWO", "É a b", "é a b", "a b c d", long, long + " more"]
