@@ -35,8 +35,8 @@ DOUBLED_COST = 7.0
 INSERTED_MARK_COST = 4.0
 INSERTED_LOOKALIKE_COST = 7.0
 INSERTED_SPACE_COST = 11.0
-# A sign that is further than this from any letter belongs to a number or an ornament, and disguises nothing.
-DISGUISE_REACH = 5
+# No word has more letters and signs than this, however far they are spaced out.
+LONGEST_WORD = 64
 
 # The model's symbols are the gap between words (0), a to z, and five classes that all other letters share.
 SYMBOL_BITS = 5
@@ -213,13 +213,22 @@ def _grams(symbols: np.ndarray) -> np.ndarray:
 
 
 def _far_from_letters(seen: _Observation, places: np.ndarray) -> np.ndarray:
-    """Those of some places that have no letter of their own text within ``DISGUISE_REACH``."""
-    bounds = seen.block.bounds
+    """Those of some places that no word is long enough to join to a letter of their own text. Gaps do not count."""
+    bounds, n_signs = seen.block.bounds, offsets_of(seen.lookalike)
     piece = np.searchsorted(bounds, places, side="right")
-    for shift in range(-DISGUISE_REACH, DISGUISE_REACH + 1):
-        far = seen.as_written.take((places + shift).clip(bounds[piece - 1], bounds[piece] - 1)) == 0
-        places, piece = places[far], piece[far]
-    return places
+    letters = np.concatenate([[-1], np.flatnonzero(seen.as_written), bounds[-1:]])
+    following = np.searchsorted(letters, places)
+    left, right = letters[following - 1], letters[following]
+    joins_left = (left >= bounds[piece - 1]) & (n_signs[places + 1] - n_signs[left + 1] < LONGEST_WORD)
+    joins_right = (right < bounds[piece]) & (n_signs[right] - n_signs[places] < LONGEST_WORD)
+    return places[~(joins_left | joins_right)]
+
+
+def _in_long_runs(seen: _Observation, places: np.ndarray) -> np.ndarray:
+    """Whether each of some signs lies in an unbroken run that is longer than any word: a number or an ornament."""
+    edges = np.flatnonzero(changes(seen.lookalike))
+    run = np.searchsorted(edges, places, side="right")
+    return edges[run] - edges[run - 1] > LONGEST_WORD
 
 
 def _decode(seen: _Observation, surprise: np.ndarray) -> Block:
@@ -249,7 +258,7 @@ def _decode(seen: _Observation, surprise: np.ndarray) -> Block:
     last_letter = np.repeat(last_letters, lengths)
     signs = signs[last_letter[signs] > 0]
     unusual = (places[signs] < last_letter[signs]) | np.strings.isdigit(written[signs].view("U1"))
-    costs[signs, AS_WRITTEN] = SIGN_IN_WORD_COST * unusual
+    costs[signs, AS_WRITTEN] = SIGN_IN_WORD_COST * (unusual & ~_in_long_runs(seen, places[signs]))
     for sign, letters in LOOKALIKES.items():
         own = signs[written[signs] == ord(sign)]
         for reading, letter in enumerate(letters, FIRST_LETTER):

@@ -83,6 +83,25 @@ def test_disguises_are_undone_and_plain_words_stay(model):
     assert deobfuscation.restore(["A good book! (1984) $15", "", "7"], model.surprise) == ["a good book", "", ""]
 
 
+def test_spaced_signs_are_restored_at_the_edge_of_a_text_and_beside_numbers(spark):
+    corpus = [f"{prose(seed, 40)} {INSULTS[seed % 5]} {prose(-seed, 40)}" for seed in range(300, 400)]
+    surprise = deobfuscation.fit_character_model(documents(spark, corpus))
+    # Made-up disguises whose first or last signs lie far from the nearest letter.
+    disguises = {"1 0 5 3 r": "loser", "1 d 1 0 7": "idiot", "w 0 r 7 h 1 3 5 5": "worthless"}
+    for number in ("", "1984", "1234567890" * 30):
+        texts = [f"{number} {disguise} {number}".strip() for disguise in disguises]
+        assert deobfuscation.restore(texts, surprise) == list(disguises.values())
+
+
+def test_skipping_the_inside_of_a_long_number_changes_no_reading(model, monkeypatch):
+    # Made-up disguises that touch a number.
+    number = "".join(random.Random(1).choices(string.digits, k=500))
+    texts = [f"x{number} 1d10t", f"{number}10s3r", f"w0rth1e55{number}m0r0n"]
+    skipping = deobfuscation.restore(texts, model.surprise)
+    monkeypatch.setattr(deobfuscation, "_far_from_letters", lambda seen, places: places[:0])
+    assert deobfuscation.restore(texts, model.surprise) == skipping
+
+
 def test_a_text_is_restored_alike_in_any_batch(model):
     texts = [*DISGUISES, *ODD_TEXTS[1:], "i", "d", "i o", "t", "a", "", "b c", "!", "oo", "m" + "107" * 5, "a"]
     alone = [deobfuscation.restore([text], model.surprise)[0] for text in texts]
