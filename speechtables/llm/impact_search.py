@@ -31,34 +31,41 @@ QUERIES_PER_WALK = 128
 PAIRS_PER_RESCORING = 1 << 14
 # Bounds are widened by this share of a vector's length, which far exceeds any rounding error.
 ROUNDING_ALLOWANCE = 1e-9
-# Inner products of shorter vectors fit into 64 bits.
-MAX_SQUARED_LENGTH = 9.2e18
+# An inner product is sure to fit into 64 bits if the product of the two lengths is below this.
+SAFE_LENGTH_PRODUCT = 9.2e18
 
 
 def to_integers(embedding: Column, scale: int = 256) -> Column:
-    """Each component x as floor(scale * x). A component that is null, not finite or beyond 64 bits becomes null."""
+    """Each component x as floor(scale * x). A component that is null, not finite or beyond 64 bits becomes null.
+
+    If all components are finite, one beyond 64 bits is an error instead, so that no valid vector is lost unnoticed.
+    """
 
     def scaled(x: Column) -> Column:
         value = x.cast("double") * scale
         return F.when(F.abs(value) < 2.0**63, F.floor(value))
 
-    return F.transform(embedding, scaled)
+    # NaN counts as greater than any number, so it is never below infinity.
+    largest = F.array_max(F.transform(embedding, lambda x: F.coalesce(F.abs(x.cast("double")), F.lit(math.inf))))
+    too_large = (largest < math.inf) & (largest * scale >= 2.0**63)
+    refusal = F.raise_error(f"A component of an embedding is beyond 64 bits when scaled by {scale}.")
+    return F.when(too_large, refusal).otherwise(F.transform(embedding, scaled))
 
 
 def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, *, shard_size: int = 4096) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, ties to the smaller id.
 
     Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. A query never finds its
-    own id. Missing components count as 0. A row takes no part if its id, its vector or a component is null, or if
-    its squared length is beyond 64 bits. Of rows with one id, the lexicographically smallest vector counts.
+    own id. Missing components count as 0. A row takes no part if its id, its vector or a component is null. Of rows
+    with one id, the lexicographically smallest vector counts. Scores are exact for vectors of any length; one that
+    is beyond 64 bits is an error only if it is among a query's best ``k``.
     """
     n_shards, n_blocks = (max(1, math.ceil(rows.count() / shard_size)) for rows in (vectors, queries))
     n_tasks = min(task_count(vectors.sparkSession), 4 * n_shards * n_blocks)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
         typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-        usable = typed.filter(F.col("vec_id").isNotNull() & (squares < MAX_SQUARED_LENGTH))
+        usable = typed.filter(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         placed = usable.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         return copies.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
@@ -71,14 +78,20 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, *, shard_si
             for start in range(0, len(matrix), QUERIES_PER_WALK):
                 some = slice(start, start + QUERIES_PER_WALK)
                 found.append(index.search(query_ids[some], matrix[some]))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found), strict=True)))
+        query_id, vec_id, exact = np.hstack(found)
+        score = exact.clip(-(2**63), 2**63 - 1)
+        columns = np.stack([query_id, vec_id, score, np.sign(exact - score)]).astype(np.int64)
+        return pa.table(dict(zip(("query_id", "vec_id", "score", "overflow"), columns, strict=True)))
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, overflow bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
     others = found.filter(F.col("query_id") != F.col("vec_id"))
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    best = others.withColumn("rank", rank).filter(F.col("rank") <= k)
+    refusal = F.raise_error(F.format_string("The score of vectors %d and %d is beyond 64 bits.", "query_id", "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(refusal)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class ImpactIndex:
@@ -90,7 +103,7 @@ class ImpactIndex:
         contenders = _first_of_each(kind, np.lexsort((ids, kind)), k)
         self.ids, self.vectors, self.k = ids[contenders], vectors[contenders], min(k, len(contenders))
 
-        step = max(1, math.ceil(np.abs(self.vectors).max() / MAX_IMPACT))
+        step = max(1.0, np.ceil(np.abs(self.vectors, dtype=np.float64).max() / MAX_IMPACT))
         impacts = np.rint(self.vectors / step).astype(np.int64)
         rows, dimensions = np.nonzero(impacts)
         signed = impacts[rows, dimensions]
@@ -99,7 +112,8 @@ class ImpactIndex:
         firsts = np.flatnonzero(changes(signed) | changes(dimensions))
         segments = list(zip(signed[firsts].tolist(), dimensions[firsts].tolist(), np.split(rows, firsts[1:])))
 
-        allowance = ROUNDING_ALLOWANCE * np.linalg.norm(self.vectors, axis=1)
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
+        allowance = ROUNDING_ALLOWANCE * self.lengths
         self.tiers = [
             (
                 [(impact * step, dimension, own) for impact, dimension, own in segments if low <= abs(impact) < high],
@@ -133,7 +147,7 @@ class ImpactIndex:
             leaders = np.argpartition(partial, -self.k)[:, -self.k :]
             floor = self._exact_scores(queries, np.repeat(running, self.k), leaders.ravel()).reshape(-1, self.k)
             ceiling = partial + np.outer(np.linalg.norm(weights, axis=0), unread_lengths)
-            possible = ceiling >= floor.min(axis=1, keepdims=True)
+            possible = ceiling >= floor.min(axis=1, keepdims=True).astype(np.float64)
             done = (possible.sum(axis=1) <= self.k + RESCORED_SHARE * len(self.ids)) | (tier == len(self.tiers))
             query, row = np.nonzero(possible[done])
             yield np.stack([running[done][query], row])
@@ -142,8 +156,15 @@ class ImpactIndex:
             running, totals = running[~done], totals.compress(~done, axis=1)
 
     def _exact_scores(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The inner products of some pairs. Those that might overflow are worked out in Python's integers."""
         steps = [slice(start, start + PAIRS_PER_RESCORING) for start in range(0, len(row), PAIRS_PER_RESCORING)]
-        return np.concatenate([np.einsum("ij,ij->i", queries[query[some]], self.vectors[row[some]]) for some in steps])
+        scores = np.hstack([np.einsum("ij,ij->i", queries[query[some]], self.vectors[row[some]]) for some in steps])
+        wide = np.flatnonzero(np.linalg.norm(queries, axis=1)[query] * self.lengths[row] >= SAFE_LENGTH_PRODUCT)
+        if len(wide):
+            scores = scores.astype(object)
+            for pair in wide:
+                scores[pair] = math.sumprod(queries[query[pair]].tolist(), self.vectors[row[pair]].tolist())
+        return scores
 
 
 def _first_of_each(groups: np.ndarray, order: np.ndarray, n: int) -> np.ndarray:

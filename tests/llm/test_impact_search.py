@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from speechtables.llm import jobs, jobs_sql
@@ -44,13 +45,35 @@ def test_a_proof_ends_the_walk_early_on_skewed_vectors():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    usable = {1: [3, 4], 2: [5], 3: [], 4: [-1, 2, 9]}
-    rows = [*usable.items(), (1, [3, 4]), (2, [6]), (None, [9, 9]), (5, None), (6, [1, None]), (7, [2**40])]
+    usable = {1: [3, 4], 2: [5], 3: [], 4: [-1, 2, 9], 7: [2**40]}
+    rows = [*usable.items(), (1, [3, 4]), (2, [6]), (None, [9, 9]), (5, None), (6, [1, None])]
     table = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("x") for name in ("shard", "score", "rank")})
     assert sorted(map(tuple, search_top_k(table, table).collect())) == brute_force(usable, usable, 5)
     assert search_top_k(table.limit(0), table).count() == search_top_k(table, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shard_size", [4, 4096])
+def test_very_long_vectors_are_queries_and_candidates(spark, shard_size):
+    vectors = dict(enumerate(np.random.default_rng(0).integers(-90, 91, (30, 3)).tolist()))
+    # Their products with each other cancel out, or are far too low to be among the best.
+    vectors |= {30: [2**40, 2**40, 1], 31: [2**40, -(2**40), 3], 32: [-(2**41), 0, 0], 33: [0, 0, 1, -(2**63)]}
+    table = spark.createDataFrame(vectors.items(), SCHEMA)
+    found = search_top_k(table, table, shard_size=shard_size)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors, 5)
+
+
+def test_only_a_result_beyond_64_bits_is_an_error(spark):
+    fitting = {1: [2**62, 2**62, 2**63 - 1], 2: [2**62, -(2**62), 1]}
+    table = spark.createDataFrame(fitting.items(), SCHEMA)
+    assert sorted(map(tuple, search_top_k(table, table).collect())) == brute_force(fitting, fitting, 5)
+    table = spark.createDataFrame([(1, [2**32]), (2, [2**31])], SCHEMA)
+    with pytest.raises(SparkRuntimeException, match="vectors 1 and 2 is beyond 64 bits"):
+        search_top_k(table, table.filter("vec_id = 1")).collect()
+    embeddings = spark.createDataFrame([([0.5, 1e30],)], "embedding array<float>")
+    with pytest.raises(SparkRuntimeException, match="beyond 64 bits when scaled"):
+        embeddings.select(to_integers(F.col("embedding"))).collect()
+
+
 def test_components_are_floored(spark):
     values = [0.5, -0.001, 0.0039, float("nan"), float("inf"), None, 1e30]
     row = spark.createDataFrame([(values,)], "embedding array<float>").select(to_integers(F.col("embedding"))).first()
