@@ -6,6 +6,7 @@ Spark's own writers choose the file names, so tasks write these through Arrow's
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import re
 import shutil
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,11 +36,14 @@ _UNSCANNED_NAME = r"(^|/)_[^/=]*(/|\z)"
 _NO_DATA_NAME = r"(^|/)(\.|_SUCCESS\z|_temporary/|_spark_metadata/|__MACOSX/)"
 
 
-def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = (), *, replace: bool = False) -> None:
+def write_files(
+    chunks: DataFrame, folder: str, order: Sequence[str] = (), *, replace: bool = False, large: bool = False
+) -> None:
     """Write one file per ``name``, a path relative to ``folder``: its ``content`` values in ``order``.
 
-    The chunks are sorted by range, so a large file is produced by many tasks; all that is left for a single
-    task is to stream the finished parts one after the other. A file takes its name only when it is
+    The chunks are sorted by range, so a large file is produced by many tasks. For ``large`` files on a mounted
+    file system, many tasks also join the parts, which takes some more stages. Otherwise a single
+    task streams a file's finished parts one after the other. A file takes its name only when it is
     complete. Without ``replace``, an existing file is an error unless it has the same content, as it does when
     a task or job is repeated.
     """
@@ -51,12 +55,7 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = (), *, re
         chunks.repartitionByRange(task_count(spark), "name", *order)
         .sortWithinPartitions("name", *order)
         .select("name", F.col("content").cast("binary"))
-        .mapInArrow(partial(_write_parts, uri, staging), "name string, part_no bigint, part string")
-    )
-    files = (
-        parts.repartition(task_count(spark), "name")
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("part_no", "part")))["part"].alias("parts"))
+        .mapInArrow(partial(_write_parts, uri, staging), "name string, part_no bigint, part string, size bigint")
     )
 
     def publish_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +65,13 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = (), *, re
 
     storage.create_dir(staging)
     try:
+        if large and isinstance(storage, LocalFileSystem):
+            parts = _join_in_place(materialize(parts))
+        files = (
+            parts.repartition(task_count(spark), "name")
+            .groupBy("name")
+            .agg(F.sort_array(F.collect_list(F.struct("part_no", "part")))["part"].alias("parts"))
+        )
         files.mapInArrow(publish_all, files.schema).write.save(format="noop", mode="append")
     finally:
         storage.delete_dir(staging)
@@ -190,7 +196,7 @@ def _write_parts(uri: str, staging: str, batches: Iterable[pa.RecordBatch]) -> I
         part = f"{attempt}/{len(parts)}"
         with storage.open_output_stream(part) as stream:
             stream.writelines(content.as_buffer() for _, content in stretches)
-        parts.append({"name": name, "part_no": part_no, "part": part})
+            parts.append({"name": name, "part_no": part_no, "part": part, "size": stream.tell()})
     if parts:
         yield pa.RecordBatch.from_pylist(parts)
 
@@ -201,6 +207,23 @@ def _joined_by_name(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScala
     return zip(names.values.to_pylist(), pc.binary_join(contents, pa.scalar(b"", batch["content"].type)))
 
 
+def _join_in_place(parts: DataFrame) -> DataFrame:
+    """The first part of each file, once tasks have copied the later ones, side by side, to their places behind it."""
+    so_far = Window.partitionBy("name").orderBy("part_no")
+    placed = parts.withColumns({"whole": F.first("part").over(so_far), "end": F.sum("size").over(so_far)})
+    is_first = F.col("part") == F.col("whole")
+    placed.filter(~is_first & (F.col("size") > 0)).repartition(task_count(parts.sparkSession)).foreach(_copy_into_place)
+    return placed.filter(is_first)
+
+
+def _copy_into_place(placed: Row) -> None:
+    with open(placed.part, "rb") as stream, open(placed.whole, "r+b") as output:
+        output.seek(placed.end - placed.size)
+        # Network file systems need a lock on the range to keep neighbouring writes of different machines apart.
+        os.lockf(output.fileno(), os.F_LOCK, placed.size)
+        shutil.copyfileobj(stream, output, COPY_BUFFER_BYTES)
+
+
 def publish(uri: str, staging: str, files: Iterable[tuple[str, Sequence[str]]], replace: bool = False) -> None:
     """Give each file, a name with its parts in order, its place under ``uri``. Safe to repeat."""
     storage, root = open_storage(uri)

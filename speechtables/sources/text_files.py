@@ -51,14 +51,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_path", (F.col("n_before") + 1).alias("line_no"), "line_text")
 
 
-def write_lines(lines: DataFrame, folder: str, header: str | None = None) -> None:
+def write_lines(lines: DataFrame, folder: str, header: str | None = None, *, large: bool = True) -> None:
     """Write one UTF-8 file per ``name`` with its ``line_text`` in the order of ``line_no``; nulls are blank."""
     content = F.concat(F.coalesce("line_text", F.lit("")), F.lit("\n"))
     chunks = lines.select("name", "line_no", content.alias("content"))
     if header is not None:
         headers = lines.select("name").distinct().withColumn("content", F.lit(f"{header}\n"))
         chunks = chunks.unionByName(headers, allowMissingColumns=True)
-    write_files(chunks, folder, ["line_no"])
+    write_files(chunks, folder, ["line_no"], large=large)
 
 
 def write_transcript_files(transcripts: DataFrame, name: Column, folder: str) -> None:
@@ -140,7 +140,7 @@ def write_result_csv(rows: DataFrame, folder: str, name: str, order: Column) ->
     text = F.to_csv(F.struct(*rows.columns), _VERBATIM_CSV)
     lines = rows.select(order.alias("line_no"), text.alias("line_text"))
     header = rows.sparkSession.range(1).select(F.lit(",".join(rows.columns)).alias("line_text"))
-    write_lines(lines.unionByName(header, allowMissingColumns=True).withColumn("name", F.lit(name)), folder)
+    write_lines(lines.unionByName(header, allowMissingColumns=True).withColumn("name", F.lit(name)), folder, large=False)
 
 
 def _placed_lines(spark: SparkSession, path: str) -> DataFrame:

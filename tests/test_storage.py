@@ -15,6 +15,7 @@ from speechtables.functions.paths import escape_path, unescape_path, without_ext
 from speechtables.sources import named_files
 from speechtables.sources.keyed_table import KeyedTable, by_range
 from speechtables.sources.tables import write_table
+from speechtables.sources.text_files import write_lines
 from tests.support import as_rows, assert_same_rows, frame, stop_before_finishing, stored_rows
 
 PAIRS = "key string, value int"
@@ -78,6 +79,21 @@ def test_a_large_file_is_assembled_from_the_parts_of_many_tasks(spark, tmp_path)
     assert (tmp_path / "small/a.txt.gz").read_text().split() == [str(n) for n in range(0, 5000, 100)]
 
 
+def test_no_single_task_streams_all_the_lines_of_a_file(spark, tmp_path, monkeypatch):
+    def refuse(storage, parts, whole):
+        raise AssertionError("One task was given every part.")
+
+    monkeypatch.setattr(named_files, "_concatenate", refuse)
+    monkeypatch.setattr(named_files, "task_count", lambda spark: 7)
+    lines = spark.range(5000).selectExpr("id AS line_no", "string(id % 2) AS name", "concat('é', id) AS line_text")
+
+    for rows in (lines.limit(0), lines, lines):
+        write_lines(rows, str(tmp_path), "head")
+
+    expected = {str(odd): "head\n" + "".join(f"é{n}\n" for n in range(odd, 5000, 2)) for odd in (0, 1)}
+    assert {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()} == expected
+
+
 def test_publishing_can_be_repeated_but_replaces_nothing_and_stays_in_its_folder(tmp_path):
     for part in "abc":
         (tmp_path / part).write_text(part)
