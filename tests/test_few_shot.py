@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from speechtables.kernels import regression
 from speechtables.kernels.permutation import Permutations
@@ -94,6 +95,43 @@ def test_every_score_is_that_of_an_exact_fit(spark, monkeypatch, sizes, n_replic
         assert f1 is None if possible is None else min(abs(f1 - exact) for exact in possible) < 0.00051
 
 
+def clip_table(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    rows = [(n, *clip) for n, clip in enumerate(small_clips(sizes))]
+    return frame(spark, rows, "clip_id long, lang string, embedding array<float>")
+
+
+def test_more_blocks_do_not_multiply_the_shuffled_models(spark, monkeypatch):
+    table, shuffled = clip_table(spark, {"a": 3000, "b": 2000, "c": 3000}), Counter()
+    repartition = type(table).repartitionById
+
+    def weigh_and_repartition(rows, n_tasks, key):
+        if {"wave", "tile"} <= set(rows.columns):
+            shuffled[few_shot.CLIPS_PER_BLOCK] += rows.selectExpr("sum(length(arrays))").first()[0]
+        return repartition(rows, n_tasks, key)
+
+    monkeypatch.setattr(type(table), "repartitionById", weigh_and_repartition)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    for block_size in (4000, 1000):
+        monkeypatch.setattr(few_shot, "CLIPS_PER_BLOCK", block_size)
+        assert few_shot.replicate_scores(table, 100, (3, -1), 20, WIDTH).filter("converged").count() == 200
+
+    assert 0 < shuffled[1000] < 2 * shuffled[4000]
+
+
+def test_scores_do_not_depend_on_how_blocks_are_stacked_and_no_block_stays_cached(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(few_shot, "CLIPS_PER_BLOCK", 800)
+    monkeypatch.setattr(few_shot, "SUMS_PER_TASK", 3)
+    table, found = clip_table(spark, {"a": 1500, "b": 1000, "c": 1500}), []
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for n_blocks in (1, 3):
+        monkeypatch.setattr(few_shot, "BLOCKS_PER_TASK", n_blocks)
+        found.append(as_rows(few_shot.replicate_scores(table, 20, SIZES, 20, WIDTH)))
+
+    assert_same_rows(*found)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
     monkeypatch.setattr(regression, "MAX_ITERATIONS", 2)
     features = np.random.default_rng(0).normal(size=(3, 2, 5, 4)).astype(np.float32)
