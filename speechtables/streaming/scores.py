@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from speechtables.functions import bits
 from speechtables.functions.timing import floor_to
 from speechtables.operators.intervals import merge_intervals
-from speechtables.operators.partitioning import lookup
+from speechtables.operators.partitioning import narrow_lookup
 from speechtables.operators.speech import SpeechRule, decision_blocks, is_usable_score, run_times, speech_runs
 from speechtables.sources.keyed_table import KeyedTable
 from speechtables.sources.tables import SCHEMAS
@@ -22,6 +23,11 @@ _RUN_KEY = ("rec_id", "first_frame")
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
+# A score takes a few bytes in Parquet and over a hundred in a hash table, so tasks that hold scores are sized by rows.
+SCORES_PER_TASK = 1_000_000
+# Neighbouring frames are counted in the same task, so that few partial counts leave it.
+_FRAMES_PER_CELL = 256
+
 
 @dataclass(frozen=True)
 class SpeechRegions(UpsertingJob):
@@ -113,7 +119,7 @@ class ScoringProgress(UpsertingJob):
 
     A repeat may come at any time, so every row has to be remembered. That is too much for a state store: the
     rows go to a Parquet log by day, and a batch recounts only the hours that it touches. A batch that is logged
-    twice does no harm, since it only adds repeats.
+    twice does no harm, since it only adds repeats. Larger batches get more tasks, not larger ones.
     """
 
     source_table = "vad_scores"
@@ -127,19 +133,24 @@ class ScoringProgress(UpsertingJob):
         second = F.unix_seconds("scored_at")
         hour_start, day = F.timestamp_seconds(floor_to(second, _HOUR_SECONDS)), F.floor(second / _DAY_SECONDS)
         log_dir = f"{self.folder}/seen"
-        updates.withColumn("day", day).write.parquet(log_dir, mode="append", partitionBy="day")
-
-        touched = batch.keep(updates.select("rec_id", hour_start.alias("hour_start"), day.alias("day")).distinct())
-        day_dirs = [f"{log_dir}/day={row.day}" for row in touched.select("day").distinct().collect()]
-        if not day_dirs:
+        touched = batch.keep(updates.groupBy("rec_id", hour_start.alias("hour_start"), day.alias("day")).count())
+        arrived_by_day = dict(touched.groupBy("day").sum("count").collect())
+        if not arrived_by_day:
             return
-        seen = self.spark.read.schema(SCHEMAS[self.source_table]).parquet(*day_dirs).withColumn(
-            "hour_start", hour_start
-        )
+        n_writers = math.ceil(sum(arrived_by_day.values()) / SCORES_PER_TASK)
+        arrived = updates.withColumn("day", day).repartitionByRange(n_writers, "day", "rec_id", "frame_idx")
+        arrived.write.parquet(log_dir, mode="append", partitionBy="day")
+
+        day_dirs = [f"{log_dir}/day={number}" for number in arrived_by_day]
+        logged = self.spark.read.schema(SCHEMAS[self.source_table]).parquet(*day_dirs)
+        n_counters = math.ceil(logged.count() / SCORES_PER_TASK)
+        hour = ["rec_id", "hour_start"]
         counts = (
-            lookup(seen, touched, ["rec_id", "hour_start"], "left_semi")
+            narrow_lookup(logged.withColumn("hour_start", hour_start), touched.select(*hour), hour, "left_semi")
+            .withColumn("cell", floor_to(F.col("frame_idx"), _FRAMES_PER_CELL))
+            .repartition(n_counters, *hour, "cell")
             .distinct()
-            .groupBy("rec_id", "hour_start")
+            .groupBy(*hour)
             .agg(
                 F.count_if(is_usable_score()).alias("n_scored"),
                 F.count_if(is_usable_score() & (F.col("score") > SpeechRule.onset)).alias("n_speech"),

@@ -65,6 +65,26 @@ def test_score_jobs_resume(spark, awkward_dir, tmp_path, job_type, statement, n_
     assert_same_rows(found, run_sql(statement, awkward_dir))
 
 
+def test_progress_shares_one_long_hour_among_tasks_by_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("speechtables.streaming.scores.SCORES_PER_TASK", 1000)
+    job = ScoringProgress(spark, str(tmp_path))
+    rows = [(1, n, (0.9, 0.1, None, float("nan"))[n % 4], at(0)) for n in range(6000)]
+    job.start(deliver(job, rows[:4000])).awaitTermination()
+    with written_plans() as plans:
+        job.start(deliver(job, rows[2000:])).awaitTermination()
+
+    assert_same_rows(job.read().drop("hour_start"), [(1, 3000, 1500, 3000, 5999)])
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "seen").rglob("*.parquet")) < 1500
+    before_aggregating = re.split(r"\(\d+\) HashAggregate", plans[-1])[0]
+    assert re.search(r"hashpartitioning\(rec_id\S+ hour_start\S+ cell\S+ 8\)", before_aggregating)
+
+
+def test_progress_accepts_an_empty_delivery(spark, tmp_path):
+    job = ScoringProgress(spark, str(tmp_path))
+    job.start(deliver(job, [])).awaitTermination()
+    assert job.read().isEmpty()
+
+
 def test_region_transcripts_resume(spark, awkward_dir, tmp_path):
     job = RegionTranscripts(
         spark, str(tmp_path), labelled_regions(read_table(spark, awkward_dir, "annotations"), "_sli", "eng")
