Score common bigrams in place in lm_score_sentences

Symptom: lm_score_sentences shuffled 286 MB to score a 10 MB table.
Evidence: All 3.6 million word pairs went to their scores (117 MB) and back to their sentences (39 MB), the distinct pairs passed five more shuffles (88 MB), and the text was dealt out twice.
Fix: Split the text once and broadcast only the model's 50,000 likeliest unigrams and 50,000 likeliest bigrams, a fixed size for any model. Common bigrams are summed where they are read; all other pairs are still joined with the whole model.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 402 s, shuffle 2.00 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.38 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 575 -> 149 MB; at 6 GB of input CPU 1808 -> 1218 s, shuffle 12.31 -> 2.13 GB, spill 0.08 -> 0.00 GB, read 1.03 -> 3.23 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1177 -> 308 MB; with hot keys, at 1 GB of input CPU 490 -> 450 s, shuffle 2.00 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.38 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 575 -> 149 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from speechtables.functions.numbers import or_zero
 from speechtables.functions.text import SENTENCE_END, SENTENCE_START, UNKNOWN, corpus_words
-from speechtables.operators.partitioning import lookup
+from speechtables.operators.partitioning import lookup, with_keys
 from speechtables.workspace import materialize
 
 # The log10 probabilities that stand for "never": of the start mark, and of unknown words in a model without any.
@@ -25,9 +25,14 @@ FALLBACK_DISCOUNT = 0.5
 # Sketches of 2 ** 14 buckets have a standard error below 1%.
 SKETCH_BITS = 14
 
+# At most this many unigrams, and as many bigrams, are broadcast: a few megabytes, however large the model is.
+MAX_COMMON_ENTRIES = 50_000
+
 # Multiples of this add up without rounding, so a sentence's score does not depend on the order of the terms.
 _SCORE_STEP = 2.0**-36
 
+_PAIR = ("previous", "word")
+
 
 def with_corpus_words(rows: DataFrame, text: str) -> DataFrame:
     """Replace the ``text`` column by its ``words``, and leave out rows without any."""
@@ -158,9 +163,9 @@ class BigramModel:
 
     def score_sentences(self, sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``n_words``, ``n_oov`` and ``log10_prob`` of the ``words`` of each sentence, which ``keys`` identify."""
-        scored = self.score_pairs(word_pairs(sentences).distinct())
+        pairs = word_pairs(materialize(sentences.select(*keys, "words")), keys)
         return (
-            lookup(word_pairs(sentences, keys), scored, ["previous", "word"])
+            self._score_running_text(with_keys(pairs, _PAIR))
             .groupBy(*keys)
             .agg(
                 (F.count("*") - 1).cast("int").alias("n_words"),
@@ -199,6 +204,35 @@ class BigramModel:
         masses = seen.join(self.unigrams, "word").select(mass.alias("mass")).union(alone.select(F.sum("alone")))
         return masses.select(or_zero(F.max(F.abs(F.col("mass") - 1)))).first()[0]
 
+    def _score_running_text(self, pairs: DataFrame) -> DataFrame:
+        """Like :meth:`score_pairs`, with fewer shuffles for the words and bigrams that make up most of a text.
+
+        A common bigram is scored where it is read. Any other pair of two common words is shuffled only to meet
+        the bigrams, and just the pairs with a rare word are also shuffled to meet the unigrams.
+        """
+        unigrams, bigrams = self._common_entries()
+        in_place = lookup(pairs, bigrams, _PAIR).withColumn("is_oov", F.lit(False))
+
+        words = unigrams.select("word")
+        both_common = F.col("previous").isin(words) & F.col("word").isin(words)
+        others = materialize(lookup(pairs, bigrams, _PAIR, "left_anti").withColumn("both_common", both_common))
+        common = BigramModel(unigrams, self.bigrams).score_pairs(others.filter("both_common"))
+        rare = self.score_pairs(others.filter(~F.col("both_common")))
+        return common.unionByName(rare).drop("both_common").unionByName(in_place)
+
+    def _common_entries(self) -> tuple[DataFrame, DataFrame]:
+        """The likeliest unigrams and the likeliest bigrams between them, both marked for broadcast."""
+
+        def likeliest(entries: DataFrame, log10_share: Column) -> DataFrame:
+            return F.broadcast(materialize(entries.orderBy(log10_share.desc()).limit(MAX_COMMON_ENTRIES)))
+
+        # The start mark is never predicted, but every sentence has it.
+        log10_share = F.when(F.col("word") == SENTENCE_START, 0.0).otherwise(F.col("log10_prob"))
+        unigrams = likeliest(self.unigrams, log10_share)
+        contexts = unigrams.select(F.col("word").alias("previous"), log10_share.alias("log10_context"))
+        between = self.bigrams.join(unigrams, "word", "left_semi").join(contexts, "previous")
+        return unigrams, likeliest(between, F.col("log10_context") + F.col("log10_prob")).drop("log10_context")
+
 
 @dataclass(frozen=True)
 class Estimate:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -65,6 +66,12 @@ def plan_text(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def exchanged_rows(rows: DataFrame, kind: str = "Shuffle") -> list[float]:
+    """Runs the plan, and gives to three digits the number of rows in each 'Shuffle' or each 'Broadcast'."""
+    rows.collect()
+    return [float(count) for count in re.findall(rf"{kind}QueryStage .*rowCount=([\d.E+]+)", plan_text(rows))]
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collects the plan of every table that is written, which the plan of reading it back no longer shows."""

@@ -10,9 +10,18 @@ from random import Random
 
 import pytest
 
+from speechtables.operators import language_model
 from speechtables.operators.language_model import Discounts
 from speechtables.plans import language_models
-from tests.support import archive_rows, as_rows, assert_same_rows, session_settings, stored_rows, write_archive
+from tests.support import (
+    archive_rows,
+    as_rows,
+    assert_same_rows,
+    exchanged_rows,
+    session_settings,
+    stored_rows,
+    write_archive,
+)
 
 
 def test_model_from_a_text_file_is_a_sound_arpa_file(spark, tmp_path, caplog):
@@ -54,6 +63,28 @@ def test_a_model_without_marks_scores_them_as_absent(spark, tmp_path):
     assert as_rows(scores) == [("a.txt", 1, 2, 1, -1 + (-0.5 - 100) - 100)]
 
 
+def test_null_texts_are_skipped_and_lines_with_one_number_are_scored_together(spark, tmp_path):
+    entries = ["-99\t<s>", "-2\t</s>", "-1\tba\t-0.5", "-0.25\t<s> ba"]
+    texts = [(1, None), (2, " <s> "), (3, "ba"), (3, "ba"), (None, "ba zu")]
+    lines = [*(("lm/main.arpa", *entry) for entry in enumerate(entries)), *(("a.txt", *text) for text in texts)]
+    scores = language_models.lm_score_sentences(spark, write_archive(tmp_path, lm_lines=lines))
+    assert_same_rows(scores, [("a.txt", 3, 3, 0, 2 * (-0.25 - 2.5)), ("a.txt", None, 2, 1, -0.25 - 100.5 - 2)], 0)
+
+
+def test_common_bigrams_are_not_shuffled_and_the_rest_of_the_model_is_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_COMMON_ENTRIES", 3)
+    common = ["-99\t<s>", "-1\t</s>", "-1\tba", "-1\t<s> ba", "-1\tba ba", "-1\tba </s>"]
+    rare = [entry for n in range(10) for entry in (f"-5\tw{n}", f"-4\tba w{n}")]
+    lines = [("lm/main.arpa", *entry) for entry in enumerate(rare + common)]
+    data_dir = write_archive(tmp_path, lm_lines=lines + [("a.txt", n, "ba " * 30) for n in range(200)])
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = language_models.lm_score_sentences(spark, data_dir)
+        assert 200 <= sum(exchanged_rows(scores)) < 300
+        assert max(exchanged_rows(scores, "Broadcast")) == 3
+    assert_same_rows(scores, [("a.txt", n, 30, 0, -31.0) for n in range(200)], 0)
+
+
 def test_a_file_that_is_read_in_many_splits_is_repaired_in_order_and_only_once(spark, tmp_path):
     entries = [f"-{number}\tword{number}" for number in range(300)]
     original = "\n".join(["\\data\\", "ngram 1=301", "", *entries[:150], "0\t<s>\t-0.3", *entries[150:], "\\end\\", ""])
@@ -123,6 +154,29 @@ def test_random_models_of_any_order_score_as_token_by_token(spark, tmp_path):
     assert_same_rows(language_models.evaluate_arpa_files(spark, f"{tmp_path}/models", f"{tmp_path}/test.tsv"), expected)
 
 
+@pytest.mark.parametrize("marks", [("<s>", "</s>", "<unk>"), ()])
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, tmp_path, monkeypatch, marks):
+    random = Random(0)
+    bigrams = [gram for gram in product([*"abcde", "<s>", "</s>", "<unk>"], repeat=2) if random.random() < 0.6]
+    entries = {gram: (-random.random(), -random.random()) for gram in [*zip([*"abcd", *marks]), *bigrams]}
+    sentences = [random.choices("abcde", k=random.randint(1, 7)) for _ in range(80)]
+    files = {
+        "lm/main.arpa": [f"{p}\t{' '.join(gram)}\t{backoff}" for gram, (p, backoff) in entries.items()],
+        "a.txt": map(" ".join, sentences),
+    }
+    data_dir = write_archive(tmp_path, lm_lines=[(path, *line) for path in files for line in enumerate(files[path])])
+
+    scores = as_rows(language_models.lm_score_sentences(spark, data_dir))
+    expected = [
+        ("a.txt", n, len(words), words.count("e"), scored_token_by_token(entries, [words])[5])
+        for n, words in enumerate(sentences)
+    ]
+    assert_same_rows(scores, expected)
+    for limit in (0, 3):
+        monkeypatch.setattr(language_model, "MAX_COMMON_ENTRIES", limit)
+        assert_same_rows(language_models.lm_score_sentences(spark, data_dir), scores, 0)
+
+
 def test_the_archive_s_models_score_as_token_by_token(spark, sample_dir):
     models = defaultdict(dict)
     for entry in language_models.arpa_import(spark, sample_dir).collect():
