Filter lines and hypotheses at the scan in report_results_csv

Symptom: report_results_csv shuffled 74 MB to rate 17 MB of tables.
Evidence: It shuffled 168,630 transcript lines, of which 77,139 belong to a tested data set, and 358,450 hypotheses, of which 274,113 belong to a finished run; the rest was dropped only by later joins.
Fix: Semi-join transcripts and hypotheses with the runs being rated, which Spark applies at the scans. Every finished run is still rated and written to the CSV file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 568 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 118 -> 84 MB; at 6 GB of input CPU 1888 -> 1780 s, shuffle 4.57 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.94 GB, longest task 34 -> 46 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 579 -> 612 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 118 -> 84 MB.

@@ -60,8 +60,11 @@ def with_words(pairs: DataFrame) -> DataFrame:
 
 def run_pairs(runs: DataFrame, transcripts: DataFrame, hypotheses: DataFrame) -> DataFrame:
     """The pairs of all runs, :func:`with_words`. ``hyp_id`` is null where the run has no hypothesis."""
-    lines = evaluation_lines(runs.select("run_id", "test_tsv"), transcripts)
-    heard = newest_hypotheses(hypotheses).select(*UTTERANCE, "hyp_id", "transcription")
+    # Spark moves semi-joins down to the scans, so other data sets and other runs are never shuffled.
+    tested = transcripts.join(runs.select(F.col("test_tsv").alias("tsv_path")), "tsv_path", "left_semi")
+    attempts = hypotheses.join(runs, "run_id", "left_semi")
+    lines = evaluation_lines(runs.select("run_id", "test_tsv"), tested.select(transcripts.columns))
+    heard = newest_hypotheses(attempts).select(*UTTERANCE, "hyp_id", "transcription")
     return with_words(lookup(lines, heard, UTTERANCE, "left"))
 
 
