@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from speechtables.functions.numbers import or_zero
 from speechtables.functions.text import char_edit_distance, scoring_words, word_codes, word_edit_distance
 from speechtables.kernels import alignment
-from speechtables.operators.partitioning import lookup, newest, task_count
+from speechtables.operators.partitioning import hot_keys, lookup, newest, task_count
 from speechtables.workspace import materialize
 
 UTTERANCE = ("run_id", "wav_path")
@@ -61,11 +61,19 @@ def with_words(pairs: DataFrame) -> DataFrame:
 def run_pairs(runs: DataFrame, transcripts: DataFrame, hypotheses: DataFrame) -> DataFrame:
     """The pairs of all runs, :func:`with_words`. ``hyp_id`` is null where the run has no hypothesis."""
     # Spark moves semi-joins down to the scans, so other data sets and other runs are never shuffled.
-    tested = transcripts.join(runs.select(F.col("test_tsv").alias("tsv_path")), "tsv_path", "left_semi")
-    attempts = hypotheses.join(runs, "run_id", "left_semi")
+    # The runs are a list of models, which does not grow with the data.
+    wanted = F.broadcast(runs.select("run_id", F.col("test_tsv").alias("tsv_path")))
+    tested = transcripts.join(wanted, "tsv_path", "left_semi")
+    attempts = hypotheses.join(wanted, "run_id", "left_semi")
     lines = evaluation_lines(runs.select("run_id", "test_tsv"), tested.select(transcripts.columns))
     heard = newest_hypotheses(attempts).select(*UTTERANCE, "hyp_id", "transcription")
-    return with_words(lookup(lines, heard, UTTERANCE, "left"))
+
+    # The newest hypotheses already lie by utterance, and a plain join leaves them there. Only those of a clip
+    # with very many lines are shuffled again, so that Spark can split these lines among tasks.
+    is_hot = F.col("wav_path").isin(hot_keys(tested, "wav_path"))
+    in_place = lines.filter(~is_hot).join(heard, list(UTTERANCE), "left")
+    split = lookup(lines.filter(is_hot), heard.filter(is_hot), UTTERANCE, "left")
+    return with_words(split.unionByName(in_place))
 
 
 def with_edits(pairs: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechtables.operators import partitioning
+from speechtables.operators.evaluation import run_pairs
 from speechtables.operators.intervals import join_overlaps, merge_intervals, with_time_bucket
 from speechtables.operators.ordering import with_position, with_preceding
-from speechtables.operators.partitioning import lookup, prefilter
+from speechtables.operators.partitioning import hot_keys, lookup, prefilter
 from speechtables.operators.speech import SpeechRule, speech_regions
 from speechtables.operators.stages import annotation_store, read_tiers
 from speechtables.plans import audio
@@ -55,6 +56,23 @@ def test_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not(r
     assert largest_task_share(lookup(rows, sizes, ["rec_id"])) < 0.25
 
 
+def test_only_the_most_frequent_keys_are_listed_as_hot(rows, monkeypatch):
+    assert hot_keys(rows, "rec_id") == [0]
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 1)
+    keys = hot_keys(rows, "rec_id")
+    assert (keys[0], len(keys)) == (0, partitioning.MAX_HOT_KEYS)
+
+
+def test_pairs_of_a_clip_that_fills_most_of_a_test_set(rows):
+    clips = rows.selectExpr("string(rec_id) AS wav_path", "frame_idx AS id")
+    pairs = run_pairs(
+        rows.sparkSession.range(1).selectExpr("id AS run_id", "'test' AS test_tsv"),
+        clips.selectExpr("if(id > 0, 'test', 'train') AS tsv_path", "wav_path", "string(id) AS sentence"),
+        clips.selectExpr("id % 3 AS run_id", "wav_path", "id AS hyp_id", "id AS decoded_at", "'a' AS transcription"),
+    )
+    assert largest_task_share(pairs) < 0.25
+
+
 def test_numbering(rows):
     numbered = with_preceding(with_time_bucket(rows), ["rec_id"], ["start_ms"], count="place")
     assert largest_task_share(numbered) < 0.25
